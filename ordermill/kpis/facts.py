@@ -54,6 +54,12 @@ def product_totals(shop: Shop) -> DataFrame:
     return _product_sales(shop)
 
 
+def over_all_months(months: DataFrame) -> DataFrame:
+    """`product_totals` from `product_months` that are at hand, without another join."""
+    sums = [F.sum(name).alias(name) for name in ("revenue", "units", "line_count")]
+    return months.groupBy("products_id", "product_name", "category").agg(*sums)
+
+
 def _product_sales(shop: Shop, *split_by: Column) -> DataFrame:
     products = shop.products.selectExpr("products_id", "name AS product_name", "category")
     items = shop.order_items.join(_customer_orders(shop), "order_id")

@@ -18,6 +18,10 @@ INTEGER = T.IntegerType()
 MONEY = T.DecimalType(18, 2)
 
 
+class DuplicateKeyError(ValueError):
+    """A plain insert met a primary key twice, and added nothing."""
+
+
 @dataclass(frozen=True, eq=False)
 class Entity:
     """A base table. Its first column is its primary key; it holds each parent's key by name."""

@@ -25,6 +25,13 @@ class Folder:
     def is_on_local_disk(self) -> bool:
         return self._files.getScheme() == "file"
 
+    @property
+    def is_single_file(self) -> bool:
+        return self._files.getFileStatus(self._new_path(self.location)).isFile()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._new_path(self.location))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 

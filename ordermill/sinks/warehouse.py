@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.model import Entity, Shop
-from ordermill.session import new_folder, small_table
-from ordermill.sinks.catalog import Catalog, Table
+from ordermill.model import ENTITIES, DuplicateKeyError, Entity, Shop
+from ordermill.session import in_parallel, new_folder, small_table
+from ordermill.sinks.catalog import Catalog, Snapshot, Table
 from ordermill.sources.parquet import read_shop
 
+ALWAYS_KNOWN = "DATE '0001-01-01' AS known_since"
+
 
 def with_empty_lineage(rows: DataFrame) -> DataFrame:
     """Add the lineage columns of base tables to rows that came from no daily file.
@@ -17,10 +19,7 @@ def with_empty_lineage(rows: DataFrame) -> DataFrame:
     is the day its key first arrived.
     """
     return rows.selectExpr(
-        "*",
-        "CAST(NULL AS DATE) AS drop_date",
-        "CAST(NULL AS BIGINT) AS line_no",
-        "DATE '0001-01-01' AS known_since",
+        "*", "CAST(NULL AS DATE) AS drop_date", "CAST(NULL AS BIGINT) AS line_no", ALWAYS_KNOWN
     )
 
 
@@ -45,6 +44,19 @@ class Warehouse(Catalog):
     def shop(self) -> Shop:
         return Shop(lambda entity: self.rows_with_lineage(entity).select(*entity.columns))
 
+    def insert(self, new: Shop) -> None:
+        """Append rows to the four base tables, parents first. A duplicate key is an error."""
+
+        def stage(entity: Entity) -> Snapshot:
+            stored, rows = self.rows_with_lineage(entity), with_empty_lineage(new[entity])
+            repeated = stored.union(rows).groupBy(entity.key).count().where("count > 1").first()
+            if repeated:
+                raise DuplicateKeyError(f"{entity.name} would have the key {repeated[0]!r} twice")
+            return self.base_table(entity).stage(rows, opening=stored)
+
+        for staged in in_parallel(self.spark, stage, ENTITIES).values():
+            self.commit(staged)
+
 
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse in the shared folder that opens with the typed tables of `data_dir`."""
