@@ -68,6 +68,12 @@ def well_formed(feed: DataFrame, entity: Entity) -> DataFrame:
     return faultless(parse_records(feed, entity), entity)
 
 
+def numbered_records(feed: DataFrame, entity: Entity) -> DataFrame:
+    """The well-formed records of a feed without gaps, counted from 1 within each file."""
+    numbered = ["drop_date", "line_no - 1 AS record_no", *entity.columns]
+    return well_formed(feed, entity).selectExpr(*numbered)
+
+
 def rejected(parsed: DataFrame, entity: Entity) -> DataFrame:
     """The parsed records that have a fault, in the form in which a quarantine keeps them."""
     return parsed.where(f"{IS_RECORD} AND fault IS NOT NULL").select(

@@ -1,0 +1,132 @@
+"""Which orders will be lost, and which deserve a second look."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordermill.functions.calendar import Period
+from ordermill.model import Shop
+from ordermill.models.regression import fit_probability
+from ordermill.operators.frames import join_summary
+from ordermill.session import materialize
+
+# A group's own record is blended with this many orders' worth of the overall one.
+_METHOD_PRIOR_ORDERS = 20
+_CUSTOMER_PRIOR_ORDERS = 10
+
+
+def loss_risk(orders: DataFrame, cutoff: date) -> DataFrame:
+    """The chance that each settled order from `cutoff` on was cancelled or refunded.
+
+    It rests on the loss rate of the payment method, and on how many more of the customer's earlier
+    orders were lost than their methods explain. A training order is left out of its own customer's
+    record, as a new order would be.
+    """
+    settled = orders.where("status IN ('paid', 'cancelled', 'refunded')").withColumn(
+        "lost", F.expr("status <> 'paid'")
+    )
+    history = materialize(
+        settled.where(Period.before(cutoff).contains("order_date"))
+        .groupBy("customer_id", "payment_method", "lost")
+        .count()
+    )
+    losses = "zeroifnull(sum(IF(lost, count, 0)))"
+    (overall,) = history.selectExpr(f"({losses} + 1) / (zeroifnull(sum(count)) + 2)").first()
+    rate = f"({losses} + {_METHOD_PRIOR_ORDERS * overall}D) / (sum(count) + {_METHOD_PRIOR_ORDERS})"
+    methods = materialize(history.groupBy("payment_method").agg(F.expr(f"{rate} AS rate")))
+
+    def with_rate(rows: DataFrame) -> DataFrame:
+        return rows.join(methods, "payment_method", "left").fillna({"rate": overall})
+
+    history = with_rate(history).withColumn("own_excess", F.expr("int(lost) - rate"))
+    records = materialize(
+        history.groupBy("customer_id").agg(
+            F.sum("count").alias("orders"), F.expr("sum(count * own_excess) AS excess")
+        )
+    )
+    examples = history.join(records, "customer_id", "left").withColumns(
+        {"orders": F.expr("orders - 1"), "excess": F.expr("excess - own_excess")}
+    )
+    features = ["ln(rate / (1 - rate))", f"zeroifnull(excess / (orders + {_CUSTOMER_PRIOR_ORDERS}))"]
+    probability = fit_probability(examples, features, "lost", weight="count")
+    later = with_rate(settled.where(Period(first_day=cutoff).contains("order_date")))
+    return later.join(records, "customer_id", "left").select(
+        "order_id", "lost", probability.alias("loss_probability")
+    )
+
+
+# What can be unusual about an order, each on a scale where differences compare.
+_TRAITS = {
+    "lines": "log1p(zeroifnull(line_count))",
+    "units": "log1p(zeroifnull(unit_count))",
+    "amount": "log1p(zeroifnull(gross))",
+    "prices": "zeroifnull(price_gap)",
+    "discount": "log1p(zeroifnull(try_divide(rebate, gross)))",
+    "time_of_day": "zeroifnull(cos(radians(15 * (hour(order_date) - 4))))",
+    "same_day_orders": "ln(coalesce(orders_that_day, 1))",
+    "before_signup": "double(coalesce(day < signup_date, false))",
+}
+
+
+def unusual_orders(shop: Shop) -> DataFrame:
+    """Score every order by how far it lies from the other orders of its customer.
+
+    Each trait is a z-score against that customer's mean and spread, both blended with the whole
+    shop's, so a new or unknown customer is judged by everyone's habits. `score` is the length of
+    the vector of z-scores and `main_reason` its largest part.
+    """
+    traits = materialize(_order_traits(shop))
+    moments = traits.selectExpr(
+        *(f"array(zeroifnull(avg({t})), zeroifnull(stddev_pop({t})))" for t in _TRAITS)
+    ).first()
+    standard = traits.withColumns(
+        {t: (F.col(t) - mean) / (spread or 1) for t, (mean, spread) in zip(_TRAITS, moments)}
+    )
+    habits = standard.groupBy("customer_id").agg(
+        F.count("*").alias("orders"),
+        *(F.expr(f"struct(sum({t}) AS total, sum({t} * {t}) AS squares) AS {t}_") for t in _TRAITS),
+    )
+
+    def z_score(trait: str) -> str:
+        evidence = f"(zeroifnull(orders - 1) + {_CUSTOMER_PRIOR_ORDERS})"
+        mean = f"(zeroifnull({trait}_.total - {trait}) / {evidence})"
+        squares = f"zeroifnull({trait}_.squares - {trait} * {trait}) + {_CUSTOMER_PRIOR_ORDERS}"
+        return f"({trait} - {mean}) / sqrt(({squares}) / {evidence} - {mean} * {mean})"
+
+    parts = ", ".join(f"named_struct('size', abs({t}_z), 'trait', '{t}')" for t in _TRAITS)
+    return (
+        join_summary(standard, habits, "customer_id", "left")
+        .selectExpr("order_id", "customer_id", *(f"{z_score(t)} AS {t}_z" for t in _TRAITS))
+        .selectExpr(
+            "order_id",
+            "customer_id",
+            f"sqrt({' + '.join(f'{t}_z * {t}_z' for t in _TRAITS)}) AS score",
+            f"greatest({parts}).trait AS main_reason",
+            *(f"{t}_z" for t in _TRAITS),
+        )
+    )
+
+
+def _order_traits(shop: Shop) -> DataFrame:
+    contents = (
+        shop.order_items.join(shop.products, "products_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.expr("sum(abs(bigint(quantity))) AS unit_count"),
+            F.expr("double(sum(abs(quantity * unit_price))) AS gross"),
+            F.expr("double(sum(abs(discount))) AS rebate"),
+            F.expr("max(abs(log1p(abs(unit_price)) - log1p(abs(price)))) AS price_gap"),
+        )
+    )
+    orders = shop.orders.withColumn("day", F.col("order_date").cast("date"))
+    busy_days = orders.groupBy("customer_id", "day").agg(F.count("*").alias("orders_that_day"))
+    return (
+        join_summary(orders, busy_days.where("orders_that_day > 1"), ["customer_id", "day"], "left")
+        .join(contents, "order_id", "left")
+        .join(shop.customers, "customer_id", "left")
+        .selectExpr("order_id", "customer_id", *(f"{sql} AS {t}" for t, sql in _TRAITS.items()))
+    )
