@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
@@ -44,3 +45,14 @@ def ends_inside_quotes(line: str, starts_inside: bool) -> Column:
     text = F.concat(F.lit('"'), line) if starts_inside else F.col(line)
     still_open = text.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
     return F.when(F.col(line).contains('"'), still_open).otherwise(starts_inside)
+
+
+def render_record(schema: StructType) -> Column:
+    """A row as one record with all text in quotes, so that only a null is an empty field."""
+    fields = (
+        f"""'"' || replace({field.name}, '"', '""') || '"' """
+        if field.dataType == StringType()
+        else f"string({field.name})"
+        for field in schema
+    )
+    return F.expr(f"array_join(array({', '.join(fields)}), ',', '')")

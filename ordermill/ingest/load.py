@@ -74,29 +74,16 @@ def stage_loads(warehouse: Warehouse, vetted: Mapping[Entity, VettedFeed]) -> li
 
 
 def stage_upsert(warehouse: Warehouse, entity: Entity, records: DataFrame, **notes) -> Snapshot:
-    """Write what positioned records change in a base table, or the whole table if it is absent."""
+    """Write the rows that positioned records touch in a base table, or all of it if it is absent.
+
+    The stored rows compete by their own positions, so a file that comes late undoes no later one.
+    """
     table, stored = warehouse.base_table(entity), warehouse.rows_with_lineage(entity)
-    arriving = records.withColumn("known_since", F.col("drop_date"))
     if table.exists:
-        return table.stage(newer_than_stored(_collapse(arriving, entity), stored, entity), **notes)
-    return table.stage(_collapse(stored.unionByName(arriving), entity), **notes)
-
-
-def _collapse(versions: DataFrame, entity: Entity) -> DataFrame:
-    """One row per key: its last version, known since its first."""
+        stored = stored.join(records.select(entity.key).distinct(), entity.key, "left_semi")
+    versions = stored.unionByName(records.selectExpr("*", "drop_date AS known_since"))
     last = last_per_key(versions, [entity.key], POSITION, first_known=F.min("known_since"))
-    return last.selectExpr(*entity.columns, *POSITION, "first_known AS known_since")
-
-
-def newer_than_stored(arriving: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
-    """The arriving rows that follow their key's stored row, so a late file undoes no later one."""
-    held = stored.select(entity.key, F.struct(*POSITION, "known_since").alias("held"))
-    return (
-        arriving.join(held, entity.key, "left")
-        .where("held.drop_date IS NULL OR (drop_date, line_no) > (held.drop_date, held.line_no)")
-        .withColumn("known_since", F.least("known_since", "held.known_since"))
-        .drop("held")
-    )
+    return table.stage(last.selectExpr(*entity.columns, *POSITION, "first_known known_since"), **notes)
 
 
 def report_refusals(vetted: Mapping[Entity, VettedFeed]) -> None:

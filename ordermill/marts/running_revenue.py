@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import line_value
-from ordermill.ingest.load import newer_than_stored, pending_files, report_refusals, stage_loads
+from ordermill.ingest.load import pending_files, report_refusals, stage_loads
+from ordermill.ingest.records import daily_versions
 from ordermill.ingest.vetting import vet_feeds
 from ordermill.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity, Shop
 from ordermill.operators.frames import union_all
-from ordermill.operators.keyed import last_per_key, validity_periods
+from ordermill.operators.keyed import validity_periods
 from ordermill.session import materialize
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.parquet import Feeds
@@ -106,12 +107,13 @@ def restatements(movements: DataFrame) -> DataFrame:
 
 
 def _effective_changes(warehouse: Warehouse, entity: Entity, accepted: DataFrame) -> DataFrame:
-    """Each key's last record of each day, unless the stored row came from a later one."""
-    changes = last_per_key(accepted, [entity.key, "drop_date"], ["line_no"])
+    """Each key's last record of each day, unless the stored row came from a later file."""
+    changes = daily_versions(accepted, entity)
     if not warehouse.base_table(entity).exists:
         return changes
-    arriving = changes.withColumn("known_since", F.col("drop_date"))
-    return newer_than_stored(arriving, warehouse.rows_with_lineage(entity), entity)
+    stored = warehouse.rows_with_lineage(entity).selectExpr(entity.key, "drop_date AS loaded_on")
+    outdated = (changes[entity.key] == stored[entity.key]) & F.expr("loaded_on > drop_date")
+    return changes.join(stored, outdated, "left_anti")
 
 
 def _newcomers(shop: Shop, changes: Changes, entity: Entity) -> DataFrame:

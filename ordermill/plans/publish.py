@@ -1,46 +1,52 @@
-"""Sending the four tables to a SQL database: row by row over JDBC, or in bulk from staged files."""
+"""Sending the four tables to a SQL database: in batches over JDBC, or in bulk from staged files."""
 
 from __future__ import annotations
 
+import uuid
 from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
+from ordermill.functions.csv_text import render_record
 from ordermill.model import ENTITIES, TEXT, Entity, Shop, schema_of
-from ordermill.session import small_table
+from ordermill.session import in_parallel, small_table
 from ordermill.sinks.database import Database
-from ordermill.sinks.exports import Export
+from ordermill.sinks.files import Folder
 
 BULK_LOAD_SETTING = "spark.ordermill.jdbc.bulkLoad"
 
-_REPORT_SCHEMA = schema_of(
-    table_name=TEXT, staged_files=LongType(), staged_rows=LongType(), loaded_rows=LongType()
-)
+_REPORT_SCHEMA = schema_of(table_name=TEXT, staged_files=LongType(), loaded_rows=LongType())
 
 
 @dataclass(frozen=True)
 class BulkLoad:
     """The statement with which a database loads `{table}` from the staged files at `{path}`.
 
-    The path is a folder, for `COPY` commands that take a prefix, or each file in turn.
+    The files are Parquet, or CSV without headers. The path is their folder, for `COPY` commands
+    that take a prefix, or each file in turn.
     """
 
     statement: str
-    file_format: str = "parquet"
+    as_csv: bool = False
     file_by_file: bool = False
 
-    def statements(self, table: str, stage: Export, entity: Entity) -> list[str]:
-        folder = stage.path(entity, self.file_format)
-        paths = stage.files(entity, self.file_format) if self.file_by_file else [folder]
-        return [self.statement.format(table=table, path=p.replace("'", "''")) for p in paths]
+    def run(self, rows: DataFrame, stage: Folder, database: Database, table: str) -> int:
+        """Stage `rows`, have the database load them into `table`, and return the number of files."""
+        if self.as_csv:
+            rows.select(render_record(rows.schema)).write.text(stage.location)
+        else:
+            rows.write.parquet(stage.location)
+        files = stage.matching("part-*")
+        for path in files if self.file_by_file else [stage.location]:
+            database.execute(self.statement.format(table=table, path=path.replace("'", "''")))
+        return len(files)
 
 
 DERBY_IMPORT = BulkLoad(
-    "CALL SYSCS_UTIL.SYSCS_IMPORT_TABLE_BULK"
-    "(NULL, UPPER('{table}'), '{path}', NULL, NULL, 'UTF-8', 0, 1)",
-    file_format="csv",
+    "CALL SYSCS_UTIL.SYSCS_IMPORT_TABLE(NULL, UPPER('{table}'), '{path}', NULL, NULL, 'UTF-8', 0)",
+    as_csv=True,
     file_by_file=True,
 )
 
@@ -60,24 +66,29 @@ def append_shop(shop: Shop, database: Database) -> None:
         database.append(entity, shop[entity])
 
 
-def publish_shop(shop: Shop, stage: Export, database: Database, load: BulkLoad) -> DataFrame:
-    """Replace the database's four tables through staged files, and report the row counts.
+def publish_shop(shop: Shop, stage: str, database: Database, load: BulkLoad) -> DataFrame:
+    """Replace the database's four tables through files below `stage`, and report what was loaded.
 
     The database pulls the files itself, so no row crosses a JDBC connection. All four tables are
     loaded and counted on the side first, and the dashboards then see them change at one instant.
     """
-    stage.write(shop)
-    staged = stage.read("parquet")
-    report, swap = [], []
-    with ExitStack() as side_tables:
+    spark, run = database.spark, f"{stage}/publish-{uuid.uuid4().hex}"
+    with ExitStack() as cleanup:
+        incoming = {entity: cleanup.enter_context(database.side_table(entity)) for entity in ENTITIES}
+
+        def fill(entity: Entity) -> tuple[str, int, int]:
+            folder = Folder(spark, f"{run}/{entity.name}")
+            files = load.run(shop[entity], folder, database, incoming[entity])
+            staged, loaded = shop[entity].count(), database.count(incoming[entity])
+            if loaded != staged:
+                raise RuntimeError(f"{entity.name}: {staged} rows staged, but {loaded} loaded")
+            return entity.name, files, loaded
+
+        report = in_parallel(spark, fill, ENTITIES).values()
         for entity in ENTITIES:
             database.create_if_absent(entity)
-            incoming = side_tables.enter_context(database.side_table(entity))
-            database.execute(*load.statements(incoming, stage, entity))
-            expected, loaded = staged[entity].count(), database.count(incoming)
-            if loaded != expected:
-                raise RuntimeError(f"{entity.name}: {expected} rows staged, but {loaded} loaded")
-            report.append((entity.name, len(stage.files(entity, load.file_format)), expected, loaded))
-            swap.append(f"INSERT INTO {entity.name} SELECT * FROM {incoming}")
-        database.execute(*(f"DELETE FROM {entity.name}" for entity in reversed(ENTITIES)), *swap)
-    return small_table(database.spark, report, _REPORT_SCHEMA)
+        database.execute(
+            *(f"DELETE FROM {entity.name}" for entity in reversed(ENTITIES)),
+            *(f"INSERT INTO {entity.name} SELECT * FROM {incoming[entity]}" for entity in ENTITIES),
+        )
+    return small_table(spark, report, _REPORT_SCHEMA)

@@ -11,7 +11,7 @@ from ordermill.plans.daily_run import run_daily, run_report
 from ordermill.plans.dashboard import publish_dashboard
 from ordermill.plans.publish import append_shop, configured_bulk_load, publish_shop
 from ordermill.plans.seed import seed_report, seed_warehouse
-from ordermill.quality.copies import content_totals
+from ordermill.quality.copies import content_totals, row_counts
 from ordermill.session import new_folder
 from ordermill.sinks.database import configured_database
 from ordermill.sinks.exports import FORMATS, Export
@@ -57,14 +57,11 @@ def append_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_to_cloud_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows of each table, after staging it and bulk-loading the session's database."""
-    database, stage = configured_database(spark), Export(spark, new_folder(spark, "stage"))
+    database, stage = configured_database(spark), new_folder(spark, "stage")
     return publish_shop(read_shop(spark, data_dir), stage, database, configured_bulk_load(database))
 
 
 def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each dashboard table, after publishing them all for the reporting period."""
     warehouse = scratch_warehouse(spark, data_dir)
-    return union_all(
-        warehouse.table(name).read().selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-        for name in publish_dashboard(warehouse, REPORTING_PERIOD)
-    )
+    return row_counts(warehouse, publish_dashboard(warehouse, REPORTING_PERIOD))

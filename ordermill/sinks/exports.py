@@ -55,9 +55,6 @@ class Export:
             raise FileNotFoundError(f"nothing has been exported to {self._folder.location}")
         return f"{self._folder.location}/{self._log.current()['folder']}/{file_format}/{entity.name}"
 
-    def files(self, entity: Entity, file_format: str) -> list[str]:
-        return Folder(self.spark, self.path(entity, file_format)).matching("part-*")
-
     def read(self, file_format: str) -> Shop:
         """The current copies in one format. In CSV an empty string reads back as null."""
 

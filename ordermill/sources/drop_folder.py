@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions.csv_text import ends_inside_quotes
+from ordermill.model import ENTITIES
 from ordermill.session import materialize
+from ordermill.sinks.files import Folder
+from ordermill.sources.parquet import Feeds
 
 # A record is put together in one task, so a quote left open for this long is an error.
 MAX_RECORD_BYTES = 256 * 1024**2
@@ -22,6 +25,20 @@ MAX_RECORD_BYTES = 256 * 1024**2
 _DATE_IN_PATH = r".*(?<!\d)(\d{4}-\d\d-\d\d)(?!\d)"
 
 
+def read_drop_folders(spark: SparkSession, root: str, drop_date: date | None = None) -> Feeds:
+    """The feed of each entity that has a file `<entity>.csv` or a folder `<entity>` in `root`."""
+    folder = Folder(spark, root)
+    feeds = {
+        entity: read_drop_folder(spark, f"{folder.location}/{name}", drop_date)
+        for entity in ENTITIES
+        for name in (f"{entity.name}.csv", entity.name)
+        if folder.has(name)
+    }
+    if not feeds:
+        raise FileNotFoundError(f"no CSV files of any entity in {root}")
+    return feeds
+
+
 def read_drop_folder(
     spark: SparkSession, location: str, drop_date: date | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermill.model import ENTITIES, Entity, Shop
-from ordermill.sources.parquet import FEED_SCHEMA, feed_path, table_path
+from ordermill.sinks.catalog import Catalog
+from ordermill.sources.parquet import FEED_SCHEMA, Feeds, feed_path, table_path
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -82,6 +84,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+def up_to(feeds: Feeds, day: int) -> Feeds:
+    """The feeds as they stood on a day of January 2026."""
+    return {e: feed.where(f"drop_date <= DATE '2026-01-{day:02d}'") for e, feed in feeds.items()}
+
+
+class Stopped(Exception):
+    """Stands for the job's process being killed."""
+
+
+@contextmanager
+def stopping_after(catalog: Catalog, commits: int):
+    """Let that many commits through, and stop the job at the next."""
+    allowed = iter([catalog.commit] * commits)
+
+    def stop(*_):
+        raise Stopped
+
+    with mock.patch.object(catalog, "commit", lambda *staged: next(allowed, stop)(*staged)):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for entity in ENTITIES:
