@@ -87,6 +87,11 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return rule_checks(warehouse.shop())
 
 
+def _show(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Print the first rows of a stored table."""
+    return warehouse.table(options.table).read()
+
+
 def _seed(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Insert a synthetic shop and export it as files."""
     export = Export(warehouse.spark, options.target)
@@ -132,7 +137,9 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     run, load, marts, dashboard = map(command, (_run, _load, _marts, _dashboard))
-    _, seed, export, append, publish = map(command, (_check, _seed, _export, _append, _publish))
+    command(_check)
+    command(_show).add_argument("table")
+    seed, export, append, publish = map(command, (_seed, _export, _append, _publish))
 
     for options in (run, load):
         source = options.add_mutually_exclusive_group(required=True)
