@@ -10,6 +10,7 @@ from ordermill.ingest.records import daily_versions
 from ordermill.ingest.vetting import vet_feed
 from ordermill.model import Entity
 from ordermill.operators.frames import union_all
+from ordermill.sinks.catalog import Table
 from ordermill.sinks.warehouse import Warehouse
 
 
@@ -35,13 +36,17 @@ def versions(states: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def history_table(warehouse: Warehouse, entity: Entity) -> Table:
+    return warehouse.table(f"{entity.name}_history", [entity.key])
+
+
 def update_history(warehouse: Warehouse, feed: DataFrame, entity: Entity) -> DataFrame:
     """Extend the stored history of customers or products by the new files, and return it.
 
     Only the keys that those files hold are rewritten. A file older than one already in the history
     makes it start over from the opening rows, since its versions belong in between.
     """
-    table = warehouse.table(f"{entity.name}_history", [entity.key])
+    table = history_table(warehouse, entity)
     seen = table.notes.get("files", [])
     vetted = vet_feed(feed.where(~is_one_of("drop_date", seen)), entity)
     new_days = sorted(str(day) for day in vetted.verdicts)
@@ -57,7 +62,7 @@ def update_history(warehouse: Warehouse, feed: DataFrame, entity: Entity) -> Dat
         everything = vet_feed(feed, entity).accepted
         table.replace(history(warehouse.opening[entity], everything), files=files)
     elif new_days:
-        touched = table.read().join(vetted.accepted.select(entity.key).distinct(), entity.key)
+        touched = table.look_up(vetted.accepted.select(entity.key).distinct())
         known = touched.select(*entity.columns, "valid_from")
         table.add(history(known, vetted.accepted), files=files)
     return table.read()

@@ -28,7 +28,8 @@ def status_transitions(orders: DataFrame, records: DataFrame) -> DataFrame:
     sent = materialize(
         records.selectExpr("order_id", *POSITION, "status", f"{_DAYS_SINCE_ORDER} AS age")
     )
-    stored = orders.select("order_id", "status").join(sent.select("order_id").distinct(), "order_id")
+    in_feed = sent.select("order_id").distinct()
+    stored = orders.select("order_id", "status").join(in_feed, "order_id")
     states = with_previous(union_all([sent, stored]), ["status"], "order_id", POSITION, "before")
     per_order = (
         states.where("before IS NOT NULL AND NOT before.status <=> status")
@@ -66,9 +67,9 @@ def status_backlog(orders: DataFrame, accepted: DataFrame, days: Iterable[date])
 def late_arrivals(orders: DataFrame, records: DataFrame) -> DataFrame:
     """Per file, how many days after they were placed its brand-new orders reached the feed."""
     first_records = (
-        records.selectExpr("order_id", f"struct(drop_date, line_no, {_DAYS_SINCE_ORDER} AS delay) r")
+        records.withColumn("delay", F.expr(_DAYS_SINCE_ORDER))
         .groupBy("order_id")
-        .agg(F.min("r").alias("first"))
+        .agg(F.min(F.struct(*POSITION, "delay")).alias("first"))
         .join(orders, "order_id", "left_anti")
     )
     per_file = Window.partitionBy("drop_date")

@@ -7,27 +7,13 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.functions.calendar import Period
-from ordermill.ingest.load import load_feeds, load_report
-from ordermill.ingest.quarantine import load_good_records
-from ordermill.marts.build import MARTS, build_in_sequence, mart_totals
-from ordermill.model import ENTITIES
-from ordermill.plans.daily_run import run_daily, run_report
-from ordermill.plans.dashboard import publish_dashboard
-from ordermill.plans.publish import append_shop, configured_bulk_load, publish_shop
-from ordermill.plans.seed import seed_report, seed_warehouse
-from ordermill.quality.copies import content_totals, row_counts
-from ordermill.quality.rules import rule_checks
+from ordermill.commands import COMMANDS
 from ordermill.session import build_session
-from ordermill.sinks.database import Database
-from ordermill.sinks.exports import Export
 from ordermill.sinks.warehouse import Warehouse
-from ordermill.sources.drop_folder import read_drop_folders
-from ordermill.sources.parquet import Feeds, read_feeds, read_shop
+from ordermill.sources.parquet import read_shop
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -44,6 +30,8 @@ _QUERY_PACKAGES = (
     "devdata",
 )
 
+_ROWS_SHOWN = 100
+
 
 def named_queries() -> dict[str, Query]:
     """The public functions of every package's `queries` module."""
@@ -56,117 +44,6 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Load the new daily files, then build the six marts."""
-    run_daily(warehouse, _feeds(warehouse, options), options.refresh)
-    return run_report(warehouse)
-
-
-def _load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Load the new daily files."""
-    load = load_good_records if options.quarantine else load_feeds
-    load(warehouse, _feeds(warehouse, options))
-    return load_report(warehouse)
-
-
-def _marts(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Build marts, by default all six."""
-    chosen = [mart for mart in MARTS if not options.only or mart.name in options.only]
-    build_in_sequence(warehouse, chosen, options.refresh)
-    return mart_totals(warehouse, chosen)
-
-
-def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Publish the dashboard tables for a period."""
-    names = publish_dashboard(warehouse, Period(options.first_day, options.last_day))
-    return row_counts(warehouse, names)
-
-
-def _check(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Check the base tables against the business rules."""
-    return rule_checks(warehouse.shop())
-
-
-def _show(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Print the first rows of a stored table."""
-    return warehouse.table(options.table).read()
-
-
-def _seed(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Insert a synthetic shop and export it as files."""
-    export = Export(warehouse.spark, options.target)
-    sizes = (options.customers, options.products, options.orders)
-    seed_warehouse(warehouse, export, *sizes, seed=options.seed)
-    return seed_report(warehouse, export)
-
-
-def _export(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Export the base tables as Parquet and CSV."""
-    export = Export(warehouse.spark, options.target)
-    export.write(warehouse.shop())
-    return content_totals(export.read("csv"))
-
-
-def _append(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Append the base tables to a SQL database."""
-    append_shop(warehouse.shop(), Database(warehouse.spark, options.url))
-    return content_totals(warehouse.shop())
-
-
-def _publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Replace the base tables in a SQL database by its bulk load."""
-    database = Database(warehouse.spark, options.url)
-    return publish_shop(warehouse.shop(), options.target, database, configured_bulk_load(database))
-
-
-def _feeds(warehouse: Warehouse, options: argparse.Namespace) -> Feeds:
-    if options.feeds:
-        return read_feeds(warehouse.spark, options.feeds, ENTITIES)
-    return read_drop_folders(warehouse.spark, options.csv, options.drop_date)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(job: Callable) -> argparse.ArgumentParser:
-        options = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
-        options.add_argument("warehouse", help="the warehouse's folder")
-        options.add_argument("--opening", help="data folder that absent base tables start from")
-        options.set_defaults(job=job)
-        return options
-
-    run, load, marts, dashboard = map(command, (_run, _load, _marts, _dashboard))
-    command(_check)
-    command(_show).add_argument("table")
-    seed, export, append, publish = map(command, (_seed, _export, _append, _publish))
-
-    for options in (run, load):
-        source = options.add_mutually_exclusive_group(required=True)
-        source.add_argument("--csv", help="folder with <entity>.csv or <entity>/.../*.csv")
-        source.add_argument("--feeds", help="folder with raw_<entity>.parquet")
-        options.add_argument("--drop-date", type=date.fromisoformat, help="day of undated files")
-    for options in (run, marts):
-        options.add_argument("--refresh", action="store_true", help="rebuild outdated marts")
-    for options in (seed, export, publish):
-        options.add_argument("--target", required=True, help="folder for the files")
-    for options in (append, publish):
-        options.add_argument("--url", required=True, help="JDBC URL of the database")
-    load.add_argument("--quarantine", action="store_true", help="set bad records aside singly")
-    marts.add_argument("--only", nargs="+", choices=[mart.name for mart in MARTS])
-    dashboard.add_argument("--first-day", type=date.fromisoformat, default=date.min)
-    dashboard.add_argument("--last-day", type=date.fromisoformat, default=date.max)
-    for name, default in {"customers": 50, "products": 20, "orders": 100, "seed": 0}.items():
-        seed.add_argument(f"--{name}", type=int, default=default)
-
-    commands.add_parser("list", help="List the named queries.")
-    query = commands.add_parser("query", help="Run a named query on a data folder.")
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="new folder for the whole result, as Parquet")
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
@@ -175,6 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ordermill").setLevel(logging.INFO)
     spark = build_session()
     if options.command == "query":
         result = named_queries()[options.name](spark, options.data_dir)
@@ -182,7 +60,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
         opening = read_shop(spark, options.opening) if options.opening else None
         result = options.job(Warehouse(spark, options.warehouse, opening), options)
 
-    if getattr(options, "output", None):
+    if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(100, truncate=40)
+        result.show(_ROWS_SHOWN, truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    with_result = argparse.ArgumentParser(add_help=False)
+    with_result.add_argument("--output", help="new folder for the whole result, as Parquet")
+
+    parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for job, job_options in COMMANDS.items():
+        command = commands.add_parser(job.__name__, parents=[with_result], help=job.__doc__)
+        command.set_defaults(job=job)
+        command.add_argument("warehouse", help="the warehouse's folder")
+        command.add_argument("--opening", help="data folder that absent base tables start from")
+        for add_option in job_options:
+            add_option(command)
+
+    commands.add_parser("list", help="List the named queries.")
+    query = commands.add_parser("query", parents=[with_result], help="Run a named query.")
+    query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("data_dir", help="folder with shop_<entity> and raw_<entity> Parquet tables")
+    return parser

@@ -80,14 +80,16 @@ class Generator:
         """Orders placed at noon by any of `customers`; none if there are no customers."""
         draws = Draws(self.seed, "id")
         noon = F.expr(f"TIMESTAMP_NTZ '{self.today} 12:00:00'")
+        age = F.make_dt_interval(days=draws.between("age", *DAYS_SINCE_ORDER))
         blank = self.spark.range(count).select(
             "id",
             draws.uuid("order").alias("order_id"),
-            (noon - F.make_dt_interval(draws.between("age", *DAYS_SINCE_ORDER))).alias("order_date"),
+            (noon - age).alias("order_date"),
             draws.choice("status", STATUSES).alias("status"),
             draws.choice("payment", PAYMENT_METHODS).alias("payment_method"),
         )
-        return _with_drawn_row(blank, draws, customers.select("customer_id")).select(*ORDERS.columns)
+        placed = _with_drawn_row(blank, draws, customers.select("customer_id"))
+        return placed.select(*ORDERS.columns)
 
     def with_items(self, orders: DataFrame, products: DataFrame) -> DataFrame:
         """One row per new item of `orders`, with its order's columns. Only priced products sell."""

@@ -7,7 +7,7 @@ load again, whether after a stop or on a feed that has grown, handles only the f
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, astuple
 from datetime import date
 
@@ -17,10 +17,10 @@ from pyspark.sql.types import BooleanType, LongType
 
 from ordermill.functions.calendar import is_one_of
 from ordermill.ingest.records import POSITION
-from ordermill.ingest.vetting import FileVerdict, VettedFeed, vet_feeds
+from ordermill.ingest.vetting import STRICT, FileVerdict, Policy, VettedFeed, vet_parents_first
 from ordermill.model import DATE, ENTITIES, TEXT, Entity, schema_of
 from ordermill.operators.keyed import last_per_key
-from ordermill.session import in_parallel, small_table
+from ordermill.session import JobPool, materialize_sized, small_table
 from ordermill.sinks.catalog import Snapshot
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.parquet import Feeds
@@ -40,12 +40,34 @@ _REPORT_SCHEMA = schema_of(
 )
 
 
-def load_feeds(warehouse: Warehouse, feeds: Feeds) -> None:
-    """Upsert the new files of `feeds`, parents before children, creating absent tables."""
-    vetted = vet_feeds(warehouse, pending_files(warehouse, feeds))
-    for staged in stage_loads(warehouse, vetted):
+def load_feeds(warehouse: Warehouse, feeds: Feeds) -> dict[Entity, Verdicts]:
+    """Upsert the new files of `feeds`, parents first, and return the verdicts on those files.
+
+    A table that is absent is created, even if nothing loads.
+    """
+    return _load(warehouse, pending_files(warehouse, feeds), STRICT)
+
+
+def retry_refused(warehouse: Warehouse, feeds: Feeds) -> dict[Entity, Verdicts]:
+    """Judge the refused files again, as `feeds` now has them, and load those that pass.
+
+    This is for files that were corrected, or whose parents have come since. Their records keep
+    their place in the load order, so they never overwrite those of later files.
+    """
+    refused = {
+        entity: feed.where(is_one_of("drop_date", refused_days(judged_files(warehouse, entity))))
+        for entity, feed in feeds.items()
+    }
+    return _load(warehouse, refused, Policy(parents_on_time=False))
+
+
+def _load(warehouse: Warehouse, feeds: Feeds, policy: Policy) -> dict[Entity, Verdicts]:
+    verdicts = {}
+    for feed, staged in stage_loads(warehouse, vet_parents_first(warehouse, feeds, policy)):
         warehouse.commit(staged)
-    report_refusals(vetted)
+        log_refusals(feed)
+        verdicts[feed.entity] = feed.verdicts
+    return verdicts
 
 
 def pending_files(warehouse: Warehouse, feeds: Feeds) -> Feeds:
@@ -61,39 +83,67 @@ def judged_files(warehouse: Warehouse, entity: Entity) -> dict[date, FileVerdict
     return {date.fromisoformat(day): FileVerdict(**counts) for day, counts in noted.items()}
 
 
-def stage_loads(warehouse: Warehouse, vetted: Mapping[Entity, VettedFeed]) -> list[Snapshot]:
-    """Write the next version of each table that is absent or has new files, parents first."""
+def all_judged_files(warehouse: Warehouse) -> dict[Entity, Verdicts]:
+    return {entity: judged_files(warehouse, entity) for entity in ENTITIES}
 
-    def stage(entity: Entity) -> Snapshot:
-        verdicts = judged_files(warehouse, entity) | vetted[entity].verdicts
-        files = {str(day): asdict(verdict) for day, verdict in verdicts.items()}
-        return stage_upsert(warehouse, entity, vetted[entity].accepted, files=files)
 
-    due = [e for e, feed in vetted.items() if feed.verdicts or not warehouse.base_table(e).exists]
-    return list(in_parallel(warehouse.spark, stage, due).values())
+def refused_days(verdicts: Verdicts) -> list[date]:
+    return [day for day, verdict in verdicts.items() if not verdict.accepted]
 
 
-def stage_upsert(warehouse: Warehouse, entity: Entity, records: DataFrame, **notes) -> Snapshot:
-    """Write the rows that positioned records touch in a base table, or all of it if it is absent.
+def stage_loads(
+    warehouse: Warehouse, vetted: Iterable[VettedFeed]
+) -> Iterator[tuple[VettedFeed, Snapshot]]:
+    """Write the next version of each table that is absent or has new files.
 
-    The stored rows compete by their own positions, so a file that comes late undoes no later one.
+    The writes run side by side, and are handed over in the order of `vetted`.
     """
-    table, stored = warehouse.base_table(entity), warehouse.rows_with_lineage(entity)
+
+    def stage(feed: VettedFeed) -> Snapshot:
+        verdicts = judged_files(warehouse, feed.entity) | feed.verdicts
+        files = {str(day): asdict(verdict) for day, verdict in verdicts.items()}
+        return stage_upsert(warehouse, feed.entity, feed.accepted, files=files)
+
+    with JobPool(warehouse.spark) as pool:
+        writes = {
+            feed: pool.submit(stage, feed)
+            for feed in vetted
+            if feed.verdicts or not warehouse.base_table(feed.entity).exists
+        }
+        for feed, write in writes.items():
+            yield feed, write.result()
+
+
+def stage_upsert(warehouse: Warehouse, entity: Entity, records: DataFrame, **notes) -> Snapshot:
+    """Write the rows that positioned records touch in a base table, or all of an absent table."""
+    table = warehouse.base_table(entity)
+    arriving = last_per_key(records, [entity.key], POSITION, known_since=F.min("drop_date"))
     if table.exists:
-        stored = stored.join(records.select(entity.key).distinct(), entity.key, "left_semi")
-    versions = stored.unionByName(records.selectExpr("*", "drop_date AS known_since"))
-    last = last_per_key(versions, [entity.key], POSITION, first_known=F.min("known_since"))
-    return table.stage(last.selectExpr(*entity.columns, *POSITION, "first_known known_since"), **notes)
+        arriving = materialize_sized(arriving)
+        stored = table.look_up(arriving)
+    else:
+        stored = warehouse.rows_with_lineage(entity)
+    return table.stage(_later_version(stored, arriving, entity), **notes)
+
+
+def _later_version(stored: DataFrame, arriving: DataFrame, entity: Entity) -> DataFrame:
+    """Stored rows compete by their own positions, so a file that comes late undoes no later one."""
+    is_later = "(new.drop_date, new.line_no) > (old.drop_date, old.line_no)"
+    chosen = (f"IF({is_later}, new.{c}, old.{c}) AS {c}" for c in (*entity.attributes, *POSITION))
+    return (
+        stored.alias("old")
+        .join(arriving.alias("new"), entity.key, "full")
+        .selectExpr(entity.key, *chosen, "least(old.known_since, new.known_since) AS known_since")
+    )
 
 
-def report_refusals(vetted: Mapping[Entity, VettedFeed]) -> None:
-    for entity, feed in vetted.items():
-        for day, verdict in feed.verdicts.items():
-            if not verdict.accepted:
-                log.warning("refused the %s file of %s: %s", entity.name, day, verdict)
+def log_refusals(feed: VettedFeed) -> None:
+    for day in refused_days(feed.verdicts):
+        log.warning("refused the %s file of %s: %s", feed.entity.name, day, feed.verdicts[day])
 
 
 def verdict_report(spark: SparkSession, verdicts: Mapping[Entity, Verdicts]) -> DataFrame:
+    """One row per file, with its faults by kind."""
     rows = (
         (entity.name, day, *astuple(verdict), verdict.accepted)
         for entity, by_day in verdicts.items()
@@ -103,6 +153,5 @@ def verdict_report(spark: SparkSession, verdicts: Mapping[Entity, Verdicts]) ->
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:
-    """Every file that the warehouse has judged, with its faults by kind."""
-    judged = {entity: judged_files(warehouse, entity) for entity in ENTITIES}
-    return verdict_report(warehouse.spark, judged)
+    """The `verdict_report` of every file that the warehouse has judged."""
+    return verdict_report(warehouse.spark, all_judged_files(warehouse))

@@ -2,30 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.ingest.load import pending_files, stage_loads
+from ordermill.ingest.load import pending_files, stage_loads, stage_upsert
 from ordermill.ingest.records import IS_RECORD, POSITION, rejected
-from ordermill.ingest.vetting import vet_feeds
-from ordermill.model import Entity
+from ordermill.ingest.vetting import Policy, VettedFeed, vet_parents_first
+from ordermill.model import ENTITIES, Entity
 from ordermill.operators.frames import union_all
+from ordermill.session import in_parallel
+from ordermill.sinks.catalog import Snapshot
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.parquet import Feeds
 
 QUARANTINE = "quarantine"
 
+_LENIENT = Policy(whole_files=False)
+_SECOND_CHANCE = Policy(whole_files=False, parents_on_time=False)
+
 
 def load_good_records(warehouse: Warehouse, feeds: Feeds) -> None:
     """Upsert the good records of the new files and append the others to the quarantine table.
 
     Tables and quarantine are committed together, so a rerun duplicates nothing in either.
     """
-    vetted = vet_feeds(warehouse, pending_files(warehouse, feeds), whole_files=False)
-    loads = stage_loads(warehouse, vetted)
+    vetted = vet_parents_first(warehouse, pending_files(warehouse, feeds), _LENIENT)
+    loads = dict(stage_loads(warehouse, vetted))
     if loads:
-        set_aside = union_all(rejected(feed.checked, entity) for entity, feed in vetted.items())
-        warehouse.commit(*loads, warehouse.table(QUARANTINE).stage(set_aside))
+        warehouse.commit(*loads.values(), warehouse.table(QUARANTINE).stage(_set_aside(loads)))
+
+
+def quarantined(warehouse: Warehouse) -> Feeds:
+    """The records that are in the quarantine now, as feeds."""
+    held = warehouse.table(QUARANTINE).read()
+    return {
+        entity: held.where(F.col("entity") == entity.name).select(*POSITION, "csv_text")
+        for entity in ENTITIES
+    }
+
+
+def release_records(warehouse: Warehouse) -> None:
+    """Load the quarantined records whose parents have come since, and take them out of it.
+
+    A released order releases its items in the same run. Records keep their place in the load
+    order, so one that has been sent again in the meantime changes nothing.
+    """
+
+    def stage(feed: VettedFeed) -> Snapshot:
+        return stage_upsert(warehouse, feed.entity, feed.accepted)
+
+    vetted = list(vet_parents_first(warehouse, quarantined(warehouse), _SECOND_CHANCE))
+    released = in_parallel(warehouse.spark, stage, (f for f in vetted if not f.accepted.isEmpty()))
+    if released:
+        still_held = warehouse.table(QUARANTINE).stage_replacement(_set_aside(vetted))
+        warehouse.commit(*released.values(), still_held)
 
 
 def record_outcomes(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
@@ -45,3 +77,7 @@ def record_outcomes(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
     return records.join(accounted_for, records.columns, "left").selectExpr(
         *records.columns, "coalesce(reason, 'superseded') AS outcome"
     )
+
+
+def _set_aside(vetted: Iterable[VettedFeed]) -> DataFrame:
+    return union_all(rejected(feed.checked, feed.entity) for feed in vetted)

@@ -6,9 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.ingest import audits
-from ordermill.ingest.load import load_feeds, verdict_report
-from ordermill.ingest.quarantine import load_good_records, record_outcomes
+from ordermill.ingest import audits, quarantine
+from ordermill.ingest.load import load_feeds, retry_refused, verdict_report
 from ordermill.ingest.vetting import vet_feeds
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from ordermill.operators.frames import union_all
@@ -45,8 +44,24 @@ def first_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every record when bad ones are set aside instead of refusing their file."""
     warehouse, feeds = scratch_warehouse(spark, data_dir), read_feeds(spark, data_dir)
-    load_good_records(warehouse, feeds)
-    return record_outcomes(warehouse, feeds)
+    quarantine.load_good_records(warehouse, feeds)
+    return quarantine.record_outcomes(warehouse, feeds)
+
+
+def release_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the quarantined records when they are tried again after the last load."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    quarantine.load_good_records(warehouse, read_feeds(spark, data_dir))
+    held = quarantine.quarantined(warehouse)
+    quarantine.release_records(warehouse)
+    return quarantine.record_outcomes(warehouse, held)
+
+
+def retry_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new verdict on each refused file when it is tried again after the last load."""
+    warehouse, feeds = scratch_warehouse(spark, data_dir), read_feeds(spark, data_dir)
+    load_feeds(warehouse, feeds)
+    return verdict_report(spark, retry_refused(warehouse, feeds))
 
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

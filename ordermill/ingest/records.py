@@ -24,6 +24,7 @@ IS_RECORD = "line_no <> 1"
 WRONG_WIDTH = "wrong_width"
 BAD_TYPE = "bad_type"
 ORPHAN = "orphan"
+FAULTS = (WRONG_WIDTH, BAD_TYPE, ORPHAN)
 
 
 def split_lines(lines: DataFrame, entity: Entity) -> DataFrame:

@@ -75,6 +75,28 @@ loaded_{name} AS (
 )"""
 
 
+def _retry_tables(entity: Entity, loads_when: str) -> str:
+    """Defines `<entity>_rechecked` (what a load left out, judged again) and `_in_the_end`."""
+    name = entity.name
+    unknown_parent = [
+        f"{parent.key} NOT IN ("
+        f"SELECT {parent.key} FROM shop_{parent.name} "
+        f"UNION SELECT {parent.key} FROM {parent.name}_in_the_end)"
+        for parent in entity.parents
+    ]
+    return f"""
+{name}_rechecked AS (
+    SELECT * REPLACE (
+        coalesce(fault, CASE WHEN {" OR ".join(unknown_parent) or "false"} THEN 'orphan' END)
+        AS fault
+    )
+    FROM {name}_records ANTI JOIN {name}_accepted USING (drop_date, line_no)
+),
+{name}_in_the_end AS (
+    FROM {name}_accepted UNION ALL (SELECT * EXCLUDE (fault) FROM {name}_rechecked {loads_when})
+)"""
+
+
 def _for_each_feed(select: str) -> str:
     """The union of `select` over the feeds, with their name, key, width and columns filled in."""
     return "\nUNION ALL\n".join(
@@ -84,10 +106,19 @@ def _for_each_feed(select: str) -> str:
 
 
 _FILE_IS_CLEAN = "QUALIFY count(fault) OVER (PARTITION BY drop_date) = 0"
+_RECORD_IS_CLEAN = "WHERE fault IS NULL"
 
 FEEDS = ",".join(_feed_tables(entity) for entity in ENTITIES)
 LOADS = ",".join([FEEDS, *(_load_tables(entity, _FILE_IS_CLEAN) for entity in ENTITIES)])
-LENIENT_LOADS = ",".join([FEEDS, *(_load_tables(e, "WHERE fault IS NULL") for e in ENTITIES)])
+LENIENT_LOADS = ",".join([FEEDS, *(_load_tables(e, _RECORD_IS_CLEAN) for e in ENTITIES)])
+_RETRIES = ",".join([LOADS, *(_retry_tables(e, _FILE_IS_CLEAN) for e in ENTITIES)])
+_RELEASES = ",".join([LENIENT_LOADS, *(_retry_tables(e, _RECORD_IS_CLEAN) for e in ENTITIES)])
+
+_VERDICT = """count(line_no) AS records,
+    count(*) FILTER (fault = 'wrong_width') AS wrong_width,
+    count(*) FILTER (fault = 'bad_type') AS bad_type,
+    count(*) FILTER (fault = 'orphan') AS orphans,
+    count(fault) = 0 AS accepted"""
 
 LOAD_CUSTOMERS = f"WITH {LOADS} FROM loaded_customers"
 LOAD_PRODUCTS = f"WITH {LOADS} FROM loaded_products"
@@ -109,15 +140,23 @@ SELECT '{name}' AS entity, drop_date, line_no,
     )) AS outcome
 FROM {name}_checked""")
 
-FILE_LOAD_AUDIT = f"WITH {LOADS}" + _for_each_feed("""
-SELECT '{name}' AS entity, drop_date, count(line_no) AS records,
-    count(*) FILTER (fault = 'wrong_width') AS wrong_width,
-    count(*) FILTER (fault = 'bad_type') AS bad_type,
-    count(*) FILTER (fault = 'orphan') AS orphans,
-    count(fault) = 0 AS accepted
-FROM (SELECT DISTINCT drop_date FROM raw_{name}) LEFT JOIN {name}_checked USING (drop_date)
+RELEASE_QUARANTINED_RECORDS = f"WITH {_RELEASES}" + _for_each_feed("""
+SELECT '{name}' AS entity, drop_date, line_no,
+    coalesce(fault, if(is_last, 'applied', 'superseded')) AS outcome
+FROM {name}_rechecked LEFT JOIN (
+    SELECT drop_date, line_no,
+        row_number() OVER (PARTITION BY {key} ORDER BY drop_date DESC, line_no DESC) = 1 AS is_last
+    FROM {name}_in_the_end
+) USING (drop_date, line_no)""")
+
+FILE_LOAD_AUDIT = f"WITH {LOADS}" + _for_each_feed(f"""
+SELECT '{{name}}' AS entity, drop_date, {_VERDICT}
+FROM (SELECT DISTINCT drop_date FROM raw_{{name}}) LEFT JOIN {{name}}_checked USING (drop_date)
 GROUP BY drop_date""")
 
+RETRY_REFUSED_FILES = f"WITH {_RETRIES}" + _for_each_feed(f"""
+SELECT '{{name}}' AS entity, drop_date, {_VERDICT} FROM {{name}}_rechecked GROUP BY drop_date""")
+
 PARSE_CUSTOMER_FILES = f"""
 WITH {FEEDS}
 SELECT drop_date, line_no, len(fields)::INTEGER AS field_count, f[1] AS customer_id, f[2] AS name,

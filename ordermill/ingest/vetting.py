@@ -6,6 +6,8 @@ Spark jobs as loading one day. Only the counts per file leave the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,20 +16,28 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import is_one_of
 from ordermill.ingest.parents import deliveries, flag_orphans
-from ordermill.ingest.records import (
-    BAD_TYPE,
-    IS_RECORD,
-    ORPHAN,
-    WRONG_WIDTH,
-    faultless,
-    parse_lines,
-)
+from ordermill.ingest.records import FAULTS, IS_RECORD, faultless, parse_lines
 from ordermill.model import ENTITIES, Entity
-from ordermill.session import in_parallel, materialize
-from ordermill.sinks.warehouse import Warehouse
+from ordermill.session import JobPool, materialize
+from ordermill.sinks.warehouse import ALWAYS_KNOWN, Warehouse
 from ordermill.sources.parquet import Feeds
 
 
+@dataclass(frozen=True)
+class Policy:
+    """How strictly records are judged.
+
+    With `whole_files` one faulty record refuses its file; without, it only keeps itself out. With
+    `parents_on_time` a parent must have come by the day of the record; without, by now.
+    """
+
+    whole_files: bool = True
+    parents_on_time: bool = True
+
+
+STRICT = Policy()
+
+
 @dataclass(frozen=True)
 class FileVerdict:
     """How many records a file has, and how many of them fail for each reason."""
@@ -42,10 +52,11 @@ class FileVerdict:
         return not (self.wrong_width or self.bad_type or self.orphans)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class VettedFeed:
     """A feed's verdicts by day, all its lines with their `fault`, and the records that may load."""
 
+    entity: Entity
     verdicts: dict[date, FileVerdict]
     checked: DataFrame
     accepted: DataFrame
@@ -53,51 +64,62 @@ class VettedFeed:
 
 def vet_feed(feed: DataFrame, entity: Entity) -> VettedFeed:
     """Judge the files of an entity that has no parents."""
-    return _judge(_stage(feed, entity, keep_text=False), entity, whole_files=True)
+    return _judge(_parse_once(feed, entity, STRICT), {}, entity, STRICT)
 
 
 def vet_feeds(
-    warehouse: Warehouse, feeds: Feeds, whole_files: bool = True
+    warehouse: Warehouse, feeds: Feeds, policy: Policy = STRICT
 ) -> dict[Entity, VettedFeed]:
-    """Judge feeds against a warehouse, parents first, so that refusals cascade to children.
+    """Judge feeds against a warehouse. A refused parent file counts against its children."""
+    return {feed.entity: feed for feed in vet_parents_first(warehouse, feeds, policy)}
 
-    With `whole_files` one faulty record refuses its file; without, it only keeps itself out.
-    """
-    staged = in_parallel(
-        warehouse.spark, lambda entity: _stage(feeds[entity], entity, not whole_files), feeds
-    )
-    vetted: dict[Entity, VettedFeed] = {}
-    for entity in (entity for entity in ENTITIES if entity in feeds):
-        delivered = {parent: _delivered(warehouse, vetted, parent) for parent in entity.parents}
-        checked = flag_orphans(staged[entity], delivered)
-        if delivered and not whole_files:
-            checked = materialize(checked)
-        vetted[entity] = _judge(checked, entity, whole_files)
-    return vetted
-
-
-def _stage(feed: DataFrame, entity: Entity, keep_text: bool) -> DataFrame:
-    """Parse a feed once for all later steps. Headers stay, so that an empty file is still seen."""
+
+def vet_parents_first(warehouse: Warehouse, feeds: Feeds, policy: Policy) -> Iterator[VettedFeed]:
+    """Like `vet_feeds`, but hands over each feed while its children are still being judged."""
+    running: dict[Entity, Future[VettedFeed]] = {}
+
+    def delivered(parent: Entity) -> DataFrame:
+        keys = warehouse.known_keys(parent)
+        if parent in running:
+            keys = deliveries(keys, running[parent].result().accepted, parent)
+        return keys if policy.parents_on_time else keys.selectExpr(parent.key, ALWAYS_KNOWN)
+
+    def vet(entity: Entity) -> VettedFeed:
+        parsed = _parse_once(feeds[entity], entity, policy)
+        parents = entity.parents if entity.parents and not parsed.isEmpty() else ()
+        return _judge(parsed, {parent: delivered(parent) for parent in parents}, entity, policy)
+
+    with JobPool(warehouse.spark) as pool:
+        for entity in ENTITIES:
+            if entity in feeds:
+                running[entity] = pool.submit(vet, entity)
+        for future in running.values():
+            yield future.result()
+
+
+def _parse_once(feed: DataFrame, entity: Entity, policy: Policy) -> DataFrame:
+    """Headers stay, so that an empty file is still seen. Only a quarantine needs the raw text."""
     parsed = parse_lines(feed, entity)
-    return materialize(parsed if keep_text else parsed.drop("csv_text"))
+    return materialize(parsed.drop("csv_text") if policy.whole_files else parsed)
+
 
+def _judge(
+    parsed: DataFrame, delivered: dict[Entity, DataFrame], entity: Entity, policy: Policy
+) -> VettedFeed:
+    checked = flag_orphans(parsed, delivered)
+    if not policy.whole_files:
+        checked = materialize(checked) if delivered else checked
+        return VettedFeed(entity, _verdicts(checked), checked, faultless(checked, entity))
 
-def _delivered(warehouse: Warehouse, vetted: dict[Entity, VettedFeed], parent: Entity) -> DataFrame:
-    stored = warehouse.rows_with_lineage(parent)
-    if parent not in vetted:
-        return stored.select(parent.key, "known_since")
-    return deliveries(stored, vetted[parent].accepted, parent)
+    # A clean file has no orphans, so its records can be had without looking for them again.
+    verdicts = _verdicts(checked)
+    clean = is_one_of("drop_date", [day for day, verdict in verdicts.items() if verdict.accepted])
+    return VettedFeed(entity, verdicts, checked, faultless(parsed.where(clean), entity))
 
 
-def _judge(checked: DataFrame, entity: Entity, whole_files: bool) -> VettedFeed:
-    faults = (WRONG_WIDTH, BAD_TYPE, ORPHAN)
+def _verdicts(checked: DataFrame) -> dict[date, FileVerdict]:
     per_file = checked.groupBy("drop_date").agg(
         F.expr(f"count_if({IS_RECORD})"),
-        *(F.expr(f"count_if({IS_RECORD} AND fault = '{fault}')") for fault in faults),
+        *(F.expr(f"count_if({IS_RECORD} AND fault = '{fault}')") for fault in FAULTS),
     )
-    verdicts = {day: FileVerdict(*counts) for day, *counts in sorted(per_file.collect())}
-    accepted = faultless(checked, entity)
-    if whole_files:
-        clean_days = [day for day, verdict in verdicts.items() if verdict.accepted]
-        accepted = accepted.where(is_one_of("drop_date", clean_days))
-    return VettedFeed(verdicts, checked, accepted)
+    return {day: FileVerdict(*counts) for day, *counts in sorted(per_file.collect())}

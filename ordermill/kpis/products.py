@@ -21,7 +21,9 @@ GRAINS = {
 }
 
 
-def abc_classes(product_totals: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+def abc_classes(
+    product_totals: DataFrame, a_share: float = 0.8, b_share: float = 0.95
+) -> DataFrame:
     """Class each product by the share of revenue that the products ahead of it earn.
 
     It is A while that share is below `a_share`, B while below `b_share`, and otherwise C. The

@@ -52,7 +52,7 @@ def distinct_buyers(summaries: DataFrame) -> DataFrame:
 
 
 def ticket_quantiles(tickets: DataFrame, rank_error: float = 0.0001) -> DataFrame:
-    """Per month, real tickets whose rank is within `rank_error` of the 50th, 90th and 99th centile."""
+    """Per month, real tickets ranked within `rank_error` of the 50th, 90th and 99th percentile."""
     dated = tickets.where("day IS NOT NULL").select(
         month_start("day").alias("month_start"), "revenue"
     )

@@ -13,19 +13,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import line_value
-from ordermill.ingest.load import pending_files, report_refusals, stage_loads
+from ordermill.ingest.load import log_refusals, pending_files, stage_loads
 from ordermill.ingest.records import daily_versions
-from ordermill.ingest.vetting import vet_feeds
+from ordermill.ingest.vetting import VettedFeed, vet_feeds
 from ordermill.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity, Shop
 from ordermill.operators.frames import union_all
 from ordermill.operators.keyed import validity_periods
-from ordermill.session import materialize
+from ordermill.session import JobPool, in_parallel, materialize, materialize_sized
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.parquet import Feeds
 
 RUNNING_REVENUE = "running_daily_revenue"
 RESTATEMENTS = "revenue_restatements"
 
+# For orders and items, each key's last record of each `drop_date`. For customers and products,
+# only the new keys with the `drop_date` that brings them: nothing else about them moves revenue.
 Changes = Mapping[Entity, DataFrame]
 
 
@@ -42,17 +44,11 @@ def load_and_restate(warehouse: Warehouse, feeds: Feeds) -> None:
     if in_step and not any(feed.verdicts for feed in vetted.values()):
         return
 
-    shop = warehouse.shop()
-    changes = {e: _effective_changes(warehouse, e, vetted[e].accepted) for e in ENTITIES}
-    if in_step:
-        moved = revenue_movements(_touched_part(shop, changes), changes)
-        opening = revenue_table.read().selectExpr("day", "revenue AS movement")
-        movements = union_all([moved.where("drop_date IS NOT NULL"), opening])
-    else:
-        movements = revenue_movements(shop, changes)
-    movements = materialize(movements)
-
-    loads = stage_loads(warehouse, vetted)
+    with JobPool(warehouse.spark) as pool:
+        moving = pool.submit(_movements, warehouse, vetted, in_step)
+        loads = [staged for _, staged in stage_loads(warehouse, vetted.values())]
+    movements = moving.result()
+
     revenue = movements.groupBy("day").agg(F.sum("movement").alias("revenue"))
     versions |= {load.name: load.version for load in loads}
     warehouse.commit(
@@ -60,14 +56,27 @@ def load_and_restate(warehouse: Warehouse, feeds: Feeds) -> None:
         revenue_table.stage_replacement(revenue, built_from=versions),
         warehouse.table(RESTATEMENTS).stage(restatements(movements)),
     )
-    report_refusals(vetted)
+    for feed in vetted.values():
+        log_refusals(feed)
 
 
-def revenue_movements(shop: Shop, changes: Changes) -> DataFrame:
-    """By how much each `drop_date` moves each day's revenue; a null one holds the opening revenue.
+def _movements(
+    warehouse: Warehouse, vetted: Mapping[Entity, VettedFeed], in_step: bool
+) -> DataFrame:
+    """`revenue_movements`; when the revenue table is in step, only touched orders are joined."""
+    shop = warehouse.shop()
+    changes = in_parallel(
+        warehouse.spark, lambda e: materialize_sized(_changes(warehouse, vetted[e])), ENTITIES
+    )
+    if not in_step:
+        return materialize(revenue_movements(shop, changes))
+    moved = revenue_movements(_touched_part(shop, changes), changes).where("drop_date IS NOT NULL")
+    opening = warehouse.table(RUNNING_REVENUE).read().withColumnRenamed("revenue", "movement")
+    return materialize(union_all([moved, opening]))
 
-    `changes` has at most one row per key and `drop_date`.
-    """
+
+def revenue_movements(shop: Shop, changes: Changes) -> DataFrame:
+    """By how much each `drop_date` moves each day's revenue; a null one has the opening revenue."""
 
     def periods(entity: Entity, label: str) -> DataFrame:
         versions = validity_periods(shop[entity], changes[entity], entity.key, "drop_date")
@@ -76,7 +85,7 @@ def revenue_movements(shop: Shop, changes: Changes) -> DataFrame:
         )
 
     def arrivals(entity: Entity, label: str) -> DataFrame:
-        known = union_all([shop[entity].select(entity.key), _newcomers(shop, changes, entity)])
+        known = union_all([shop[entity].select(entity.key), changes[entity]])
         return known.withColumnRenamed("drop_date", f"{label}_from")
 
     items = periods(ORDER_ITEMS, "item").join(arrivals(PRODUCTS, "product"), "products_id")
@@ -106,20 +115,20 @@ def restatements(movements: DataFrame) -> DataFrame:
     )
 
 
-def _effective_changes(warehouse: Warehouse, entity: Entity, accepted: DataFrame) -> DataFrame:
-    """Each key's last record of each day, unless the stored row came from a later file."""
-    changes = daily_versions(accepted, entity)
-    if not warehouse.base_table(entity).exists:
-        return changes
-    stored = warehouse.rows_with_lineage(entity).selectExpr(entity.key, "drop_date AS loaded_on")
-    outdated = (changes[entity.key] == stored[entity.key]) & F.expr("loaded_on > drop_date")
-    return changes.join(stored, outdated, "left_anti")
-
+def _changes(warehouse: Warehouse, feed: VettedFeed) -> DataFrame:
+    """One entity's `Changes`, without records that a stored row of a later file has outdated."""
+    entity, key = feed.entity, feed.entity.key
+    if not entity.parents:
+        first_sent = feed.accepted.groupBy(key).agg(F.min("drop_date").alias("drop_date"))
+        return first_sent.join(warehouse.known_keys(entity), key, "left_anti")
 
-def _newcomers(shop: Shop, changes: Changes, entity: Entity) -> DataFrame:
-    """The keys that the shop does not have yet, with the `drop_date` that brings them."""
-    first = changes[entity].groupBy(entity.key).agg(F.min("drop_date").alias("drop_date"))
-    return first.join(shop[entity], entity.key, "left_anti")
+    versions = daily_versions(feed.accepted, entity)
+    table = warehouse.base_table(entity)
+    if not table.exists:
+        return versions
+    stored = table.read_with_replaced().selectExpr(f"{key} AS stored_key", "drop_date AS loaded_on")
+    outdated = F.expr(f"{key} = stored_key AND loaded_on > drop_date")
+    return versions.join(stored, outdated, "left_anti")
 
 
 def _touched_part(shop: Shop, changes: Changes) -> Shop:
@@ -129,8 +138,8 @@ def _touched_part(shop: Shop, changes: Changes) -> Shop:
         changes[ORDERS],
         changes[ORDER_ITEMS],
         items.join(changes[ORDER_ITEMS], "order_item_id", "left_semi"),
-        items.join(_newcomers(shop, changes, PRODUCTS), "products_id", "left_semi"),
-        shop.orders.join(_newcomers(shop, changes, CUSTOMERS), "customer_id", "left_semi"),
+        items.join(changes[PRODUCTS], "products_id", "left_semi"),
+        shop.orders.join(changes[CUSTOMERS], "customer_id", "left_semi"),
     ]
     touched = materialize(union_all(rows.select("order_id") for rows in touching).distinct())
     for entity in (ORDERS, ORDER_ITEMS):

@@ -1,4 +1,4 @@
-"""What the pattern searches find, by brute force in DuckDB SQL. The tests compare the jobs with it."""
+"""What the pattern searches find, by brute force in DuckDB SQL, for the tests to compare with."""
 
 from string import ascii_lowercase, ascii_uppercase
 

@@ -1,104 +1,68 @@
-"""Revenue forecasts for categories, and categories for products."""
+"""A category for each product, from the words of its name."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import TOTAL_TYPE
 from ordermill.operators.frames import join_summary
 from ordermill.operators.ordered import top_k
 from ordermill.session import materialize
 
-_LEVEL_DAYS = 8 * 7
-_RHYTHM_DAYS = 52 * 7
-
-# Each weekday starts with this many lines, so that a thin history gives a flat week.
-_PRIOR_LINES = 20
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\d]+"
+_IS_LABELLED = "coalesce(category, '') <> ''"
 
 # A word's vote is its smoothed purity to this power, so one telling word beats several vague ones.
 _VOTE_POWER = 3
 
-
-def revenue_forecast(order_categories: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
-    """Each category's revenue on the `days` days from `cutoff` on, forecast and actual.
-
-    The forecast is the category's level times the whole shop's weekly rhythm. The level is the
-    median of the last eight weeks without that rhythm, so a bulk order does not move it.
-    """
-    daily = materialize(
-        order_categories.groupBy("category", "day")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("line_count").alias("lines"))
-        .withColumn("ahead", F.expr(f"datediff(day, DATE '{cutoff}')"))
-    )
-    rhythm = _weekly_rhythm(daily.where(f"ahead BETWEEN -{_RHYTHM_DAYS} AND -1"))
-    recent = f"collect_list(even) FILTER (WHERE ahead BETWEEN -{_LEVEL_DAYS} AND -1)"
-    coming = f"collect_list(struct(ahead, revenue)) FILTER (WHERE ahead BETWEEN 0 AND {days - 1})"
-    middle = _LEVEL_DAYS // 2
-    return (
-        daily.withColumn("even", F.col("revenue") / rhythm)
-        .groupBy("category")
-        .agg(
-            F.min("ahead").alias("first_sale"),
-            F.expr(f"{recent} AS recent"),
-            F.expr(f"map_from_entries({coming}) AS actual"),
-        )
-        .where("first_sale < 0")
-        .selectExpr("*", f"sort_array(recent || array_repeat(0D, {_LEVEL_DAYS} - size(recent))) v")
-        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
-        .withColumn("day", F.expr(f"date_add(DATE '{cutoff}', ahead)"))
-        .select(
-            "category",
-            "day",
-            F.expr(f"CAST(zeroifnull(actual[ahead]) AS {TOTAL_TYPE}) AS actual_revenue"),
-            (F.expr(f"(v[{middle - 1}] + v[{middle}]) / 2") * rhythm).alias("forecast_revenue"),
-        )
-    )
-
-
-def _weekly_rhythm(daily: DataFrame) -> Column:
-    """How busy the weekday of `day` is, where 1 is an average day."""
-    lines = daily.selectExpr(
-        *(f"zeroifnull(sum(lines) FILTER (WHERE weekday(day) = {i}))" for i in range(7))
-    ).first()
-    smoothed = [count + _PRIOR_LINES for count in lines]
-    return F.get(F.lit([7 * count / sum(smoothed) for count in smoothed]), F.weekday("day"))
+# Votes are whole billionths, so that their sums do not depend on the order of adding.
+_VOTE = 10**9
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:
-    """A category for every product, from the words of its name and the other products' labels.
+    """A category for every product, learned from the labels of all the others.
 
     Each word votes for the commonest category among the other labelled products that have it. All
-    names share the empty word, which decides when nothing else is known. Taking a product's own
-    label out can only promote a word's runner-up, so two categories per word are enough to leave
-    every product out exactly.
+    names share the empty word, which decides when nothing else is known. `confidence` is the
+    winner's share of the votes.
     """
-    words = products.selectExpr(
-        "products_id",
-        "category",
-        r"explode(array_union(array(''), split(lower(coalesce(name, '')), r'[^\p{L}\p{M}\d]+')))"
-        " AS word",
+    in_name = F.split(F.lower(F.coalesce("name", F.lit(""))), _BETWEEN_WORDS)
+    words = products.select(
+        "products_id", "category", F.explode(F.array_union(F.lit([""]), in_name)).alias("word")
     )
-    counts = materialize(
-        words.where("category <> ''").groupBy("word", F.col("category").alias("label")).count()
+    ballots = join_summary(words, _leading_labels(words), "word", "left").withColumns(
+        {
+            "choice": F.array_min(F.transform("leaders", _without_own_label)),
+            "other_labelled": F.col("labelled") - F.expr(_IS_LABELLED).cast("int"),
+        }
     )
-    leaders = (
-        top_k(counts, [F.desc("count"), "label"], 2, keys=["word"])
-        .groupBy("word")
-        .agg(F.expr("collect_list(struct(label, count)) AS leaders"))
-        .join(counts.groupBy("word").agg(F.sum("count").alias("labelled")), "word")
-    )
-    without_own = "l -> named_struct('fewer', int(l.label <=> category) - l.count, 'label', l.label)"
-    votes = (
-        join_summary(words, leaders, "word", "left")
-        .withColumn("best", F.expr(f"array_min(transform(leaders, {without_own}))"))
-        .withColumn("others", F.expr("labelled - int(coalesce(category, '') <> '')"))
-        .groupBy("products_id", "category", F.expr("IF(best.fewer < 0, best.label, NULL) AS label"))
-        .agg(F.expr(f"sum(ceil(1e9 * pow(-best.fewer / (others + 1), {_VOTE_POWER}))) AS votes"))
+    purity = F.col("choice.support") / (F.col("other_labelled") + 1)
+    votes = ballots.groupBy("products_id", "category", "choice.label").agg(
+        F.sum(F.ceil(_VOTE * purity**_VOTE_POWER)).alias("votes")
     )
     return votes.groupBy("products_id", "category").agg(
-        F.expr("min_by(label, struct(-votes, label)) FILTER (WHERE votes > 0) suggested_category"),
-        F.expr("try_divide(max(votes), sum(votes)) AS confidence"),
+        F.expr("min_by(label, (-votes, label)) FILTER (WHERE votes > 0) AS suggested_category"),
+        F.try_divide(F.max("votes"), F.sum("votes")).alias("confidence"),
+    )
+
+
+def _leading_labels(words: DataFrame) -> DataFrame:
+    """Per word, how many labelled products have it, and their two commonest labels.
+
+    Taking one product's label out can only promote the runner-up, so two are enough to leave every
+    product out exactly.
+    """
+    labelled = words.where(_IS_LABELLED).withColumnRenamed("category", "label")
+    counts = materialize(labelled.groupBy("word", "label").agg(F.count("*").alias("support")))
+    return (
+        top_k(counts, [F.desc("support"), "label"], 2, keys=["word"])
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("label", "support")).alias("leaders"))
+        .join(counts.groupBy("word").agg(F.sum("support").alias("labelled")), "word")
     )
+
+
+def _without_own_label(leader: Column) -> Column:
+    """A label with its support among the other products, in a struct that sorts the best first."""
+    support = leader["support"] - leader["label"].eqNullSafe(F.col("category")).cast("int")
+    return F.struct(-support, leader["label"].alias("label"), support.alias("support"))

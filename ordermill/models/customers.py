@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.kpis.customers import recency_frequency_spend
-from ordermill.models.regression import fit_probability, fit_value
+from ordermill.models.regression import fit_probability, fit_value, standard_scores
 from ordermill.session import materialize
 
 # A model learns from this many horizons, the last of which ends at the cutoff.
@@ -59,7 +59,7 @@ def spend_forecast(tickets: DataFrame, cutoff: date, horizon_days: int) -> DataF
 def _standings(purchases: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame, DataFrame]:
     """How each customer stood, and what they then did, at earlier cutoffs and at `cutoff`.
 
-    The earlier cutoffs lie whole horizons back, so nothing from `cutoff` on reaches the first frame.
+    The earlier cutoffs lie whole horizons back, so the first frame sees nothing from `cutoff` on.
     """
     past, coming = "FILTER (WHERE ago > 0)", "FILTER (WHERE ago <= 0)"
     recent = f"FILTER (WHERE ago BETWEEN 1 AND {horizon})"
@@ -90,14 +90,11 @@ def _standings(purchases: DataFrame, cutoff: date, horizon: int) -> tuple[DataFr
 def segments(tickets: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     """Buyers in `count` k-means segments of their standardised log recency, orders and revenue."""
     figures = materialize(recency_frequency_spend(tickets))
-    axes = ["log1p(recency_days)", "log1p(order_count)", _log_spend("revenue")]
-    buyers, *moments = figures.selectExpr(
-        "count(*)", *(f"array(avg({axis}), stddev_pop({axis}))" for axis in axes)
-    ).first()
-    if not buyers:
+    if figures.isEmpty():
         return figures.withColumn("segment", F.lit(0))
 
-    point = [(F.expr(axis) - mean) / (spread or 1) for axis, (mean, spread) in zip(axes, moments)]
-    points = figures.withColumn("features", array_to_vector(F.array(*point)))
+    axes = ["log1p(recency_days)", "log1p(order_count)", _log_spend("revenue")]
+    point = F.array(*standard_scores(figures, axes).values())
+    points = figures.withColumn("features", array_to_vector(point))
     model = KMeans(k=count, seed=seed, maxIter=60, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.calendar import Period
 from ordermill.kpis import facts
-from ordermill.models import categories, customers, orders
+from ordermill.models import customers
+from ordermill.models.categories import suggest_categories
+from ordermill.models.forecasts import revenue_forecast
+from ordermill.models.loss_risk import loss_risk
 from ordermill.models.recommendations import recommend
+from ordermill.models.unusual_orders import unusual_orders
 from ordermill.sources.parquet import read_shop
 
 HELD_OUT = Period(date(2025, 10, 1), date(2025, 12, 31))
@@ -23,7 +27,8 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's predicted and actual spend in the held-out quarter."""
-    return customers.spend_forecast(facts.tickets(read_shop(spark, data_dir)), CUTOFF, HELD_OUT.days)
+    tickets = facts.tickets(read_shop(spark, data_dir))
+    return customers.spend_forecast(tickets, CUTOFF, HELD_OUT.days)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,19 +43,19 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of forecast and actual daily revenue for every category."""
-    return categories.revenue_forecast(facts.order_categories(read_shop(spark, data_dir)), CUTOFF)
+    return revenue_forecast(facts.order_categories(read_shop(spark, data_dir)), CUTOFF)
 
 
 def order_loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later order's chance of being cancelled or refunded, and whether it was."""
-    return orders.loss_risk(read_shop(spark, data_dir).orders, CUTOFF)
+    return loss_risk(read_shop(spark, data_dir).orders, CUTOFF)
 
 
 def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every product, suggested from its name without seeing its own label."""
-    return categories.suggest_categories(read_shop(spark, data_dir).products)
+    return suggest_categories(read_shop(spark, data_dir).products)
 
 
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each order's size, prices, discounts and timing are for its customer."""
-    return orders.unusual_orders(read_shop(spark, data_dir))
+    return unusual_orders(read_shop(spark, data_dir))

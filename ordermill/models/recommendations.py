@@ -1,16 +1,21 @@
-"""Products to offer each buyer next."""
+"""Products to offer each buyer next.
+
+Inside this module a `product` is its place among the best sellers, counted from 0. That number
+shuffles much faster than an id, and it breaks ties in favour of the better seller.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import join_summary
+from ordermill.operators.frames import join_summary, union_all
 from ordermill.operators.ordered import top_k, with_position
-from ordermill.session import materialize
+from ordermill.session import materialize, materialize_sized
 
-# Two products are related if a customer first bought them at most this many products apart.
-_REACH = 5
+# The model's context window: two products are sighted together if a customer first bought them at
+# most this many products apart.
+_CONTEXT = 5
 
 # A rule needs this many sightings and this share of its product's sightings. The share also means
 # that no product has more than 100 rules, however popular it is.
@@ -21,7 +26,8 @@ _PRIOR_SIGHTINGS = 20
 # Votes are whole billionths, so that their sums do not depend on the order of adding.
 _VOTE = 10**9
 
-_RANKS_PER_ROW = 1000
+# A buyer's list of best sellers is made in pieces of this length, which spread over tasks.
+_PIECE = 1000
 
 
 def recommend(sale_lines: DataFrame, k: int = 10) -> DataFrame:
@@ -31,59 +37,71 @@ def recommend(sale_lines: DataFrame, k: int = 10) -> DataFrame:
     sellers vote for themselves. Both are linear in the purchases: no buyer is scored against the
     whole catalogue, and no buyer's products are all paired.
     """
-    firsts = sale_lines.groupBy("customer_id", "products_id").agg(F.min("day").alias("day"))
-    shuffled = firsts.withColumn("draw", F.xxhash64("customer_id", "products_id"))
-    in_order = with_position(shuffled, ["day", "draw", "products_id"], "nth", keys=["customer_id"])
-    bought = materialize(in_order.select("customer_id", "products_id", "nth"))
+    firsts = materialize(
+        sale_lines.groupBy("customer_id", "products_id").agg(F.min("day").alias("day"))
+    )
+    catalogue = _best_sellers(firsts)
+    bought = _in_buying_order(firsts.join(catalogue, "products_id"))
 
-    by_rules = bought.join(_rules(bought), "products_id").selectExpr(
-        "customer_id", "related AS products_id", "votes"
+    by_rules = bought.join(_rules(bought), "product").selectExpr(
+        "customer_id", "related AS product", "votes"
     )
+    by_popularity = _enough_best_sellers(bought, k).join(catalogue.drop("products_id"), "product")
+    owned = bought.selectExpr("customer_id", "product", "true AS owned")
     scored = (
-        by_rules.unionByName(_best_sellers_on_offer(bought, k))
-        .union(bought.selectExpr("customer_id", "products_id", "NULL AS votes"))
-        .groupBy("customer_id", "products_id")
-        .agg(F.expr(f"sum(votes) / {_VOTE} AS score"), F.expr("any(votes IS NULL) AS has_it"))
-        .where("NOT has_it")
+        union_all([by_rules, by_popularity, owned])
+        .groupBy("customer_id", "product")
+        .agg((F.sum("votes") / _VOTE).alias("score"), F.bool_or("owned").alias("owned"))
+        .where("owned IS NULL")
+    )
+    best = top_k(scored, [F.desc("score"), "product"], k, keys=["customer_id"])
+    return best.join(catalogue, "product").select("customer_id", "place", "products_id", "score")
+
+
+def _best_sellers(firsts: DataFrame) -> DataFrame:
+    """Each sold product's number, and its share of all first purchases as `votes`."""
+    buyers = firsts.groupBy("products_id").count()
+    ranked = with_position(buyers, [F.desc("count"), "products_id"], "product")
+    share = F.col("count") / ranked.select(F.sum("count")).scalar()
+    return materialize_sized(
+        ranked.select("products_id", "product", (share * _VOTE).cast("long").alias("votes"))
     )
-    best = top_k(scored, [F.desc("score"), "products_id"], k, keys=["customer_id"])
-    return best.select("customer_id", "place", "products_id", "score")
+
+
+def _in_buying_order(firsts: DataFrame) -> DataFrame:
+    """Number each buyer's products in `nth`; those of one day come in a fixed random order."""
+    draw = F.xxhash64("customer_id", "products_id").alias("draw")
+    drawn = firsts.select("customer_id", "product", "day", draw)
+    numbered = with_position(drawn, ["day", "draw", "product"], "nth", keys=["customer_id"])
+    return materialize(numbered.drop("day", "draw"))
 
 
 def _rules(bought: DataFrame) -> DataFrame:
     """The `votes` that having a product gives to each `related` one."""
     ahead = bought.selectExpr(
-        "customer_id", "products_id AS other", f"explode(sequence(nth + 1, nth + {_REACH})) AS nth"
+        "customer_id", "product AS other", f"explode(sequence(nth + 1, nth + {_CONTEXT})) AS nth"
     )
     sightings = materialize(
         bought.join(ahead, ["customer_id", "nth"])
-        .selectExpr("stack(2, products_id, other, other, products_id) AS (products_id, related)")
-        .groupBy("products_id", "related")
+        .groupBy(F.least("product", "other").alias("a"), F.greatest("product", "other").alias("b"))
         .count()
-    )
-    totals = sightings.groupBy("products_id").agg(F.sum("count").alias("total"))
-    return materialize(
-        join_summary(sightings.where(f"count >= {_MIN_SIGHTINGS}"), totals, "products_id")
-        .withColumn("confidence", F.expr(f"count / (total + {_PRIOR_SIGHTINGS})"))
-        .where(f"confidence >= {_MIN_CONFIDENCE}")
-        .selectExpr("products_id", "related", f"bigint(confidence * {_VOTE}) AS votes")
+    ).selectExpr("stack(2, a, b, b, a) AS (product, related)", "count")
+    totals = sightings.groupBy("product").agg(F.sum("count").alias("total"))
+    return materialize_sized(
+        join_summary(sightings.where(F.col("count") >= _MIN_SIGHTINGS), totals, "product")
+        .withColumn("confidence", F.col("count") / (F.col("total") + _PRIOR_SIGHTINGS))
+        .where(F.col("confidence") >= _MIN_CONFIDENCE)
+        .select("product", "related", (F.col("confidence") * _VOTE).cast("long").alias("votes"))
     )
 
 
-def _best_sellers_on_offer(bought: DataFrame, k: int) -> DataFrame:
+def _enough_best_sellers(bought: DataFrame, k: int) -> DataFrame:
     """For each buyer, as many best sellers as leave `k` even if they own the first ones."""
-    buyers = bought.groupBy("products_id").count()
-    ranked = with_position(buyers, [F.desc("count"), "products_id"], "rank").selectExpr(
-        "products_id", "rank", f"bigint(count / {max(bought.count(), 1)} * {_VOTE}) AS votes"
-    )
-    wanted = (
+    return (
         bought.groupBy("customer_id")
-        .agg(F.expr(f"count(*) + {k - 1} AS deepest"))
-        .selectExpr("*", f"explode(sequence(0L, deepest, {_RANKS_PER_ROW})) AS start")
+        .agg((F.count("*") + k - 1).alias("deepest"))
+        .withColumn("start", F.expr(f"explode(sequence(0L, deepest, {_PIECE}))"))
         .hint("rebalance")
-        .selectExpr(
-            "customer_id",
-            f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, deepest))) AS rank",
-        )
+        .withColumn("end", F.least(F.col("start") + _PIECE - 1, "deepest"))
+        .select("customer_id", F.explode(F.sequence("start", "end")).alias("product"))
     )
-    return wanted.join(ranked, "rank").drop("rank")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -18,6 +18,15 @@ _MIN_EXAMPLES_PER_FEATURE = 10
 _DIGITS = 8
 
 
+def standard_scores(rows: DataFrame, figures: Collection[str]) -> dict[str, Column]:
+    """Each SQL expression scaled to mean 0 and variance 1 over `rows`; a constant becomes 0."""
+    moments = rows.selectExpr(*(f"array(avg({f}), stddev_pop({f}))" for f in figures)).first()
+    return {
+        figure: (F.expr(figure) - (mean or 0)) / (spread or 1)
+        for figure, (mean, spread) in zip(figures, moments, strict=True)
+    }
+
+
 def fit_probability(
     examples: DataFrame, features: Sequence[str], outcome: str, weight: str = "1"
 ) -> Column:

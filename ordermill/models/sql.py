@@ -1,4 +1,4 @@
-"""The observed columns beside each prediction, in DuckDB SQL. The tests compare the jobs with it."""
+"""The observed columns beside each prediction, in DuckDB SQL, for the tests to compare with."""
 
 from ordermill.kpis.sql import RFM_SCORES, SALE_LINES
 
@@ -30,7 +30,8 @@ WHERE order_date >= '2025-10-01' AND status IN ('paid', 'cancelled', 'refunded')
 OBSERVED_CATEGORY_REVENUE = f"""
 WITH {SALE_LINES},
 grid AS (
-    SELECT category, unnest(range(DATE '2025-10-01', DATE '2025-10-29', INTERVAL 1 DAY))::DATE AS day
+    SELECT category,
+        unnest(range(DATE '2025-10-01', DATE '2025-10-29', INTERVAL 1 DAY))::DATE AS day
     FROM (SELECT DISTINCT category FROM dated_lines WHERE day < '2025-10-01')
 )
 SELECT grid.category, grid.day, coalesce(sum(value), 0) AS actual_revenue

@@ -1,18 +1,22 @@
-"""Graph algorithms as loops of joins and aggregates, with every iteration stored reliably."""
+"""Graph algorithms as loops of joins and aggregates, with their progress stored reliably."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.session import materialize
+from ordermill.operators.frames import join_summary
+from ordermill.session import materialize, materialize_sized
 
 # A score is two 8-byte values, so this many of them are a broadcast of a few dozen megabytes.
-_BROADCAST_SCORES = 1_000_000
+BROADCAST_SCORES = 1_000_000
 
 # Baskets up to this size are summed in a window; larger ones by an aggregate and a join.
 WINDOW_ROWS = 10_000
 
+# This many iterations run as one plan before the scores are stored.
+_ITERATIONS_PER_PLAN = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `a`-`b`, with a `component` label that is one of its nodes.
@@ -26,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not contractions or not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        edges = materialize(
+        edges = materialize_sized(
             edges.join(leaders.toDF("a", "leader_a"), "a")
             .join(leaders.toDF("b", "leader_b"), "b")
             .where("leader_a <> leader_b")
@@ -58,29 +62,54 @@ def basket_pagerank(
     The links are never built. Each item pays its share into its baskets and takes out what the
     others paid in, so an iteration is linear in the members, however large a basket is.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    baskets = materialize(sizes.withColumn("pot", F.monotonically_increasing_id()))
-    linked = members.join(baskets, "basket")
-    weights = linked.groupBy("item").agg(F.expr("sum(size - 1) AS weight"))
-    nodes = materialize(weights.withColumn("node", F.monotonically_increasing_id()))
-    stakes = materialize(
-        linked.join(nodes, "item").selectExpr("node", "pot", "weight", f"size > {window_rows} large")
-    )
-    has_large = not baskets.where(f"size > {window_rows}").isEmpty()
+    nodes, stakes = _numbered_stakes(members)
     node_count = max(nodes.count(), 1)
+    can_broadcast = node_count <= BROADCAST_SCORES
+    in_large = stakes.where(f"size > {window_rows}")
+    has_large = not in_large.isEmpty()
+
+    def next_scores(scores: DataFrame) -> DataFrame:
+        def paid_into(baskets: DataFrame) -> DataFrame:
+            joined = baskets.join(F.broadcast(scores) if can_broadcast else scores, "node")
+            return joined.selectExpr("pot", "node", "score / weight AS share")
 
-    share = F.expr("score / weight AS share")
-    in_window = F.sum("share").over(Window.partitionBy("pot"))
-    score = F.expr(f"{(1 - damping) / node_count}D + {damping}D * sum(paid_in - share) AS score")
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        if node_count <= _BROADCAST_SCORES:
-            scores = F.broadcast(scores)
-        paid = stakes.join(scores, "node").select("pot", "node", "large", share)
-        pooled = paid.where("NOT large").withColumn("paid_in", in_window)
+        whole_basket = F.sum("share").over(Window.partitionBy("pot"))
+        pooled = paid_into(in_small).withColumn("paid_in", whole_basket)
         if has_large:
-            into_large = paid.where("large")
-            pots = into_large.groupBy("pot").agg(F.sum("share").alias("paid_in"))
-            pooled = pooled.union(into_large.join(materialize(pots), "pot"))
-        scores = materialize(pooled.groupBy("node").agg(score))
+            pots = paid_into(in_large).groupBy("pot").agg(F.sum("share").alias("paid_in"))
+            pooled = pooled.union(join_summary(paid_into(in_large), pots, "pot"))
+        score = (1 - damping) / node_count + damping * F.expr("sum(paid_in - share)")
+        return pooled.groupBy("node").agg(score.alias("score"))
+
+    # Cached in the layout that each iteration needs first, which saves it a shuffle and a sort.
+    layout = "pot" if can_broadcast else "node"
+    in_small = (
+        stakes.where(f"size <= {window_rows}")
+        .repartition(max(stakes.rdd.getNumPartitions(), 1), layout)
+        .sortWithinPartitions(layout)
+        .cache()
+    )
+    try:
+        in_small.count()
+        scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+        for remaining in reversed(range(iterations)):
+            scores = next_scores(scores)
+            # Large baskets read the scores again, so their plan would triple with each iteration.
+            if has_large or remaining % _ITERATIONS_PER_PLAN == 0:
+                scores = materialize_sized(scores)
+    finally:
+        in_small.unpersist()
     return nodes.join(scores, "node").select("item", "score")
+
+
+def _numbered_stakes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each linked item's number (`node`), and its memberships by basket number (`pot`).
+
+    An item's `weight` is the number of its links. Numbers shuffle much faster than text ids.
+    """
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
+    baskets = materialize(sizes.withColumn("pot", F.monotonically_increasing_id()))
+    linked = materialize(members.join(baskets, "basket").drop("basket"))
+    weights = linked.groupBy("item").agg(F.expr("sum(size - 1) AS weight"))
+    nodes = materialize(weights.withColumn("node", F.monotonically_increasing_id()))
+    return nodes, materialize(linked.join(nodes, "item").drop("item"))

@@ -96,8 +96,8 @@ def _rank_carry(local: DataFrame, value: str, local_rank: str) -> DataFrame:
             "continues": F.col("first_value").eqNullSafe(F.lag("last_value").over(in_order)),
         }
     )
-    run_begun_here = F.expr("IF(continues AND last_local_rank = 1, NULL, _offset + last_local_rank)")
-    open_run = F.last(run_begun_here, ignorenulls=True).over(_preceding(in_order))
+    begun_here = F.expr("IF(continues AND last_local_rank = 1, NULL, _offset + last_local_rank)")
+    open_run = F.last(begun_here, ignorenulls=True).over(_preceding(in_order))
     first_rank = F.when(F.col("continues"), open_run).otherwise(F.col("_offset") + 1)
     return placed.select(_SLICE, "_offset", first_rank.alias("_first_rank"))
 

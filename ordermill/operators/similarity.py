@@ -1,11 +1,15 @@
-"""An exact Jaccard similarity join, by prefix filtering (Xiao et al., 2008; Wang et al., 2012)."""
+"""An exact Jaccard similarity join.
+
+Candidates come from prefix filtering (Xiao et al., 2008; Wang et al., 2012) and are thinned by a
+bitmap filter (Sandes et al., 2020). Neither ever drops a pair that is similar.
+"""
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import join_summary
@@ -13,68 +17,99 @@ from ordermill.operators.ordered import with_position
 from ordermill.operators.tiles import TILE_ROWS, tiled_join
 from ordermill.session import materialize
 
+# Each item sets one bit in its set's bitmap, which is held in this many 64-bit words.
+_BITMAP_WORDS = 4
+
 
 def similar_sets(
     members: DataFrame, threshold: float, min_size: int = 1, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Sets `a` < `b` of at least `min_size` items whose `similarity` reaches `threshold`.
 
-    `members` has one row per `set_id` and `item`. With each set's items ordered from the rarest,
-    two similar sets must agree twice among their first few. The commonest items, which would pair
-    almost everyone, come last and so only take part in checking the few candidates.
+    `members` has one row per `set_id` and `item`. The result also counts the `shared` items.
     """
     share = Fraction(str(threshold))
-    overlap = share / (1 + share)
-    agreements = min(2, math.ceil(overlap * 2 * min_size))
+    ranked = _rarest_first(members, min_size)
+    smaller, larger = _side(ranked, "a"), _side(ranked, "b")
+    return (
+        _candidates(smaller, larger, share, min_size, tile_rows)
+        .join(smaller.select("a", "item"), "a")
+        .join(larger.select("b", "item"), ["b", "item"])
+        .groupBy("a", "b", "size_a", "size_b")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= _overlap_needed(share, "size_a", "size_b"))
+        .selectExpr(
+            "least(a, b) AS a",
+            "greatest(a, b) AS b",
+            "shared",
+            "shared / (size_a + size_b - shared) AS similarity",
+        )
+    )
+
 
-    def needed(size_a: str, size_b: str) -> str:
-        """The fewest shared items that make sets of these sizes similar."""
-        numerator, denominator = overlap.as_integer_ratio()
-        return f"(({size_a} + {size_b}) * {numerator} + {denominator - 1}) DIV {denominator}"
+def _candidates(
+    smaller: DataFrame, larger: DataFrame, share: Fraction, min_size: int, tile_rows: int
+) -> DataFrame:
+    """The pairs of a set `a` and a set `b` at least as large that may be similar.
 
-    def early(side: str, partner_size: str) -> str:
-        slack = f"size_{side} - {needed(f'size_{side}', partner_size)}"
-        return f"position_{side} < {slack} + {agreements}"
+    With each set's items ordered from the rarest, two similar sets must agree twice among their
+    first few. The commonest items, which would pair almost everyone, come last and are never met.
+    """
+    agreements = min(2, math.ceil(2 * min_size * share / (1 + share)))
+
+    def is_early(side: str, partner_size: str) -> Column:
+        may_differ = F.col(f"size_{side}") - _overlap_needed(share, f"size_{side}", partner_size)
+        return F.col(f"position_{side}") < may_differ + agreements
 
-    ranked = _rarest_first(members, min_size)
-    smaller, larger = (
-        ranked.selectExpr("item", f"set_id AS {s}", f"size AS size_{s}", f"position AS position_{s}")
-        for s in "ab"
-    )
     smallest_partner = f"greatest({min_size}, size_b * {share.numerator} DIV {share.denominator})"
     meetings = tiled_join(
-        smaller.where(early("a", "size_a")),
-        larger.where(early("b", smallest_partner)),
+        smaller.where(is_early("a", "size_a")),
+        larger.where(is_early("b", smallest_partner)),
         ["item"],
         tile_rows,
     )
-    candidates = (
+    return (
         meetings.where("(size_a, a) < (size_b, b)")
-        .where(f"{early('a', 'size_b')} AND {early('b', 'size_a')}")
+        .where(is_early("a", "size_b") & is_early("b", "size_a"))
+        .where(_overlap_at_most() >= _overlap_needed(share, "size_a", "size_b"))
         .groupBy("a", "b", "size_a", "size_b")
         .count()
-        .where(f"count >= {agreements}")
+        .where(F.col("count") >= agreements)
     )
-    return (
-        candidates.join(smaller.select("a", "item"), "a")
-        .join(larger.select("b", "item"), ["b", "item"])
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
-        .where(f"shared >= {needed('size_a', 'size_b')}")
-        .selectExpr(
-            "least(a, b) AS a",
-            "greatest(a, b) AS b",
-            "shared",
-            "shared / (size_a + size_b - shared) AS similarity",
-        )
+
+
+def _overlap_needed(share: Fraction, size: str, other_size: str) -> Column:
+    """The fewest shared items that make sets of these sizes similar, in whole numbers."""
+    numerator, denominator = (share / (1 + share)).as_integer_ratio()
+    return F.expr(f"(({size} + {other_size}) * {numerator} + {denominator - 1}) DIV {denominator}")
+
+
+def _overlap_at_most() -> Column:
+    """Every bit in which two bitmaps differ stands for an item that only one of the sets has."""
+    differing = sum(
+        F.expr(f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])") for word in range(_BITMAP_WORDS)
     )
+    return (F.col("size_a") + F.col("size_b") - differing) / 2
 
 
 def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
-    """The shared items of the sets that take part, with their set's size and their place in it."""
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
-    taking_part = materialize(join_summary(members, sizes.where(f"size >= {min_size}"), "set_id"))
-    holders = taking_part.groupBy("item").agg(F.count("*").alias("holders"))
-    counted = join_summary(taking_part, holders, "item")
+    """The shared items of the sets that take part, with their position, set size and bitmap."""
+    words = (
+        F.expr(f"bit_or(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0))")
+        for word in range(_BITMAP_WORDS)
+    )
+    sets = (
+        members.withColumn("bit", F.pmod(F.hash("item"), F.lit(64 * _BITMAP_WORDS)))
+        .groupBy("set_id")
+        .agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
+        .where(F.col("size") >= min_size)
+    )
+    holders = members.groupBy("item").agg(F.count("*").alias("holders"))
+    counted = join_summary(join_summary(members, sets, "set_id"), holders, "item")
     ranked = with_position(counted, ["holders", "item"], "position", keys=["set_id"])
     return materialize(ranked.where("holders > 1").drop("holders"))
+
+
+def _side(ranked: DataFrame, side: str) -> DataFrame:
+    renamed = {name: f"{name}_{side}" for name in ("size", "bitmap", "position")}
+    return ranked.withColumnsRenamed({"set_id": side, **renamed})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.ingest.load import judged_files, load_feeds
+from ordermill.ingest.load import judged_files, load_feeds, refused_days
 from ordermill.marts.build import MARTS, build_mart, control_totals
 from ordermill.model import ENTITIES, ORDER_ITEMS, PRODUCTS
 from ordermill.operators.frames import union_all
@@ -40,6 +40,6 @@ def run_report(warehouse: Warehouse) -> DataFrame:
 
     lines = []
     for entity in ENTITIES:
-        refused = sum(not verdict.accepted for verdict in judged_files(warehouse, entity).values())
+        refused = len(refused_days(judged_files(warehouse, entity)))
         lines.append(line(entity.name, _CONTROL_COLUMNS.get(entity), refused))
     return union_all([*lines, *(line(mart.name, mart.control_column) for mart in MARTS)])

@@ -33,7 +33,7 @@ class BulkLoad:
     file_by_file: bool = False
 
     def run(self, rows: DataFrame, stage: Folder, database: Database, table: str) -> int:
-        """Stage `rows`, have the database load them into `table`, and return the number of files."""
+        """Stage `rows`, have the database load them into `table`, and count the staged files."""
         if self.as_csv:
             rows.select(render_record(rows.schema)).write.text(stage.location)
         else:
@@ -74,7 +74,7 @@ def publish_shop(shop: Shop, stage: str, database: Database, load: BulkLoad) ->
     """
     spark, run = database.spark, f"{stage}/publish-{uuid.uuid4().hex}"
     with ExitStack() as cleanup:
-        incoming = {entity: cleanup.enter_context(database.side_table(entity)) for entity in ENTITIES}
+        incoming = {e: cleanup.enter_context(database.side_table(e)) for e in ENTITIES}
 
         def fill(entity: Entity) -> tuple[str, int, int]:
             folder = Folder(spark, f"{run}/{entity.name}")

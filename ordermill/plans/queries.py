@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.devdata.generator import Generator
 from ordermill.kpis.queries import REPORTING_PERIOD
 from ordermill.model import Shop
 from ordermill.operators.frames import union_all
@@ -32,7 +33,7 @@ def seed_demo_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     export = Export(spark, new_folder(spark, "export"))
     sizes = [table.count() for table in (real.customers, real.products, real.orders)]
-    seed_warehouse(warehouse, export, *sizes)
+    seed_warehouse(warehouse, export, Generator(spark), *sizes)
     return seed_report(warehouse, export)
 
 

@@ -12,13 +12,18 @@ from ordermill.sinks.warehouse import Warehouse
 
 
 def seed_warehouse(
-    warehouse: Warehouse, export: Export, customers: int, products: int, orders: int, seed: int = 0
+    warehouse: Warehouse,
+    export: Export,
+    generator: Generator,
+    customers: int,
+    products: int,
+    orders: int,
 ) -> None:
     """Append a synthetic shop of the given size to the warehouse, and export it as files.
 
     The same seed makes the same keys, so seeding twice with it fails and adds nothing.
     """
-    shop = Generator(warehouse.spark, seed).shop(customers, products, orders)
+    shop = generator.shop(customers, products, orders)
     warehouse.insert(shop)
     export.write(shop)
 

@@ -17,12 +17,12 @@ def column_profile(rows: DataFrame) -> DataFrame:
     names = F.lit(rows.columns)
     is_text = F.lit([field.dataType == TEXT for field in rows.schema])
     cells = F.array(*(F.col(name).cast("string") for name in rows.columns))
-    counts = rows.select(F.posexplode(cells).alias("position", "value")).groupBy("position", "value")
+    values = rows.select(F.posexplode(cells).alias("position", "value"))
     every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr(
         "CAST(id AS INT) AS position", "0L AS count"
     )
     return (
-        union_all([counts.count(), every_column])
+        union_all([values.groupBy("position", "value").count(), every_column])
         .withColumn("length", F.when(F.get(is_text, "position"), F.length("value")))
         .groupBy(F.get(names, "position").alias("column_name"))
         .agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +25,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -58,8 +59,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A location in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/ordermill/{label}-{uuid.uuid4().hex}"
+    """An unused location in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/ordermill-{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,14 +72,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: dearer to write, and Spark learns the true size.
+
+    A checkpoint keeps the size estimate of its plan, which multiplies at every join. That hides
+    results small enough to broadcast, and in a loop it grows until planning outlasts the work.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+class JobPool(ThreadPoolExecutor):
+    """Threads whose Spark jobs keep the caller's job group, so that they are cancelled with it."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark = spark
+
+    def submit(self, job: Callable[..., Result], /, *arguments) -> Future[Result]:
+        return super().submit(inheritable_thread_target(self._spark)(job), *arguments)
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Submit the independent Spark jobs of `items` together, so that they share the cluster."""
-    with ThreadPoolExecutor() as pool:
-        running = {
-            item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items
-        }
+    """Start `job` for each item as it comes, so that independent Spark jobs share the cluster."""
+    with JobPool(spark) as pool:
+        running = {item: pool.submit(job, item) for item in items}
     return {item: future.result() for item, future in running.items()}
 
 

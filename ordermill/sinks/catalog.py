@@ -64,7 +64,7 @@ class Catalog:
             tables = self.snapshots()
             for snapshot in staged:
                 if tables.get(snapshot.name, Snapshot("")).version != snapshot.version - 1:
-                    raise ConcurrentWriteError(f"{snapshot.name} changed while it was being written")
+                    raise ConcurrentWriteError(f"another run changed {snapshot.name} meanwhile")
                 tables[snapshot.name] = snapshot
             self._log.publish({name: asdict(snapshot) for name, snapshot in tables.items()})
 
@@ -106,6 +106,24 @@ class Table:
             raise MissingTableError(f"no table {self.name} in {self.catalog.location}")
         return default
 
+    def read_with_replaced(self) -> DataFrame:
+        """The rows, and any that upserts have replaced but no merge has cleared; needs no join."""
+        current = self.snapshot()
+        return union_all(self._layers(current, current.folders))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key is in `wanted`, without resolving the upserts of all other keys.
+
+        A table that does not exist yet gives no rows, with the columns of `wanted`.
+        """
+        current = self.snapshot()
+        if not current.version:
+            return wanted.limit(0)
+        layers = self._layers(current, current.folders)
+        found = _numbered(layers).join(wanted, current.keys, "left_semi")
+        newest = _newest(found, current.keys) if len(layers) > 1 else found
+        return newest.select(*layers[0].columns)
+
     def replace(self, rows: DataFrame, **notes) -> None:
         self.catalog.commit(self.stage_replacement(rows, **notes))
 
@@ -134,7 +152,7 @@ class Table:
         self._merge_from(0)
 
     def _first_small_folder(self) -> int:
-        """The first folder that the later ones outweigh, so that large ones are seldom rewritten."""
+        """The first folder that later ones outweigh, so that large ones are seldom rewritten."""
         sizes = [self.catalog.folder.size_of(name) for name in self.snapshot().folders]
         outweighed = (i for i in range(len(sizes) - 2) if sizes[i] <= sum(sizes[i + 1 :]))
         return next(outweighed, len(sizes) - 2)
@@ -155,17 +173,26 @@ class Table:
         )
 
     def _rows(self, snapshot: Snapshot, folders: list[str]) -> DataFrame:
-        reader = self.catalog.spark.read.schema(StructType.fromJson(snapshot.schema))
-        oldest, *later = (reader.parquet(f"{self.catalog.location}/{name}") for name in folders)
+        oldest, *later = self._layers(snapshot, folders)
         return _overlay(oldest, later, snapshot.keys)
 
+    def _layers(self, snapshot: Snapshot, folders: list[str]) -> list[DataFrame]:
+        reader = self.catalog.spark.read.schema(StructType.fromJson(snapshot.schema))
+        return [reader.parquet(f"{self.catalog.location}/{name}") for name in folders]
+
 
 def _overlay(oldest: DataFrame, later: list[DataFrame], keys: list[str]) -> DataFrame:
+    """The rows in force. The oldest layer, by far the largest, only passes through an anti join."""
     if not keys or not later:
         return union_all([oldest, *later])
-    if len(later) == 1:
-        return upsert(oldest, later[0], keys)
-    layers = union_all(rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(later))
+    changes = _newest(_numbered(later), keys) if len(later) > 1 else later[0]
+    return upsert(oldest, changes, keys)
+
+
+def _numbered(layers: list[DataFrame]) -> DataFrame:
+    return union_all(rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers))
+
+
+def _newest(numbered: DataFrame, keys: list[str]) -> DataFrame:
     age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
-    newest = layers.withColumn("_age", age).where("_age = 1").drop("_layer", "_age")
-    return upsert(oldest, newest, keys)
+    return numbered.withColumn("_age", age).where("_age = 1").drop("_layer", "_age")

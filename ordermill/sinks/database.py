@@ -16,6 +16,7 @@ from ordermill.session import is_local, new_folder
 from ordermill.sinks.files import Folder
 
 URL_SETTING = "spark.ordermill.jdbc.url"
+LOGIN_SETTINGS = {"user": "spark.ordermill.jdbc.user", "password": "spark.ordermill.jdbc.password"}
 
 _COLUMN_TYPES = {DATE: "DATE", TIMESTAMP: "TIMESTAMP", INTEGER: "INTEGER", MONEY: "DECIMAL(18, 2)"}
 
@@ -25,10 +26,14 @@ _USUAL_TEXT_TYPES = ("VARCHAR(256)", "VARCHAR(65535)")
 
 _UNIQUE_VIOLATION = "23505"
 _UPLOAD_ATTEMPTS = 3
+_BATCH_ROWS = 10_000
 
 
 class Database:
-    """A database that is read and written over at most `connections` connections at a time."""
+    """A database that is read and written over at most `connections` connections at a time.
+
+    The login comes from `properties`, or else from the session's `LOGIN_SETTINGS`.
+    """
 
     def __init__(
         self,
@@ -40,7 +45,9 @@ class Database:
         self.spark = spark
         self.url = url
         self.dialect = url.split(":")[1]
-        self._properties = dict(properties or {})
+        login = {name: spark.conf.get(setting, None) for name, setting in LOGIN_SETTINGS.items()}
+        self._properties = {name: value for name, value in login.items() if value}
+        self._properties.update(properties or {})
         self._connections = connections
 
     def append(self, entity: Entity, rows: DataFrame) -> None:
@@ -51,7 +58,9 @@ class Database:
         """
         self.create_if_absent(entity)
         expected = rows.count()
-        writer = rows.write.options(numPartitions=self._connections, batchsize=10_000)
+        # A database fills its index much faster when the keys come in order.
+        spread = rows.repartitionByRange(self._connections, entity.key)
+        writer = spread.sortWithinPartitions(entity.key).write.option("batchsize", _BATCH_ROWS)
         for _ in range(_UPLOAD_ATTEMPTS):
             with self.side_table(entity) as incoming:
                 writer.jdbc(self.url, incoming, "append", self._properties)
@@ -62,7 +71,7 @@ class Database:
 
     def read(self, entity: Entity) -> DataFrame:
         """A table, read in parallel by ranges of its key."""
-        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
+        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=_BATCH_ROWS)
         rows = reader.jdbc(
             self.url, entity.name, predicates=self._key_ranges(entity), properties=self._properties
         )

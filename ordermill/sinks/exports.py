@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from itertools import product
 
@@ -11,6 +12,8 @@ from ordermill.model import ENTITIES, Entity, Shop
 from ordermill.session import in_parallel
 from ordermill.sinks.files import CommitLog, Folder
 
+log = logging.getLogger(__name__)
+
 # Spark's defaults would escape with backslashes, trim spaces and cut times to milliseconds.
 _CSV_OPTIONS = {
     "header": "true",
@@ -39,21 +42,25 @@ class Export:
         self._log = CommitLog(self._folder)
 
     def write(self, shop: Shop) -> None:
+        """Export all tables. Of two exports that overlap in time, the one to finish last fails."""
+        run = f"export-{uuid.uuid4().hex}"
+
         def write_copy(copy: tuple[Entity, str]) -> None:
             entity, file_format = copy
-            path = f"{self._folder.location}/{run}/{file_format}/{entity.name}"
-            shop[entity].write.options(**FORMATS[file_format]).save(path, file_format)
+            writer = shop[entity].write.options(**FORMATS[file_format])
+            writer.save(self._path(run, entity, file_format), file_format)
 
-        run = f"export-{uuid.uuid4().hex}"
-        self._log.current()
+        replaced = self._log.current().get("folder", "nothing")
         in_parallel(self.spark, write_copy, product(ENTITIES, FORMATS))
         self._log.publish({"folder": run})
+        log.info("exported to %s/%s, which replaces %s", self._folder.location, run, replaced)
 
     def path(self, entity: Entity, file_format: str) -> str:
         """The folder that holds the current copy of a table in one format."""
-        if not self._log.current():
+        current = self._log.current()
+        if not current:
             raise FileNotFoundError(f"nothing has been exported to {self._folder.location}")
-        return f"{self._folder.location}/{self._log.current()['folder']}/{file_format}/{entity.name}"
+        return self._path(current["folder"], entity, file_format)
 
     def read(self, file_format: str) -> Shop:
         """The current copies in one format. In CSV an empty string reads back as null."""
@@ -63,3 +70,6 @@ class Export:
             return self.spark.read.load(path, file_format, entity.schema, **FORMATS[file_format])
 
         return Shop(read_copy)
+
+    def _path(self, run: str, entity: Entity, file_format: str) -> str:
+        return f"{self._folder.location}/{run}/{file_format}/{entity.name}"

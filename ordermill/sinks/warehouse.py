@@ -41,6 +41,12 @@ class Warehouse(Catalog):
         table = self.base_table(entity)
         return table.read() if table.exists else with_empty_lineage(self.opening[entity])
 
+    def known_keys(self, entity: Entity) -> DataFrame:
+        """The stored keys and `known_since`. A key may occur again; its earliest day counts."""
+        table = self.base_table(entity)
+        rows = table.read_with_replaced() if table.exists else self.rows_with_lineage(entity)
+        return rows.select(entity.key, "known_since")
+
     def shop(self) -> Shop:
         return Shop(lambda entity: self.rows_with_lineage(entity).select(*entity.columns))
 

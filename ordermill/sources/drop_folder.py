@@ -8,14 +8,16 @@ one row per split then settles which it was and how many records came before it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ordermill.functions.calendar import is_one_of
 from ordermill.functions.csv_text import ends_inside_quotes
-from ordermill.model import ENTITIES
-from ordermill.session import materialize
+from ordermill.model import ENTITIES, Entity
+from ordermill.session import materialize, materialize_sized
 from ordermill.sinks.files import Folder
 from ordermill.sources.parquet import Feeds
 
@@ -24,74 +26,105 @@ MAX_RECORD_BYTES = 256 * 1024**2
 
 _DATE_IN_PATH = r".*(?<!\d)(\d{4}-\d\d-\d\d)(?!\d)"
 
+# Columns that end in `_if_outside` or `_if_inside` assume that start with respect to quotes.
+_STARTS = ("outside", "inside")
 
-def read_drop_folders(spark: SparkSession, root: str, drop_date: date | None = None) -> Feeds:
+
+def read_drop_folders(
+    spark: SparkSession,
+    root: str,
+    drop_date: date | None = None,
+    entities: Iterable[Entity] = ENTITIES,
+    skip_days: Mapping[Entity, Iterable[date]] | None = None,
+) -> Feeds:
     """The feed of each entity that has a file `<entity>.csv` or a folder `<entity>` in `root`."""
-    folder = Folder(spark, root)
-    feeds = {
-        entity: read_drop_folder(spark, f"{folder.location}/{name}", drop_date)
-        for entity in ENTITIES
-        for name in (f"{entity.name}.csv", entity.name)
-        if folder.has(name)
-    }
+    folder, feeds = Folder(spark, root), {}
+    for entity in entities:
+        names = [name for name in (f"{entity.name}.csv", entity.name) if folder.has(name)]
+        if names:
+            locations = [f"{folder.location}/{name}" for name in names]
+            skipped = (skip_days or {}).get(entity, ())
+            feeds[entity] = read_drop_folder(spark, locations, drop_date, skipped)
     if not feeds:
         raise FileNotFoundError(f"no CSV files of any entity in {root}")
     return feeds
 
 
 def read_drop_folder(
-    spark: SparkSession, location: str, drop_date: date | None = None
+    spark: SparkSession,
+    location: str | list[str],
+    drop_date: date | None = None,
+    skip_days: Iterable[date] = (),
 ) -> DataFrame:
     """The records of the UTF-8 CSV files at or below `location`, as `FEED_SCHEMA` rows.
 
     A file's day is `drop_date`, or else the last `yyyy-MM-dd` in its path. Several files of one day
-    count as one file, in path order, that has only the first one's header.
+    count as one file, in path order, that has only the first one's header. The files of `skip_days`
+    are not opened.
     """
-    lines = _lines_in_splits(spark, location)
+    files = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    wanted = files.where(~is_one_of(_day_of("_metadata.file_path", drop_date), skip_days))
+    lines = _with_record_counts(_physical_lines(wanted))
     placed = lines.join(_splits(lines, drop_date), ["file", "split"]).selectExpr(
         "drop_date",
+        "offset + IF(begins_inside, count_if_inside, count_if_outside) AS line_no",
+        "repeated_header_no",
         "split",
         "seq",
         "text",
-        "in_earlier_files",
-        "is_first_file",
-        "in_earlier_splits + IF(begins_inside, count_if_inside, count_if_outside) AS in_file",
         "IF(begins_inside, state_if_inside, state_if_outside) OR exit_if_outside AS is_piece",
     )
-    numbered = placed.where("is_first_file OR in_file > 1").withColumn(
-        "line_no", F.expr("in_earlier_files + in_file")
-    )
-    pieces = F.expr("sort_array(collect_list(struct(split, seq, text))).text")
-    joined = (
-        numbered.where("is_piece")
-        .groupBy("drop_date", "line_no")
-        .agg(F.array_join(pieces, "\n").alias("text"))
-    )
-    records = numbered.where("NOT is_piece").select(*joined.columns).union(joined)
+    records = _join_pieces(placed.where("NOT line_no <=> repeated_header_no"))
     return records.select(
         "drop_date", "line_no", F.regexp_replace("text", r"\r\z", "").alias("csv_text")
     )
 
 
-def _lines_in_splits(spark: SparkSession, location: str) -> DataFrame:
-    """Physical lines, with the records begun so far in their split under either assumption."""
-    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("value").alias("text"),
-        ends_inside_quotes("value", starts_inside=False).alias("exit_if_outside"),
-        ends_inside_quotes("value", starts_inside=True).alias("exit_if_inside"),
+def _day_of(path: str, drop_date: date | None) -> str:
+    if drop_date:
+        return f"DATE '{drop_date}'"
+    return f"""coalesce(
+        try_cast(regexp_extract({path}, r'{_DATE_IN_PATH}', 1) AS DATE),
+        raise_error('no date in the path of ' || {path})
+    )"""
+
+
+def _physical_lines(files: DataFrame) -> DataFrame:
+    """Each line's place, and whether it ends inside quotes under either start.
+
+    They are stored because a second scan might not agree with the first: Spark sizes splits by the
+    number of cores, which changes when executors come and go.
+    """
+    exits = (
+        ends_inside_quotes("value", starts_inside=start == "inside").alias(f"exit_if_{start}")
+        for start in _STARTS
     )
-    in_split = Window.partitionBy("file", "split").orderBy("seq")
-    return _with_entry_states(lines, in_split).withColumns(
-        {
-            f"count_if_{side}": F.count_if(~F.col(f"state_if_{side}")).over(in_split)
-            for side in ("outside", "inside")
-        }
+    return materialize(
+        files.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("seq"),
+            F.col("value").alias("text"),
+            *exits,
+        )
     )
 
 
+def _with_record_counts(lines: DataFrame) -> DataFrame:
+    """Add each line's `state`, and a `count` that goes up by one where a record begins."""
+    if lines.where("exit_if_outside").isEmpty():
+        # No quote is ever left open, so every line is a record and nothing needs a shuffle.
+        states = {f"state_if_{start}": F.lit(False) for start in _STARTS}
+        return lines.withColumns(states | {f"count_if_{start}": F.col("seq") for start in _STARTS})
+
+    in_split = Window.partitionBy("file", "split").orderBy("seq")
+    counts = {
+        f"count_if_{start}": F.count_if(~F.col(f"state_if_{start}")).over(in_split)
+        for start in _STARTS
+    }
+    return _with_entry_states(lines, in_split).withColumns(counts)
+
+
 def _with_entry_states(steps: DataFrame, run: WindowSpec) -> DataFrame:
     """Add whether each step starts inside quotes, if its run starts outside and if inside.
 
@@ -113,45 +146,67 @@ def _with_entry_states(steps: DataFrame, run: WindowSpec) -> DataFrame:
 
 
 def _splits(lines: DataFrame, drop_date: date | None) -> DataFrame:
-    """One row per split: its day, the state it begins in, and the records that precede it."""
-    summaries = lines.groupBy("file", "split").agg(
-        F.sum(F.octet_length("text")).alias("bytes"),
-        *(F.max(f"count_if_{side}").alias(f"count_if_{side}") for side in ("outside", "inside")),
-        *(
-            F.expr(f"max_by(IF(state_if_{side}, exit_if_inside, exit_if_outside), seq)").alias(
-                f"exit_if_{side}"
-            )
-            for side in ("outside", "inside")
-        ),
-    )
-    day = f"DATE '{drop_date}'" if drop_date else "NULL"
+    """Per split: its day, the state it begins in, and the `offset` from its counts to line numbers.
+
+    The header of a day's second or later file falls on `repeated_header_no`, and is to be dropped.
+    """
     in_file = Window.partitionBy("file").orderBy("split")
     in_day = Window.partitionBy("drop_date").orderBy("file", "split")
-    return materialize(
-        _with_entry_states(summaries, in_file)
-        .selectExpr(
+    settled = _with_entry_states(_split_summaries(lines), in_file).selectExpr(
+        "file",
+        "split",
+        "bytes",
+        f"{_day_of('file', drop_date)} AS drop_date",
+        "state_if_outside AS begins_inside",
+        "IF(state_if_outside, begun_if_inside, begun_if_outside) AS begun",
+        "IF(state_if_outside, count_if_inside, count_if_outside) AS last_count",
+    )
+    numbered = settled.withColumns(
+        {
+            "begun_in_file": F.sum("begun").over(in_file),
+            "last_line_no": 1 + F.expr("sum(begun - IF(split = 0, 1, 0))").over(in_day),
+            "is_first_file": F.col("file") == F.first("file").over(in_day),
+        }
+    )
+    return materialize_sized(
+        _refuse_endless_records(numbered).selectExpr(
             "file",
             "split",
-            "bytes",
-            "state_if_outside AS begins_inside",
-            "IF(state_if_outside, count_if_inside, count_if_outside) AS begun",
-            f"""coalesce(
-                {day},
-                try_cast(regexp_extract(file, r'{_DATE_IN_PATH}', 1) AS DATE),
-                raise_error('no date in the path of ' || file)
-            ) AS drop_date""",
-        )
-        .withColumns(
-            {
-                "in_earlier_splits": F.sum("begun").over(in_file) - F.col("begun"),
-                "in_earlier_files": F.expr("sum(begun - IF(split = 0, 1, 0))").over(in_day)
-                - (F.sum("begun").over(in_file) - 1),
-                "is_first_file": F.col("file") == F.first("file").over(in_day),
-            }
-        )
-        .selectExpr(
-            "*",
-            "sum(IF(begun = 0, bytes, 0)) OVER (PARTITION BY file, in_earlier_splits) AS unbroken",
+            "drop_date",
+            "begins_inside",
+            "last_line_no - last_count AS offset",
+            "IF(is_first_file, NULL, last_line_no - begun_in_file + 1) AS repeated_header_no",
         )
-        .where(f"assert_true(unbroken <= {MAX_RECORD_BYTES}, 'unclosed quote in ' || file) IS NULL")
     )
+
+
+def _split_summaries(lines: DataFrame) -> DataFrame:
+    """Per split and start: the records begun in it, its last count and the state it ends in."""
+    figures = [F.sum("bytes").alias("bytes")]
+    for start in _STARTS:
+        exit_state = F.expr(f"IF(state_if_{start}, exit_if_inside, exit_if_outside)")
+        figures += [
+            F.count_if(~F.col(f"state_if_{start}")).alias(f"begun_if_{start}"),
+            F.max(f"count_if_{start}").alias(f"count_if_{start}"),
+            F.max_by(exit_state, "seq").alias(f"exit_if_{start}"),
+        ]
+    return lines.withColumn("bytes", F.octet_length("text")).groupBy("file", "split").agg(*figures)
+
+
+def _refuse_endless_records(splits: DataFrame) -> DataFrame:
+    same_record = Window.partitionBy("file", "begun_in_file")
+    unbroken = F.expr("sum(IF(begun = 0, bytes, 0))").over(same_record)
+    return splits.withColumn("unbroken", unbroken).where(
+        f"assert_true(unbroken <= {MAX_RECORD_BYTES}, 'unclosed quote in ' || file) IS NULL"
+    )
+
+
+def _join_pieces(lines: DataFrame) -> DataFrame:
+    """One `text` per record. Only the lines of records that span several are shuffled."""
+    pieces = F.expr("sort_array(collect_list(struct(split, seq, text))).text")
+    joined = (
+        lines.where("is_piece")
+        .groupBy("drop_date", "line_no")
+        .agg(F.array_join(pieces, "\n").alias("text"))
+    )
+    return lines.where("NOT is_piece").select(*joined.columns).union(joined)

@@ -71,12 +71,13 @@ def follow_product_units(streams: Streams, feed: DataFrame) -> Table:
 
     def apply(records: DataFrame) -> list[Snapshot]:
         arrived = materialize(last_per_key(records, ["order_item_id"], POSITION))
-        known = union_all([corrections.read(default=arrived.limit(0)), stored])
+        original = stored.join(arrived, "order_item_id", "left_semi")
+        known = union_all([corrections.look_up(arrived), original])
         moves = materialize(_before_and_after(known, arrived))
         before, after = moves.select("before.*"), moves.select("after.*")
         change = _sum_units(_units(before, sign=-1).union(_units(after, sign=1)))
-        touched = totals.read().join(change, "products_id", "left_semi")
-        return _stage_all({totals: _sum_units(change.union(touched)), corrections: after})
+        updated = _sum_units(change.union(totals.look_up(change)))
+        return _stage_all({totals: updated, corrections: after})
 
     streams.start(totals.name, well_formed(feed, ORDER_ITEMS).select(*columns, *POSITION), apply)
     return totals
@@ -85,9 +86,8 @@ def follow_product_units(streams: Streams, feed: DataFrame) -> Table:
 def _before_and_after(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The current version of each arrived item without and with the arrivals, as structs."""
     latest = f"max_by(struct({', '.join(arrived.columns)}), struct({', '.join(POSITION)}))"
-    earlier = known.join(arrived, "order_item_id", "left_semi").selectExpr("*", "true AS known")
     return (
-        union_all([arrived, earlier])
+        union_all([arrived, known.selectExpr("*", "true AS known")])
         .groupBy("order_item_id")
         .agg(F.expr(f"{latest} FILTER (WHERE known) AS before"), F.expr(f"{latest} AS after"))
     )

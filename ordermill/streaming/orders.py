@@ -45,8 +45,7 @@ def follow_order_runs(streams: Streams, orders: DataFrame, gap_minutes: int = 30
 
     def extend(batch: DataFrame) -> list[Snapshot]:
         arrived = materialize(_combine_runs(batch))
-        earlier = runs.read(default=arrived.limit(0)).join(arrived, "customer_id", "left_semi")
-        return [runs.stage(_merge_close_runs(arrived.union(earlier), gap_minutes))]
+        return [runs.stage(_merge_close_runs(arrived.union(runs.look_up(arrived)), gap_minutes))]
 
     streams.start(runs.name, single_orders, extend)
     return runs

@@ -2,73 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.model import ORDER_ITEMS, ORDERS, Entity
-from ordermill.sinks.catalog import Table
+from ordermill.model import ORDERS
 from ordermill.sinks.warehouse import scratch_warehouse
-from ordermill.sources.parquet import FEED_SCHEMA, feed_path, table_path
-from ordermill.streaming import feeds, orders, sales
-from ordermill.streaming.runner import Streams, read_stream
+from ordermill.streaming.jobs import run_jobs
+from ordermill.streaming.orders import bursts
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table, kept current from the order feed."""
-    feed = _feed(spark, data_dir, ORDERS)
-    return _final(spark, data_dir, feeds.follow_table, feed, ORDERS).select(*ORDERS.columns)
+    return _final_table(spark, data_dir, "order_upsert").select(*ORDERS.columns)
 
 
 def stream_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales mart, extended as order items arrive."""
-    return _final(spark, data_dir, sales.follow_sales, _rows(spark, data_dir, ORDER_ITEMS))
+    return _final_table(spark, data_dir, "sales_summary")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and lines per day, kept current as order items arrive."""
-    return _final(spark, data_dir, sales.follow_daily_revenue, _rows(spark, data_dir, ORDER_ITEMS))
+    return _final_table(spark, data_dir, "daily_revenue")
 
 
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item records paired with their order's records from files at most two days apart."""
-    both = (_feed(spark, data_dir, entity) for entity in (ORDER_ITEMS, ORDERS))
-    return _final(spark, data_dir, feeds.match_items_to_orders, *both)
+    return _final_table(spark, data_dir, "order_item_match")
 
 
 def stream_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and units per product, with corrected items counted as they now stand."""
-    feed = _feed(spark, data_dir, ORDER_ITEMS)
-    return _final(spark, data_dir, feeds.follow_product_units, feed).where("line_count > 0")
+    return _final_table(spark, data_dir, "product_units").where("line_count > 0")
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and lost orders per hour and payment method."""
-    return _final(spark, data_dir, orders.follow_hourly_orders, _rows(spark, data_dir, ORDERS))
+    return _final_table(spark, data_dir, "hourly_orders")
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of orders that one customer placed within half an hour of each other."""
-    placed = _rows(spark, data_dir, ORDERS)
-    return orders.bursts(_final(spark, data_dir, orders.follow_order_runs, placed))
+    return bursts(_final_table(spark, data_dir, "order_bursts"))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct item record once, without the unchanged resends."""
-    feed = _feed(spark, data_dir, ORDER_ITEMS)
-    return _final(spark, data_dir, feeds.archive_distinct, feed, ORDER_ITEMS)
-
-
-def _rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, entity), entity.schema)
-
-
-def _feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return read_stream(spark, feed_path(data_dir, entity), FEED_SCHEMA)
+    return _final_table(spark, data_dir, "drop_resends")
 
 
-def _final(spark: SparkSession, data_dir: str, job: Callable[..., Table], *inputs) -> DataFrame:
-    streams = Streams(scratch_warehouse(spark, data_dir))
-    table = job(streams, *inputs)
-    streams.wait()
+def _final_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    (table,) = run_jobs(scratch_warehouse(spark, data_dir), data_dir, [job])
     return table.read()

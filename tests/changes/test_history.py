@@ -10,7 +10,8 @@ from tests.support import assert_matches_sql
 
 @pytest.mark.parametrize("first_run", ["day(drop_date) <= 3", "day(drop_date) <> 3"])
 def test_history_is_the_same_in_whatever_runs_the_files_come(spark, awkward_data, first_run):
-    warehouse, feed = scratch_warehouse(spark, awkward_data), read_feed(spark, awkward_data, CUSTOMERS)
+    warehouse = scratch_warehouse(spark, awkward_data)
+    feed = read_feed(spark, awkward_data, CUSTOMERS)
     update_history(warehouse, feed.where(first_run), CUSTOMERS)
     assert_matches_sql(update_history(warehouse, feed, CUSTOMERS), CUSTOMER_HISTORY, awkward_data)
 

@@ -59,7 +59,15 @@ def test_very_long_fields_and_records_split_whole(spark):
         (
             DATE,
             {" 2024-02-29 ": date(2024, 2, 29), "0001-01-01": date.min, "9999-12-31": date.max},
-            ["", "2025-02-29", "2025-11", "2025-1-01", "0000-01-01", "\t2025-01-01", "2025-01-01\n"],
+            [
+                "",
+                "2025-02-29",
+                "2025-11",
+                "2025-1-01",
+                "0000-01-01",
+                "\t2025-01-01",
+                "2025-01-01\n",
+            ],
         ),
         (
             TIMESTAMP,

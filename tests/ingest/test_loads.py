@@ -6,9 +6,14 @@ from decimal import Decimal
 import pytest
 
 from ordermill.ingest import sql
-from ordermill.ingest.load import load_feeds, load_report
-from ordermill.ingest.quarantine import QUARANTINE, load_good_records, record_outcomes
-from ordermill.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
+from ordermill.ingest.load import load_feeds, load_report, retry_refused
+from ordermill.ingest.quarantine import (
+    QUARANTINE,
+    load_good_records,
+    record_outcomes,
+    release_records,
+)
+from ordermill.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordermill.sinks.warehouse import Warehouse, scratch_warehouse
 from ordermill.sources.parquet import read_feeds
 from tests.support import Stopped, assert_matches_sql, make_feed, rows_of, stopping_after, up_to
@@ -75,4 +80,41 @@ def test_the_quarantine_keeps_each_bad_record_once_with_its_text(spark, awkward_
         expected = f"WITH {sql.LENIENT_LOADS} FROM loaded_{entity.name}"
         assert_matches_sql(warehouse.shop()[entity], expected, awkward_data)
     kept = rows_of(warehouse.table(QUARANTINE).read())
-    assert kept.count(("products", date(2026, 1, 3), 2, "p21,S,Rounded,Home,7.125", "bad_type")) == 1
+    too_precise = ("products", date(2026, 1, 3), 2, "p21,S,Rounded,Home,7.125", "bad_type")
+    assert kept.count(too_precise) == 1
+
+
+def test_a_corrected_file_loads_on_retry_without_undoing_later_files(spark, tmp_path):
+    warehouse, later = Warehouse(spark, str(tmp_path)), {2: ["p1,S,Mug,Home,2"]}
+    broken = {1: ["p1,S,Mug,Home,1", "p2,S,Cup,Home,1.005"]}
+    corrected = {PRODUCTS: make_feed(spark, {1: ["p1,S,Mug,Home,1", "p2,S,Cup,Home,1"], **later})}
+    load_feeds(warehouse, {PRODUCTS: make_feed(spark, broken | later)})
+    assert load_feeds(warehouse, corrected) == {}
+
+    assert list(retry_refused(warehouse, corrected)[PRODUCTS]) == [date(2026, 1, 1)]
+    prices = warehouse.shop().products.select("products_id", "price")
+    assert rows_of(prices) == [("p1", Decimal(2)), ("p2", Decimal(1))]
+    assert load_report(warehouse).where("NOT accepted").isEmpty()
+    assert retry_refused(warehouse, corrected) == {}
+
+
+def test_a_late_customer_releases_their_order_and_its_item_together(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    files = {
+        CUSTOMERS: {2: ["c1,,,2026-01-01,,,"]},
+        PRODUCTS: {1: ["p1,S,Mug,Home,1"]},
+        ORDERS: {1: ["o1,c1,2026-01-01 10:00:00,paid,pix", "o2,c2,2026-01-01 10:00:00,paid,pix"]},
+        ORDER_ITEMS: {1: ["i1,o1,p1,1,1,0", "i2,o2,p1,1,1,0", "i3,o1,p1,one,1,0"]},
+    }
+    load_good_records(warehouse, {entity: make_feed(spark, sent) for entity, sent in files.items()})
+    release_records(warehouse)
+    assert rows_of(warehouse.shop().order_items.select("order_item_id")) == [("i1",)]
+    assert rows_of(warehouse.table(QUARANTINE).read().select("entity", "line_no", "reason")) == [
+        ("order_items", 3, "orphan"),
+        ("order_items", 4, "bad_type"),
+        ("orders", 3, "orphan"),
+    ]
+
+    finished = warehouse.snapshots()
+    release_records(warehouse)
+    assert warehouse.snapshots() == finished

@@ -45,9 +45,12 @@ def assert_heavy_products_are_found(found, counts):
 
 
 def test_heavy_products(spark, data_dir):
-    lines = "SELECT products_id, count(*) FROM shop_order_items WHERE products_id NOTNULL GROUP BY 1"
+    lines = """
+        SELECT products_id, count(*) FROM shop_order_items
+        WHERE products_id IS NOT NULL GROUP BY products_id"""
     counts = dict(run_sql(lines, data_dir).fetchall())
-    assert_heavy_products_are_found(queries.approx_heavy_products(spark, data_dir).collect(), counts)
+    found = queries.approx_heavy_products(spark, data_dir).collect()
+    assert_heavy_products_are_found(found, counts)
 
 
 def test_heavy_products_of_a_catalogue_far_larger_than_the_sketch(spark):

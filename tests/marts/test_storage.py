@@ -27,7 +27,8 @@ def test_a_mart_stays_frozen_until_it_is_refreshed(warehouse, feeds, awkward_dat
     assert_matches_sql(build_mart(warehouse, build.DAILY_REVENUE), sql.DAILY_REVENUE, awkward_data)
 
     refreshed = build_mart(warehouse, build.DAILY_REVENUE, refresh=True)
-    assert_matches_sql(refreshed, f"WITH {sql.LOADED_MARTS} FROM loaded_daily_revenue", awkward_data)
+    after_loads = f"WITH {sql.LOADED_MARTS} FROM loaded_daily_revenue"
+    assert_matches_sql(refreshed, after_loads, awkward_data)
     current = warehouse.snapshots()
     build_mart(warehouse, build.DAILY_REVENUE, refresh=True)
     assert warehouse.snapshots() == current
@@ -38,8 +39,9 @@ def test_a_failed_mart_stops_the_rest_and_a_restart_keeps_finished_ones(warehous
         return definitions.customer_activity(shop).where("assert_true(total_orders > 0) IS NULL")
 
     sales, customers, products = build.ANALYTICS_MARTS
+    failing = replace(customers, define=fails_while_writing)
     with pytest.raises(Exception, match="is not true"):
-        build_in_sequence(warehouse, [sales, replace(customers, define=fails_while_writing), products])
+        build_in_sequence(warehouse, [sales, failing, products])
     (finished,) = warehouse.snapshots().values()
 
     build_in_sequence(warehouse, build.ANALYTICS_MARTS)

@@ -82,8 +82,8 @@ def test_revenue_forecast_beats_repeating_the_last_week(spark, real_data):
 
 
 def test_loss_risk_is_calibrated_and_ranks_as_well_as_the_payment_method(spark, real_data):
-    orders = run_sql("FROM shop_orders WHERE status IN ('paid', 'cancelled', 'refunded')", real_data)
-    orders = orders.df().assign(was_lost=lambda rows: rows.status != "paid")
+    settled = "FROM shop_orders WHERE status IN ('paid', 'cancelled', 'refunded')"
+    orders = run_sql(settled, real_data).df().assign(was_lost=lambda rows: rows.status != "paid")
     training = orders[orders.order_date < CUTOFF]
     found = queries.order_loss_risk(spark, real_data).toPandas().merge(orders, on="order_id")
     by_method = found.payment_method.map(training.groupby("payment_method").was_lost.mean())
@@ -93,5 +93,6 @@ def test_loss_risk_is_calibrated_and_ranks_as_well_as_the_payment_method(spark,
 
 
 def test_category_suggestions_are_mostly_right(spark, real_data):
-    found = queries.product_category_suggestions(spark, real_data).where("category <> ''").toPandas()
+    labelled = queries.product_category_suggestions(spark, real_data).where("category <> ''")
+    found = labelled.toPandas()
     assert (found.suggested_category == found.category).mean() >= 0.75

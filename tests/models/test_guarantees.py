@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from ordermill.kpis import facts
 from ordermill.kpis.sql import SALE_LINES
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from ordermill.models import categories, customers, orders, queries, sql
+from ordermill.models import categories, customers, queries, sql
+from ordermill.models.forecasts import revenue_forecast
+from ordermill.models.loss_risk import loss_risk
 from ordermill.models.queries import CUTOFF
+from ordermill.models.unusual_orders import unusual_orders
 from ordermill.sources.parquet import read_shop
 from tests.support import (
     assert_matches_sql,
@@ -42,7 +45,8 @@ from tests.support import (
 def test_every_row_gets_a_sane_prediction(spark, data_dir, query, observed, prediction, low, high):
     result = query(spark, data_dir)
     assert_matches_sql(result.drop(prediction), observed, data_dir)
-    assert all(math.isfinite(v) and low <= v <= high for (v,) in result.select(prediction).collect())
+    for (value,) in result.select(prediction).collect():
+        assert math.isfinite(value) and low <= value <= high
 
 
 @pytest.mark.parametrize(
@@ -50,9 +54,7 @@ def test_every_row_gets_a_sane_prediction(spark, data_dir, query, observed, pred
     [
         lambda shop: customers.churn(shop.orders, CUTOFF, 92).drop("churned"),
         lambda shop: customers.spend_forecast(facts.tickets(shop), CUTOFF, 92).drop("actual_spend"),
-        lambda shop: categories.revenue_forecast(facts.order_categories(shop), CUTOFF).drop(
-            "actual_revenue"
-        ),
+        lambda shop: revenue_forecast(facts.order_categories(shop), CUTOFF).drop("actual_revenue"),
     ],
     ids=["churn", "spend", "revenue"],
 )
@@ -66,7 +68,7 @@ def test_the_outcome_of_a_later_order_changes_no_loss_probability(spark, medium_
     real = read_shop(spark, medium_data).orders
     all_lost = F.expr(f"IF(order_date >= DATE '{CUTOFF}' AND status = 'paid', 'refunded', status)")
     first, second = (
-        orders.loss_risk(rows, CUTOFF).drop("lost").collect()
+        loss_risk(rows, CUTOFF).drop("lost").collect()
         for rows in (real, real.withColumn("status", all_lost))
     )
     assert_same_rows(first, second)
@@ -131,6 +133,6 @@ def test_orders_are_unusual_by_their_own_customers_habits(spark):
     }
     heads, lines = zip(*usual, *wholesale, *planted.values())
     tables = {CUSTOMERS: [], PRODUCTS: [("p", "", "", "", 10)], ORDERS: heads, ORDER_ITEMS: lines}
-    top = orders.unusual_orders(make_shop(spark, tables)).orderBy(F.desc("score")).take(4)
+    top = unusual_orders(make_shop(spark, tables)).orderBy(F.desc("score")).take(4)
     reasons = {row.order_id: row.main_reason.replace("amount", "units") for row in top}
     assert reasons == {str(head[0]): reason for reason, (head, _) in planted.items()}

@@ -62,7 +62,9 @@ def test_upsert_replaces_a_null_key_like_any_other(spark):
 
 def test_validity_periods_of_a_key_follow_each_other_without_gaps(spark):
     opening = values(spark, "key, n", "('a', 0), ('b', 0)")
-    changes = values(spark, "key, n, day", "('a', 2, DATE '2026-01-09'), ('a', 1, DATE '2026-01-02')")
+    changes = values(
+        spark, "key, n, day", "('a', 2, DATE '2026-01-09'), ('a', 1, DATE '2026-01-02')"
+    )
     first, second = date(2026, 1, 2), date(2026, 1, 9)
     assert rows_of(validity_periods(opening, changes, "key", "day")) == [
         ("a", 0, None, first),

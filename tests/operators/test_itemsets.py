@@ -5,6 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from ordermill.operators import graphs
 from ordermill.operators.graphs import basket_pagerank, connected_components
 from ordermill.operators.itemsets import frequent_sets, neighbour_counts
 from ordermill.operators.similarity import similar_sets
@@ -72,18 +73,24 @@ def test_neighbours_in_giant_baskets_are_counted_without_pairing_them(spark):
     assert rows_of(counts.groupBy("neighbours").count()) == [(99_999, 100_000)]
 
 
-@pytest.mark.parametrize("window_rows", [10_000, 6])
-def test_pagerank_equals_the_one_over_explicit_links(spark, window_rows):
+@pytest.mark.parametrize(
+    ("iterations", "window_rows", "broadcast_scores"),
+    [(7, 10_000, 1000), (7, 10_000, 0), (4, 6, 0), (25, 6, 1000)],
+)
+def test_pagerank_equals_the_one_over_explicit_links(
+    spark, monkeypatch, iterations, window_rows, broadcast_scores
+):
+    monkeypatch.setattr(graphs, "BROADCAST_SCORES", broadcast_scores)
     baskets = random_baskets(seed=2)
     links = Counter((a, b) for items in baskets.values() for a in items for b in items - {a})
     weight = Counter(a for a, _ in links.elements())
     scores = dict.fromkeys(weight, 1 / len(weight))
-    for _ in range(4):
+    for _ in range(iterations):
         following = dict.fromkeys(weight, 0.15 / len(weight))
         for (a, b), shared in links.items():
             following[b] += 0.85 * scores[a] * shared / weight[a]
         scores = following
-    found = basket_pagerank(as_members(spark, baskets), iterations=4, window_rows=window_rows)
+    found = basket_pagerank(as_members(spark, baskets), iterations, window_rows=window_rows)
     assert_same_rows(found.collect(), scores.items())
 
 

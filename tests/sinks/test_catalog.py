@@ -70,3 +70,12 @@ def test_many_upserts_are_merged_without_rewriting_the_large_folder(spark, catal
     table.compact()
     assert len(table.snapshot().folders) == 1
     assert sorted(table.read().collect()) == sorted(expected.items())
+
+
+def test_a_lookup_finds_the_current_rows_of_the_wanted_keys(spark, catalog):
+    table, wanted = catalog.table("t", ["id"]), keyed(spark, range(1, 9), -1)
+    assert rows_of(table.look_up(wanted)) == []
+    for value, keys in enumerate([range(4), range(2, 4), range(3, 5)]):
+        table.add(keyed(spark, keys, value))
+    assert rows_of(table.look_up(wanted)) == [(1, 0), (2, 1), (3, 2), (4, 2)]
+    assert table.read_with_replaced().count() == 8

@@ -59,3 +59,24 @@ def test_a_quote_that_stays_open_too_long_is_an_error(spark, tmp_path, monkeypat
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         with pytest.raises(Exception, match="unclosed quote"):
             read_drop_folder(spark, str(tmp_path), DAY).collect()
+
+
+@pytest.mark.parametrize("record", ["{},plain", '{},"two\nlines"'])
+def test_no_record_is_lost_when_the_split_size_changes_midway(spark, tmp_path, record):
+    """Spark sizes splits by the number of cores, which changes when an executor is lost."""
+    records = [record.format(number) for number in range(200)]
+    (tmp_path / "2026-01-01.csv").write_text("\n".join(records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        feed = read_drop_folder(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = feed.select("line_no", "csv_text").collect()
+    assert sorted(found) == list(enumerate(records, start=1))
+
+
+def test_the_files_of_skipped_days_are_not_opened(spark, tmp_path):
+    (tmp_path / "2026-01-04.csv.gz").write_text("not gzip, so reading it would fail")
+    (tmp_path / "2026-01-05-a.csv").write_text("header\na\n")
+    (tmp_path / "2026-01-05-b.csv").write_text("header\nb\nc\n")
+    found = read_drop_folder(spark, str(tmp_path), skip_days=[date(2026, 1, 4)]).collect()
+    assert_same_rows(found, [(DAY, n, text) for n, text in enumerate(["header", *"abc"], start=1)])
+    assert read_drop_folder(spark, str(tmp_path), DAY, skip_days=[DAY]).isEmpty()

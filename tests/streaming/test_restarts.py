@@ -68,7 +68,9 @@ def test_order_upsert(spark, medium_data, tmp_path):
 
 def test_dropping_resends(spark, medium_data, tmp_path):
     paths = [feed_path(medium_data, ORDER_ITEMS)]
-    table = run_in_portions(spark, medium_data, tmp_path, paths, feeds.archive_distinct, ORDER_ITEMS)
+    table = run_in_portions(
+        spark, medium_data, tmp_path, paths, feeds.archive_distinct, ORDER_ITEMS
+    )
     assert_matches_sql(table.read(), sql.STREAM_DROP_RESENDS, medium_data)
 
 
