@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(settings=dict(options.conf))
     if options.command == "query":
         result = named_queries()[options.name](spark, options.data_dir)
     else:
@@ -67,13 +67,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    with_result = argparse.ArgumentParser(add_help=False)
-    with_result.add_argument("--output", help="new folder for the whole result, as Parquet")
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--output", help="new folder for the whole result, as Parquet")
+    on_spark.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting, which wins over the recommended ones",
+    )
 
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for job, job_options in COMMANDS.items():
-        command = commands.add_parser(job.__name__, parents=[with_result], help=job.__doc__)
+        command = commands.add_parser(job.__name__, parents=[on_spark], help=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("warehouse", help="the warehouse's folder")
         command.add_argument("--opening", help="data folder that absent base tables start from")
@@ -81,7 +89,14 @@ def _parser() -> argparse.ArgumentParser:
             add_option(command)
 
     commands.add_parser("list", help="List the named queries.")
-    query = commands.add_parser("query", parents=[with_result], help="Run a named query.")
+    query = commands.add_parser("query", parents=[on_spark], help="Run a named query.")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir", help="folder with shop_<entity> and raw_<entity> Parquet tables")
     return parser
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return name, value
