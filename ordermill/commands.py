@@ -14,6 +14,7 @@ from ordermill.devdata.sampling import write_customer_sample
 from ordermill.functions.calendar import Period
 from ordermill.ingest import load as loads
 from ordermill.ingest import quarantine
+from ordermill.ingest.audits import faulty_records
 from ordermill.marts.build import MARTS, build_in_sequence, mart_totals
 from ordermill.marts.running_revenue import load_and_restate
 from ordermill.model import CUSTOMERS, ENTITIES, PRODUCTS, Entity
@@ -27,7 +28,7 @@ from ordermill.sinks.database import Database
 from ordermill.sinks.exports import Export
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.drop_folder import read_drop_folders
-from ordermill.sources.parquet import Feeds, read_feeds
+from ordermill.sources.parquet import Feeds, read_feeds, without_days
 from ordermill.streaming.jobs import JOBS, run_jobs
 
 Option = Callable[[ArgumentParser], object]
@@ -87,14 +88,16 @@ def load(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return loads.load_report(warehouse)
 
 
+@command(daily_files)
+def audit(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """List the faulty records of the new and the refused files, without loading anything."""
+    return faulty_records(warehouse, _unloaded_feeds(warehouse, options))
+
+
 @command(daily_files)
 def retry(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Try the refused files again, after they were corrected or their parents have come."""
-    taken = {
-        entity: [day for day, verdict in by_day.items() if verdict.accepted]
-        for entity, by_day in loads.all_judged_files(warehouse).items()
-    }
-    verdicts = loads.retry_refused(warehouse, _feeds(warehouse, options, skip_days=taken))
+    verdicts = loads.retry_refused(warehouse, _unloaded_feeds(warehouse, options))
     return loads.verdict_report(warehouse.spark, verdicts)
 
 
@@ -203,13 +206,20 @@ def _new_feeds(warehouse: Warehouse, options: Namespace) -> Feeds:
     return _feeds(warehouse, options, skip_days=loads.all_judged_files(warehouse))
 
 
+def _unloaded_feeds(warehouse: Warehouse, options: Namespace) -> Feeds:
+    loaded = {
+        entity: [day for day, verdict in by_day.items() if verdict.accepted]
+        for entity, by_day in loads.all_judged_files(warehouse).items()
+    }
+    return _feeds(warehouse, options, skip_days=loaded)
+
+
 def _feeds(
     warehouse: Warehouse,
     options: Namespace,
     entities: Iterable[Entity] = ENTITIES,
     skip_days: Mapping[Entity, Iterable[date]] | None = None,
 ) -> Feeds:
-    """The daily files that the options name. The CSV files of `skip_days` are not even opened."""
     if options.feeds:
-        return read_feeds(warehouse.spark, options.feeds, entities)
+        return without_days(read_feeds(warehouse.spark, options.feeds, entities), skip_days or {})
     return read_drop_folders(warehouse.spark, options.csv, options.drop_date, entities, skip_days)

@@ -7,15 +7,27 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.strict_casts import strict_cast
 from ordermill.ingest.parents import deliveries, orphans
-from ordermill.ingest.records import IS_RECORD, POSITION, split_lines, well_formed
+from ordermill.ingest.records import IS_RECORD, POSITION, rejected, split_lines, well_formed
+from ordermill.ingest.vetting import vet_feeds
 from ordermill.model import Entity, Shop
 from ordermill.operators.frames import union_all
 from ordermill.operators.keyed import last_per_key
-from ordermill.session import in_parallel, materialize
-from ordermill.sinks.warehouse import with_empty_lineage
+from ordermill.session import in_parallel, materialize, materialize_sized
+from ordermill.sinks.warehouse import Warehouse, with_empty_lineage
 from ordermill.sources.parquet import Feeds
 
 
+def faulty_records(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
+    """The records for which a load would refuse their files, with their text and the reason."""
+
+    def with_text(checked: DataFrame, entity: Entity) -> DataFrame:
+        faults = materialize_sized(checked.select(*POSITION, "fault").dropna())
+        return rejected(feeds[entity].join(faults, list(POSITION)), entity)
+
+    vetted = vet_feeds(warehouse, feeds)
+    return union_all(with_text(feed.checked, entity) for entity, feed in vetted.items())
+
+
 def staged_fields(feed: DataFrame, entity: Entity) -> DataFrame:
     """Every record's position, field count and untouched text fields."""
     return split_lines(feed.where(IS_RECORD), entity).drop("csv_text")

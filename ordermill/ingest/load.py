@@ -23,7 +23,7 @@ from ordermill.operators.keyed import last_per_key
 from ordermill.session import JobPool, materialize_sized, small_table
 from ordermill.sinks.catalog import Snapshot
 from ordermill.sinks.warehouse import Warehouse
-from ordermill.sources.parquet import Feeds
+from ordermill.sources.parquet import Feeds, without_days
 
 log = logging.getLogger(__name__)
 
@@ -72,10 +72,7 @@ def _load(warehouse: Warehouse, feeds: Feeds, policy: Policy) -> dict[Entity, Ve
 
 def pending_files(warehouse: Warehouse, feeds: Feeds) -> Feeds:
     """The feeds without the files that their tables have already taken or refused."""
-    return {
-        entity: feed.where(~is_one_of("drop_date", judged_files(warehouse, entity)))
-        for entity, feed in feeds.items()
-    }
+    return without_days(feeds, all_judged_files(warehouse))
 
 
 def judged_files(warehouse: Warehouse, entity: Entity) -> dict[date, FileVerdict]:
@@ -100,9 +97,10 @@ def stage_loads(
     """
 
     def stage(feed: VettedFeed) -> Snapshot:
-        verdicts = judged_files(warehouse, feed.entity) | feed.verdicts
-        files = {str(day): asdict(verdict) for day, verdict in verdicts.items()}
-        return stage_upsert(warehouse, feed.entity, feed.accepted, files=files)
+        judged = judged_files(warehouse, feed.entity)
+        files = {str(day): asdict(verdict) for day, verdict in (judged | feed.verdicts).items()}
+        in_order = bool(judged) and max(judged) < min(feed.verdicts, default=date.max)
+        return stage_upsert(warehouse, feed.entity, feed.accepted, in_order, files=files)
 
     with JobPool(warehouse.spark) as pool:
         writes = {
@@ -114,16 +112,22 @@ def stage_loads(
             yield feed, write.result()
 
 
-def stage_upsert(warehouse: Warehouse, entity: Entity, records: DataFrame, **notes) -> Snapshot:
-    """Write the rows that positioned records touch in a base table, or all of an absent table."""
+def stage_upsert(
+    warehouse: Warehouse, entity: Entity, records: DataFrame, in_order: bool = False, **notes
+) -> Snapshot:
+    """Write the rows that positioned records touch in a base table, or all of an absent table.
+
+    `in_order` says that the records follow all stored ones. The largest table, which is nobody's
+    parent and so need not remember when a key first came, is then not read at all.
+    """
     table = warehouse.base_table(entity)
-    arriving = last_per_key(records, [entity.key], POSITION, known_since=F.min("drop_date"))
-    if table.exists:
-        arriving = materialize_sized(arriving)
-        stored = table.look_up(arriving)
-    else:
-        stored = warehouse.rows_with_lineage(entity)
-    return table.stage(_later_version(stored, arriving, entity), **notes)
+    rows = last_per_key(records, [entity.key], POSITION, known_since=F.min("drop_date"))
+    if not table.exists:
+        rows = _later_version(warehouse.rows_with_lineage(entity), rows, entity)
+    elif entity.is_parent or not in_order:
+        rows = materialize_sized(rows)
+        rows = _later_version(table.look_up(rows), rows, entity)
+    return table.stage(rows, **notes)
 
 
 def _later_version(stored: DataFrame, arriving: DataFrame, entity: Entity) -> DataFrame:

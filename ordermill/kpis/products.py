@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import Period, is_one_of
-from ordermill.functions.money import ratio
+from ordermill.functions.money import ratio, sum_or_zero
 from ordermill.operators.frames import subtotals, with_grand_total
 from ordermill.operators.ordered import top_k, with_total_before
 
@@ -29,28 +29,75 @@ def abc_classes(
     It is A while that share is below `a_share`, B while below `b_share`, and otherwise C. The
     comparison is made in decimals, so a share exactly on a threshold is not below it.
     """
+    products = product_totals.select("products_id", "product_name", "revenue")
+    ranked = with_total_before(products, "revenue", _by_revenue(), "revenue_before")
+    return ranked.withColumn("total", ranked.select(F.sum("revenue")).scalar()).select(
+        *ranked.columns,
+        F.when(F.col("total") > 0, ratio("revenue_before", "total")).alias("share_before"),
+        _abc_class(a_share, b_share).alias("abc_class"),
+    )
 
-    def below(share: float) -> str:
-        numerator, denominator = Fraction(str(share)).as_integer_ratio()
-        return f"total > 0 AND revenue_before * {denominator} < total * {numerator}"
 
+def abc_migration(
+    product_months: DataFrame, a_share: float = 0.8, b_share: float = 0.95
+) -> DataFrame:
+    """How many products move between ABC classes from each quarter to the next.
+
+    Each quarter is classed on its own. A null class means that the product did not sell then.
+    """
+    quarters = (
+        product_months.where("month_start IS NOT NULL")
+        .groupBy("products_id", F.trunc("month_start", "quarter").alias("quarter_start"))
+        .agg(F.sum("revenue").alias("revenue"))
+    )
     ranked = with_total_before(
-        product_totals.select("products_id", "product_name", "revenue"),
-        "revenue",
-        [F.desc("revenue"), "products_id"],
-        "revenue_before",
+        quarters, "revenue", _by_revenue(), "revenue_before", keys=["quarter_start"]
     )
-    abc_class = f"CASE WHEN {below(a_share)} THEN 'A' WHEN {below(b_share)} THEN 'B' ELSE 'C' END"
-    return ranked.withColumn("total", ranked.select(F.sum("revenue")).scalar()).select(
-        *ranked.columns,
-        F.when(F.expr("total > 0"), ratio("revenue_before", "total")).alias("share_before"),
-        F.expr(abc_class).alias("abc_class"),
+    per_quarter = ranked.groupBy("quarter_start").agg(F.sum("revenue").alias("total"))
+    classed = ranked.join(F.broadcast(per_quarter), "quarter_start").select(
+        "products_id", "quarter_start", "revenue", _abc_class(a_share, b_share).alias("abc_class")
+    )
+    moves = (
+        _beside_period_before(classed, "quarter_start", months=3)
+        .groupBy(
+            "quarter_start",
+            F.col("before.abc_class").alias("from_class"),
+            F.col("now.abc_class").alias("to_class"),
+        )
+        .agg(F.count("*").alias("products"), sum_or_zero("now.revenue").alias("revenue"))
+    )
+    return _without_last(moves, "quarter_start")
+
+
+def revenue_bridge(product_months: DataFrame) -> DataFrame:
+    """Why each month's revenue differs from that of the month before, in four parts that add up.
+
+    Products that sold in only one of the two months are `started` or `stopped`. For the others,
+    `volume_effect` is the change in units at the earlier month's net price, and `price_effect` the
+    rest. A product whose earlier units add up to 0 had no price, so all its change is volume.
+    """
+    change = (F.col("now.revenue") - F.col("before.revenue")).cast("double")
+    extra_units = F.col("now.units") - F.col("before.units")
+    volume = F.coalesce(extra_units * ratio("before.revenue", "before.units"), change)
+    dated = product_months.select("products_id", "month_start", "revenue", "units").dropna()
+    months = (
+        _beside_period_before(dated, "month_start", months=1)
+        .groupBy("month_start")
+        .agg(
+            sum_or_zero("before.revenue").alias("previous_revenue"),
+            sum_or_zero(F.when(F.isnull("before"), F.col("now.revenue"))).alias("started"),
+            sum_or_zero(F.when(F.isnull("now"), -F.col("before.revenue"))).alias("stopped"),
+            sum_or_zero(volume).alias("volume_effect"),
+            sum_or_zero(change - volume).alias("price_effect"),
+            sum_or_zero("now.revenue").alias("revenue"),
+        )
     )
+    return _without_last(months, "month_start")
 
 
 def top_by_revenue(product_totals: DataFrame, k: int = 10) -> DataFrame:
     """The `k` products that earned most."""
-    leaders = top_k(product_totals, [F.desc("revenue"), "products_id"], k)
+    leaders = top_k(product_totals, _by_revenue(), k)
     return leaders.select("place", "products_id", "product_name", "category", "revenue", "units")
 
 
@@ -102,7 +149,42 @@ def items_sold(product_months: DataFrame) -> DataFrame:
 def monthly_category_leaders(product_months: DataFrame, k: int = 3) -> DataFrame:
     """The `k` best-earning products of every category in every month."""
     dated = product_months.where("month_start IS NOT NULL")
-    leaders = top_k(dated, [F.desc("revenue"), "products_id"], k, keys=["category", "month_start"])
+    leaders = top_k(dated, _by_revenue(), k, keys=["category", "month_start"])
     return leaders.select(
         "category", "month_start", "place", "products_id", "product_name", "revenue"
     )
+
+
+def _by_revenue() -> list[Column]:
+    return [F.desc("revenue"), F.asc("products_id")]
+
+
+def _abc_class(a_share: float, b_share: float) -> Column:
+    def below(share: float) -> Column:
+        numerator, denominator = Fraction(str(share)).as_integer_ratio()
+        return F.expr(f"total > 0 AND revenue_before * {denominator} < total * {numerator}")
+
+    return F.when(below(a_share), "A").when(below(b_share), "B").otherwise("C")
+
+
+def _beside_period_before(sales: DataFrame, start: str, months: int) -> DataFrame:
+    """Each product's figures of a period (`now`) and of the one `before`; either may be null."""
+    figures = F.struct(*(name for name in sales.columns if name not in ("products_id", start)))
+    is_before = F.col("shift") > 0
+    return (
+        sales.withColumn("shift", F.explode(F.lit([0, months])))
+        .groupBy("products_id", F.add_months(start, "shift").alias(start))
+        .agg(
+            F.max(F.when(is_before, figures)).alias("before"),
+            F.max(F.when(~is_before, figures)).alias("now"),
+        )
+    )
+
+
+def _without_last(periods: DataFrame, start: str) -> DataFrame:
+    """Drop the period after the last sale. There are only a few rows per period by now."""
+    return (
+        periods.withColumn("is_last", F.expr(f"{start} = max({start}) OVER ()"))
+        .where("NOT is_last")
+        .drop("is_last")
+    )

@@ -105,6 +105,16 @@ def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.abc_classes(facts.product_totals(read_shop(spark, data_dir)))
 
 
+def abc_class_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products move between the ABC classes from one quarter to the next."""
+    return products.abc_migration(facts.product_months(read_shop(spark, data_dir)))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's growth split into products started and stopped, volume and price."""
+    return products.revenue_bridge(facts.product_months(read_shop(spark, data_dir)))
+
+
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that earned most."""
     return products.top_by_revenue(facts.product_totals(read_shop(spark, data_dir)))

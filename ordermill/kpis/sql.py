@@ -210,6 +210,57 @@ SELECT * EXCLUDE (total), if(total > 0, revenue_before::DOUBLE / total, NULL) AS
 FROM ranked
 """
 
+ABC_CLASS_MIGRATION = f"""
+WITH {SALE_LINES},
+sold AS (
+    SELECT date_trunc('quarter', day)::DATE AS quarter_start, products_id, sum(value) AS revenue
+    FROM dated_lines GROUP BY ALL
+),
+classed AS (
+    SELECT *, sum(revenue) OVER (PARTITION BY quarter_start) AS total,
+        sum(revenue) OVER (PARTITION BY quarter_start ORDER BY revenue DESC, products_id) - revenue
+            AS ahead,
+        CASE WHEN total <= 0 THEN 'C' WHEN 100 * ahead < 80 * total THEN 'A'
+            WHEN 100 * ahead < 95 * total THEN 'B' ELSE 'C' END AS to_class
+    FROM sold
+),
+earlier AS (
+    SELECT (quarter_start + INTERVAL 3 MONTH)::DATE AS quarter_start, products_id,
+        to_class AS from_class
+    FROM classed
+)
+SELECT quarter_start, from_class, to_class, count(*) AS products,
+    coalesce(sum(revenue), 0) AS revenue
+FROM classed FULL JOIN earlier USING (quarter_start, products_id)
+WHERE quarter_start <= (SELECT max(quarter_start) FROM sold)
+GROUP BY ALL
+"""
+
+REVENUE_BRIDGE = f"""
+WITH {SALE_LINES},
+sold AS (
+    SELECT month_start, products_id, sum(value) AS earned, sum(units) AS units
+    FROM dated_lines GROUP BY ALL
+),
+earlier AS (
+    SELECT (month_start + INTERVAL 1 MONTH)::DATE AS month_start, products_id,
+        earned AS old_earned, units AS old_units, earned::DOUBLE / nullif(units, 0) AS old_price
+    FROM sold
+),
+compared AS (
+    SELECT *, (earned - old_earned)::DOUBLE AS change,
+        coalesce((units - old_units) * old_price, change) AS volume
+    FROM sold FULL JOIN earlier USING (month_start, products_id)
+)
+SELECT month_start, coalesce(sum(old_earned), 0) AS previous_revenue,
+    coalesce(sum(earned) FILTER (old_earned IS NULL), 0) AS started,
+    coalesce(sum(-old_earned) FILTER (earned IS NULL), 0) AS stopped,
+    coalesce(sum(volume), 0) AS volume_effect, coalesce(sum(change - volume), 0) AS price_effect,
+    coalesce(sum(earned), 0) AS revenue
+FROM compared WHERE month_start <= (SELECT max(month_start) FROM sold)
+GROUP BY month_start
+"""
+
 TOP_PRODUCTS_BY_REVENUE = f"""
 WITH {SALE_LINES}
 SELECT (row_number() OVER (ORDER BY sum(value) DESC, products_id))::INTEGER AS place,

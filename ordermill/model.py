@@ -47,6 +47,10 @@ class Entity:
         """The fields that are not plain text, and so can be invalid in a CSV record."""
         return [field for field in self.schema if field.dataType != TEXT]
 
+    @property
+    def is_parent(self) -> bool:
+        return any(self in entity.parents for entity in ENTITIES)
+
     def columns_of(self, data_type: T.DataType) -> list[str]:
         return [field.name for field in self.schema if field.dataType == data_type]
 

@@ -12,15 +12,15 @@ from ordermill.session import materialize
 _LEVEL_DAYS = 8 * 7
 _RHYTHM_DAYS = 52 * 7
 
-# Each weekday starts with this many lines, so that a thin history gives a flat week.
-_PRIOR_LINES = 20
+# Each weekday gets this many lines on top, so that a thin history gives a flat week.
+_PRIOR_LINES = 0.4
 
 
 def revenue_forecast(order_categories: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """Each category's revenue on the `days` days from `cutoff` on, forecast and actual.
 
-    The forecast is the category's level times the whole shop's weekly rhythm. The level is the
-    median of the last eight weeks without that rhythm, so a bulk order does not move it.
+    The forecast is the category's level times the whole shop's weekly rhythm. The level is that of
+    the last eight weeks without the rhythm. Both are medians, so one huge day moves neither.
     """
     ahead = F.datediff("day", F.lit(cutoff))
     daily = materialize(
@@ -64,7 +64,8 @@ def _median_day(with_sales: Column) -> Column:
 
 
 def _weekly_rhythm(daily: DataFrame) -> Column:
-    """How busy the weekday of `day` is, where 1 is an average day."""
+    """How busy the weekday of `day` is against an average one, by its median number of lines."""
+    days = daily.groupBy("day").agg(F.sum("lines").alias("lines"))
     on_weekday = (F.when(F.weekday("day") == weekday, F.col("lines")) for weekday in range(7))
-    lines = [(n or 0) + _PRIOR_LINES for n in daily.select(*map(F.sum, on_weekday)).first()]
+    lines = [(n or 0) + _PRIOR_LINES for n in days.select(*map(F.median, on_weekday)).first()]
     return F.get(F.lit([7 * n / sum(lines) for n in lines]), F.weekday("day"))

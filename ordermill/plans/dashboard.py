@@ -3,52 +3,97 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import Period
 from ordermill.kpis import customers, facts, products, revenue
+from ordermill.model import Shop
 from ordermill.session import in_parallel, materialize
 from ordermill.sinks.catalog import Snapshot
 from ordermill.sinks.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class _Sales:
+    """The facts of a period. `history` also has the tickets from before it."""
+
+    period: Period
+    accounts: DataFrame
+    history: DataFrame
+    order_categories: DataFrame
+    product_months: DataFrame
+
+    @classmethod
+    def of(cls, shop: Shop, period: Period) -> _Sales:
+        in_period = shop.within(period)
+        grains = {
+            "history": facts.tickets(shop.within(Period(last_day=period.last_day))),
+            "order_categories": facts.order_categories(in_period),
+            "product_months": facts.product_months(in_period),
+        }
+        spark = shop.orders.sparkSession
+        stored = in_parallel(spark, lambda name: materialize(grains[name]), grains)
+        return cls(period, shop.customers, **stored)
+
+    @property
+    def tickets(self) -> DataFrame:
+        return self.shown(self.history, "day")
+
+    @property
+    def product_totals(self) -> DataFrame:
+        return facts.over_all_months(self.product_months)
+
+    def shown(self, rows: DataFrame, start: str, unit: str | None = None) -> DataFrame:
+        """The rows whose day, or month or quarter that begins on `start`, touches the period."""
+        first_day = F.lit(str(self.period.first_day)).cast("date")
+        last_day = F.lit(str(self.period.last_day)).cast("date")
+        first_start = F.trunc(first_day, unit) if unit else first_day
+        return rows.where(F.col(start).between(first_start, last_day))
+
+
+_FIGURES: dict[str, Callable[[_Sales], DataFrame]] = {
+    "revenue_overview": lambda s: revenue.overview(s.tickets),
+    "monthly_growth": lambda s: s.shown(revenue.monthly_growth(s.history), "month_start", "month"),
+    "quarterly_growth": lambda s: s.shown(
+        revenue.quarterly_growth(s.history), "quarter_start", "quarter"
+    ),
+    "rolling_trend": lambda s: s.shown(revenue.rolling_trend(s.history), "day"),
+    "revenue_by_status": lambda s: revenue.by_status_and_payment(s.tickets),
+    "revenue_by_geography": lambda s: revenue.by_geography(s.tickets, s.accounts),
+    "category_performance": lambda s: products.category_performance(s.order_categories),
+    "acquisition": lambda s: s.shown(
+        customers.acquisition(s.history, s.accounts), "month_start", "month"
+    ),
+    "cohort_retention": lambda s: s.shown(
+        customers.cohort_retention(s.history), "cohort_month", "month"
+    ),
+    "monthly_churn": lambda s: s.shown(customers.monthly_churn(s.history), "month_start", "month"),
+    "value_bands": lambda s: customers.value_bands(s.tickets),
+    "biggest_spenders": lambda s: customers.biggest_spenders(s.tickets, s.accounts),
+    "abc_classes": lambda s: products.abc_classes(s.product_totals),
+    "top_products": lambda s: products.top_by_revenue(s.product_totals),
+    "category_by_month": lambda s: products.category_revenue_by_month(s.product_months),
+    "items_sold": lambda s: products.items_sold(s.product_months),
+}
+
+
 def publish_dashboard(warehouse: Warehouse, period: Period) -> list[str]:
     """Replace every dashboard table with its figures for `period`, and return their names.
 
-    Sales are joined once per grain and shared by all figures. The tables are committed together,
-    so no page shows figures of two different runs. Cohorts and first purchases count from the
-    start of the period.
+    Sales are joined once per grain and shared by all figures. Growth, first purchases and cohorts
+    also see the sales before the period. The tables are committed together, so no page shows
+    figures of two different runs.
     """
-    spark, shop = warehouse.spark, warehouse.shop().within(period)
-    grains = (facts.tickets, facts.order_categories, facts.product_months)
-    stored = in_parallel(spark, lambda grain: materialize(grain(shop)), grains)
-    tickets, order_categories, product_months = stored.values()
-    product_totals = facts.over_all_months(product_months)
-
-    figures: dict[str, Callable[[], DataFrame]] = {
-        "revenue_overview": lambda: revenue.overview(tickets),
-        "monthly_growth": lambda: revenue.monthly_growth(tickets),
-        "quarterly_growth": lambda: revenue.quarterly_growth(tickets),
-        "rolling_trend": lambda: revenue.rolling_trend(tickets),
-        "revenue_by_status": lambda: revenue.by_status_and_payment(tickets),
-        "revenue_by_geography": lambda: revenue.by_geography(tickets, shop.customers),
-        "category_performance": lambda: products.category_performance(order_categories),
-        "acquisition": lambda: customers.acquisition(tickets, shop.customers),
-        "cohort_retention": lambda: customers.cohort_retention(tickets),
-        "monthly_churn": lambda: customers.monthly_churn(tickets),
-        "value_bands": lambda: customers.value_bands(tickets),
-        "biggest_spenders": lambda: customers.biggest_spenders(tickets, shop.customers),
-        "abc_classes": lambda: products.abc_classes(product_totals),
-        "top_products": lambda: products.top_by_revenue(product_totals),
-        "category_by_month": lambda: products.category_revenue_by_month(product_months),
-        "items_sold": lambda: products.items_sold(product_months),
-    }
+    sales = _Sales.of(warehouse.shop(), period)
+    days = [str(period.first_day), str(period.last_day)]
 
     def stage(name: str) -> Snapshot:
-        days = [str(period.first_day), str(period.last_day)]
-        return warehouse.table(f"dashboard_{name}").stage_replacement(figures[name](), period=days)
+        table = warehouse.table(f"dashboard_{name}")
+        return table.stage_replacement(_FIGURES[name](sales), period=days)
 
-    staged = in_parallel(spark, stage, figures).values()
+    staged = in_parallel(warehouse.spark, stage, _FIGURES).values()
     warehouse.commit(*staged)
     return [snapshot.name for snapshot in staged]

@@ -15,8 +15,8 @@ ALWAYS_KNOWN = "DATE '0001-01-01' AS known_since"
 def with_empty_lineage(rows: DataFrame) -> DataFrame:
     """Add the lineage columns of base tables to rows that came from no daily file.
 
-    `drop_date` and `line_no` locate the record that a row was last loaded from, and `known_since`
-    is the day its key first arrived.
+    `drop_date` and `line_no` locate the record that a row was last loaded from. In a parent table,
+    `known_since` is the day its key first arrived.
     """
     return rows.selectExpr(
         "*", "CAST(NULL AS DATE) AS drop_date", "CAST(NULL AS BIGINT) AS line_no", ALWAYS_KNOWN

@@ -6,11 +6,13 @@ the record's position in it (1 is the header) and its text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
+from ordermill.functions.calendar import is_one_of
 from ordermill.model import DATE, ENTITIES, TEXT, Entity, Shop, schema_of
 
 FEED_SCHEMA = schema_of(drop_date=DATE, line_no=LongType(), csv_text=TEXT)
@@ -39,3 +41,10 @@ def read_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 def read_feeds(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> Feeds:
     return {entity: read_feed(spark, data_dir, entity) for entity in entities}
+
+
+def without_days(feeds: Feeds, days: Mapping[Entity, Iterable[date]]) -> Feeds:
+    return {
+        entity: feed.where(~is_one_of("drop_date", days.get(entity, ())))
+        for entity, feed in feeds.items()
+    }

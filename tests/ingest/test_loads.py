@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
@@ -14,6 +15,7 @@ from ordermill.ingest.quarantine import (
     release_records,
 )
 from ordermill.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
+from ordermill.sinks.catalog import Table
 from ordermill.sinks.warehouse import Warehouse, scratch_warehouse
 from ordermill.sources.parquet import read_feeds
 from tests.support import Stopped, assert_matches_sql, make_feed, rows_of, stopping_after, up_to
@@ -54,6 +56,18 @@ def test_a_file_that_comes_late_does_not_undo_a_later_one(spark, tmp_path):
     assert rows_of(prices) == [("p1", Decimal(5)), ("p2", Decimal(4))]
 
 
+def test_items_are_looked_up_only_for_a_file_that_comes_late(spark, awkward_data):
+    warehouse = scratch_warehouse(spark, awkward_data)
+
+    def quantity_after(day: int) -> int:
+        load_feeds(warehouse, {ORDER_ITEMS: make_feed(spark, {day: [f"i1,o1,p1,{day},1,0"]})})
+        return warehouse.shop().order_items.where("order_item_id = 'i1'").first().quantity
+
+    with mock.patch.object(Table, "look_up", side_effect=AssertionError):
+        assert [quantity_after(1), quantity_after(5)] == [1, 5]
+    assert quantity_after(4) == 5
+
+
 def test_a_parent_is_known_from_the_day_of_its_earliest_file(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for day in (5, 4):

@@ -64,6 +64,19 @@ def test_orders_from_the_cutoff_on_change_no_prediction(spark, medium_data, pred
     assert_same_rows(predict(shop).collect(), predict(blind).collect())
 
 
+def test_one_huge_day_does_not_move_the_revenue_forecast(spark):
+    def forecast(peak: int):
+        days = spark.range(1, 200).selectExpr(
+            "'Home' AS category",
+            f"date_sub(DATE '{CUTOFF}', int(id)) AS day",
+            f"IF(id = 21, {peak}, 100 + 10 * (id % 7)) AS line_count",
+            "CAST(line_count AS DECIMAL(18, 2)) AS revenue",
+        )
+        return [row.forecast_revenue for row in sorted(revenue_forecast(days, CUTOFF).collect())]
+
+    assert forecast(peak=1_000_000) == pytest.approx(forecast(peak=100), rel=0.01)
+
+
 def test_the_outcome_of_a_later_order_changes_no_loss_probability(spark, medium_data):
     real = read_shop(spark, medium_data).orders
     all_lost = F.expr(f"IF(order_date >= DATE '{CUTOFF}' AND status = 'paid', 'refunded', status)")

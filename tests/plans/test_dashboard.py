@@ -20,7 +20,11 @@ def test_the_tables_of_a_period_are_replaced_together_or_not_at_all(spark, awkwa
     with pytest.raises(Stopped), stopping_after(warehouse, commits=0):
         publish_dashboard(warehouse, Period())
     assert warehouse.snapshots() == published
+    in_period = "month_start BETWEEN '2025-09-01' AND '2025-12-31'"
     assert_shows("revenue_overview", sql.REVENUE_OVERVIEW)
+    assert_shows("monthly_growth", f"FROM ({sql.MONTHLY_GROWTH}) WHERE {in_period}")
+    cohorts = warehouse.table("dashboard_cohort_retention").read().where("months_since = 0")
+    assert [row.cohort_size for row in cohorts.collect()] == [1, 1, 1]
 
     with stopping_after(warehouse, commits=1):
         publish_dashboard(warehouse, Period())

@@ -55,8 +55,10 @@ def test_the_same_files_are_dropped_day_after_day(ordermill, tmp_path):
 
 def test_a_refused_file_is_corrected_and_retried(ordermill, tmp_path):
     arguments = (tmp_path / "warehouse", "--csv", tmp_path / "raw", "--drop-date", "2026-01-01")
-    drop(tmp_path / "raw", products="p1,S-1,Mug,Home,ten")
+    drop(tmp_path / "raw", products="p1,S,Mug,Home,ten")
     assert [row.accepted for row in ordermill("load", *arguments)] == [False]
+    (faulty,) = ordermill("audit", *arguments)
+    assert (faulty.line_no, faulty.csv_text, faulty.reason) == (2, "p1,S,Mug,Home,ten", "bad_type")
     drop(tmp_path / "raw", products=FIRST_DAY["products"])
     assert [row.accepted for row in ordermill("retry", *arguments)] == [True]
     assert ordermill("history", *arguments) == [("products_history", 1)]
