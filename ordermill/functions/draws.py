@@ -8,11 +8,13 @@ Draws with different labels are independent.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FRACTION_BITS = 53
+_UUID_CUTS = (0, 8, 12, 16, 20, 32)
 
 
 class Draws:
@@ -40,7 +42,8 @@ class Draws:
     def uuid(self, label: str) -> Column:
         """128 bits as lower-case hexadecimal text shaped 8-4-4-4-12."""
         digest = F.md5(F.concat_ws(":", self._stream(label), *self._identity))
-        return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+        groups = (digest.substr(start + 1, end - start) for start, end in pairwise(_UUID_CUTS))
+        return F.concat_ws("-", *groups)
 
     def _hash(self, label: str) -> Column:
         return F.xxhash64(self._stream(label), *self._identity)

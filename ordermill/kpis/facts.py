@@ -60,6 +60,26 @@ def over_all_months(months: DataFrame) -> DataFrame:
     return months.groupBy("products_id", "product_name", "category").agg(*sums)
 
 
+def tickets_of_mart(sales: DataFrame) -> DataFrame:
+    """`tickets` from the sales mart, without joins. The mart has no status or payment method."""
+    return _with_day(sales).groupBy("order_id", "customer_id", "day").agg(*_totals())
+
+
+def order_categories_of_mart(sales: DataFrame) -> DataFrame:
+    """`order_categories` from the sales mart, without joins."""
+    return _with_day(sales).groupBy("order_id", "category", "customer_id", "day").agg(*_totals())
+
+
+def product_months_of_mart(sales: DataFrame) -> DataFrame:
+    """`product_months` from the sales mart, without joins."""
+    product, month = ("products_id", "product_name", "category"), month_start("day")
+    return _with_day(sales).groupBy(*product, month.alias("month_start")).agg(*_totals())
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.col("order_date").cast("date"))
+
+
 def _product_sales(shop: Shop, *split_by: Column) -> DataFrame:
     products = shop.products.selectExpr("products_id", "name AS product_name", "category")
     items = shop.order_items.join(_customer_orders(shop), "order_id")

@@ -59,16 +59,24 @@ def build_mart(warehouse: Warehouse, mart: Mart, refresh: bool = False) -> DataF
         return table.read()
 
     source = build_mart(warehouse, mart.upstream, refresh) if mart.upstream else warehouse.shop()
-    versions = {
-        origin.name: warehouse.table(origin.name).snapshot().version
-        for origin in mart.base_tables or [mart.upstream]
-    }
-    # Opening rows have no version, so a mart over them cannot be known to be current.
-    if table.notes.get("built_from") != versions or not all(versions.values()):
-        table.replace(mart.define(source), built_from=versions)
+    if not is_current(warehouse, mart):
+        table.replace(mart.define(source), built_from=_source_versions(warehouse, mart))
     return table.read()
 
 
+def is_current(warehouse: Warehouse, mart: Mart) -> bool:
+    """Whether the mart is stored, and the tables that it reads have not changed since.
+
+    Opening rows have no version, so a mart over them is never known to be current.
+    """
+    versions = _source_versions(warehouse, mart)
+    return all(versions.values()) and warehouse.table(mart.name).notes.get("built_from") == versions
+
+
+def _source_versions(warehouse: Warehouse, mart: Mart) -> dict[str, int]:
+    return warehouse.versions(source.name for source in mart.base_tables or [mart.upstream])
+
+
 def build_in_sequence(warehouse: Warehouse, marts: Iterable[Mart], refresh: bool = False) -> None:
     """Build one mart after the other. A failure stops the rest; a restart keeps finished ones."""
     for mart in marts:

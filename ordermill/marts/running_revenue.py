@@ -38,7 +38,7 @@ def load_and_restate(warehouse: Warehouse, feeds: Feeds) -> None:
     changed the base tables in between, the revenue is first taken afresh from them.
     """
     revenue_table = warehouse.table(RUNNING_REVENUE)
-    versions = {e.name: warehouse.base_table(e).snapshot().version for e in ENTITIES}
+    versions = warehouse.versions(entity.name for entity in ENTITIES)
     in_step = revenue_table.notes.get("built_from") == versions
     vetted = vet_feeds(warehouse, pending_files(warehouse, feeds))
     if in_step and not any(feed.verdicts for feed in vetted.values()):

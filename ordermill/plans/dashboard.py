@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import Period
 from ordermill.kpis import customers, facts, products, revenue
+from ordermill.marts.build import SALES_SUMMARY, is_current
 from ordermill.model import Shop
 from ordermill.session import in_parallel, materialize
 from ordermill.sinks.catalog import Snapshot
@@ -21,22 +22,31 @@ class _Sales:
     """The facts of a period. `history` also has the tickets from before it."""
 
     period: Period
-    accounts: DataFrame
+    shop: Shop
     history: DataFrame
     order_categories: DataFrame
     product_months: DataFrame
 
     @classmethod
-    def of(cls, shop: Shop, period: Period) -> _Sales:
-        in_period = shop.within(period)
-        grains = {
-            "history": facts.tickets(shop.within(Period(last_day=period.last_day))),
-            "order_categories": facts.order_categories(in_period),
-            "product_months": facts.product_months(in_period),
-        }
-        spark = shop.orders.sparkSession
-        stored = in_parallel(spark, lambda name: materialize(grains[name]), grains)
-        return cls(period, shop.customers, **stored)
+    def of(cls, warehouse: Warehouse, period: Period) -> _Sales:
+        """Add up the sales mart if it is current, and otherwise join the base tables."""
+        shop, so_far = warehouse.shop(), Period(last_day=period.last_day)
+        if is_current(warehouse, SALES_SUMMARY):
+            mart = warehouse.table(SALES_SUMMARY.name).read()
+            in_period = mart.where(period.contains("order_date"))
+            grains = {
+                "history": facts.tickets_of_mart(mart.where(so_far.contains("order_date"))),
+                "order_categories": facts.order_categories_of_mart(in_period),
+                "product_months": facts.product_months_of_mart(in_period),
+            }
+        else:
+            grains = {
+                "history": facts.tickets(shop.within(so_far)).drop("status", "payment_method"),
+                "order_categories": facts.order_categories(shop.within(period)),
+                "product_months": facts.product_months(shop.within(period)),
+            }
+        stored = in_parallel(warehouse.spark, lambda name: materialize(grains[name]), grains)
+        return cls(period, shop.within(period), **stored)
 
     @property
     def tickets(self) -> DataFrame:
@@ -61,18 +71,20 @@ _FIGURES: dict[str, Callable[[_Sales], DataFrame]] = {
         revenue.quarterly_growth(s.history), "quarter_start", "quarter"
     ),
     "rolling_trend": lambda s: s.shown(revenue.rolling_trend(s.history), "day"),
-    "revenue_by_status": lambda s: revenue.by_status_and_payment(s.tickets),
-    "revenue_by_geography": lambda s: revenue.by_geography(s.tickets, s.accounts),
+    "revenue_by_status": lambda s: revenue.by_status_and_payment(
+        s.tickets.join(s.shop.orders, "order_id")
+    ),
+    "revenue_by_geography": lambda s: revenue.by_geography(s.tickets, s.shop.customers),
     "category_performance": lambda s: products.category_performance(s.order_categories),
     "acquisition": lambda s: s.shown(
-        customers.acquisition(s.history, s.accounts), "month_start", "month"
+        customers.acquisition(s.history, s.shop.customers), "month_start", "month"
     ),
     "cohort_retention": lambda s: s.shown(
         customers.cohort_retention(s.history), "cohort_month", "month"
     ),
     "monthly_churn": lambda s: s.shown(customers.monthly_churn(s.history), "month_start", "month"),
     "value_bands": lambda s: customers.value_bands(s.tickets),
-    "biggest_spenders": lambda s: customers.biggest_spenders(s.tickets, s.accounts),
+    "biggest_spenders": lambda s: customers.biggest_spenders(s.tickets, s.shop.customers),
     "abc_classes": lambda s: products.abc_classes(s.product_totals),
     "top_products": lambda s: products.top_by_revenue(s.product_totals),
     "category_by_month": lambda s: products.category_revenue_by_month(s.product_months),
@@ -83,11 +95,11 @@ _FIGURES: dict[str, Callable[[_Sales], DataFrame]] = {
 def publish_dashboard(warehouse: Warehouse, period: Period) -> list[str]:
     """Replace every dashboard table with its figures for `period`, and return their names.
 
-    Sales are joined once per grain and shared by all figures. Growth, first purchases and cohorts
+    Sales are added up once per grain and shared by all figures. Growth, first purchases and cohorts
     also see the sales before the period. The tables are committed together, so no page shows
     figures of two different runs.
     """
-    sales = _Sales.of(warehouse.shop(), period)
+    sales = _Sales.of(warehouse, period)
     days = [str(period.first_day), str(period.last_day)]
 
     def stage(name: str) -> Snapshot:

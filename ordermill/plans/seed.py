@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ordermill.devdata.generator import Generator
 from ordermill.operators.frames import union_all
 from ordermill.quality.copies import key_integrity
+from ordermill.session import in_parallel
 from ordermill.sinks.exports import FORMATS, Export
 from ordermill.sinks.warehouse import Warehouse
 
@@ -31,7 +32,8 @@ def seed_warehouse(
 def seed_report(warehouse: Warehouse, export: Export) -> DataFrame:
     """Size and key integrity of every table, read back from the warehouse and from each format."""
     copies = {"table": warehouse.shop(), **{name: export.read(name) for name in FORMATS}}
+    checked = in_parallel(warehouse.spark, lambda sink: key_integrity(copies[sink]), copies)
     return union_all(
-        key_integrity(copy).selectExpr("table_name", f"'{sink}' AS sink", "* EXCEPT (table_name)")
-        for sink, copy in copies.items()
+        report.selectExpr("table_name", f"'{sink}' AS sink", "* EXCEPT (table_name)")
+        for sink, report in checked.items()
     )

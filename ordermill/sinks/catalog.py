@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,6 +58,10 @@ class Catalog:
         with self._lock:
             return {name: Snapshot(**entry) for name, entry in self._log.current().items()}
 
+    def versions(self, names: Iterable[str]) -> dict[str, int]:
+        tables = self.snapshots()
+        return {name: tables.get(name, Snapshot(name)).version for name in names}
+
     def commit(self, *staged: Snapshot) -> None:
         """Make staged versions of one or more tables visible, all at the same instant."""
         with self._lock:

@@ -14,10 +14,12 @@ from ordermill.sinks.files import CommitLog, Folder
 
 log = logging.getLogger(__name__)
 
-# Spark's defaults would escape with backslashes, trim spaces and cut times to milliseconds.
+# Spark's defaults would escape with backslashes, drop a NUL character beside a quote, trim spaces
+# and cut times to milliseconds.
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "mode": "FAILFAST",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.calendar import is_one_of
 from ordermill.functions.csv_text import ends_inside_quotes
 from ordermill.model import ENTITIES, Entity
-from ordermill.session import materialize, materialize_sized
+from ordermill.session import in_parallel, materialize, materialize_sized
 from ordermill.sinks.files import Folder
 from ordermill.sources.parquet import Feeds
 
@@ -38,13 +38,17 @@ def read_drop_folders(
     skip_days: Mapping[Entity, Iterable[date]] | None = None,
 ) -> Feeds:
     """The feed of each entity that has a file `<entity>.csv` or a folder `<entity>` in `root`."""
-    folder, feeds = Folder(spark, root), {}
-    for entity in entities:
-        names = [name for name in (f"{entity.name}.csv", entity.name) if folder.has(name)]
-        if names:
-            locations = [f"{folder.location}/{name}" for name in names]
-            skipped = (skip_days or {}).get(entity, ())
-            feeds[entity] = read_drop_folder(spark, locations, drop_date, skipped)
+    folder = Folder(spark, root)
+
+    def locations(entity: Entity) -> list[str]:
+        names = (f"{entity.name}.csv", entity.name)
+        return [f"{folder.location}/{name}" for name in names if folder.has(name)]
+
+    def read(entity: Entity) -> DataFrame:
+        skipped = (skip_days or {}).get(entity, ())
+        return read_drop_folder(spark, locations(entity), drop_date, skipped)
+
+    feeds = in_parallel(spark, read, filter(locations, entities))
     if not feeds:
         raise FileNotFoundError(f"no CSV files of any entity in {root}")
     return feeds

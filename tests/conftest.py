@@ -6,6 +6,7 @@ import pytest
 
 from ordermill.session import SHARED_FOLDER_SETTING, build_session
 from tests import awkward_shop
+from tests.random_shop import random_shop
 from tests.support import settings, write_data_folder
 
 
@@ -63,6 +64,11 @@ def awkward_data(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="session")
+def random_data(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("random"), *random_shop(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))

@@ -3,6 +3,7 @@ from dataclasses import replace
 import pytest
 
 from ordermill.ingest.load import load_feeds
+from ordermill.ingest.sql import LOAD_ORDER_ITEMS
 from ordermill.marts import build, definitions, sql
 from ordermill.marts.build import build_in_sequence, build_mart, mart_totals
 from ordermill.marts.running_revenue import RESTATEMENTS, RUNNING_REVENUE, load_and_restate
@@ -76,3 +77,12 @@ def test_revenue_catches_up_with_loads_by_another_job_and_with_late_files(wareho
     load_and_restate(warehouse, only(6))
     load_and_restate(warehouse, feeds)
     assert_revenue_is_in_step(warehouse)
+
+
+def test_revenue_follows_keys_that_are_corrected_again_and_again(spark, random_data):
+    warehouse, feeds = scratch_warehouse(spark, random_data), read_feeds(spark, random_data)
+    for day in (3, 6, 9):
+        load_and_restate(warehouse, up_to(feeds, day))
+    assert_matches_sql(warehouse.shop().order_items, LOAD_ORDER_ITEMS, random_data)
+    log = warehouse.table(RESTATEMENTS).read()
+    assert_matches_sql(log, sql.INCREMENTAL_DAILY_REVENUE, random_data)

@@ -1,11 +1,14 @@
 import pytest
 
 from ordermill.functions.calendar import Period
+from ordermill.ingest.load import load_feeds
 from ordermill.kpis import sql
 from ordermill.kpis.queries import REPORTING_PERIOD
+from ordermill.marts.build import SALES_SUMMARY, build_mart, is_current
 from ordermill.plans.dashboard import publish_dashboard
 from ordermill.sinks.warehouse import scratch_warehouse
-from tests.support import Stopped, assert_matches_sql, stopping_after
+from ordermill.sources.parquet import read_feeds
+from tests.support import Stopped, assert_matches_sql, rows_of, stopping_after
 
 
 def test_the_tables_of_a_period_are_replaced_together_or_not_at_all(spark, awkward_data):
@@ -31,3 +34,20 @@ def test_the_tables_of_a_period_are_replaced_together_or_not_at_all(spark, awkwa
     assert_shows("monthly_growth", sql.MONTHLY_GROWTH)
     assert_shows("cohort_retention", sql.COHORT_RETENTION)
     assert_shows("category_by_month", sql.CATEGORY_REVENUE_BY_MONTH)
+
+
+def test_the_figures_are_the_same_with_a_stale_and_with_a_current_sales_mart(spark, awkward_data):
+    warehouse = scratch_warehouse(spark, awkward_data)
+
+    def figures():
+        names = publish_dashboard(warehouse, REPORTING_PERIOD)
+        return {name: rows_of(warehouse.table(name).read()) for name in names}
+
+    build_mart(warehouse, SALES_SUMMARY)
+    load_feeds(warehouse, read_feeds(spark, awkward_data))
+    assert not is_current(warehouse, SALES_SUMMARY)
+    from_base_tables = figures()
+
+    build_mart(warehouse, SALES_SUMMARY, refresh=True)
+    assert is_current(warehouse, SALES_SUMMARY)
+    assert figures() == from_base_tables
