@@ -22,6 +22,7 @@ from ordermill.plans.daily_run import run_daily, run_report
 from ordermill.plans.dashboard import publish_dashboard
 from ordermill.plans.publish import append_shop, configured_bulk_load, publish_shop
 from ordermill.plans.seed import seed_report, seed_warehouse
+from ordermill.plans.status import table_status
 from ordermill.quality.copies import content_totals, key_integrity, row_counts
 from ordermill.quality.rules import rule_checks
 from ordermill.sinks.database import Database
@@ -149,10 +150,17 @@ def check(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return rule_checks(warehouse.shop())
 
 
-@command(option("table"))
-def show(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Print the first rows of a stored table."""
-    return warehouse.table(options.table).read()
+@command()
+def status(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """List the tables, the marts that are out of date and the folders that are no longer used."""
+    return table_status(warehouse)
+
+
+@command(option("statement"))
+def sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Run Spark SQL over the stored tables."""
+    warehouse.create_views()
+    return warehouse.spark.sql(options.statement)
 
 
 @command(

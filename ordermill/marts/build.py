@@ -65,10 +65,12 @@ def build_mart(warehouse: Warehouse, mart: Mart, refresh: bool = False) -> DataF
 
 
 def is_current(warehouse: Warehouse, mart: Mart) -> bool:
-    """Whether the mart is stored, and the tables that it reads have not changed since.
+    """Whether the mart is stored, and the base tables behind it have not changed since.
 
     Opening rows have no version, so a mart over them is never known to be current.
     """
+    if mart.upstream and not is_current(warehouse, mart.upstream):
+        return False
     versions = _source_versions(warehouse, mart)
     return all(versions.values()) and warehouse.table(mart.name).notes.get("built_from") == versions
 

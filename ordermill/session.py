@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress so well that its partition can stay under the default 5 times.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Beyond 2,000 partitions, tasks otherwise report only average block sizes, which hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -50,8 +50,18 @@ class Warehouse(Catalog):
     def shop(self) -> Shop:
         return Shop(lambda entity: self.rows_with_lineage(entity).select(*entity.columns))
 
+    def create_views(self) -> None:
+        """Let the session's SQL read every table, as it is now, under its own name."""
+        shop = self.shop()
+        tables = {name: self.table(name).read() for name in self.snapshots()}
+        for name, rows in (tables | {entity.name: shop[entity] for entity in ENTITIES}).items():
+            rows.createOrReplaceTempView(name)
+
     def insert(self, new: Shop) -> None:
-        """Append rows to the four base tables, parents first. A duplicate key is an error."""
+        """Append rows to the four base tables. A duplicate key is an error, and adds nothing.
+
+        There is one commit, so no child is ever seen before its parents.
+        """
 
         def stage(entity: Entity) -> Snapshot:
             stored, rows = self.rows_with_lineage(entity), with_empty_lineage(new[entity])
@@ -60,8 +70,7 @@ class Warehouse(Catalog):
                 raise DuplicateKeyError(f"{entity.name} would have the key {repeated[0]!r} twice")
             return self.base_table(entity).stage(rows, opening=stored)
 
-        for staged in in_parallel(self.spark, stage, ENTITIES).values():
-            self.commit(staged)
+        self.commit(*in_parallel(self.spark, stage, ENTITIES).values())
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -45,12 +45,20 @@ def test_the_same_files_are_dropped_day_after_day(ordermill, tmp_path):
         report = ordermill("run", warehouse, "--csv", raw, "--drop-date", day, *options)
         return {row.table_name: row.control_total for row in report}["daily_revenue"]
 
+    def status():
+        rows = ordermill("status", warehouse)
+        return {row.table_name: (row.is_current, len(row.unused_folders)) for row in rows}
+
     drop(raw, **FIRST_DAY)
     assert revenue_after("2026-01-01") == Decimal("19.50")
     drop(raw, order_items="i1,o1,p1,3,10,0")
     assert revenue_after("2026-01-02") == Decimal("19.50")
+    assert status()["daily_revenue"] == (False, 0)
     assert revenue_after("2026-01-02", "--refresh") == Decimal(30)
-    assert ordermill("show", warehouse, "top_customers") == [("c1", "Ana, Ltd", Decimal(30), 1)]
+    assert status()["daily_revenue"] == (True, 1)
+
+    leaders = "SELECT name, total_spent FROM top_customers JOIN customers USING (customer_id)"
+    assert ordermill("sql", warehouse, leaders) == [("Ana, Ltd", Decimal(30))]
 
 
 def test_a_refused_file_is_corrected_and_retried(ordermill, tmp_path):
