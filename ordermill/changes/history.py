@@ -44,7 +44,7 @@ def update_history(warehouse: Warehouse, feed: DataFrame, entity: Entity) -> Dat
     """Extend the stored history of customers or products by the new files, and return it.
 
     Only the keys that those files hold are rewritten. A file older than one already in the history
-    makes it start over from the opening rows, since its versions belong in between.
+    makes it start over from its opening versions, and `feed` must then have all earlier files too.
     """
     table = history_table(warehouse, entity)
     seen = table.notes.get("files", [])
@@ -59,8 +59,11 @@ def update_history(warehouse: Warehouse, feed: DataFrame, entity: Entity) -> Dat
     if not table.exists:
         table.replace(history(warehouse.opening[entity], vetted.accepted), files=files)
     elif files != seen + new_days:
-        everything = vet_feed(feed, entity).accepted
-        table.replace(history(warehouse.opening[entity], everything), files=files)
+        everything = vet_feed(feed, entity)
+        if absent := sorted(set(seen) - {str(day) for day in everything.verdicts}):
+            raise ValueError(f"a late {entity.name} file also needs the files of {absent}")
+        opening = table.read().where("valid_from IS NULL").select(*entity.columns)
+        table.replace(history(opening, everything.accepted), files=files)
     elif new_days:
         touched = table.look_up(vetted.accepted.select(entity.key).distinct())
         known = touched.select(*entity.columns, "valid_from")

@@ -17,10 +17,10 @@ _FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
 
 
 def split_record(text: str) -> Column:
-    """A record's fields, still in their quotes. An empty or badly quoted record has none."""
+    """A record's fields, still in their quotes; none if it is empty, badly quoted or not UTF-8."""
     return F.expr(
         rf"""CASE
-            WHEN {text} = '' THEN array()
+            WHEN {text} = '' OR NOT is_valid_utf8({text}) THEN array()
             WHEN NOT contains({text}, '"') THEN split({text}, ',', -1)
             WHEN {text} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
                 THEN regexp_extract_all({text} || ',', r'\G({_FIELD}),', 1)

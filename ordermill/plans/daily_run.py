@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.ingest.load import judged_files, load_feeds, refused_days
-from ordermill.marts.build import MARTS, build_mart, control_totals
+from ordermill.marts.build import MARTS, build_mart, control_totals, is_current
 from ordermill.model import ENTITIES, ORDER_ITEMS, PRODUCTS
 from ordermill.operators.frames import union_all
 from ordermill.session import in_parallel
@@ -20,7 +20,8 @@ def run_daily(warehouse: Warehouse, feeds: Feeds, refresh: bool = False) -> None
     """Load the new files and build the marts. After a stop, a rerun skips what was finished."""
     spark = warehouse.spark
     load_feeds(warehouse, feeds)
-    due = [mart for mart in MARTS if refresh or not warehouse.table(mart.name).exists]
+    outdated = [mart for mart in MARTS if not is_current(warehouse, mart)]
+    due = [mart for mart in outdated if refresh or not warehouse.table(mart.name).exists]
     scanned = {entity for mart in due for entity in mart.base_tables}
     in_parallel(spark, lambda entity: warehouse.base_table(entity).compact(), scanned)
     for wave in ([m for m in due if not m.upstream], [m for m in due if m.upstream]):

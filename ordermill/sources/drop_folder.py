@@ -79,9 +79,10 @@ def read_drop_folder(
         "IF(begins_inside, state_if_inside, state_if_outside) OR exit_if_outside AS is_piece",
     )
     records = _join_pieces(placed.where("NOT line_no <=> repeated_header_no"))
-    return records.select(
-        "drop_date", "line_no", F.regexp_replace("text", r"\r\z", "").alias("csv_text")
-    )
+    # Text that is not UTF-8 is left alone, since cutting it could hide that from the load.
+    ends_in_return = F.col("text").endswith("\r") & F.is_valid_utf8("text")
+    text = F.when(ends_in_return, F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
+    return records.select("drop_date", "line_no", text.alias("csv_text"))
 
 
 def _day_of(path: str, drop_date: date | None) -> str:

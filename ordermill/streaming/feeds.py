@@ -59,37 +59,36 @@ def archive_distinct(streams: Streams, feed: DataFrame, entity: Entity) -> Table
 def follow_product_units(streams: Streams, feed: DataFrame) -> Table:
     """Keep lines and units per product; a corrected item first takes back what it had added.
 
-    A product that loses its last item stays in the table with no lines.
+    The job keeps its own copy of the items as it has counted them, so later changes to the base
+    table cannot upset it. A product that loses its last item stays in the table with no lines.
     """
     warehouse = streams.warehouse
     totals = warehouse.table("product_units", ["products_id"])
-    corrections = warehouse.table("product_units_items", ["order_item_id"])
-    columns = ["order_item_id", "products_id", "quantity"]
-    stored = warehouse.shop().order_items.select(*columns)
+    counted = warehouse.table("product_units_items", ["order_item_id"])
+    columns = ["order_item_id", "products_id", "quantity", *POSITION]
     if not totals.exists:
-        totals.replace(_sum_units(_units(stored, sign=1)))
+        items = warehouse.rows_with_lineage(ORDER_ITEMS).select(*columns)
+        warehouse.commit(*_stage_all({totals: _sum_units(_units(items, sign=1)), counted: items}))
 
     def apply(records: DataFrame) -> list[Snapshot]:
         arrived = materialize(last_per_key(records, ["order_item_id"], POSITION))
-        original = stored.join(arrived, "order_item_id", "left_semi")
-        known = union_all([corrections.look_up(arrived), original])
-        moves = materialize(_before_and_after(known, arrived))
+        moves = materialize(_before_and_after(counted.look_up(arrived), arrived))
         before, after = moves.select("before.*"), moves.select("after.*")
         change = _sum_units(_units(before, sign=-1).union(_units(after, sign=1)))
         updated = _sum_units(change.union(totals.look_up(change)))
-        return _stage_all({totals: updated, corrections: after})
+        return _stage_all({totals: updated, counted: after})
 
-    streams.start(totals.name, well_formed(feed, ORDER_ITEMS).select(*columns, *POSITION), apply)
+    streams.start(totals.name, well_formed(feed, ORDER_ITEMS).select(*columns), apply)
     return totals
 
 
 def _before_and_after(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The current version of each arrived item without and with the arrivals, as structs."""
-    latest = f"max_by(struct({', '.join(arrived.columns)}), struct({', '.join(POSITION)}))"
+    """The arrivals that follow the known version of their item (`after`), and that (`before`)."""
+    item = F.struct(*arrived.columns)
     return (
-        union_all([arrived, known.selectExpr("*", "true AS known")])
-        .groupBy("order_item_id")
-        .agg(F.expr(f"{latest} FILTER (WHERE known) AS before"), F.expr(f"{latest} AS after"))
+        arrived.select("order_item_id", item.alias("after"))
+        .join(known.select("order_item_id", item.alias("before")), "order_item_id", "left")
+        .where("(after.drop_date, after.line_no) > (before.drop_date, before.line_no)")
     )
 
 

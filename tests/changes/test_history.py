@@ -3,7 +3,7 @@ import pytest
 from ordermill.changes.history import update_history
 from ordermill.changes.sql import CUSTOMER_HISTORY
 from ordermill.model import CUSTOMERS
-from ordermill.sinks.warehouse import scratch_warehouse
+from ordermill.sinks.warehouse import Warehouse, scratch_warehouse
 from ordermill.sources.parquet import read_feed
 from tests.support import assert_matches_sql
 
@@ -18,3 +18,14 @@ def test_history_is_the_same_in_whatever_runs_the_files_come(spark, awkward_data
     finished = warehouse.snapshots()
     update_history(warehouse, feed, CUSTOMERS)
     assert warehouse.snapshots() == finished
+
+
+def test_a_late_file_never_costs_versions_that_are_already_stored(spark, awkward_data):
+    first, feed = scratch_warehouse(spark, awkward_data), read_feed(spark, awkward_data, CUSTOMERS)
+    update_history(first, feed.where("day(drop_date) <> 3"), CUSTOMERS)
+
+    without_opening = Warehouse(spark, first.location)
+    with pytest.raises(ValueError, match="2026-01-01"):
+        update_history(without_opening, feed.where("day(drop_date) = 3"), CUSTOMERS)
+    history = update_history(without_opening, feed, CUSTOMERS)
+    assert_matches_sql(history, CUSTOMER_HISTORY, awkward_data)

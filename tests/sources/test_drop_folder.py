@@ -6,6 +6,8 @@ from datetime import date
 
 import pytest
 
+from ordermill.ingest.vetting import FileVerdict, vet_feed
+from ordermill.model import CUSTOMERS
 from ordermill.sources import drop_folder
 from ordermill.sources.drop_folder import read_drop_folder
 from tests.support import assert_same_rows, settings
@@ -80,3 +82,11 @@ def test_the_files_of_skipped_days_are_not_opened(spark, tmp_path):
     found = read_drop_folder(spark, str(tmp_path), skip_days=[date(2026, 1, 4)]).collect()
     assert_same_rows(found, [(DAY, n, text) for n, text in enumerate(["header", *"abc"], start=1)])
     assert read_drop_folder(spark, str(tmp_path), DAY, skip_days=[DAY]).isEmpty()
+
+
+@pytest.mark.parametrize(("encoding", "unreadable"), [("utf-8-sig", 0), ("latin-1", 2)])
+def test_text_in_another_encoding_is_refused_and_not_mangled(spark, tmp_path, encoding, unreadable):
+    records = ["header", 'c1,"João\n",,2026-01-05,,,', "c2,,,2026-01-05,,,Maringá", ""]
+    (tmp_path / "customers.csv").write_bytes("\r\n".join(records).encode(encoding))
+    verdicts = vet_feed(read_drop_folder(spark, str(tmp_path), DAY), CUSTOMERS).verdicts
+    assert verdicts == {DAY: FileVerdict(records=2, wrong_width=unreadable, bad_type=0, orphans=0)}

@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill.model import ORDER_ITEMS, ORDERS
-from ordermill.sinks.warehouse import scratch_warehouse
-from ordermill.sources.parquet import feed_path, table_path
+from ordermill.sinks.warehouse import Warehouse, scratch_warehouse
+from ordermill.sources.parquet import FEED_SCHEMA, feed_path, table_path
 from ordermill.streaming import feeds, orders, sales, sql
 from ordermill.streaming.runner import Streams, read_stream
-from tests.support import Stopped, assert_matches_sql
+from tests.support import Stopped, arrow_table, assert_matches_sql, feed_rows, make_shop, rows_of
 
 PORTIONS = 3
 
@@ -80,6 +80,21 @@ def test_product_units(spark, medium_data, tmp_path):
     assert_matches_sql(table.read().where("line_count > 0"), sql.STREAM_PRODUCT_UNITS, medium_data)
 
 
+def test_product_units_take_back_what_they_counted_whatever_the_base_table_says(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+
+    def units_after(day: int, record: str, stored_quantity: int):
+        pq.write_table(arrow_table(FEED_SCHEMA, feed_rows({day: [record]})), inbox / str(day))
+        shop = make_shop(spark, {ORDER_ITEMS: [("i1", "o1", "p1", stored_quantity, 1, 0)]})
+        streams = Streams(Warehouse(spark, str(tmp_path / "warehouse"), shop))
+        table = feeds.follow_product_units(streams, read_stream(spark, str(inbox), FEED_SCHEMA))
+        streams.wait()
+        return rows_of(table.read())
+
+    assert units_after(1, "i2,o1,p1,1,1,0", stored_quantity=5) == [("p1", 2, 6)]
+    assert units_after(2, "i1,o1,p1,7,1,0", stored_quantity=7) == [("p1", 2, 8)]
+
+
 def test_matching_items_to_orders(spark, medium_data, tmp_path):
     paths = [feed_path(medium_data, ORDER_ITEMS), feed_path(medium_data, ORDERS)]
     table = run_in_portions(spark, medium_data, tmp_path, paths, feeds.match_items_to_orders)
