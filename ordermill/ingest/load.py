@@ -97,8 +97,10 @@ def stage_loads(
     """
 
     def stage(feed: VettedFeed) -> Snapshot:
-        judged = judged_files(warehouse, feed.entity)
+        table, judged = warehouse.base_table(feed.entity), judged_files(warehouse, feed.entity)
         files = {str(day): asdict(verdict) for day, verdict in (judged | feed.verdicts).items()}
+        if table.exists and not feed.accepted_count:
+            return table.stage_notes(files=files)
         in_order = bool(judged) and max(judged) < min(feed.verdicts, default=date.max)
         return stage_upsert(warehouse, feed.entity, feed.accepted, in_order, files=files)
 

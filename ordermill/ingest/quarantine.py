@@ -54,7 +54,7 @@ def release_records(warehouse: Warehouse) -> None:
         return stage_upsert(warehouse, feed.entity, feed.accepted)
 
     vetted = list(vet_parents_first(warehouse, quarantined(warehouse), _SECOND_CHANCE))
-    released = in_parallel(warehouse.spark, stage, (f for f in vetted if not f.accepted.isEmpty()))
+    released = in_parallel(warehouse.spark, stage, (feed for feed in vetted if feed.accepted_count))
     if released:
         still_held = warehouse.table(QUARANTINE).stage_replacement(_set_aside(vetted))
         warehouse.commit(*released.values(), still_held)

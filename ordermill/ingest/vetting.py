@@ -47,9 +47,13 @@ class FileVerdict:
     bad_type: int
     orphans: int
 
+    @property
+    def good_records(self) -> int:
+        return self.records - self.wrong_width - self.bad_type - self.orphans
+
     @property
     def accepted(self) -> bool:
-        return not (self.wrong_width or self.bad_type or self.orphans)
+        return self.good_records == self.records
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,6 +64,7 @@ class VettedFeed:
     verdicts: dict[date, FileVerdict]
     checked: DataFrame
     accepted: DataFrame
+    accepted_count: int
 
 
 def vet_feed(feed: DataFrame, entity: Entity) -> VettedFeed:
@@ -107,14 +112,14 @@ def _judge(
     parsed: DataFrame, delivered: dict[Entity, DataFrame], entity: Entity, policy: Policy
 ) -> VettedFeed:
     checked = flag_orphans(parsed, delivered)
-    if not policy.whole_files:
-        checked = materialize(checked) if delivered else checked
-        return VettedFeed(entity, _verdicts(checked), checked, faultless(checked, entity))
-
-    # A clean file has no orphans, so its records can be had without looking for them again.
+    if delivered and not policy.whole_files:
+        checked = materialize(checked)
     verdicts = _verdicts(checked)
-    clean = is_one_of("drop_date", [day for day, verdict in verdicts.items() if verdict.accepted])
-    return VettedFeed(entity, verdicts, checked, faultless(parsed.where(clean), entity))
+    days = [day for day, verdict in verdicts.items() if verdict.accepted or not policy.whole_files]
+    # A clean file has no orphans, so its records can be had without looking for them again.
+    loading = parsed.where(is_one_of("drop_date", days)) if policy.whole_files else checked
+    count = sum(verdicts[day].good_records for day in days)
+    return VettedFeed(entity, verdicts, checked, faultless(loading, entity), count)
 
 
 def _verdicts(checked: DataFrame) -> dict[date, FileVerdict]:

@@ -76,7 +76,7 @@ def is_current(warehouse: Warehouse, mart: Mart) -> bool:
 
 
 def _source_versions(warehouse: Warehouse, mart: Mart) -> dict[str, int]:
-    return warehouse.versions(source.name for source in mart.base_tables or [mart.upstream])
+    return warehouse.rows_versions(source.name for source in mart.base_tables or [mart.upstream])
 
 
 def build_in_sequence(warehouse: Warehouse, marts: Iterable[Mart], refresh: bool = False) -> None:

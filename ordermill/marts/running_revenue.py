@@ -38,7 +38,7 @@ def load_and_restate(warehouse: Warehouse, feeds: Feeds) -> None:
     changed the base tables in between, the revenue is first taken afresh from them.
     """
     revenue_table = warehouse.table(RUNNING_REVENUE)
-    versions = warehouse.versions(entity.name for entity in ENTITIES)
+    versions = warehouse.rows_versions(entity.name for entity in ENTITIES)
     in_step = revenue_table.notes.get("built_from") == versions
     vetted = vet_feeds(warehouse, pending_files(warehouse, feeds))
     if in_step and not any(feed.verdicts for feed in vetted.values()):
@@ -50,7 +50,7 @@ def load_and_restate(warehouse: Warehouse, feeds: Feeds) -> None:
     movements = moving.result()
 
     revenue = movements.groupBy("day").agg(F.sum("movement").alias("revenue"))
-    versions |= {load.name: load.version for load in loads}
+    versions |= {load.name: load.rows_version for load in loads}
     warehouse.commit(
         *loads,
         revenue_table.stage_replacement(revenue, built_from=versions),

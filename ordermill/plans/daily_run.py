@@ -15,6 +15,10 @@ from ordermill.sources.parquet import Feeds
 
 _CONTROL_COLUMNS = {PRODUCTS: "price", ORDER_ITEMS: "quantity"}
 
+# The marts read each base table several times. Smaller upserts are applied on every read by a
+# broadcast join; larger ones would shuffle the table each time, so they are merged into it first.
+_COMPACT_FROM_BYTES = 10 * 1024**2
+
 
 def run_daily(warehouse: Warehouse, feeds: Feeds, refresh: bool = False) -> None:
     """Load the new files and build the marts. After a stop, a rerun skips what was finished."""
@@ -23,7 +27,7 @@ def run_daily(warehouse: Warehouse, feeds: Feeds, refresh: bool = False) -> None
     outdated = [mart for mart in MARTS if not is_current(warehouse, mart)]
     due = [mart for mart in outdated if refresh or not warehouse.table(mart.name).exists]
     scanned = {entity for mart in due for entity in mart.base_tables}
-    in_parallel(spark, lambda entity: warehouse.base_table(entity).compact(), scanned)
+    in_parallel(spark, lambda e: warehouse.base_table(e).compact(_COMPACT_FROM_BYTES), scanned)
     for wave in ([m for m in due if not m.upstream], [m for m in due if m.upstream]):
         in_parallel(spark, lambda mart: build_mart(warehouse, mart, refresh), wave)
 

@@ -27,7 +27,7 @@ def table_status(warehouse: Warehouse) -> DataFrame:
         (
             name,
             snapshot.version,
-            sum(map(warehouse.folder.size_of, snapshot.folders)),
+            sum(warehouse.table(name).folder_sizes()),
             current.get(name),
             [path for path in unused if path.split("/")[-2] == name],
         )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +30,14 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. Version 0 is a table that does not exist yet."""
+    """One version of a table. Version 0 is a table that does not exist yet.
+
+    `rows_version` is the last version that changed its rows; merges and notes do not.
+    """
 
     name: str
     version: int = 0
+    rows_version: int = 0
     folders: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     schema: dict | None = None
@@ -58,9 +62,9 @@ class Catalog:
         with self._lock:
             return {name: Snapshot(**entry) for name, entry in self._log.current().items()}
 
-    def versions(self, names: Iterable[str]) -> dict[str, int]:
+    def rows_versions(self, names: Iterable[str]) -> dict[str, int]:
         tables = self.snapshots()
-        return {name: tables.get(name, Snapshot(name)).version for name in names}
+        return {name: tables.get(name, Snapshot(name)).rows_version for name in names}
 
     def commit(self, *staged: Snapshot) -> None:
         """Make staged versions of one or more tables visible, all at the same instant."""
@@ -151,13 +155,22 @@ class Table:
             rows = _overlay(opening, [rows], current.keys)
         return self._write(current, current.folders, rows, notes)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, which pays off before it is read whole several times."""
-        self._merge_from(0)
+    def stage_notes(self, **notes) -> Snapshot:
+        """The next version of an existing table, with the same rows and new notes."""
+        current = self.snapshot()
+        return replace(current, version=current.version + 1, notes=current.notes | notes)
+
+    def compact(self, min_bytes: int = 0) -> None:
+        """Rewrite the table as one folder, if the later ones together have at least `min_bytes`."""
+        if sum(self.folder_sizes()[1:]) >= min_bytes:
+            self._merge_from(0)
+
+    def folder_sizes(self) -> list[int]:
+        return [self.catalog.folder.size_of(name) for name in self.snapshot().folders]
 
     def _first_small_folder(self) -> int:
         """The first folder that later ones outweigh, so that large ones are seldom rewritten."""
-        sizes = [self.catalog.folder.size_of(name) for name in self.snapshot().folders]
+        sizes = self.folder_sizes()
         outweighed = (i for i in range(len(sizes) - 2) if sizes[i] <= sum(sizes[i + 1 :]))
         return next(outweighed, len(sizes) - 2)
 
@@ -165,15 +178,20 @@ class Table:
         current = self.snapshot()
         kept, merged = current.folders[:start], current.folders[start:]
         if len(merged) > 1:
-            self.catalog.commit(self._write(current, kept, self._rows(current, merged), {}))
+            staged = self._write(current, kept, self._rows(current, merged), {})
+            self.catalog.commit(replace(staged, rows_version=current.rows_version))
 
     def _write(self, current: Snapshot, kept: list[str], rows: DataFrame, notes: dict) -> Snapshot:
         version = current.version + 1
         folder = f"{self.name}/v{version}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.catalog.location}/{folder}")
-        schema = rows.schema.jsonValue()
-        return Snapshot(
-            self.name, version, [*kept, folder], current.keys, schema, current.notes | notes
+        return replace(
+            current,
+            version=version,
+            rows_version=version,
+            folders=[*kept, folder],
+            schema=rows.schema.jsonValue(),
+            notes=current.notes | notes,
         )
 
     def _rows(self, snapshot: Snapshot, folders: list[str]) -> DataFrame:

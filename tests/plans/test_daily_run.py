@@ -1,10 +1,12 @@
 import pytest
 
+from ordermill.marts.build import MARTS, is_current
+from ordermill.model import PRODUCTS
 from ordermill.plans import sql
 from ordermill.plans.daily_run import run_daily, run_report
 from ordermill.sinks.warehouse import Warehouse, scratch_warehouse
 from ordermill.sources.parquet import read_feeds
-from tests.support import Stopped, assert_matches_sql, stopping_after
+from tests.support import Stopped, assert_matches_sql, make_feed, stopping_after, up_to
 
 
 def test_a_run_that_is_stopped_again_and_again_keeps_what_it_finished(spark, awkward_data):
@@ -21,3 +23,22 @@ def test_a_run_that_is_stopped_again_and_again_keeps_what_it_finished(spark, awk
 
     run_daily(first, feeds)
     assert_matches_sql(run_report(first), sql.DAILY_WAREHOUSE_RUN, awkward_data)
+
+
+def test_neither_a_refused_file_nor_a_merge_makes_the_marts_out_of_date(spark, awkward_data):
+    warehouse, feeds = scratch_warehouse(spark, awkward_data), read_feeds(spark, awkward_data)
+
+    def folders():
+        return {name: snapshot.folders for name, snapshot in warehouse.snapshots().items()}
+
+    for day in (1, 31):
+        run_daily(warehouse, up_to(feeds, day), refresh=True)
+    assert_matches_sql(run_report(warehouse), sql.DAILY_WAREHOUSE_RUN, awkward_data)
+    assert len(folders()["products"]) == 2
+    warehouse.base_table(PRODUCTS).compact()
+    merged = folders()
+
+    # A record made up to be refused.
+    run_daily(warehouse, {PRODUCTS: make_feed(spark, {20: ["too,short"]})}, refresh=True)
+    assert folders() == merged
+    assert all(is_current(warehouse, mart) for mart in MARTS)
