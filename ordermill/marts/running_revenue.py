@@ -19,9 +19,9 @@ from ordermill.ingest.vetting import VettedFeed, vet_feeds
 from ordermill.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity, Shop
 from ordermill.operators.frames import union_all
 from ordermill.operators.keyed import validity_periods
-from ordermill.session import JobPool, in_parallel, materialize, materialize_sized
+from ordermill.session import JobPool, in_parallel, materialize, materialize_sized, small_table
 from ordermill.sinks.warehouse import Warehouse
-from ordermill.sources.parquet import Feeds
+from ordermill.sources.parquet import FEED_SCHEMA, Feeds
 
 RUNNING_REVENUE = "running_daily_revenue"
 RESTATEMENTS = "revenue_restatements"
@@ -32,7 +32,7 @@ Changes = Mapping[Entity, DataFrame]
 
 
 def load_and_restate(warehouse: Warehouse, feeds: Feeds) -> None:
-    """Load the new files of all four feeds, update the revenue table and extend the log.
+    """Load the new files of `feeds`, update the revenue table and extend the log.
 
     Everything is committed together, so a restart applies no file twice. If another job has
     changed the base tables in between, the revenue is first taken afresh from them.
@@ -40,7 +40,8 @@ def load_and_restate(warehouse: Warehouse, feeds: Feeds) -> None:
     revenue_table = warehouse.table(RUNNING_REVENUE)
     versions = warehouse.rows_versions(entity.name for entity in ENTITIES)
     in_step = revenue_table.notes.get("built_from") == versions
-    vetted = vet_feeds(warehouse, pending_files(warehouse, feeds))
+    nothing_sent = dict.fromkeys(ENTITIES, small_table(warehouse.spark, [], FEED_SCHEMA))
+    vetted = vet_feeds(warehouse, pending_files(warehouse, nothing_sent | feeds))
     if in_step and not any(feed.verdicts for feed in vetted.values()):
         return
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,43 +68,48 @@ def basket_pagerank(
     nodes, stakes = _numbered_stakes(members)
     node_count = max(nodes.count(), 1)
     can_broadcast = node_count <= BROADCAST_SCORES
-    in_large = stakes.where(f"size > {window_rows}")
-    has_large = not in_large.isEmpty()
-
-    def next_scores(scores: DataFrame) -> DataFrame:
-        def paid_into(baskets: DataFrame) -> DataFrame:
-            joined = baskets.join(F.broadcast(scores) if can_broadcast else scores, "node")
-            return joined.selectExpr("pot", "node", "score / weight AS share")
-
-        whole_basket = F.sum("share").over(Window.partitionBy("pot"))
-        pooled = paid_into(in_small).withColumn("paid_in", whole_basket)
-        if has_large:
-            pots = paid_into(in_large).groupBy("pot").agg(F.sum("share").alias("paid_in"))
-            pooled = pooled.union(join_summary(paid_into(in_large), pots, "pot"))
-        score = (1 - damping) / node_count + damping * F.expr("sum(paid_in - share)")
-        return pooled.groupBy("node").agg(score.alias("score"))
-
-    # Cached in the layout that each iteration needs first, which saves it a shuffle and a sort.
-    layout = "pot" if can_broadcast else "node"
-    in_small = (
-        stakes.where(f"size <= {window_rows}")
-        .repartition(max(stakes.rdd.getNumPartitions(), 1), layout)
-        .sortWithinPartitions(layout)
-        .cache()
-    )
-    try:
-        in_small.count()
-        scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+    is_large = F.col("size") > window_rows
+    in_large = None if stakes.where(is_large).isEmpty() else stakes.where(is_large)
+    # Large baskets read the scores again, so their plan would triple with each iteration.
+    per_plan = _ITERATIONS_PER_PLAN if in_large is None else 1
+
+    next_score = (1 - damping) / node_count + damping * F.col("received")
+    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+    with _cached_by(stakes.where(~is_large), "pot" if can_broadcast else "node") as in_small:
         for remaining in reversed(range(iterations)):
-            scores = next_scores(scores)
-            # Large baskets read the scores again, so their plan would triple with each iteration.
-            if has_large or remaining % _ITERATIONS_PER_PLAN == 0:
+            known = F.broadcast(scores) if can_broadcast else scores
+            scores = _received(known, in_small, in_large).select("node", next_score.alias("score"))
+            if remaining % per_plan == 0:
                 scores = materialize_sized(scores)
-    finally:
-        in_small.unpersist()
     return nodes.join(scores, "node").select("item", "score")
 
 
+def _received(scores: DataFrame, in_small: DataFrame, in_large: DataFrame | None) -> DataFrame:
+    """What each node has `received` from the other members of its baskets."""
+
+    def paid(stakes: DataFrame) -> DataFrame:
+        return stakes.join(scores, "node").selectExpr("pot", "node", "score / weight AS share")
+
+    pooled = paid(in_small).withColumn("paid_in", F.sum("share").over(Window.partitionBy("pot")))
+    if in_large is not None:
+        pots = paid(in_large).groupBy("pot").agg(F.sum("share").alias("paid_in"))
+        pooled = pooled.union(join_summary(paid(in_large), pots, "pot"))
+    return pooled.groupBy("node").agg(F.expr("sum(paid_in - share) AS received"))
+
+
+@contextmanager
+def _cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Rows laid out by the key that a loop needs first, which saves it a shuffle and a sort."""
+    partitions = max(rows.rdd.getNumPartitions(), 1)
+    cached = rows.repartition(partitions, key).sortWithinPartitions(key).cache()
+    try:
+        # Spark plans with a cache's layout only once the cache is filled.
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def _numbered_stakes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each linked item's number (`node`), and its memberships by basket number (`pot`).
 

@@ -18,6 +18,7 @@ FIRST_DAY = {
     "orders": "o1,c1,2026-01-01 10:00:00,paid,pix",
     "order_items": "i1,o1,p1,2,10,0.5",
 }
+THREE_MUGS = "i1,o1,p1,3,10,0"
 
 
 @pytest.fixture
@@ -51,7 +52,7 @@ def test_the_same_files_are_dropped_day_after_day(ordermill, tmp_path):
 
     drop(raw, **FIRST_DAY)
     assert revenue_after("2026-01-01") == Decimal("19.50")
-    drop(raw, order_items="i1,o1,p1,3,10,0")
+    drop(raw, order_items=THREE_MUGS)
     assert revenue_after("2026-01-02") == Decimal("19.50")
     assert status()["daily_revenue"] == (False, 0)
     assert revenue_after("2026-01-02", "--refresh") == Decimal(30)
@@ -61,6 +62,15 @@ def test_the_same_files_are_dropped_day_after_day(ordermill, tmp_path):
     assert ordermill("sql", warehouse, leaders) == [("Ana, Ltd", Decimal(30))]
 
 
+def test_revenue_is_restated_on_a_day_with_only_one_file(ordermill, tmp_path):
+    warehouse = tmp_path / "warehouse"
+    for day, files in {"2026-01-01": FIRST_DAY, "2026-01-02": {"order_items": THREE_MUGS}}.items():
+        drop(tmp_path / day, **files)
+        ordermill("load", warehouse, "--csv", tmp_path / day, "--mode", "restate")
+    log = ordermill("sql", warehouse, "SELECT old_revenue, new_revenue FROM revenue_restatements")
+    assert sorted(log) == [(0, Decimal("19.50")), (Decimal("19.50"), 30)]
+
+
 def test_a_refused_file_is_corrected_and_retried(ordermill, tmp_path):
     arguments = (tmp_path / "warehouse", "--csv", tmp_path / "raw", "--drop-date", "2026-01-01")
     drop(tmp_path / "raw", products="p1,S,Mug,Home,ten")
