@@ -58,9 +58,7 @@ class Database:
         """
         self.create_if_absent(entity)
         expected = rows.count()
-        # A database fills its index much faster when the keys come in order.
-        spread = rows.repartitionByRange(self._connections, entity.key)
-        writer = spread.sortWithinPartitions(entity.key).write.option("batchsize", _BATCH_ROWS)
+        writer = rows.write.options(numPartitions=self._connections, batchsize=_BATCH_ROWS)
         for _ in range(_UPLOAD_ATTEMPTS):
             with self.side_table(entity) as incoming:
                 writer.jdbc(self.url, incoming, "append", self._properties)
