@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ordermill.llm.arrays import hash_slices, owners
+from ordermill.llm.arrays import factorize, hash_slices, offsets_of, owners, ranges
 
 SPACE = ord(" ")
 
@@ -37,21 +37,22 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Words:
-    """Words as slices of `data`; `offsets` tells which of them belong to which text."""
+    """Words as slices of `data`. Texts start at `byte_offsets` there, and at `offsets` in words."""
 
     data: np.ndarray
+    byte_offsets: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def where(cls, in_word: np.ndarray, data: np.ndarray, text_offsets: np.ndarray) -> Words:
+    def where(cls, in_word: np.ndarray, data: np.ndarray, byte_offsets: np.ndarray) -> Words:
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = in_word[:-1] & in_word[1:]
-        joined[text_offsets] = False
+        joined[byte_offsets] = False
         starts = np.flatnonzero(in_word & ~joined[:-1])
         ends = np.flatnonzero(in_word & ~joined[1:]) + 1
-        return cls(data, starts, ends - starts, np.searchsorted(starts, text_offsets))
+        return cls(data, byte_offsets, starts, ends - starts, np.searchsorted(starts, byte_offsets))
 
     @cached_property
     def hashes(self) -> np.ndarray:
@@ -66,6 +67,21 @@ class Words:
     def text_numbers(self) -> np.ndarray:
         return owners(self.offsets)
 
+    def dictionary(self) -> tuple[pa.StringArray, np.ndarray]:
+        """The distinct spellings, and each word's place among them."""
+        distinct, places = factorize(self.hashes)
+        example = np.empty(len(distinct), np.int64)
+        example[places] = np.arange(len(places))
+        offsets = offsets_of(self.sizes[example]).astype(np.int32)
+        data = self.data[ranges(self.starts[example], self.sizes[example])]
+        buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+        return pa.StringArray.from_buffers(len(distinct), *buffers), places
+
+    def between(self, first: int, end: int) -> str:
+        """The text from the word `first` up to, but without, the word `end`."""
+        stop = self.starts[end - 1] + self.sizes[end - 1]
+        return self.data[self.starts[first] : stop].tobytes().decode()
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""
