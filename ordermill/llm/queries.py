@@ -12,9 +12,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import bpe, quality
+from ordermill.llm import bpe, quality, toxicity_training
+from ordermill.llm.decontamination import flag_contaminated
+from ordermill.llm.documents import distinct_texts_of, fold_of
+from ordermill.llm.extraction import extract_main_text
+from ordermill.llm.language_id import LanguageIdentifier
+from ordermill.llm.language_model import BloomModel, Unigrams
+from ordermill.llm.near_duplicates import Similarity, group_near_duplicates
 from ordermill.llm.repeats import remove_repeats
+from ordermill.llm.sharding import shard_with_copies
 from ordermill.llm.tasks import stored
+from ordermill.llm.toxicity import score_toxicity
 from ordermill.llm.vocabulary import Vocabulary
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -54,6 +62,49 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ablations(ledger, [quality.BASE_POLICY, quality.CURRENT_POLICY])
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model and a unigram baseline of nine tenths of them."""
+    docs, held_out = distinct_texts_of(read_table(spark, data_dir)), fold_of(10) == 0
+    unigrams = Unigrams.train(docs.where(~held_out))
+    baseline = stored(unigrams.score(docs))
+    scores = BloomModel.train(docs.where(~held_out), unigrams).score(docs)
+    return baseline.join(scores, "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, with models of three quarters of them."""
+    docs, held_out = read_table(spark, data_dir), fold_of(4) == 2
+    predicted = LanguageIdentifier.train(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), *predicted.columns[1:])
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into eight shards of equal counts, keeping equal texts together."""
+    return shard_with_copies(read_table(spark, data_dir), shards=8).selectExpr(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "CAST(NULL AS INT) AS grown_shard",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the 50-byte strings of earlier ones, and digest what is left."""
     return remove_repeats(read_table(spark, data_dir), length=50).selectExpr(
@@ -74,3 +125,22 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a passage of the benchmark, and of which items."""
+    return flag_contaminated(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 80 percent alike."""
+    similarity = Similarity(shingle_words=4, percent=80)
+    return group_near_duplicates(read_table(spark, data_dir), similarity)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with weights fitted to three quarters of the labels."""
+    docs, held_out = read_table(spark, data_dir), fold_of(4) == 2
+    model = toxicity_training.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
