@@ -1,15 +1,17 @@
 """Loading daily files into the base tables: each file all-or-nothing, the last record winning.
 
-Each table's commit lists the files it has taken or refused. A file is judged once, so running a
-load again, whether after a stop or on a feed that has grown, handles only the files that are new.
+Each table's commit lists the files it has taken or refused, with a fingerprint of their content.
+So running a load again, whether after a stop or on a feed that has grown, handles only the files
+that are new or have changed, and those that lacked nothing but a parent.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import asdict, astuple
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import asdict
 from datetime import date
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,17 @@ from pyspark.sql.types import BooleanType, LongType
 
 from ordermill.functions.calendar import is_one_of
 from ordermill.ingest.records import POSITION
-from ordermill.ingest.vetting import STRICT, FileVerdict, Policy, VettedFeed, vet_parents_first
+from ordermill.ingest.vetting import (
+    STRICT,
+    FileVerdict,
+    Policy,
+    VettedFeed,
+    fingerprints,
+    vet_parents_first,
+)
 from ordermill.model import DATE, ENTITIES, TEXT, Entity, schema_of
 from ordermill.operators.keyed import last_per_key
-from ordermill.session import JobPool, materialize_sized, small_table
+from ordermill.session import JobPool, in_parallel, materialize_sized, small_table
 from ordermill.sinks.catalog import Snapshot
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.parquet import Feeds, without_days
@@ -40,10 +49,21 @@ _REPORT_SCHEMA = schema_of(
 )
 
 
+class Arrival(Enum):
+    """How arriving records stand to the stored rows; the value is when one replaces its row."""
+
+    AFTER_ALL_FILES = "new.drop_date IS NOT NULL"
+    # A stored row of the same day is from an earlier delivery of the file.
+    AS_WHOLE_FILES = "new.drop_date >= coalesce(old.drop_date, new.drop_date)"
+    ONE_BY_ONE = "(new.drop_date, new.line_no) > (old.drop_date, old.line_no)"
+
+
 def load_feeds(warehouse: Warehouse, feeds: Feeds) -> dict[Entity, Verdicts]:
-    """Upsert the new files of `feeds`, parents first, and return the verdicts on those files.
+    """Upsert the `pending_files` of `feeds`, parents first, and return the verdicts on them.
 
-    A table that is absent is created, even if nothing loads.
+    A file that was corrected or completed overwrites the rows of its earlier delivery, but never
+    those of a later day; if it is refused, they stay. A table that is absent is created, even if
+    nothing loads.
     """
     return _load(warehouse, pending_files(warehouse, feeds), STRICT)
 
@@ -63,16 +83,31 @@ def retry_refused(warehouse: Warehouse, feeds: Feeds) -> dict[Entity, Verdicts]:
 
 def _load(warehouse: Warehouse, feeds: Feeds, policy: Policy) -> dict[Entity, Verdicts]:
     verdicts = {}
-    for feed, staged in stage_loads(warehouse, vet_parents_first(warehouse, feeds, policy)):
-        warehouse.commit(staged)
+
+    def noted(feed: VettedFeed) -> VettedFeed:
         log_refusals(feed)
         verdicts[feed.entity] = feed.verdicts
-    return verdicts
+        return feed
 
+    vetted = map(noted, vet_parents_first(warehouse, feeds, policy))
+    for _, staged in stage_loads(warehouse, vetted):
+        warehouse.commit(staged)
+    return {entity: by_day for entity, by_day in verdicts.items() if by_day}
+
+
+def pending_files(
+    warehouse: Warehouse,
+    feeds: Feeds,
+    is_settled: Callable[[FileVerdict], bool] = lambda verdict: verdict.is_final,
+) -> Feeds:
+    """The feeds without the files that have a settled verdict on the very same content."""
 
-def pending_files(warehouse: Warehouse, feeds: Feeds) -> Feeds:
-    """The feeds without the files that their tables have already taken or refused."""
-    return without_days(feeds, all_judged_files(warehouse))
+    def unchanged(entity: Entity) -> list[date]:
+        judged = {day: v for day, v in judged_files(warehouse, entity).items() if is_settled(v)}
+        found = fingerprints(feeds[entity].where(is_one_of("drop_date", judged))) if judged else {}
+        return [day for day in found if found[day] == judged[day].fingerprint]
+
+    return without_days(feeds, in_parallel(warehouse.spark, unchanged, feeds))
 
 
 def judged_files(warehouse: Warehouse, entity: Entity) -> dict[date, FileVerdict]:
@@ -91,51 +126,62 @@ def refused_days(verdicts: Verdicts) -> list[date]:
 def stage_loads(
     warehouse: Warehouse, vetted: Iterable[VettedFeed]
 ) -> Iterator[tuple[VettedFeed, Snapshot]]:
-    """Write the next version of each table that is absent or has new files.
+    """Write the next version of each table that is absent, or has a file or verdict that is new.
 
     The writes run side by side, and are handed over in the order of `vetted`.
     """
 
+    def files(feed: VettedFeed) -> dict[str, dict]:
+        verdicts = judged_files(warehouse, feed.entity) | feed.verdicts
+        return {str(day): asdict(verdict) for day, verdict in verdicts.items()}
+
     def stage(feed: VettedFeed) -> Snapshot:
         table, judged = warehouse.base_table(feed.entity), judged_files(warehouse, feed.entity)
-        files = {str(day): asdict(verdict) for day, verdict in (judged | feed.verdicts).items()}
-        if table.exists and not feed.accepted_count:
-            return table.stage_notes(files=files)
-        in_order = bool(judged) and max(judged) < min(feed.verdicts, default=date.max)
-        return stage_upsert(warehouse, feed.entity, feed.accepted, in_order, files=files)
+        if table.exists and not feed.loading_days:
+            return table.stage_notes(files=files(feed))
+        in_order = bool(judged) and max(judged) < min(feed.loading_days)
+        arrival = Arrival.AFTER_ALL_FILES if in_order else Arrival.AS_WHOLE_FILES
+        return stage_upsert(warehouse, feed.entity, feed.accepted, arrival, files=files(feed))
 
     with JobPool(warehouse.spark) as pool:
         writes = {
             feed: pool.submit(stage, feed)
             for feed in vetted
-            if feed.verdicts or not warehouse.base_table(feed.entity).exists
+            if files(feed) != warehouse.base_table(feed.entity).notes.get("files", {})
+            or not warehouse.base_table(feed.entity).exists
         }
         for feed, write in writes.items():
             yield feed, write.result()
 
 
 def stage_upsert(
-    warehouse: Warehouse, entity: Entity, records: DataFrame, in_order: bool = False, **notes
+    warehouse: Warehouse,
+    entity: Entity,
+    records: DataFrame,
+    arrival: Arrival = Arrival.ONE_BY_ONE,
+    **notes,
 ) -> Snapshot:
     """Write the rows that positioned records touch in a base table, or all of an absent table.
 
-    `in_order` says that the records follow all stored ones. The largest table, which is nobody's
-    parent and so need not remember when a key first came, is then not read at all.
+    If the records follow all stored ones, the largest table, which is nobody's parent and so need
+    not remember when a key first came, is not read at all.
     """
     table = warehouse.base_table(entity)
     rows = last_per_key(records, [entity.key], POSITION, known_since=F.min("drop_date"))
     if not table.exists:
-        rows = _later_version(warehouse.rows_with_lineage(entity), rows, entity)
-    elif entity.is_parent or not in_order:
+        rows = _later_version(warehouse.rows_with_lineage(entity), rows, entity, arrival)
+    elif entity.is_parent or arrival is not Arrival.AFTER_ALL_FILES:
         rows = materialize_sized(rows)
-        rows = _later_version(table.look_up(rows), rows, entity)
+        rows = _later_version(table.look_up(rows), rows, entity, arrival)
     return table.stage(rows, **notes)
 
 
-def _later_version(stored: DataFrame, arriving: DataFrame, entity: Entity) -> DataFrame:
+def _later_version(
+    stored: DataFrame, arriving: DataFrame, entity: Entity, arrival: Arrival
+) -> DataFrame:
     """Stored rows compete by their own positions, so a file that comes late undoes no later one."""
-    is_later = "(new.drop_date, new.line_no) > (old.drop_date, old.line_no)"
-    chosen = (f"IF({is_later}, new.{c}, old.{c}) AS {c}" for c in (*entity.attributes, *POSITION))
+    columns = (*entity.attributes, *POSITION)
+    chosen = (f"IF({arrival.value}, new.{name}, old.{name}) AS {name}" for name in columns)
     return (
         stored.alias("old")
         .join(arriving.alias("new"), entity.key, "full")
@@ -151,7 +197,7 @@ def log_refusals(feed: VettedFeed) -> None:
 def verdict_report(spark: SparkSession, verdicts: Mapping[Entity, Verdicts]) -> DataFrame:
     """One row per file, with its faults by kind."""
     rows = (
-        (entity.name, day, *astuple(verdict), verdict.accepted)
+        (entity.name, day, *verdict.counts, verdict.accepted)
         for entity, by_day in verdicts.items()
         for day, verdict in by_day.items()
     )

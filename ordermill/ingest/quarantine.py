@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.ingest.load import pending_files, stage_loads, stage_upsert
+from ordermill.functions.calendar import is_one_of
+from ordermill.ingest.load import judged_files, pending_files, stage_loads, stage_upsert
 from ordermill.ingest.records import IS_RECORD, POSITION, rejected
 from ordermill.ingest.vetting import Policy, VettedFeed, vet_parents_first
 from ordermill.model import ENTITIES, Entity
@@ -26,12 +27,24 @@ _SECOND_CHANCE = Policy(whole_files=False, parents_on_time=False)
 def load_good_records(warehouse: Warehouse, feeds: Feeds) -> None:
     """Upsert the good records of the new files and append the others to the quarantine table.
 
-    Tables and quarantine are committed together, so a rerun duplicates nothing in either.
+    Tables and quarantine are committed together, so a rerun duplicates nothing in either. A file
+    that has changed is loaded again, and takes its earlier records out of the quarantine.
     """
-    vetted = vet_parents_first(warehouse, pending_files(warehouse, feeds), _LENIENT)
-    loads = dict(stage_loads(warehouse, vetted))
+    pending = pending_files(warehouse, feeds, is_settled=lambda _: True)
+    loads = dict(stage_loads(warehouse, vet_parents_first(warehouse, pending, _LENIENT)))
     if loads:
-        warehouse.commit(*loads.values(), warehouse.table(QUARANTINE).stage(_set_aside(loads)))
+        warehouse.commit(*loads.values(), _stage_quarantine(warehouse, list(loads)))
+
+
+def _stage_quarantine(warehouse: Warehouse, vetted: list[VettedFeed]) -> Snapshot:
+    table, set_aside = warehouse.table(QUARANTINE), _set_aside(vetted)
+    resent = {f.entity: f.verdicts.keys() & judged_files(warehouse, f.entity) for f in vetted}
+    if not (table.exists and any(resent.values())):
+        return table.stage(set_aside)
+    held = table.read()
+    for entity, days in resent.items():
+        held = held.where((F.col("entity") != entity.name) | ~is_one_of("drop_date", days))
+    return table.stage_replacement(held.union(set_aside))
 
 
 def quarantined(warehouse: Warehouse) -> Feeds:
@@ -54,7 +67,7 @@ def release_records(warehouse: Warehouse) -> None:
         return stage_upsert(warehouse, feed.entity, feed.accepted)
 
     vetted = list(vet_parents_first(warehouse, quarantined(warehouse), _SECOND_CHANCE))
-    released = in_parallel(warehouse.spark, stage, (feed for feed in vetted if feed.accepted_count))
+    released = in_parallel(warehouse.spark, stage, (feed for feed in vetted if feed.loading_days))
     if released:
         still_held = warehouse.table(QUARANTINE).stage_replacement(_set_aside(vetted))
         warehouse.commit(*released.values(), still_held)

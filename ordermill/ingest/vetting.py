@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -37,15 +37,24 @@ class Policy:
 
 STRICT = Policy()
 
+# No two lines of a file have the same number, so no two digests cancel out.
+_LINE_DIGEST = "xxhash64(CAST(line_no AS BIGINT), csv_text)"
+_FINGERPRINT = "concat_ws('-', count(*), hex(bit_xor({})))"
+
 
 @dataclass(frozen=True)
 class FileVerdict:
-    """How many records a file has, and how many of them fail for each reason."""
+    """How many records a file has, how many fail for each reason, and which content that was."""
 
     records: int
     wrong_width: int
     bad_type: int
     orphans: int
+    fingerprint: str = field(default="", compare=False, repr=False)
+
+    @property
+    def counts(self) -> tuple[int, int, int, int]:
+        return self.records, self.wrong_width, self.bad_type, self.orphans
 
     @property
     def good_records(self) -> int:
@@ -55,6 +64,11 @@ class FileVerdict:
     def accepted(self) -> bool:
         return self.good_records == self.records
 
+    @property
+    def is_final(self) -> bool:
+        """Whether the same content would always be accepted, or always be refused."""
+        return self.accepted or bool(self.wrong_width or self.bad_type)
+
 
 @dataclass(frozen=True, eq=False)
 class VettedFeed:
@@ -64,7 +78,13 @@ class VettedFeed:
     verdicts: dict[date, FileVerdict]
     checked: DataFrame
     accepted: DataFrame
-    accepted_count: int
+    loading_days: list[date]
+
+
+def fingerprints(feed: DataFrame) -> dict[date, str]:
+    """What each file's verdict would have as its `fingerprint`, found without parsing."""
+    per_file = feed.groupBy("drop_date").agg(F.expr(_FINGERPRINT.format(_LINE_DIGEST)))
+    return dict(per_file.collect())
 
 
 def vet_feed(feed: DataFrame, entity: Entity) -> VettedFeed:
@@ -104,7 +124,7 @@ def vet_parents_first(warehouse: Warehouse, feeds: Feeds, policy: Policy) -> Ite
 
 def _parse_once(feed: DataFrame, entity: Entity, policy: Policy) -> DataFrame:
     """Headers stay, so that an empty file is still seen. Only a quarantine needs the raw text."""
-    parsed = parse_lines(feed, entity)
+    parsed = parse_lines(feed.withColumn("digest", F.expr(_LINE_DIGEST)), entity)
     return materialize(parsed.drop("csv_text") if policy.whole_files else parsed)
 
 
@@ -118,13 +138,14 @@ def _judge(
     days = [day for day, verdict in verdicts.items() if verdict.accepted or not policy.whole_files]
     # A clean file has no orphans, so its records can be had without looking for them again.
     loading = parsed.where(is_one_of("drop_date", days)) if policy.whole_files else checked
-    count = sum(verdicts[day].good_records for day in days)
-    return VettedFeed(entity, verdicts, checked, faultless(loading, entity), count)
+    with_records = [day for day in days if verdicts[day].good_records]
+    return VettedFeed(entity, verdicts, checked, faultless(loading, entity), with_records)
 
 
 def _verdicts(checked: DataFrame) -> dict[date, FileVerdict]:
     per_file = checked.groupBy("drop_date").agg(
         F.expr(f"count_if({IS_RECORD})"),
         *(F.expr(f"count_if({IS_RECORD} AND fault = '{fault}')") for fault in FAULTS),
+        F.expr(_FINGERPRINT.format("digest")),
     )
     return {day: FileVerdict(*counts) for day, *counts in sorted(per_file.collect())}

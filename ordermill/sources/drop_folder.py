@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from ordermill.functions.calendar import is_one_of
 from ordermill.functions.csv_text import ends_inside_quotes
 from ordermill.model import ENTITIES, Entity
+from ordermill.operators.frames import union_all
 from ordermill.session import in_parallel, materialize, materialize_sized
 from ordermill.sinks.files import Folder
 from ordermill.sources.parquet import Feeds
 
-# A record is put together in one task, so a quote left open for this long is an error.
+# A record is put together in one task. One whose quote stays open for longer than this is handed
+# on as an empty record, which has no fields and so gets its file refused.
 MAX_RECORD_BYTES = 256 * 1024**2
 
 _DATE_IN_PATH = r".*(?<!\d)(\d{4}-\d\d-\d\d)(?!\d)"
@@ -38,20 +40,40 @@ def read_drop_folders(
     skip_days: Mapping[Entity, Iterable[date]] | None = None,
 ) -> Feeds:
     """The feed of each entity that has a file `<entity>.csv` or a folder `<entity>` in `root`."""
-    folder = Folder(spark, root)
-
-    def locations(entity: Entity) -> list[str]:
-        names = (f"{entity.name}.csv", entity.name)
-        return [f"{folder.location}/{name}" for name in names if folder.has(name)]
+    locations = _locations(spark, root, entities)
 
     def read(entity: Entity) -> DataFrame:
         skipped = (skip_days or {}).get(entity, ())
-        return read_drop_folder(spark, locations(entity), drop_date, skipped)
+        return read_drop_folder(spark, locations[entity], drop_date, skipped)
+
+    return in_parallel(spark, read, locations)
+
+
+def list_drop_folders(
+    spark: SparkSession, root: str, drop_date: date | None = None
+) -> dict[Entity, dict[str, str]]:
+    """For each entity and day, a digest of its files' paths, lengths and times; none is opened."""
+    locations = _locations(spark, root, ENTITIES)
+
+    def digests(entity: Entity) -> dict[str, str]:
+        files = spark.read.load(locations[entity], "binaryFile", recursiveFileLookup=True)
+        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        day = F.expr(_day_of("path", drop_date)).cast("string").alias("day")
+        return dict(files.groupBy(day).agg(digest).collect())
+
+    return in_parallel(spark, digests, locations)
+
 
-    feeds = in_parallel(spark, read, filter(locations, entities))
-    if not feeds:
+def _locations(
+    spark: SparkSession, root: str, entities: Iterable[Entity]
+) -> dict[Entity, list[str]]:
+    folder, found = Folder(spark, root), {}
+    for entity in entities:
+        if names := [name for name in (f"{entity.name}.csv", entity.name) if folder.has(name)]:
+            found[entity] = [f"{folder.location}/{name}" for name in names]
+    if not found:
         raise FileNotFoundError(f"no CSV files of any entity in {root}")
-    return feeds
+    return found
 
 
 def read_drop_folder(
@@ -69,7 +91,9 @@ def read_drop_folder(
     files = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
     wanted = files.where(~is_one_of(_day_of("_metadata.file_path", drop_date), skip_days))
     lines = _with_record_counts(_physical_lines(wanted))
-    placed = lines.join(_splits(lines, drop_date), ["file", "split"]).selectExpr(
+    splits = _splits(lines, drop_date)
+    placed = lines.join(splits, ["file", "split"]).selectExpr(
+        "file",
         "drop_date",
         "offset + IF(begins_inside, count_if_inside, count_if_outside) AS line_no",
         "repeated_header_no",
@@ -78,7 +102,7 @@ def read_drop_folder(
         "text",
         "IF(begins_inside, state_if_inside, state_if_outside) OR exit_if_outside AS is_piece",
     )
-    records = _join_pieces(placed.where("NOT line_no <=> repeated_header_no"))
+    records = _join_pieces(placed.where("NOT line_no <=> repeated_header_no"), _endless(splits))
     # Text that is not UTF-8 is left alone, since cutting it could hide that from the load.
     ends_in_return = F.col("text").endswith("\r") & F.is_valid_utf8("text")
     text = F.when(ends_in_return, F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
@@ -173,14 +197,17 @@ def _splits(lines: DataFrame, drop_date: date | None) -> DataFrame:
             "is_first_file": F.col("file") == F.first("file").over(in_day),
         }
     )
+    same_record = Window.partitionBy("file", "begun_in_file")
+    unbroken = F.expr("sum(IF(begun = 0, bytes, 0))").over(same_record)
     return materialize_sized(
-        _refuse_endless_records(numbered).selectExpr(
+        numbered.withColumn("unbroken", unbroken).selectExpr(
             "file",
             "split",
             "drop_date",
             "begins_inside",
             "last_line_no - last_count AS offset",
             "IF(is_first_file, NULL, last_line_no - begun_in_file + 1) AS repeated_header_no",
+            f"IF(unbroken > {MAX_RECORD_BYTES}, last_line_no, NULL) AS endless_no",
         )
     )
 
@@ -198,20 +225,21 @@ def _split_summaries(lines: DataFrame) -> DataFrame:
     return lines.withColumn("bytes", F.octet_length("text")).groupBy("file", "split").agg(*figures)
 
 
-def _refuse_endless_records(splits: DataFrame) -> DataFrame:
-    same_record = Window.partitionBy("file", "begun_in_file")
-    unbroken = F.expr("sum(IF(begun = 0, bytes, 0))").over(same_record)
-    return splits.withColumn("unbroken", unbroken).where(
-        f"assert_true(unbroken <= {MAX_RECORD_BYTES}, 'unclosed quote in ' || file) IS NULL"
-    )
+def _endless(splits: DataFrame) -> DataFrame:
+    """The records that are too long to put together."""
+    found = splits.where("endless_no IS NOT NULL")
+    return found.selectExpr("file", "drop_date", "endless_no AS line_no").distinct()
 
 
-def _join_pieces(lines: DataFrame) -> DataFrame:
+def _join_pieces(lines: DataFrame, endless: DataFrame) -> DataFrame:
     """One `text` per record. Only the lines of records that span several are shuffled."""
     pieces = F.expr("sort_array(collect_list(struct(split, seq, text))).text")
     joined = (
         lines.where("is_piece")
+        .join(endless, ["file", "line_no"], "left_anti")
         .groupBy("drop_date", "line_no")
         .agg(F.array_join(pieces, "\n").alias("text"))
     )
-    return lines.where("NOT is_piece").select(*joined.columns).union(joined)
+    # An endless header has swallowed records, so it must not be skipped as a header.
+    empty = endless.selectExpr("drop_date", "greatest(line_no, 2) AS line_no", "'' AS text")
+    return union_all([lines.where("NOT is_piece").select(*joined.columns), joined, empty])

@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from ordermill.ingest import sql
+from ordermill.ingest.deliveries import load_and_report
 from ordermill.ingest.load import load_feeds, load_report, retry_refused
 from ordermill.ingest.quarantine import (
     QUARANTINE,
@@ -103,7 +104,7 @@ def test_a_corrected_file_loads_on_retry_without_undoing_later_files(spark, tmp_
     broken = {1: ["p1,S,Mug,Home,1", "p2,S,Cup,Home,1.005"]}
     corrected = {PRODUCTS: make_feed(spark, {1: ["p1,S,Mug,Home,1", "p2,S,Cup,Home,1"], **later})}
     load_feeds(warehouse, {PRODUCTS: make_feed(spark, broken | later)})
-    assert load_feeds(warehouse, corrected) == {}
+    assert load_feeds(warehouse, {PRODUCTS: make_feed(spark, broken | later)}) == {}
 
     assert list(retry_refused(warehouse, corrected)[PRODUCTS]) == [date(2026, 1, 1)]
     prices = warehouse.shop().products.select("products_id", "price")
@@ -132,3 +133,41 @@ def test_a_late_customer_releases_their_order_and_its_item_together(spark, tmp_p
     finished = warehouse.snapshots()
     release_records(warehouse)
     assert warehouse.snapshots() == finished
+
+
+def test_a_changed_file_replaces_its_own_delivery_but_no_later_day(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def deliver(*first_day: str):
+        files = {1: [f"{record[:2]},S,Mug,Home,{record[3:]}" for record in first_day]}
+        feed = make_feed(spark, files | {2: ["p1,S,Mug,Home,20"]})
+        report = sorted(load_and_report(warehouse, {PRODUCTS: feed}).collect())
+        prices = dict(warehouse.shop().products.select("products_id", "price").collect())
+        return [row[2:] for row in report], prices
+
+    skipped = ("skipped", 0, 0)
+    deliver("p1 1", "p2 2", "p3 3")
+    corrected = {"p1": 20, "p2": 2, "p3": 30, "p4": 4}
+    assert deliver("p3 30", "p1 10", "p4 4") == ([("loaded", 1, 1), skipped], corrected)
+    finished = warehouse.snapshots()
+    assert deliver("p3 30", "p1 10", "p4 4") == ([skipped, skipped], corrected)
+    assert warehouse.snapshots() == finished
+    assert deliver("p3 31", "p4 four") == ([("refused", 0, 0), skipped], corrected)
+
+
+def test_a_corrected_parent_file_lets_an_unchanged_child_file_in(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    orders = make_feed(spark, {1: ["o1,c1,2026-01-01 10:00:00,paid,pix"]})
+    for signup, loaded in [("yesterday", 0), ("2026-01-01", 1)]:
+        customers = make_feed(spark, {1: [f"c1,,,{signup},,,"]})
+        load_feeds(warehouse, {CUSTOMERS: customers, ORDERS: orders})
+        assert warehouse.shop().orders.count() == loaded
+
+
+def test_a_corrected_file_takes_its_records_out_of_the_quarantine(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for price in ("one", "1"):
+        feed = make_feed(spark, {1: [f"p1,S,Mug,Home,{price}"], 2: ["too,short"]})
+        load_good_records(warehouse, {PRODUCTS: feed})
+    assert rows_of(warehouse.table(QUARANTINE).read().select("csv_text")) == [("too,short",)]
+    assert warehouse.shop().products.count() == 1

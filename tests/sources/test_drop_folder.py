@@ -55,12 +55,20 @@ def test_a_file_without_a_date_needs_one_given(spark, tmp_path):
         read_drop_folder(spark, str(tmp_path)).collect()
 
 
-def test_a_quote_that_stays_open_too_long_is_an_error(spark, tmp_path, monkeypatch):
+def test_a_quote_that_stays_open_too_long_refuses_only_its_own_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(drop_folder, "MAX_RECORD_BYTES", 1000)
-    (tmp_path / "orders.csv").write_text('header\n"open\n' + "a,b,c\n" * 1000)
+    good, filler = "c1,,,2026-01-05,,,\n", "a,b,c\n" * 1000
+    files = [
+        f'header\n{good}"open\n{filler}',
+        f'header\nc2,"closed much later\n{filler}",,2026-01-05,,,\n{good}',
+        f'"header\n{filler}',
+        f"header\n{good}",
+    ]
+    for day, text in enumerate(files, start=1):
+        (tmp_path / f"2026-01-0{day}.csv").write_text(text)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        with pytest.raises(Exception, match="unclosed quote"):
-            read_drop_folder(spark, str(tmp_path), DAY).collect()
+        verdicts = vet_feed(read_drop_folder(spark, str(tmp_path)), CUSTOMERS).verdicts
+    assert [verdict.counts[:2] for verdict in verdicts.values()] == [(2, 1), (2, 1), (1, 1), (1, 0)]
 
 
 @pytest.mark.parametrize("record", ["{},plain", '{},"two\nlines"'])
