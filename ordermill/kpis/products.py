@@ -7,9 +7,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.calendar import Period, is_one_of
+from ordermill.functions.calendar import Period, is_one_of, month_from_number, month_number
 from ordermill.functions.money import ratio, sum_or_zero
-from ordermill.operators.frames import subtotals, with_grand_total
+from ordermill.operators.frames import fill_gaps, subtotals, with_grand_total
 from ordermill.operators.ordered import top_k, with_total_before
 
 # The ways in which month-by-category figures are grouped.
@@ -75,6 +75,7 @@ def revenue_bridge(product_months: DataFrame) -> DataFrame:
     Products that sold in only one of the two months are `started` or `stopped`. For the others,
     `volume_effect` is the change in units at the earlier month's net price, and `price_effect` the
     rest. A product whose earlier units add up to 0 had no price, so all its change is volume.
+    Every month from the first sale to the last has a row.
     """
     change = (F.col("now.revenue") - F.col("before.revenue")).cast("double")
     extra_units = F.col("now.units") - F.col("before.units")
@@ -82,7 +83,7 @@ def revenue_bridge(product_months: DataFrame) -> DataFrame:
     dated = product_months.select("products_id", "month_start", "revenue", "units").dropna()
     months = (
         _beside_period_before(dated, "month_start", months=1)
-        .groupBy("month_start")
+        .groupBy(month_number("month_start").alias("month"))
         .agg(
             sum_or_zero("before.revenue").alias("previous_revenue"),
             sum_or_zero(F.when(F.isnull("before"), F.col("now.revenue"))).alias("started"),
@@ -92,7 +93,8 @@ def revenue_bridge(product_months: DataFrame) -> DataFrame:
             sum_or_zero("now.revenue").alias("revenue"),
         )
     )
-    return _without_last(months, "month_start")
+    every_month = _without_last(fill_gaps(months, "month"), "month")
+    return every_month.select(month_from_number("month").alias("month_start"), *months.columns[1:])
 
 
 def top_by_revenue(product_totals: DataFrame, k: int = 10) -> DataFrame:

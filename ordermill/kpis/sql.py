@@ -257,7 +257,11 @@ SELECT month_start, coalesce(sum(old_earned), 0) AS previous_revenue,
     coalesce(sum(-old_earned) FILTER (earned IS NULL), 0) AS stopped,
     coalesce(sum(volume), 0) AS volume_effect, coalesce(sum(change - volume), 0) AS price_effect,
     coalesce(sum(earned), 0) AS revenue
-FROM compared WHERE month_start <= (SELECT max(month_start) FROM sold)
+FROM (
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+    FROM sold
+) months (month_start)
+LEFT JOIN compared USING (month_start)
 GROUP BY month_start
 """
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ordermill.session import SHARED_FOLDER_SETTING, build_session
-from tests import awkward_shop
+from tests import awkward_shop, tiny_shop
 from tests.random_shop import random_shop
 from tests.support import settings, write_data_folder
 
@@ -42,19 +42,26 @@ def many_partitions(spark):
         yield
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +71,11 @@ def awkward_data(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="session")
+def tiny_data(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("tiny"), tiny_shop.TABLES)
+
+
 @pytest.fixture(scope="session")
 def random_data(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("random"), *random_shop(seed=2))

@@ -1,6 +1,6 @@
 from datetime import date
 
-from ordermill.kpis import products
+from ordermill.kpis import products, queries
 from tests.support import rows_of
 
 
@@ -40,3 +40,11 @@ def test_products_move_between_classes_and_in_and_out_of_the_range(spark, many_p
         ("B", "A", 1, 99),
         (None, "C", 1, 1),
     ]
+
+
+def test_the_bridge_has_every_month_that_growth_has(spark, medium_data):
+    bridge, growth = (
+        sorted(query(spark, medium_data).select("month_start", "revenue").collect())
+        for query in (queries.revenue_bridge, queries.monthly_growth)
+    )
+    assert bridge == growth

@@ -134,11 +134,20 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def spark_type(duckdb_type) -> str:
+    return _SPARK_TYPES.get(str(duckdb_type), str(duckdb_type).lower())
+
+
+def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        rows.explain(mode=mode)
+    return capsys.readouterr().out
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that `sql` gives over `data_dir`."""
     expected = run_sql(sql, data_dir)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
+    assert result.dtypes == list(zip(expected.columns, map(spark_type, expected.types)))
     assert_same_rows(result.collect(), expected.fetchall())
 
 
