@@ -1,7 +1,8 @@
 """Storing marts in the warehouse.
 
 By default a mart is created once and then left as it is, even when its sources change. With
-`refresh` it is rebuilt whenever they have; readers see the old or the new mart, never a mix.
+`refresh` it is rebuilt whenever they have, the sales mart only in the months that they touch.
+Readers see the old or the new mart, never a mix.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.money import TOTAL_TYPE
 from ordermill.marts import definitions
+from ordermill.marts.sales_months import STORAGE_COLUMNS, stage_sales
 from ordermill.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity, Shop
 from ordermill.operators.frames import union_all
 from ordermill.sinks.warehouse import Warehouse
@@ -56,12 +58,21 @@ def build_mart(warehouse: Warehouse, mart: Mart, refresh: bool = False) -> DataF
     """Store `mart`, and before it the mart it reads, where needed; return the stored rows."""
     table = warehouse.table(mart.name)
     if table.exists and not refresh:
-        return table.read()
+        return read_mart(warehouse, mart)
 
     source = build_mart(warehouse, mart.upstream, refresh) if mart.upstream else warehouse.shop()
     if not is_current(warehouse, mart):
-        table.replace(mart.define(source), built_from=_source_versions(warehouse, mart))
-    return table.read()
+        versions = _source_versions(warehouse, mart)
+        if mart is SALES_SUMMARY:
+            warehouse.commit(stage_sales(warehouse, table, built_from=versions))
+        else:
+            table.replace(mart.define(source), built_from=versions)
+    return read_mart(warehouse, mart)
+
+
+def read_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
+    """The stored rows, without the columns that only serve their storage."""
+    return warehouse.table(mart.name).read().drop(*STORAGE_COLUMNS)
 
 
 def is_current(warehouse: Warehouse, mart: Mart) -> bool:

@@ -15,19 +15,26 @@ from ordermill.sources.parquet import Feeds
 
 _CONTROL_COLUMNS = {PRODUCTS: "price", ORDER_ITEMS: "quantity"}
 
-# The marts read each base table several times. Smaller upserts are applied on every read by a
-# broadcast join; larger ones would shuffle the table each time, so they are merged into it first.
-_COMPACT_FROM_BYTES = 10 * 1024**2
+# Upserts are applied on every read of a base table. They are merged into it only once they are too
+# large to broadcast and also a good share of it, so a row is rewritten a few times in all.
+_COMPACT_FROM = {"min_bytes": 10 * 1024**2, "min_share": 0.25}
 
 
 def run_daily(warehouse: Warehouse, feeds: Feeds, refresh: bool = False) -> None:
     """Load the new files and build the marts. After a stop, a rerun skips what was finished."""
-    spark = warehouse.spark
     load_feeds(warehouse, feeds)
+    build_due_marts(warehouse, refresh)
+
+
+def build_due_marts(warehouse: Warehouse, refresh: bool) -> None:
+    """Build the absent marts, and with `refresh` the outdated ones, side by side where possible."""
+    spark = warehouse.spark
     outdated = [mart for mart in MARTS if not is_current(warehouse, mart)]
     due = [mart for mart in outdated if refresh or not warehouse.table(mart.name).exists]
     scanned = {entity for mart in due for entity in mart.base_tables}
-    in_parallel(spark, lambda e: warehouse.base_table(e).compact(_COMPACT_FROM_BYTES), scanned)
+    if due:
+        warehouse.store_opening()
+    in_parallel(spark, lambda e: warehouse.base_table(e).compact(**_COMPACT_FROM), scanned)
     for wave in ([m for m in due if not m.upstream], [m for m in due if m.upstream]):
         in_parallel(spark, lambda mart: build_mart(warehouse, mart, refresh), wave)
 

@@ -9,20 +9,24 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.operators.frames import union_all
 from ordermill.operators.keyed import upsert
+from ordermill.session import small_table
 from ordermill.sinks.files import CommitLog, ConcurrentWriteError, Folder
 
 # A table made of this many folders has its newest ones merged before it gets another.
 MAX_FOLDERS = 16
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MissingTableError(LookupError):
     """The table has not been committed yet."""
@@ -32,7 +36,8 @@ class MissingTableError(LookupError):
 class Snapshot:
     """One version of a table. Version 0 is a table that does not exist yet.
 
-    `rows_version` is the last version that changed its rows; merges and notes do not.
+    `rows_version` is the last version that changed its rows; merges and notes do not. With a
+    `partition_column`, the `folders` are single partitions, as Spark's `partitionBy` names them.
     """
 
     name: str
@@ -42,6 +47,7 @@ class Snapshot:
     keys: list[str] = field(default_factory=list)
     schema: dict | None = None
     notes: dict = field(default_factory=dict)
+    partition_column: str | None = None
 
 
 class Catalog:
@@ -79,7 +85,10 @@ class Catalog:
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and stopped runs, for a retention policy to clear away."""
         in_use = tuple(name for table in self.snapshots().values() for name in table.folders)
-        return [path for path in self.folder.matching("*/v[0-9]*-*") if not path.endswith(in_use)]
+        partly = tuple({name.rpartition("/")[0] for name in in_use if "=" in name})
+        found = self.folder.matching("*/v[0-9]*-*")
+        found += (path for version in partly for path in self.folder.matching(f"{version}/*=*"))
+        return [path for path in found if not path.endswith(in_use + partly)]
 
 
 class Table:
@@ -119,16 +128,23 @@ class Table:
         current = self.snapshot()
         return union_all(self._layers(current, current.folders))
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
+    def read_beyond(self, folders: Collection[str]) -> DataFrame:
+        """The rows in force outside `folders`: all that changed since those made up the table."""
+        current = self.snapshot()
+        added = [name for name in current.folders if name not in folders]
+        return self._rows(current, added) if added else self.read().limit(0)
+
+    def look_up(self, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
         """The rows whose key is in `wanted`, without resolving the upserts of all other keys.
 
+        `within` is a condition that all versions of those rows meet, for the scan to skip by.
         A table that does not exist yet gives no rows, with the columns of `wanted`.
         """
         current = self.snapshot()
         if not current.version:
             return wanted.limit(0)
         layers = self._layers(current, current.folders)
-        found = _numbered(layers).join(wanted, current.keys, "left_semi")
+        found = _numbered(layers).where(within).join(wanted, current.keys, "left_semi")
         newest = _newest(found, current.keys) if len(layers) > 1 else found
         return newest.select(*layers[0].columns)
 
@@ -139,6 +155,16 @@ class Table:
         """Write the data of a `replace`, which stays out of sight until the catalog commits it."""
         return self._write(self.snapshot(), [], rows, notes)
 
+    def stage_partitions(
+        self, rows: DataFrame, column: str, replaced: Iterable | None = None, **notes
+    ) -> Snapshot:
+        """Write `rows` partitioned by `column`, in place of the `replaced` values or of all."""
+        current, kept = self.snapshot(), []
+        if replaced is not None:
+            gone = tuple(f"/{column}={_NULL_PARTITION if v is None else v}" for v in replaced)
+            kept = [name for name in current.folders if not name.endswith(gone)]
+        return self._write(current, kept, rows.hint("rebalance", column), notes, column)
+
     def add(self, rows: DataFrame, opening: DataFrame | None = None, **notes) -> None:
         """Upsert `rows` into a table with keys, or append them to one without."""
         self.catalog.commit(self.stage(rows, opening, **notes))
@@ -160,9 +186,10 @@ class Table:
         current = self.snapshot()
         return replace(current, version=current.version + 1, notes=current.notes | notes)
 
-    def compact(self, min_bytes: int = 0) -> None:
-        """Rewrite the table as one folder, if the later ones together have at least `min_bytes`."""
-        if sum(self.folder_sizes()[1:]) >= min_bytes:
+    def compact(self, min_bytes: int = 0, min_share: float = 0) -> None:
+        """Merge all folders, if the later ones reach both that size and that share of the first."""
+        sizes = self.folder_sizes()
+        if sum(sizes[1:]) >= max(min_bytes, min_share * sum(sizes[:1])):
             self._merge_from(0)
 
     def folder_sizes(self) -> list[int]:
@@ -181,17 +208,29 @@ class Table:
             staged = self._write(current, kept, self._rows(current, merged), {})
             self.catalog.commit(replace(staged, rows_version=current.rows_version))
 
-    def _write(self, current: Snapshot, kept: list[str], rows: DataFrame, notes: dict) -> Snapshot:
+    def _write(
+        self,
+        current: Snapshot,
+        kept: list[str],
+        rows: DataFrame,
+        notes: dict,
+        partition_column: str | None = None,
+    ) -> Snapshot:
         version = current.version + 1
         folder = f"{self.name}/v{version}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.catalog.location}/{folder}")
+        rows.write.parquet(f"{self.catalog.location}/{folder}", partitionBy=partition_column)
+        written = [folder]
+        if partition_column:
+            paths = self.catalog.folder.matching(f"{folder}/{partition_column}=*")
+            written = [f"{folder}/{path.rpartition('/')[2]}" for path in paths]
         return replace(
             current,
             version=version,
             rows_version=version,
-            folders=[*kept, folder],
+            folders=[*kept, *written],
             schema=rows.schema.jsonValue(),
             notes=current.notes | notes,
+            partition_column=partition_column,
         )
 
     def _rows(self, snapshot: Snapshot, folders: list[str]) -> DataFrame:
@@ -199,8 +238,18 @@ class Table:
         return _overlay(oldest, later, snapshot.keys)
 
     def _layers(self, snapshot: Snapshot, folders: list[str]) -> list[DataFrame]:
-        reader = self.catalog.spark.read.schema(StructType.fromJson(snapshot.schema))
-        return [reader.parquet(f"{self.catalog.location}/{name}") for name in folders]
+        spark, schema = self.catalog.spark, StructType.fromJson(snapshot.schema)
+        paths = [f"{self.catalog.location}/{name}" for name in folders]
+        if not snapshot.partition_column:
+            return [spark.read.schema(schema).parquet(path) for path in paths]
+        by_write = defaultdict(list)
+        for path in paths:
+            by_write[path.rpartition("/")[0]].append(path)
+        layers = [
+            spark.read.load(partitions, "parquet", schema, basePath=written)
+            for written, partitions in by_write.items()
+        ]
+        return layers or [small_table(spark, [], schema)]
 
 
 def _overlay(oldest: DataFrame, later: list[DataFrame], keys: list[str]) -> DataFrame:

@@ -25,6 +25,11 @@ class Folder:
     def is_on_local_disk(self) -> bool:
         return self._files.getScheme() == "file"
 
+    @property
+    def uri(self) -> str:
+        """The location in full, with its file system."""
+        return self._files.makeQualified(self._new_path(self.location)).toString()
+
     @property
     def is_single_file(self) -> bool:
         return self._files.getFileStatus(self._new_path(self.location)).isFile()
@@ -64,6 +69,13 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._path(name)):
             raise ConcurrentWriteError(f"{self.location}/{name} was published by another run")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Move an entry to an unused name within this folder."""
+        target = self._path(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._path(name), target):
+            raise ConcurrentWriteError(f"could not move {name} to {self.location}/{new_name}")
+
     def _path(self, name: str):
         return self._new_path(f"{self.location}/{name}")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.model import ENTITIES, DuplicateKeyError, Entity, Shop
@@ -50,6 +52,30 @@ class Warehouse(Catalog):
     def shop(self) -> Shop:
         return Shop(lambda entity: self.rows_with_lineage(entity).select(*entity.columns))
 
+    def base_folders(self) -> dict[str, list[str]]:
+        """What the base tables are made of now. A job notes this to ask for `rows_since` later."""
+        return {entity.name: self.base_table(entity).snapshot().folders for entity in ENTITIES}
+
+    def rows_since(self, folders: Mapping[str, list[str]]) -> Shop:
+        """The rows written since those `base_folders`, which include all that have changed."""
+
+        def written(entity: Entity) -> DataFrame:
+            if not folders.get(entity.name):
+                return self.shop()[entity]
+            rows = self.base_table(entity).read_beyond(folders[entity.name])
+            return rows.select(*entity.columns)
+
+        return Shop(written)
+
+    def store_opening(self) -> None:
+        """Write the base tables that are still absent, so that later changes to them show."""
+
+        def stage(entity: Entity) -> Snapshot:
+            return self.base_table(entity).stage(self.rows_with_lineage(entity))
+
+        if absent := [entity for entity in ENTITIES if not self.base_table(entity).exists]:
+            self.commit(*in_parallel(self.spark, stage, absent).values())
+
     def create_views(self) -> None:
         """Let the session's SQL read every table, as it is now, under its own name."""
         shop = self.shop()
