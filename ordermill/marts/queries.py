@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.ingest.load import load_feeds
-from ordermill.marts import build, definitions
+from ordermill.marts import build, definitions, star
 from ordermill.marts.build import build_mart
 from ordermill.marts.drift import customer_activity_drift
 from ordermill.marts.running_revenue import RESTATEMENTS, load_and_restate
@@ -53,6 +53,7 @@ def build_analytics_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales mart, stored before the daily loads and refreshed after them."""
     warehouse = scratch_warehouse(spark, data_dir)
+    warehouse.store_opening()
     build_mart(warehouse, build.SALES_SUMMARY)
     load_feeds(warehouse, read_feeds(spark, data_dir))
     return build_mart(warehouse, build.SALES_SUMMARY, refresh=True)
@@ -71,3 +72,12 @@ def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     load_and_restate(warehouse, read_feeds(spark, data_dir))
     return warehouse.table(RESTATEMENTS).read()
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item fact of a star schema that is stored before the daily loads and updated after."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    star.update_star(warehouse)
+    load_feeds(warehouse, read_feeds(spark, data_dir))
+    star.update_star(warehouse)
+    return star.described_items(warehouse)

@@ -119,3 +119,14 @@ SELECT drop_date, day,
 FROM drops JOIN revenue_as_of ON as_of IN (drop_date - 1, drop_date)
 GROUP BY drop_date, day HAVING old_revenue <> new_revenue
 """
+
+STAR_ITEMS_WITHOUT_SURROGATES = f"""
+WITH {LOADS}
+SELECT order_item_id, coalesce(strftime(order_date, '%Y%m%d')::INTEGER, 0) AS date_key, quantity,
+    (quantity * unit_price::DECIMAL(28, 2) - discount)::DECIMAL(30, 2) AS total_value,
+    buyer.customer_id, city, product.products_id, category
+FROM loaded_order_items item
+LEFT JOIN loaded_orders head USING (order_id)
+LEFT JOIN loaded_customers buyer ON buyer.customer_id = head.customer_id
+LEFT JOIN loaded_products product ON product.products_id = item.products_id
+"""
