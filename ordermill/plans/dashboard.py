@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.calendar import Period
 from ordermill.kpis import customers, facts, products, revenue
 from ordermill.marts.build import SALES_SUMMARY, is_current
+from ordermill.marts.sales_months import sales_within
 from ordermill.model import Shop
 from ordermill.session import in_parallel, materialize
 from ordermill.sinks.catalog import Snapshot
@@ -19,35 +20,41 @@ from ordermill.sinks.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class _Sales:
-    """The facts of a period. `history` also has the tickets from before it."""
+    """The facts of a period. `all_tickets` also has the dated ones from before and after it."""
 
     period: Period
     shop: Shop
-    history: DataFrame
+    all_tickets: DataFrame
     order_categories: DataFrame
     product_months: DataFrame
 
     @classmethod
     def of(cls, warehouse: Warehouse, period: Period) -> _Sales:
         """Add up the sales mart if it is current, and otherwise join the base tables."""
-        shop, so_far = warehouse.shop(), Period(last_day=period.last_day)
+        shop = warehouse.shop()
         if is_current(warehouse, SALES_SUMMARY):
-            mart = warehouse.table(SALES_SUMMARY.name).read()
-            in_period = mart.where(period.contains("order_date"))
+            mart = warehouse.table(SALES_SUMMARY.name)
+            in_period = sales_within(mart, period)
             grains = {
-                "history": facts.tickets_of_mart(mart.where(so_far.contains("order_date"))),
+                "all_tickets": facts.tickets_of_mart(sales_within(mart, Period())),
                 "order_categories": facts.order_categories_of_mart(in_period),
                 "product_months": facts.product_months_of_mart(in_period),
             }
         else:
+            tickets = facts.tickets(shop.within(Period()))
             grains = {
-                "history": facts.tickets(shop.within(so_far)).drop("status", "payment_method"),
+                "all_tickets": tickets.drop("status", "payment_method"),
                 "order_categories": facts.order_categories(shop.within(period)),
                 "product_months": facts.product_months(shop.within(period)),
             }
         stored = in_parallel(warehouse.spark, lambda name: materialize(grains[name]), grains)
         return cls(period, shop.within(period), **stored)
 
+    @property
+    def history(self) -> DataFrame:
+        """The tickets up to the end of the period."""
+        return self.all_tickets.where(f"day <= DATE '{self.period.last_day}'")
+
     @property
     def tickets(self) -> DataFrame:
         return self.shown(self.history, "day")
@@ -82,7 +89,9 @@ _FIGURES: dict[str, Callable[[_Sales], DataFrame]] = {
     "cohort_retention": lambda s: s.shown(
         customers.cohort_retention(s.history), "cohort_month", "month"
     ),
-    "monthly_churn": lambda s: s.shown(customers.monthly_churn(s.history), "month_start", "month"),
+    "monthly_churn": lambda s: s.shown(
+        customers.monthly_churn(s.all_tickets), "month_start", "month"
+    ),
     "value_bands": lambda s: customers.value_bands(s.tickets),
     "biggest_spenders": lambda s: customers.biggest_spenders(s.tickets, s.shop.customers),
     "abc_classes": lambda s: products.abc_classes(s.product_totals),
@@ -91,21 +100,22 @@ _FIGURES: dict[str, Callable[[_Sales], DataFrame]] = {
     "items_sold": lambda s: products.items_sold(s.product_months),
 }
 
+DASHBOARD_TABLES = {f"dashboard_{name}": figure for name, figure in _FIGURES.items()}
+
 
 def publish_dashboard(warehouse: Warehouse, period: Period) -> list[str]:
     """Replace every dashboard table with its figures for `period`, and return their names.
 
     Sales are added up once per grain and shared by all figures. Growth, first purchases and cohorts
-    also see the sales before the period. The tables are committed together, so no page shows
-    figures of two different runs.
+    also see the sales before the period, and churn sees who came back after it. The tables are
+    committed together, so no page shows figures of two different runs.
     """
     sales = _Sales.of(warehouse, period)
     days = [str(period.first_day), str(period.last_day)]
 
     def stage(name: str) -> Snapshot:
-        table = warehouse.table(f"dashboard_{name}")
-        return table.stage_replacement(_FIGURES[name](sales), period=days)
+        return warehouse.table(name).stage_replacement(DASHBOARD_TABLES[name](sales), period=days)
 
-    staged = in_parallel(warehouse.spark, stage, _FIGURES).values()
+    staged = in_parallel(warehouse.spark, stage, DASHBOARD_TABLES).values()
     warehouse.commit(*staged)
     return [snapshot.name for snapshot in staged]

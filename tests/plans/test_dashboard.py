@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from ordermill.functions.calendar import Period
@@ -51,3 +53,37 @@ def test_the_figures_are_the_same_with_a_stale_and_with_a_current_sales_mart(spa
     build_mart(warehouse, SALES_SUMMARY, refresh=True)
     assert is_current(warehouse, SALES_SUMMARY)
     assert figures() == from_base_tables
+
+
+def test_every_table_has_the_values_of_its_figure(spark, tiny_data):
+    expected = {
+        "revenue_overview": sql.REVENUE_OVERVIEW,
+        "monthly_growth": sql.MONTHLY_GROWTH,
+        "quarterly_growth": sql.QUARTERLY_GROWTH,
+        "rolling_trend": sql.ROLLING_REVENUE_AND_BUYERS,
+        "revenue_by_status": sql.REVENUE_BY_STATUS_PAYMENT,
+        "revenue_by_geography": sql.REVENUE_BY_GEOGRAPHY,
+        "category_performance": sql.CATEGORY_PERFORMANCE,
+        "acquisition": sql.CUSTOMER_ACQUISITION,
+        "cohort_retention": sql.COHORT_RETENTION,
+        "monthly_churn": sql.MONTHLY_CHURN,
+        "value_bands": sql.CUSTOMER_VALUE_BANDS,
+        "biggest_spenders": sql.BIGGEST_SPENDERS,
+        "abc_classes": sql.ABC_CLASSIFICATION,
+        "top_products": sql.TOP_PRODUCTS_BY_REVENUE,
+        "category_by_month": sql.CATEGORY_REVENUE_BY_MONTH,
+        "items_sold": sql.ITEMS_SOLD_ROLLUP,
+    }
+    warehouse = scratch_warehouse(spark, tiny_data)
+    names = publish_dashboard(warehouse, Period())
+    assert names == [f"dashboard_{name}" for name in expected]
+    for name, figure in zip(names, expected.values()):
+        assert_matches_sql(warehouse.table(name).read(), figure, tiny_data)
+
+
+def test_the_churn_of_a_past_period_knows_who_came_back_after_it(spark, tiny_data):
+    warehouse, september = scratch_warehouse(spark, tiny_data), date(2025, 9, 1)
+    publish_dashboard(warehouse, Period.starting(september, days=30))
+    churn = warehouse.table("dashboard_monthly_churn").read()
+    assert rows_of(churn) == [(september, 2, 1, 1, 0.5, False)]
+    assert rows_of(warehouse.table("dashboard_revenue_overview").read()) == [(81, 2, 2, 4, 40.5)]
