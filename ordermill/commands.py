@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,16 +16,21 @@ from ordermill.functions.calendar import Period
 from ordermill.ingest import load as loads
 from ordermill.ingest import quarantine
 from ordermill.ingest.audits import faulty_records
+from ordermill.ingest.deliveries import touched_drops
 from ordermill.marts.build import MARTS, build_in_sequence, mart_totals
 from ordermill.marts.running_revenue import load_and_restate
-from ordermill.model import CUSTOMERS, ENTITIES, PRODUCTS, Entity
+from ordermill.marts.star import update_star
+from ordermill.model import CUSTOMERS, ENTITIES, PRODUCTS, Entity, Shop
 from ordermill.plans.daily_run import run_daily, run_report
 from ordermill.plans.dashboard import publish_dashboard
+from ordermill.plans.mirror import mirror_report, mirror_tables, open_without_orphans
+from ordermill.plans.named_tables import publish_by_name, reporting_tables
 from ordermill.plans.publish import append_shop, configured_bulk_load, publish_shop
 from ordermill.plans.seed import seed_report, seed_warehouse
 from ordermill.plans.status import table_status
-from ordermill.quality.copies import content_totals, key_integrity, row_counts
+from ordermill.quality.copies import column_totals, content_totals, key_integrity, row_counts
 from ordermill.quality.rules import rule_checks
+from ordermill.sinks.catalog import MissingTableError
 from ordermill.sinks.database import Database
 from ordermill.sinks.exports import Export
 from ordermill.sinks.warehouse import Warehouse
@@ -41,11 +47,11 @@ COMMANDS: dict[Job, tuple[Option, ...]] = {}
 def command(*options: Option) -> Callable[[Job], Job]:
     """Make a function the subcommand of its name."""
 
-    def register(job: Job) -> Job:
+    def enlist(job: Job) -> Job:
         COMMANDS[job] = options
         return job
 
-    return register
+    return enlist
 
 
 def option(name: str, **settings) -> Option:
@@ -70,8 +76,9 @@ URL = option("--url", required=True, help="JDBC URL of the database")
 
 @command(daily_files, REFRESH)
 def run(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Load the new daily files, then build the six marts."""
-    run_daily(warehouse, _new_feeds(warehouse, options), options.refresh)
+    """Load the new and the changed daily files, then build the six marts."""
+    with _feeds_to_load(warehouse, options) as feeds:
+        run_daily(warehouse, feeds, options.refresh)
     return run_report(warehouse)
 
 
@@ -84,21 +91,27 @@ _LOADS = {
 
 @command(daily_files, option("--mode", choices=_LOADS, default="strict"))
 def load(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Load the new daily files: strictly, with a quarantine, or restating daily revenue too."""
-    _LOADS[options.mode](warehouse, _new_feeds(warehouse, options))
+    """Load new and changed files: strictly, with a quarantine, or restating daily revenue too."""
+    with _feeds_to_load(warehouse, options) as feeds:
+        _LOADS[options.mode](warehouse, feeds)
     return loads.load_report(warehouse)
 
 
 @command(daily_files)
 def audit(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """List the faulty records of the new and the refused files, without loading anything."""
-    return faulty_records(warehouse, _unloaded_feeds(warehouse, options))
+    """List the faulty records of new, changed and refused files, without loading anything."""
+    unloaded = loads.pending_files(warehouse, _feeds(warehouse, options), lambda v: v.accepted)
+    return faulty_records(warehouse, unloaded)
 
 
 @command(daily_files)
 def retry(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Try the refused files again, after they were corrected or their parents have come."""
-    verdicts = loads.retry_refused(warehouse, _unloaded_feeds(warehouse, options))
+    loaded = {
+        entity: by_day.keys() - loads.refused_days(by_day)
+        for entity, by_day in loads.all_judged_files(warehouse).items()
+    }
+    verdicts = loads.retry_refused(warehouse, _feeds(warehouse, options, skip_days=loaded))
     return loads.verdict_report(warehouse.spark, verdicts)
 
 
@@ -126,6 +139,12 @@ def marts(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return mart_totals(warehouse, chosen)
 
 
+@command()
+def star(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Build or update the star schema of order items, customers, products and dates."""
+    return row_counts(warehouse, update_star(warehouse))
+
+
 @command(day_option("--first-day", default=date.min), day_option("--last-day", default=date.max))
 def dashboard(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Publish the dashboard tables for a period."""
@@ -190,17 +209,36 @@ def sample(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 @command(TARGET)
 def export(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Export the base tables as Parquet and CSV."""
+    """Export the base tables, marts and dashboard tables as Parquet and CSV, to fixed paths."""
     files = Export(warehouse.spark, options.target)
-    files.write(warehouse.shop())
+    files.write(warehouse.shop(), reporting_tables(warehouse))
     return content_totals(files.read("csv"))
 
 
+@command(TARGET, option("--schema", required=True, help="the catalog schema to publish in"))
+def register(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Publish the marts and dashboard tables in the session's catalog, under their own names."""
+    tables = reporting_tables(warehouse)
+    if not tables:
+        raise MissingTableError(f"no mart or dashboard table in {warehouse.location}")
+    return column_totals(publish_by_name(warehouse.spark, tables, options.schema, options.target))
+
+
+@command(URL)
+def mirror(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Upsert the rows loaded since the last time into a SQL database with foreign keys."""
+    database = Database(warehouse.spark, options.url, foreign_keys=True)
+    open_without_orphans(warehouse)
+    mirror_tables(warehouse, database)
+    return mirror_report(warehouse, database)
+
+
 @command(URL)
 def append(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Append the base tables to a SQL database."""
-    append_shop(warehouse.shop(), Database(warehouse.spark, options.url))
-    return content_totals(warehouse.shop())
+    database = Database(warehouse.spark, options.url)
+    append_shop(warehouse.shop(), database)
+    return content_totals(Shop(database.read))
 
 
 @command(URL, TARGET)
@@ -210,16 +248,10 @@ def publish(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return publish_shop(warehouse.shop(), options.target, database, configured_bulk_load(database))
 
 
-def _new_feeds(warehouse: Warehouse, options: Namespace) -> Feeds:
-    return _feeds(warehouse, options, skip_days=loads.all_judged_files(warehouse))
-
-
-def _unloaded_feeds(warehouse: Warehouse, options: Namespace) -> Feeds:
-    loaded = {
-        entity: [day for day, verdict in by_day.items() if verdict.accepted]
-        for entity, by_day in loads.all_judged_files(warehouse).items()
-    }
-    return _feeds(warehouse, options, skip_days=loaded)
+def _feeds_to_load(warehouse: Warehouse, options: Namespace) -> AbstractContextManager[Feeds]:
+    if options.feeds:
+        return nullcontext(read_feeds(warehouse.spark, options.feeds))
+    return touched_drops(warehouse, options.csv, options.drop_date)
 
 
 def _feeds(

@@ -78,8 +78,9 @@ def publish_shop(shop: Shop, stage: str, database: Database, load: BulkLoad) ->
 
         def fill(entity: Entity) -> tuple[str, int, int]:
             folder = Folder(spark, f"{run}/{entity.name}")
+            staged = database.count_fitting(entity, shop[entity])
             files = load.run(shop[entity], folder, database, incoming[entity])
-            staged, loaded = shop[entity].count(), database.count(incoming[entity])
+            loaded = database.count(incoming[entity])
             if loaded != staged:
                 raise RuntimeError(f"{entity.name}: {staged} rows staged, but {loaded} loaded")
             return entity.name, files, loaded

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.devdata.generator import Generator
+from ordermill.ingest.load import load_feeds
 from ordermill.kpis.queries import REPORTING_PERIOD
 from ordermill.model import Shop
 from ordermill.operators.frames import union_all
-from ordermill.plans.daily_run import run_daily, run_report
+from ordermill.plans.daily_run import build_due_marts, run_daily, run_report
 from ordermill.plans.dashboard import publish_dashboard
+from ordermill.plans.mirror import mirror_report, mirror_tables, open_without_orphans
+from ordermill.plans.named_tables import publish_by_name, reporting_tables
 from ordermill.plans.publish import append_shop, configured_bulk_load, publish_shop
 from ordermill.plans.seed import seed_report, seed_warehouse
-from ordermill.quality.copies import content_totals, row_counts
-from ordermill.session import new_folder
+from ordermill.quality.copies import column_totals, content_totals, row_counts
+from ordermill.session import materialize_sized, new_folder
 from ordermill.sinks.database import configured_database
 from ordermill.sinks.exports import FORMATS, Export
 from ordermill.sinks.warehouse import Warehouse, scratch_warehouse
@@ -56,6 +61,17 @@ def append_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_totals(Shop(database.read)).drop("blank_cells", "latest_time")
 
 
+def upsert_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content totals of each table in a database with foreign keys, after the daily files."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    database = configured_database(spark, foreign_keys=True)
+    open_without_orphans(warehouse)
+    mirror_tables(warehouse, database)
+    load_feeds(warehouse, read_feeds(spark, data_dir))
+    mirror_tables(warehouse, database)
+    return mirror_report(warehouse, database)
+
+
 def publish_to_cloud_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows of each table, after staging it and bulk-loading the session's database."""
     database, stage = configured_database(spark), new_folder(spark, "stage")
@@ -66,3 +82,19 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each dashboard table, after publishing them all for the reporting period."""
     warehouse = scratch_warehouse(spark, data_dir)
     return row_counts(warehouse, publish_dashboard(warehouse, REPORTING_PERIOD))
+
+
+def publish_named_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader finds in each mart by its catalog name, before the daily loads and after."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    schema, location = f"marts_{uuid.uuid4().hex}", new_folder(spark, "marts")
+
+    def publish(edition: int) -> DataFrame:
+        build_due_marts(warehouse, refresh=True)
+        found = column_totals(publish_by_name(spark, reporting_tables(warehouse), schema, location))
+        labels = (f"{edition} AS edition", "table_name AS mart")
+        return materialize_sized(found.selectExpr(*labels, "* EXCEPT (table_name)"))
+
+    before_loads = publish(1)
+    load_feeds(warehouse, read_feeds(spark, data_dir))
+    return before_loads.union(publish(2))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -10,6 +11,7 @@ from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.model import DATE, INTEGER, MONEY, TEXT, TIMESTAMP, DuplicateKeyError, Entity
 from ordermill.session import is_local, new_folder
@@ -17,6 +19,7 @@ from ordermill.sinks.files import Folder
 
 URL_SETTING = "spark.ordermill.jdbc.url"
 LOGIN_SETTINGS = {"user": "spark.ordermill.jdbc.user", "password": "spark.ordermill.jdbc.password"}
+TEXT_TYPE_SETTINGS = ("spark.ordermill.jdbc.keyType", "spark.ordermill.jdbc.textType")
 
 _COLUMN_TYPES = {DATE: "DATE", TIMESTAMP: "TIMESTAMP", INTEGER: "INTEGER", MONEY: "DECIMAL(18, 2)"}
 
@@ -32,7 +35,9 @@ _BATCH_ROWS = 10_000
 class Database:
     """A database that is read and written over at most `connections` connections at a time.
 
-    The login comes from `properties`, or else from the session's `LOGIN_SETTINGS`.
+    The login comes from `properties`, or else from the session's `LOGIN_SETTINGS`. The session's
+    `TEXT_TYPE_SETTINGS` name the column types of keys and of other text, if the usual ones will not
+    do. With `foreign_keys`, new tables are created so that the database itself rejects orphans.
     """
 
     def __init__(
@@ -41,6 +46,7 @@ class Database:
         url: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
+        foreign_keys: bool = False,
     ):
         self.spark = spark
         self.url = url
@@ -49,21 +55,57 @@ class Database:
         self._properties = {name: value for name, value in login.items() if value}
         self._properties.update(properties or {})
         self._connections = connections
+        self._foreign_keys = foreign_keys
+        defaults = _TEXT_TYPES.get(self.dialect, _USUAL_TEXT_TYPES)
+        self._key_type, self._text_type = map(spark.conf.get, TEXT_TYPE_SETTINGS, defaults)
 
     def append(self, entity: Entity, rows: DataFrame) -> None:
-        """Insert all of `rows` or, if the table already has one of their keys, none.
+        """Insert all of `rows` or, if the table already has one of their keys, none."""
+        with self._uploaded(entity, rows) as incoming:
+            self.execute(f"INSERT INTO {entity.name} SELECT * FROM {incoming}")
+
+    def upsert(self, entity: Entity, rows: DataFrame) -> None:
+        """Insert the rows whose key is new and overwrite the others, all of them or none."""
+        with self._uploaded(entity, rows) as incoming:
+            statements = _on_conflict if self.dialect == "postgresql" else _update_then_insert
+            self.execute(*statements(entity, incoming))
+
+    def count_fitting(self, entity: Entity, rows: DataFrame) -> int:
+        """Count `rows`, and raise `ValueError` if some text is longer than its column allows.
+
+        Lengths are taken in bytes, as the strictest databases do; some others would cut the text.
+        """
+        limits = {
+            name: int(found[1])
+            for name, kind in self._column_types(entity).items()
+            if name in entity.columns_of(TEXT) and (found := re.search(r"\((\d+)\)", kind))
+        }
+        count, *longest = rows.select(
+            F.count("*"), *(F.zeroifnull(F.max(F.octet_length(name))) for name in limits)
+        ).first()
+        for (name, limit), length in zip(limits.items(), longest):
+            if length > limit:
+                raise ValueError(
+                    f"{entity.name}.{name} has text of {length} bytes, but room for {limit};"
+                    f" name a wider type in {' or '.join(TEXT_TYPE_SETTINGS)}"
+                )
+        return count
+
+    @contextmanager
+    def _uploaded(self, entity: Entity, rows: DataFrame) -> Iterator[str]:
+        """A side table with exactly these rows, to be moved in one transaction.
 
         Tasks commit one by one, and a task that is run again after its executor was lost may
-        commit twice. So they fill a side table, which is counted and then moved in one transaction.
+        commit twice. So the side table is counted, and filled anew if that has happened.
         """
+        expected = self.count_fitting(entity, rows)
         self.create_if_absent(entity)
-        expected = rows.count()
         writer = rows.write.options(numPartitions=self._connections, batchsize=_BATCH_ROWS)
         for _ in range(_UPLOAD_ATTEMPTS):
             with self.side_table(entity) as incoming:
                 writer.jdbc(self.url, incoming, "append", self._properties)
                 if self.count(incoming) == expected:
-                    self.execute(f"INSERT INTO {entity.name} SELECT * FROM {incoming}")
+                    yield incoming
                     return
         raise RuntimeError(f"could not upload exactly the {expected} rows of {entity.name}")
 
@@ -76,20 +118,34 @@ class Database:
         return rows.toDF(*entity.columns)
 
     def create_if_absent(self, entity: Entity) -> None:
+        if self._count_metadata("getTables", entity, None):
+            return
+        parts = [_column_list(self._column_types(entity)), f"PRIMARY KEY ({entity.key})"]
+        for parent in self._referenced(entity):
+            self.create_if_absent(parent)
+            parts.append(f"FOREIGN KEY ({parent.key}) REFERENCES {parent.name} ({parent.key})")
+        self.execute(f"CREATE TABLE {entity.name} ({', '.join(parts)})")
+
+    def count_foreign_keys(self, entity: Entity) -> int:
+        return self._count_metadata("getImportedKeys", entity)
+
+    def _count_metadata(self, listing: str, entity: Entity, *arguments) -> int:
         with self._connect() as connection:
             catalog = connection.getMetaData()
             name = entity.name.upper() if catalog.storesUpperCaseIdentifiers() else entity.name
-            with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
-                if found.next():
-                    return
-        columns = self._column_list(entity)
-        self.execute(f"CREATE TABLE {entity.name} ({columns}, PRIMARY KEY ({entity.key}))")
+            found = getattr(catalog, listing)(None, connection.getSchema(), name, *arguments)
+            with closing(found):
+                return sum(iter(found.next, False))
 
     @contextmanager
     def side_table(self, entity: Entity) -> Iterator[str]:
         """The name of a new, empty table with the entity's columns, which is dropped afterwards."""
         name = f"{entity.name}_incoming_{uuid.uuid4().hex[:8]}"
-        self.execute(f"CREATE TABLE {name} ({self._column_list(entity)})")
+        types = self._column_types(entity)
+        if self.dialect == "derby":
+            # Spark sends Derby a null text as a CLOB, which no other type of column takes.
+            types |= dict.fromkeys(entity.columns_of(TEXT)[1:], "CLOB")
+        self.execute(f"CREATE TABLE {name} ({_column_list(types)})")
         try:
             yield name
         finally:
@@ -121,11 +177,14 @@ class Database:
         from_here = ["1 = 1", *(f"{key} >= '{cut}'" for cut in cuts), "1 = 0"]
         return [f"{start} AND NOT ({end})" for start, end in pairwise(from_here)]
 
-    def _column_list(self, entity: Entity) -> str:
-        key_type, text_type = _TEXT_TYPES.get(self.dialect, _USUAL_TEXT_TYPES)
-        types = {TEXT: text_type, **_COLUMN_TYPES}
-        others = (f"{field.name} {types[field.dataType]}" for field in entity.schema.fields[1:])
-        return ", ".join([f"{entity.key} {key_type} NOT NULL", *others])
+    def _column_types(self, entity: Entity) -> dict[str, str]:
+        """The type of each column. Text that refers to a parent must have the type of its key."""
+        types = {f.name: _COLUMN_TYPES.get(f.dataType, self._text_type) for f in entity.schema}
+        types |= {parent.key: self._key_type for parent in self._referenced(entity)}
+        return types | {entity.key: f"{self._key_type} NOT NULL"}
+
+    def _referenced(self, entity: Entity) -> tuple[Entity, ...]:
+        return entity.parents if self._foreign_keys else ()
 
     def _value(self, query: str) -> str:
         with self._connect() as connection, closing(connection.createStatement()) as cursor:
@@ -140,17 +199,40 @@ class Database:
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
 
-def configured_database(spark: SparkSession) -> Database:
+def _column_list(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
+def _on_conflict(entity: Entity, incoming: str) -> list[str]:
+    updates = ", ".join(f"{name} = excluded.{name}" for name in entity.attributes)
+    insert = f"INSERT INTO {entity.name} SELECT * FROM {incoming}"
+    return [f"{insert} ON CONFLICT ({entity.key}) DO UPDATE SET {updates}"]
+
+
+def _update_then_insert(entity: Entity, incoming: str) -> list[str]:
+    """An upsert in SQL that any database has. Derby's MERGE damages long text."""
+    table, key = entity.name, entity.key
+    same_key = f"WHERE {incoming}.{key} = {table}.{key}"
+    updates = ", ".join(f"{c} = (SELECT {c} FROM {incoming} {same_key})" for c in entity.attributes)
+    return [
+        f"CREATE UNIQUE INDEX {incoming}_key ON {incoming} ({key})",
+        f"UPDATE {table} SET {updates} WHERE {key} IN (SELECT {key} FROM {incoming})",
+        f"""INSERT INTO {table} SELECT * FROM {incoming}
+            WHERE NOT EXISTS (SELECT 1 FROM {table} {same_key})""",
+    ]
+
+
+def configured_database(spark: SparkSession, foreign_keys: bool = False) -> Database:
     """The database that the session names, or a new embedded one if the session is local.
 
     An embedded database opens no port, so only tasks in this very JVM can reach it.
     """
     if url := spark.conf.get(URL_SETTING, None):
-        return Database(spark, url)
+        return Database(spark, url, foreign_keys=foreign_keys)
     folder = Folder(spark, new_folder(spark, "database"))
     if not (is_local(spark) and folder.is_on_local_disk):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     path = urlparse(folder.location).path
     folder.create()
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    return Database(spark, f"jdbc:derby:{path}/shop;create=true")
+    return Database(spark, f"jdbc:derby:{path}/shop;create=true", foreign_keys=foreign_keys)

@@ -1,18 +1,13 @@
-"""Copies of the four tables as Parquet and CSV files, for use outside the warehouse."""
+"""Copies of tables as Parquet and CSV files, for use outside the warehouse."""
 
 from __future__ import annotations
 
-import logging
-import uuid
-from itertools import product
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.model import ENTITIES, Entity, Shop
-from ordermill.session import in_parallel
-from ordermill.sinks.files import CommitLog, Folder
-
-log = logging.getLogger(__name__)
+from ordermill.sinks.outlet import Outlet
 
 # Spark's defaults would escape with backslashes, drop a NUL character beside a quote, trim spaces
 # and cut times to milliseconds.
@@ -32,46 +27,31 @@ FORMATS = {"parquet": {}, "csv": _CSV_OPTIONS}
 
 
 class Export:
-    """The export at `location`: one folder per table and format.
-
-    A new export replaces the earlier one as a whole, by a commit that points to its folders.
-    Whoever is still reading the earlier files can finish.
-    """
+    """The export at `location`: a table always lies in `<location>/<format>/<table>`."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._folder = Folder(spark, location)
-        self._log = CommitLog(self._folder)
-
-    def write(self, shop: Shop) -> None:
-        """Export all tables. Of two exports that overlap in time, the one to finish last fails."""
-        run = f"export-{uuid.uuid4().hex}"
-
-        def write_copy(copy: tuple[Entity, str]) -> None:
-            entity, file_format = copy
-            writer = shop[entity].write.options(**FORMATS[file_format])
-            writer.save(self._path(run, entity, file_format), file_format)
-
-        replaced = self._log.current().get("folder", "nothing")
-        in_parallel(self.spark, write_copy, product(ENTITIES, FORMATS))
-        self._log.publish({"folder": run})
-        log.info("exported to %s/%s, which replaces %s", self._folder.location, run, replaced)
+        self._outlet = Outlet(spark, location)
+
+    def write(self, shop: Shop, others: Mapping[str, DataFrame] | None = None) -> None:
+        """Export the four base tables and any `others`, each in place of its earlier copy."""
+        tables = {entity.name: shop[entity] for entity in ENTITIES} | dict(others or {})
+        self._outlet.replace(
+            {
+                f"{file_format}/{name}": rows.write.format(file_format).options(**options)
+                for name, rows in tables.items()
+                for file_format, options in FORMATS.items()
+            }
+        )
 
     def path(self, entity: Entity, file_format: str) -> str:
-        """The folder that holds the current copy of a table in one format."""
-        current = self._log.current()
-        if not current:
-            raise FileNotFoundError(f"nothing has been exported to {self._folder.location}")
-        return self._path(current["folder"], entity, file_format)
+        return self._outlet.path(f"{file_format}/{entity.name}")
 
     def read(self, file_format: str) -> Shop:
-        """The current copies in one format. In CSV an empty string reads back as null."""
+        """The base tables in one format. In CSV an empty string reads back as null."""
 
         def read_copy(entity: Entity) -> DataFrame:
             path = self.path(entity, file_format)
             return self.spark.read.load(path, file_format, entity.schema, **FORMATS[file_format])
 
         return Shop(read_copy)
-
-    def _path(self, run: str, entity: Entity, file_format: str) -> str:
-        return f"{self._folder.location}/{run}/{file_format}/{entity.name}"

@@ -8,7 +8,7 @@ from ordermill.plans.publish import DERBY_IMPORT, BulkLoad, append_shop, publish
 from ordermill.sinks.database import Database, configured_database
 from ordermill.sinks.exports import Export
 from tests.awkward_shop import TABLES
-from tests.support import assert_same_rows, make_shop, make_table, rows_of
+from tests.support import assert_same_rows, make_shop, make_table, rows_of, settings
 
 NEW_PRODUCT = ("it's new", "S-9", "Lamp", "Home", "1.00")
 
@@ -29,6 +29,32 @@ def test_exports_hold_every_value_and_a_rerun_replaces_them(spark, shop, tmp_pat
         assert_same_rows(export.read("csv")[entity].collect(), blank_as_null)
 
 
+def test_a_plain_reader_of_the_fixed_path_sees_only_the_last_good_export(spark, shop, tmp_path):
+    for numbers in (spark.range(3), spark.range(7, 8)):
+        Export(spark, str(tmp_path)).write(shop, {"numbers": numbers})
+    with pytest.raises(Exception, match="is not true"):
+        failing = spark.range(2).where("assert_true(id = 0) IS NULL")
+        Export(spark, str(tmp_path)).write(make_shop(spark, {}), {"numbers": failing})
+    assert rows_of(spark.read.parquet(f"{tmp_path}/parquet/numbers")) == [(7,)]
+    assert rows_of(spark.read.csv(f"{tmp_path}/csv/numbers", header=True)) == [("7",)]
+    assert spark.read.parquet(f"{tmp_path}/parquet/products").count() == len(TABLES[PRODUCTS])
+
+
+def test_a_folder_with_other_files_is_not_exported_to(spark, shop, tmp_path):
+    (tmp_path / "csv").mkdir()
+    with pytest.raises(FileExistsError):
+        Export(spark, str(tmp_path)).write(shop)
+    assert [path.name for path in tmp_path.rglob("*")] == ["csv"]
+
+
+def test_text_that_is_too_long_for_its_column_is_refused_before_the_upload(spark, shop):
+    with settings(spark, {"spark.ordermill.jdbc.textType": "VARCHAR(100)"}):
+        database = configured_database(spark)
+    database.append(PRODUCTS, shop.products)
+    with pytest.raises(ValueError, match="customers.name has text of 40000 bytes"):
+        database.append(CUSTOMERS, shop.customers)
+
+
 def test_another_csv_reader_gets_the_exported_text_back(spark, shop, tmp_path):
     export = Export(spark, str(tmp_path))
     export.write(shop)

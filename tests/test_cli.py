@@ -62,6 +62,25 @@ def test_the_same_files_are_dropped_day_after_day(ordermill, tmp_path):
     assert ordermill("sql", warehouse, leaders) == [("Ana, Ltd", Decimal(30))]
 
 
+def test_a_late_part_and_a_correction_load_and_an_unchanged_rerun_writes_nothing(
+    ordermill, tmp_path
+):
+    warehouse, day = tmp_path / "warehouse", tmp_path / "raw" / "products" / "2026-01-01"
+    day.mkdir(parents=True)
+
+    def prices_after(**parts: str):
+        for name, record in parts.items():
+            (day / f"{name}.csv").write_text(f"header\n{record}\n")
+        ordermill("load", warehouse, "--csv", tmp_path / "raw")
+        return dict(ordermill("sql", warehouse, "SELECT products_id, price FROM products"))
+
+    assert prices_after(a="p1,S,Mug,Home,10") == {"p1": 10}
+    assert prices_after(a="p1,S,Mug,Home,11", b="p2,S,Cup,Home,2") == {"p1": 11, "p2": 2}
+    written = sorted(warehouse.rglob("*"))
+    assert prices_after() == {"p1": 11, "p2": 2}
+    assert sorted(warehouse.rglob("*")) == written
+
+
 def test_revenue_is_restated_on_a_day_with_only_one_file(ordermill, tmp_path):
     warehouse = tmp_path / "warehouse"
     for day, files in {"2026-01-01": FIRST_DAY, "2026-01-02": {"order_items": THREE_MUGS}}.items():
@@ -125,6 +144,12 @@ def test_commands_that_read_the_base_tables(spark, ordermill, small_data, tmp_pa
     assert all(0 < sampled[name] < rows for name, rows in exported.items())
     assert len(report("check")) == 7
     assert [row.mart for row in report("marts", "--only", "top_products")] == ["top_products"]
+    named = report("register", "--schema", "cli_marts", "--target", tmp_path / "named")
+    assert set(row_counts(named)) == {"sales_summary", "top_products"}
+    report("export", "--target", tmp_path / "files")
+    assert (tmp_path / "files" / "csv" / "top_products").is_dir()
+    assert row_counts(report("mirror", "--url", configured_database(spark).url)) == exported
+    assert row_counts(report("star"))["fact_order_items"] == exported["order_items"]
     streamed = report("stream", "hourly_orders", "daily_revenue", "--source", small_data)
     assert set(row_counts(streamed)) == {"hourly_orders", "live_daily_revenue"}
 
