@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import is_one_of
 from ordermill.ingest.records import daily_versions
-from ordermill.ingest.vetting import vet_feed
+from ordermill.ingest.vetting import fingerprints, vet_feed
 from ordermill.model import Entity
 from ordermill.operators.frames import union_all
+from ordermill.operators.keyed import upsert
 from ordermill.sinks.catalog import Table
 from ordermill.sinks.warehouse import Warehouse
 
@@ -43,29 +44,42 @@ def history_table(warehouse: Warehouse, entity: Entity) -> Table:
 def update_history(warehouse: Warehouse, feed: DataFrame, entity: Entity) -> DataFrame:
     """Extend the stored history of customers or products by the new files, and return it.
 
-    Only the keys that those files hold are rewritten. A file older than one already in the history
-    makes it start over from its opening versions, and `feed` must then have all earlier files too.
+    As in the loads, a refused file counts once it is corrected, and a changed file overwrites its
+    earlier delivery. Only the keys that the new files hold are rewritten. But a file older than
+    one in the history makes it start over, and `feed` must then have all its files too.
     """
     table = history_table(warehouse, entity)
-    seen = table.notes.get("files", [])
-    vetted = vet_feed(feed.where(~is_one_of("drop_date", seen)), entity)
-    new_days = sorted(str(day) for day in vetted.verdicts)
-    files = sorted(seen + new_days)
+    taken = table.notes.get("fingerprints", {})
+    offered = {str(day): found for day, found in fingerprints(feed).items()} if taken else {}
+    unchanged = [day for day in taken if offered.get(day) == taken[day]]
+    vetted = vet_feed(feed.where(~is_one_of("drop_date", unchanged)), entity)
+    new = {str(day): v.fingerprint for day, v in vetted.verdicts.items() if v.accepted}
 
     def history(known: DataFrame, records: DataFrame) -> DataFrame:
         arriving = daily_versions(records, entity).withColumnRenamed("drop_date", "valid_from")
-        return versions(union_all([known, arriving]), entity)
+        if not table.exists:
+            return versions(union_all([known, arriving]), entity)
+        states = known.select(*arriving.columns)
+        return versions(upsert(states, arriving, [entity.key, "valid_from"]), entity)
 
     if not table.exists:
-        table.replace(history(warehouse.opening[entity], vetted.accepted), files=files)
-    elif files != seen + new_days:
-        everything = vet_feed(feed, entity)
-        if absent := sorted(set(seen) - {str(day) for day in everything.verdicts}):
+        opening = _before_any_file(warehouse, entity)
+        table.replace(history(opening, vetted.accepted), fingerprints=new)
+    elif new and taken and min(new) < max(taken):
+        if absent := sorted(taken.keys() - offered.keys()):
             raise ValueError(f"a late {entity.name} file also needs the files of {absent}")
-        opening = table.read().where("valid_from IS NULL").select(*entity.columns)
-        table.replace(history(opening, everything.accepted), files=files)
-    elif new_days:
+        everything = vet_feed(feed, entity).accepted
+        table.replace(history(table.read(), everything), fingerprints=taken | new)
+    elif new:
         touched = table.look_up(vetted.accepted.select(entity.key).distinct())
-        known = touched.select(*entity.columns, "valid_from")
-        table.add(history(known, vetted.accepted), files=files)
+        table.add(history(touched, vetted.accepted), fingerprints=taken | new)
     return table.read()
+
+
+def _before_any_file(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The opening rows, and the stored ones that were inserted rather than loaded."""
+    table = warehouse.base_table(entity)
+    if not table.exists:
+        return warehouse.opening[entity]
+    inserted = table.read_with_replaced().where("drop_date IS NULL").select(*entity.columns)
+    return upsert(warehouse.opening[entity], inserted, [entity.key])

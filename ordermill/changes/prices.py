@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import TOTAL_TYPE
 from ordermill.ingest.records import POSITION, daily_versions, well_formed
 from ordermill.model import ORDER_ITEMS, ORDERS, PRODUCTS, Entity, Shop
-from ordermill.operators.frames import join_summary
-from ordermill.operators.keyed import last_per_key, upsert, valid_on, validity_periods
-from ordermill.session import in_parallel, materialize
+from ordermill.operators.frames import join_summary, union_all
+from ordermill.operators.keyed import last_per_key, upsert
+from ordermill.session import in_parallel, materialize, materialize_sized
 from ordermill.sources.parquet import Feeds
 
 
@@ -44,8 +44,8 @@ def product_changes(products: DataFrame, accepted: DataFrame) -> DataFrame:
 def mispriced_lines(shop: Shop, feeds: Feeds) -> DataFrame:
     """The current order lines whose price is not the list price in force on the order's day.
 
-    Every well-formed record counts, whether or not its file would load. List prices become
-    validity periods, at most one per product and day, so this as-of lookup is an equi-join.
+    Every well-formed record counts, whether or not its file would load. The price is found once
+    for each product and day that has orders, so an item meets one row however long the history is.
     """
     needed = {
         PRODUCTS: ["products_id", "price"],
@@ -64,13 +64,11 @@ def mispriced_lines(shop: Shop, feeds: Feeds) -> DataFrame:
         upsert(shop[entity].select(*needed[entity]), changes[entity], [entity.key])
         for entity in (ORDERS, ORDER_ITEMS)
     )
-    list_prices = validity_periods(
-        shop.products.select(*needed[PRODUCTS]), changes[PRODUCTS], "products_id", "drop_date"
-    )
     dated = orders.selectExpr("order_id", "CAST(order_date AS DATE) AS order_day").dropna()
+    lines = materialize_sized(items.join(dated, "order_id").drop("order_id"))
+    prices = prices_in_force(lines, shop.products, changes[PRODUCTS])
     return (
-        join_summary(items.join(dated, "order_id"), list_prices, "products_id")
-        .where(valid_on("order_day"))
+        join_summary(lines, prices, ["products_id", "order_day"])
         .where("unit_price <> price")
         .selectExpr(
             "order_item_id",
@@ -81,3 +79,22 @@ def mispriced_lines(shop: Shop, feeds: Feeds) -> DataFrame:
             f"CAST(unit_price - price AS {TOTAL_TYPE}) AS price_gap",
         )
     )
+
+
+def prices_in_force(lines: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `price` for each distinct product and `order_day` of `lines`.
+
+    `changes` has at most one price per product and `drop_date`, so the calendar bounds the window.
+    """
+    events = [
+        products.select("products_id", "price"),
+        changes.selectExpr("products_id", "price", "drop_date AS order_day"),
+        lines.select("products_id", "order_day").distinct().withColumn("is_asked", F.lit(True)),
+    ]
+    so_far = Window.partitionBy("products_id").orderBy("order_day", "is_asked")
+    return (
+        union_all(events)
+        .withColumn("price", F.last("price", ignorenulls=True).over(so_far))
+        .where("is_asked")
+        .drop("is_asked")
+    )

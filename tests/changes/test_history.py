@@ -2,10 +2,11 @@ import pytest
 
 from ordermill.changes.history import update_history
 from ordermill.changes.sql import CUSTOMER_HISTORY
+from ordermill.ingest.load import load_feeds
 from ordermill.model import CUSTOMERS
 from ordermill.sinks.warehouse import Warehouse, scratch_warehouse
 from ordermill.sources.parquet import read_feed
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, make_feed, make_shop, rows_of
 
 
 @pytest.mark.parametrize("first_run", ["day(drop_date) <= 3", "day(drop_date) <> 3"])
@@ -29,3 +30,29 @@ def test_a_late_file_never_costs_versions_that_are_already_stored(spark, awkward
         update_history(without_opening, feed.where("day(drop_date) = 3"), CUSTOMERS)
     history = update_history(without_opening, feed, CUSTOMERS)
     assert_matches_sql(history, CUSTOMER_HISTORY, awkward_data)
+
+
+def names_by_version(warehouse, files):
+    """The records are made up; one without a date is deliberately corrupted."""
+    feed = make_feed(warehouse.spark, files)
+    load_feeds(warehouse, {CUSTOMERS: feed})
+    history = update_history(warehouse, feed, CUSTOMERS)
+    current = history.where("is_current").select(*CUSTOMERS.columns)
+    assert rows_of(current) == rows_of(warehouse.shop().customers)
+    return rows_of(history.select("customer_id", "version_no", "name"))
+
+
+def test_inserted_rows_are_the_first_versions(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    seeded = [(key, "Ana", "", "2026-01-01", "", "", "") for key in ("c1", "c2")]
+    warehouse.insert(make_shop(spark, {CUSTOMERS: seeded}))
+    found = names_by_version(warehouse, {1: ["c1,Anna,,2026-01-01,,,"]})
+    assert found == [("c1", 1, "Ana"), ("c1", 2, "Anna"), ("c2", 1, "Ana")]
+
+
+def test_history_follows_a_file_that_is_refused_and_then_corrected_twice(spark, tmp_path):
+    warehouse, first = Warehouse(spark, str(tmp_path)), {1: ["c1,Ana,,2026-01-01,,,"]}
+    assert names_by_version(warehouse, first | {2: ["c1,Anna,,,,,"]}) == [("c1", 1, "Ana")]
+    for name in ("Anna", "Anne"):
+        found = names_by_version(warehouse, first | {2: [f"c1,{name},,2026-01-01,,,"]})
+        assert found == [("c1", 1, "Ana"), ("c1", 2, name)]
