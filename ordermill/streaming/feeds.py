@@ -2,57 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import line_value, sum_or_zero
-from ordermill.ingest.records import POSITION, parse_records, rejected, well_formed
+from ordermill.ingest.load import stage_upsert
+from ordermill.ingest.records import POSITION, faultless, parse_records, rejected, well_formed
 from ordermill.model import ORDER_ITEMS, ORDERS, Entity
 from ordermill.operators.frames import union_all
 from ordermill.operators.keyed import last_per_key
-from ordermill.session import in_parallel, materialize
+from ordermill.operators.tiles import tiled_join
+from ordermill.session import in_parallel, materialize, materialize_sized
 from ordermill.sinks.catalog import Snapshot, Table
-from ordermill.sinks.warehouse import ALWAYS_KNOWN
 from ordermill.streaming.runner import Streams
 
+# The counted items are stored in the order of this many hash buckets of their ids.
+_ITEM_BUCKETS = 4096
+
 
 def follow_table(streams: Streams, feed: DataFrame, entity: Entity) -> Table:
     """Upsert a feed into its base table, and append malformed records to `<entity>_quarantine`.
 
-    The query's state remembers each key's latest record, so a late one never overwrites it and no
-    batch has to read the table. The stream must therefore be the table's only writer.
+    A record competes with the stored row by their positions in the feed, so a late one overwrites
+    neither what this stream nor what a batch load has written from a later record.
     """
     warehouse = streams.warehouse
     table, quarantine = warehouse.base_table(entity), warehouse.table(f"{entity.name}_quarantine")
-    malformed = rejected(parse_records(feed, entity), entity)
-    streams.start(quarantine.name, malformed, lambda batch: [quarantine.stage(batch)])
-
     if not table.exists:
         table.replace(warehouse.rows_with_lineage(entity))
-    latest = last_per_key(well_formed(feed, entity), [entity.key], POSITION)
-    rows = latest.selectExpr("*", ALWAYS_KNOWN)
-    streams.start(table.name, rows, lambda changed: [table.stage(changed)], mode="update")
+
+    def upsert(batch: DataFrame) -> list[Snapshot]:
+        parsed = materialize(batch)
+        upserted = stage_upsert(warehouse, entity, faultless(parsed, entity))
+        return [upserted, quarantine.stage(rejected(parsed, entity))]
+
+    streams.start(table.name, parse_records(feed, entity), upsert)
     return table
 
 
 def archive_distinct(streams: Streams, feed: DataFrame, entity: Entity) -> Table:
     """Append each distinct well-formed record to `<entity>_archive`, however often it is resent.
 
-    `dropDuplicates` would send every copy of a record to one task. An aggregate folds the copies
-    before the shuffle, and a record is new in the one batch that is both its first and its last.
+    The archive itself is the state. It is cut down to the batch's records before anything is
+    shuffled, and copies within the batch are folded before their shuffle.
     """
     archive = streams.warehouse.table(f"{entity.name}_archive")
-    sightings = (
-        well_formed(feed, entity)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*entity.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    )
 
-    def append_new(seen: DataFrame) -> list[Snapshot]:
-        return [archive.stage(seen.where("is_new").drop("is_new"))]
+    def append_new(batch: DataFrame) -> list[Snapshot]:
+        if not archive.exists:
+            return [archive.stage(batch.distinct())]
+        arrived = materialize_sized(batch.distinct())
+        known = archive.read().join(arrived, entity.columns, "left_semi")
+        return [archive.stage(arrived.join(known, entity.columns, "left_anti"))]
 
-    streams.start(archive.name, sightings, append_new, mode="update")
+    streams.start(archive.name, well_formed(feed, entity), append_new)
     return archive
 
 
@@ -60,7 +63,9 @@ def follow_product_units(streams: Streams, feed: DataFrame) -> Table:
     """Keep lines and units per product; a corrected item first takes back what it had added.
 
     The job keeps its own copy of the items as it has counted them, so later changes to the base
-    table cannot upset it. A product that loses its last item stays in the table with no lines.
+    table cannot upset it. The copy is clustered by a hash of the id, so that a small batch reads
+    only the Parquet pages of its own buckets. A product that loses its last item stays in the table
+    with no lines.
     """
     warehouse = streams.warehouse
     totals = warehouse.table("product_units", ["products_id"])
@@ -68,20 +73,37 @@ def follow_product_units(streams: Streams, feed: DataFrame) -> Table:
     columns = ["order_item_id", "products_id", "quantity", *POSITION]
     if not totals.exists:
         items = warehouse.rows_with_lineage(ORDER_ITEMS).select(*columns)
-        warehouse.commit(*_stage_all({totals: _sum_units(_units(items, sign=1)), counted: items}))
+        opening = {totals: _sum_units(_units(items, sign=1)), counted: _clustered(items)}
+        warehouse.commit(*_stage_all(opening))
 
     def apply(records: DataFrame) -> list[Snapshot]:
-        arrived = materialize(last_per_key(records, ["order_item_id"], POSITION))
-        moves = materialize(_before_and_after(counted.look_up(arrived), arrived))
+        arrived = materialize_sized(last_per_key(records, ["order_item_id"], POSITION))
+        moves = materialize(_before_and_after(counted_versions(counted, arrived), arrived))
         before, after = moves.select("before.*"), moves.select("after.*")
-        change = _sum_units(_units(before, sign=-1).union(_units(after, sign=1)))
+        change = materialize_sized(_sum_units(_units(before, sign=-1).union(_units(after, sign=1))))
         updated = _sum_units(change.union(totals.look_up(change)))
-        return _stage_all({totals: updated, counted: after})
+        return _stage_all({totals: updated, counted: _clustered(after)})
 
     streams.start(totals.name, well_formed(feed, ORDER_ITEMS).select(*columns), apply)
     return totals
 
 
+def counted_versions(counted: Table, arrived: DataFrame) -> DataFrame:
+    """The items of a batch as they were counted before. Only bucket numbers are collected."""
+    buckets = [bucket for (bucket,) in arrived.select(_item_bucket()).distinct().collect()]
+    in_batch = F.expr(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+    return counted.look_up(arrived, within=in_batch)
+
+
+def _item_bucket() -> Column:
+    return F.pmod(F.hash("order_item_id"), F.lit(_ITEM_BUCKETS)).alias("bucket")
+
+
+def _clustered(items: DataFrame) -> DataFrame:
+    bucketed = items.select("*", _item_bucket())
+    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+
+
 def _before_and_after(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrivals that follow the known version of their item (`after`), and that (`before`)."""
     item = F.struct(*arrived.columns)
@@ -111,7 +133,7 @@ def match_items_to_orders(
 
     A stream-to-stream join without a watermark would keep all records of an order in one state
     partition for ever. Here both sides are kept as Parquet instead; a batch reads only the days
-    near its own, and its joins are ordinary ones that adaptive execution can split.
+    near its own, and the pairs of a much resent order are cut into tiles for many tasks.
     """
     warehouse = streams.warehouse
     pairs = warehouse.table("order_item_pairs")
@@ -128,8 +150,8 @@ def match_items_to_orders(
             F.date_sub(F.lit(first), max_days_apart), F.date_add(F.lit(last), max_days_apart)
         )
         earlier = seen.read(default=arrived.limit(0)).where(in_reach)
-        new_pairs = _pairs(arrived, arrived.union(earlier), max_days_apart).union(
-            _pairs(earlier, arrived, max_days_apart)
+        new_pairs = record_pairs(arrived, arrived.union(earlier), max_days_apart).union(
+            record_pairs(earlier, arrived, max_days_apart)
         )
         return _stage_all({pairs: new_pairs, seen: arrived})
 
@@ -137,7 +159,7 @@ def match_items_to_orders(
     return pairs
 
 
-def _pairs(items_in: DataFrame, orders_in: DataFrame, reach: int) -> DataFrame:
+def record_pairs(items_in: DataFrame, orders_in: DataFrame, reach: int) -> DataFrame:
     """Pair the item records of one frame with the order records of another, `reach` days apart.
 
     Joining on a span of days as well keeps records of a much resent order from meeting those of
@@ -164,7 +186,7 @@ def _pairs(items_in: DataFrame, orders_in: DataFrame, reach: int) -> DataFrame:
         "status",
     )
     return (
-        items.join(orders, ["order_id", "span"])
+        tiled_join(items, orders, ["order_id", "span"])
         .where(f"abs(datediff(item_drop_date, order_drop_date)) <= {reach}")
         .select(
             "item_drop_date",

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.marts.definitions import itemised_sales
-from ordermill.model import ORDER_ITEMS
+from ordermill.model import Shop
+from ordermill.session import materialize_sized
 from ordermill.sinks.catalog import Snapshot, Table
 from ordermill.streaming.runner import Streams
 
 
 def follow_sales(streams: Streams, items: DataFrame) -> Table:
     """Append each arriving item, with its order, customer and product, to a sales mart."""
-    mart = streams.warehouse.table("live_sales_summary")
-    streams.start(mart.name, _sales(streams, items), lambda batch: [mart.stage(batch)])
+    warehouse = streams.warehouse
+    mart = warehouse.table("live_sales_summary")
+    streams.start(mart.name, items, lambda batch: [mart.stage(sales_of(batch, warehouse.shop()))])
     return mart
 
 
@@ -26,8 +28,8 @@ def follow_daily_revenue(streams: Streams, items: DataFrame) -> Table:
     """
     days = streams.warehouse.table("live_daily_revenue")
 
-    def add_up(sales: DataFrame) -> list[Snapshot]:
-        lines = sales.selectExpr(
+    def add_up(batch: DataFrame) -> list[Snapshot]:
+        lines = sales_of(batch, streams.warehouse.shop()).selectExpr(
             "CAST(order_date AS DATE) AS day", "total_value AS revenue", "1L AS line_count"
         )
         totals = (
@@ -37,9 +39,19 @@ def follow_daily_revenue(streams: Streams, items: DataFrame) -> Table:
         )
         return [days.stage_replacement(totals)]
 
-    streams.start(days.name, _sales(streams, items), add_up)
+    streams.start(days.name, items, add_up)
     return days
 
 
-def _sales(streams: Streams, items: DataFrame) -> DataFrame:
-    return itemised_sales(streams.warehouse.shop().replacing(ORDER_ITEMS, items))
+def sales_of(batch: DataFrame, shop: Shop) -> DataFrame:
+    """The sale lines of a batch of items; only their own orders, customers and products are joined.
+
+    Each step is stored, so Spark knows its size and broadcasts it to the next scan if it is small.
+    """
+    items = materialize_sized(batch)
+    orders = materialize_sized(shop.orders.join(items, "order_id", "left_semi"))
+    customers = shop.customers.join(orders, "customer_id", "left_semi")
+    products = shop.products.join(items, "products_id", "left_semi")
+    return itemised_sales(
+        Shop.of(customers=customers, products=products, orders=orders, order_items=items)
+    )

@@ -8,12 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordermill.ingest.load import load_feeds
 from ordermill.model import ORDER_ITEMS, ORDERS
 from ordermill.sinks.warehouse import Warehouse, scratch_warehouse
 from ordermill.sources.parquet import FEED_SCHEMA, feed_path, table_path
 from ordermill.streaming import feeds, orders, sales, sql
 from ordermill.streaming.runner import Streams, read_stream
-from tests.support import Stopped, arrow_table, assert_matches_sql, feed_rows, make_shop, rows_of
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    feed_rows,
+    make_feed,
+    make_shop,
+    rows_of,
+)
 
 PORTIONS = 3
 
@@ -66,6 +75,21 @@ def test_order_upsert(spark, medium_data, tmp_path):
     assert_matches_sql(table.catalog.table("orders_quarantine").read(), malformed, medium_data)
 
 
+def test_a_streamed_record_does_not_undo_a_later_batch_load(spark, tiny_data, tmp_path):
+    def files(day: int, status: str, *orders: str):
+        return {day: [f"{order},c1,2025-09-10 10:00:00,{status},card" for order in orders]}
+
+    warehouse = scratch_warehouse(spark, tiny_data)
+    load_feeds(warehouse, {ORDERS: make_feed(spark, files(5, "loaded", "o8", "o9"))})
+    streamed = feed_rows(files(1, "older", "o8") | files(6, "newer", "o9"))
+    pq.write_table(arrow_table(FEED_SCHEMA, streamed), tmp_path / "part.parquet")
+    streams = Streams(warehouse)
+    table = feeds.follow_table(streams, read_stream(spark, str(tmp_path), FEED_SCHEMA), ORDERS)
+    streams.wait()
+    found = table.read().where("order_id > 'o7'").selectExpr("status", "day(known_since)")
+    assert rows_of(found) == [("loaded", 1), ("newer", 5)]
+
+
 def test_dropping_resends(spark, medium_data, tmp_path):
     paths = [feed_path(medium_data, ORDER_ITEMS)]
     table = run_in_portions(
