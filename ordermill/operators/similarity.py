@@ -1,12 +1,12 @@
 """An exact Jaccard similarity join.
 
-Candidates come from prefix filtering (Xiao et al., 2008; Wang et al., 2012) and are thinned by a
-bitmap filter (Sandes et al., 2020). Neither ever drops a pair that is similar.
+Two sets are candidates if they share a signature: two of their rarer items that fall into the same
+hash class (Wang et al., 2016). Candidates are thinned by a bitmap filter (Sandes et al., 2020).
+Neither step ever drops a pair that is similar.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -29,15 +29,19 @@ def similar_sets(
     `members` has one row per `set_id` and `item`. The result also counts the `shared` items.
     """
     share = Fraction(str(threshold))
-    ranked = _rarest_first(members, min_size)
-    smaller, larger = _side(ranked, "a"), _side(ranked, "b")
+    ranked = rarest_first(members, min_size)
+    needed = _overlap_needed(share, "size_a", "size_b")
     return (
-        _candidates(smaller, larger, share, min_size, tile_rows)
-        .join(smaller.select("a", "item"), "a")
-        .join(larger.select("b", "item"), ["b", "item"])
+        meetings(ranked, share, min_size, tile_rows)
+        .where("(size_a, a) < (size_b, b)")
+        .where(_overlap_at_most() >= needed)
+        .select("a", "b", "size_a", "size_b")
+        .distinct()
+        .join(ranked.selectExpr("set_id AS a", "item"), "a")
+        .join(ranked.selectExpr("set_id AS b", "item"), ["b", "item"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= _overlap_needed(share, "size_a", "size_b"))
+        .where(F.col("shared") >= needed)
         .selectExpr(
             "least(a, b) AS a",
             "greatest(a, b) AS b",
@@ -47,34 +51,50 @@ def similar_sets(
     )
 
 
-def _candidates(
-    smaller: DataFrame, larger: DataFrame, share: Fraction, min_size: int, tile_rows: int
+def meetings(
+    ranked: DataFrame, share: Fraction, min_size: int, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """The pairs of a set `a` and a set `b` at least as large that may be similar.
+    """One row for each signature that a set `a` shares with a possibly larger set `b`.
 
-    With each set's items ordered from the rarest, two similar sets must agree twice among their
-    first few. The commonest items, which would pair almost everyone, come last and are never met.
+    If two sets share more items than there are classes, two of their rarest `classes + 1` shared
+    items are in one class. The number of classes grows with the smaller set, so signatures are
+    linear in a set's size. Buyers of a popular item meet only if they also share a rarer one.
     """
-    agreements = min(2, math.ceil(2 * min_size * share / (1 + share)))
-
-    def is_early(side: str, partner_size: str) -> Column:
-        may_differ = F.col(f"size_{side}") - _overlap_needed(share, f"size_{side}", partner_size)
-        return F.col(f"position_{side}") < may_differ + agreements
-
-    smallest_partner = f"greatest({min_size}, size_b * {share.numerator} DIV {share.denominator})"
-    meetings = tiled_join(
-        smaller.where(is_early("a", "size_a")),
-        larger.where(is_early("b", smallest_partner)),
-        ["item"],
-        tile_rows,
+
+    def level(size: str) -> Column:
+        """Level n has 2**(n - 1) classes. Level 0 is for sets that need share only one item."""
+        spare = _overlap_needed(share, size, size) - 1
+        halved = F.greatest(F.length(F.bin(spare)) - 1, F.lit(1))
+        return F.when(spare > 0, halved).otherwise(0)
+
+    partner = f"greatest({min_size}, size * {share.numerator} DIV {share.denominator})"
+    levels = F.explode(F.sequence(level(partner), level("size")))
+    smaller = _signatures(ranked.withColumn("level", level("size")), share, "size", "a")
+    larger = _signatures(ranked.withColumn("level", levels), share, partner, "b")
+    return tiled_join(smaller, larger, ["signature"], tile_rows)
+
+
+def _signatures(leveled: DataFrame, share: Fraction, smallest_partner: str, side: str) -> DataFrame:
+    classes = F.expr("shiftleft(1L, level) DIV 2")
+    may_differ = F.col("size") - _overlap_needed(share, "size", smallest_partner)
+    item_hash = F.xxhash64("item")
+    item_class = F.when(classes > 0, F.pmod(item_hash, classes)).otherwise(item_hash)
+    # A class holds a few dozen items at most, whatever the size of its set.
+    in_classes = (
+        leveled.where(F.col("position") <= may_differ + classes)
+        .groupBy("set_id", "size", "bitmap", "level", item_class)
+        .agg(F.collect_list(item_hash).alias("items"))
     )
-    return (
-        meetings.where("(size_a, a) < (size_b, b)")
-        .where(is_early("a", "size_b") & is_early("b", "size_a"))
-        .where(_overlap_at_most() >= _overlap_needed(share, "size_a", "size_b"))
-        .groupBy("a", "b", "size_a", "size_b")
-        .count()
-        .where(F.col("count") >= agreements)
+    return materialize(
+        in_classes.withColumn("first", F.explode("items"))
+        .withColumn("second", F.explode("items"))
+        .where("first < second OR level = 0")
+        .selectExpr(
+            "xxhash64(level, first, second) AS signature",
+            f"set_id AS {side}",
+            f"size AS size_{side}",
+            f"bitmap AS bitmap_{side}",
+        )
     )
 
 
@@ -92,7 +112,7 @@ def _overlap_at_most() -> Column:
     return (F.col("size_a") + F.col("size_b") - differing) / 2
 
 
-def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
+def rarest_first(members: DataFrame, min_size: int) -> DataFrame:
     """The shared items of the sets that take part, with their position, set size and bitmap."""
     words = (
         F.expr(f"bit_or(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0))")
@@ -108,8 +128,3 @@ def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
     counted = join_summary(join_summary(members, sets, "set_id"), holders, "item")
     ranked = with_position(counted, ["holders", "item"], "position", keys=["set_id"])
     return materialize(ranked.where("holders > 1").drop("holders"))
-
-
-def _side(ranked: DataFrame, side: str) -> DataFrame:
-    renamed = {name: f"{name}_{side}" for name in ("size", "bitmap", "position")}
-    return ranked.withColumnsRenamed({"set_id": side, **renamed})

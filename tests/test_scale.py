@@ -1,23 +1,33 @@
 """Properties of the plans that decide whether the jobs hold up on large, skewed tables."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.changes.prices import prices_in_force
+from ordermill.ingest.load import load_feeds
 from ordermill.kpis import facts, queries
 from ordermill.marts import definitions
-from ordermill.model import Shop
-from ordermill.sources.parquet import read_shop
-from tests.support import settings
+from ordermill.model import ORDER_ITEMS, Shop
+from ordermill.operators.similarity import meetings, rarest_first
+from ordermill.plans import daily_run
+from ordermill.session import materialize_sized
+from ordermill.sinks.warehouse import scratch_warehouse
+from ordermill.sources.parquet import read_feeds, read_shop
+from ordermill.streaming import feeds, sales
+from ordermill.streaming.jobs import run_jobs
+from tests.support import plan_of, settings, up_to
 
 ITEMS = 240_000
 
 
-def plan_of(rows, capsys) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        rows.explain()
-    return capsys.readouterr().out
+def largest_shuffle(rows, capsys) -> int:
+    """The most rows that any shuffle or broadcast moves while `rows` are computed."""
+    rows.collect()
+    counts = re.findall(r"QueryStage .*rowCount=([\d.E+]+)", plan_of(rows, capsys, "formatted"))
+    return max(int(float(count)) for count in counts)
 
 
 def largest_task_share(rows) -> float:
@@ -99,3 +109,62 @@ def test_a_mart_reads_only_the_columns_that_it_needs(spark, small_data, capsys):
         ["order_id", "customer_id"],
         ["order_id", "quantity", "unit_price", "discount"],
     ]
+
+
+def test_the_pairs_of_a_much_resent_order_are_spread_over_tasks(spark, many_partitions):
+    records = spark.range(4000).selectExpr(
+        "DATE '2026-01-01' AS drop_date",
+        "id AS line_no",
+        "'o1' AS order_id",
+        "IF(id % 2 = 0, string(id), NULL) AS order_item_id",
+        *(f"'' AS {name}" for name in ("line_value", "customer_id", "status")),
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        pairs = feeds.record_pairs(records, records, reach=2).select("item_line_no")
+        assert largest_task_share(pairs) < 0.1
+
+
+@pytest.mark.parametrize("days", [3, 300])
+def test_an_item_meets_one_price_however_long_the_history(spark, days):
+    def by_day(rows: int, day: str, name: str):
+        dated = f"date_add(DATE '2026-01-01', int({day})) AS {name}"
+        return spark.range(rows).selectExpr("'p1' AS products_id", "id AS price", dated)
+
+    lines, changes = by_day(900, "id % 3", "order_day"), by_day(days, "id + 1", "drop_date")
+    prices = prices_in_force(lines, changes.limit(1).withColumn("price", F.lit(-1)), changes)
+    assert [row.price for row in prices.orderBy("order_day").collect()] == [-1, 0, 1]
+
+
+def test_buyers_of_staple_products_do_not_all_meet(spark):
+    """Each of 2,000 buyers has three staples and four of 500 other products; a reseller has all."""
+    others = "transform(sequence(0, 3), n -> 125 * n + pmod(xxhash64(id, n), 125))"
+    items = f"array(-1L, -2L, -3L) || IF(id = 0, sequence(0L, 499L), {others})"
+    members = spark.range(2000).selectExpr("id AS set_id", f"explode({items}) AS item")
+    by_one_staple = 2000**2
+    assert meetings(rarest_first(members, 7), Fraction("0.3"), 7).count() < by_one_staple / 20
+
+
+def test_a_small_batch_of_items_moves_only_its_own_orders(spark, large_data, capsys):
+    shop = read_shop(spark, large_data)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert largest_shuffle(sales.sales_of(shop.order_items.limit(20), shop), capsys) <= 20
+
+
+def test_a_small_batch_moves_only_its_own_counted_items(spark, medium_data, capsys):
+    warehouse = scratch_warehouse(spark, medium_data)
+    run_jobs(warehouse, medium_data, ["product_units"])
+    batch = materialize_sized(warehouse.shop().order_items.limit(5))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        known = feeds.counted_versions(warehouse.table("product_units_items"), batch)
+        assert re.search(r"PushedFilters: \[.*In\(bucket", plan_of(known, capsys))
+        assert known.count() == 5 and largest_shuffle(known, capsys) <= 10
+
+
+def test_a_small_day_leaves_the_large_base_folder_in_place(spark, medium_data, monkeypatch):
+    monkeypatch.setitem(daily_run._COMPACT_FROM, "min_bytes", 0)
+    warehouse = scratch_warehouse(spark, medium_data)
+    warehouse.store_opening()
+    (base,) = warehouse.base_table(ORDER_ITEMS).snapshot().folders
+    load_feeds(warehouse, up_to(read_feeds(spark, medium_data), 2))
+    daily_run.build_due_marts(warehouse, refresh=True)
+    assert warehouse.base_table(ORDER_ITEMS).snapshot().folders[:-1] == [base]
