@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -13,8 +14,12 @@ from ordermill.kpis.customers import recency_frequency_spend
 from ordermill.models.regression import fit_probability, fit_value, standard_scores
 from ordermill.session import materialize
 
-# A model learns from this many horizons, the last of which ends at the cutoff.
-_TRAINING_HORIZONS = 2
+# A model learns from cutoffs every whole horizon back to the start of the history, and from these
+# parts of a horizon back, so that a history shorter than one horizon has examples too.
+_PART_HORIZONS = (1 / 8, 1 / 4, 1 / 2, 3 / 4)
+
+# An example counts by how much of a horizon it covers, and by half for each horizon of its age.
+_WEIGHT = "covered * pow(0.5, horizons_back)"
 
 _HABITS = (
     "log1p(idle_days)",
@@ -23,6 +28,8 @@ _HABITS = (
     "log1p(recent_buying_days)",
     "log1p(yearly_buying_days)",
     "log1p(idle_days * buying_days / tenure_days)",
+    # A longer wait brings ever fewer of the remaining customers back, so this term levels off.
+    "pow(covered, -0.7)",
 )
 
 
@@ -39,15 +46,20 @@ def churn(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         "customer_id",
         "idle_days",
         F.expr(churned).alias("churned"),
-        fit_probability(past, _HABITS, churned).alias("churn_probability"),
+        fit_probability(past, _HABITS, churned, _WEIGHT).alias("churn_probability"),
     )
 
 
 def spend_forecast(tickets: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Each buyer's typical spend in the `horizon_days` from `cutoff` on, fitted on a log scale."""
+    """Each buyer's typical spend in the `horizon_days` from `cutoff` on, fitted on a log scale.
+
+    The logarithm is the chance of spending anything, times the logarithm of what is then spent.
+    """
     past, present = _standings(tickets, cutoff, horizon_days)
     features = [*_HABITS, _log_spend("recent_spend"), _log_spend("lifetime_spend / buying_days")]
-    logarithm = fit_value(past, features, _log_spend("coming_spend"))
+    spends = "coming_spend > 0"
+    if_spending = fit_value(past.where(spends), features, _log_spend("coming_spend"), _WEIGHT)
+    logarithm = fit_probability(past, features, spends, _WEIGHT) * if_spending
     return present.select(
         "customer_id",
         F.col("recent_spend").alias("previous_spend"),
@@ -59,17 +71,21 @@ def spend_forecast(tickets: DataFrame, cutoff: date, horizon_days: int) -> DataF
 def _standings(purchases: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame, DataFrame]:
     """How each customer stood, and what they then did, at earlier cutoffs and at `cutoff`.
 
-    The earlier cutoffs lie whole horizons back, so the first frame sees nothing from `cutoff` on.
+    The first frame sees nothing from `cutoff` on: `covered` is the share of a horizon that it does.
     """
+    age = f"datediff(DATE '{cutoff}', day)"
+    parts = ", ".join(str(math.ceil(part * horizon)) for part in _PART_HORIZONS)
+    whole = f"sequence(0, greatest(age, 0) + {horizon}, {horizon})"
     past, coming = "FILTER (WHERE ago > 0)", "FILTER (WHERE ago <= 0)"
     recent = f"FILTER (WHERE ago BETWEEN 1 AND {horizon})"
     standings = materialize(
         purchases.dropna(subset=["customer_id", "day"])
         .groupBy("customer_id", "day")
         .agg(F.sum("revenue").alias("spend"))
-        .selectExpr("*", f"explode(sequence(0, {_TRAINING_HORIZONS})) AS horizons_back")
-        .selectExpr("*", f"datediff(DATE '{cutoff}', day) - horizons_back * {horizon} AS ago")
-        .where(f"ago > -{horizon}")
+        .selectExpr("*", f"{age} AS age")
+        .selectExpr("*", f"explode(array_union({whole}, array({parts}))) AS days_back")
+        .selectExpr("*", "age - days_back AS ago", f"days_back / {horizon} AS horizons_back")
+        .where(f"ago > -{horizon} AND (age > 0 OR days_back = 0)")
         .groupBy("customer_id", "horizons_back")
         .agg(
             F.expr(f"min(ago) {past} AS idle_days"),
@@ -83,6 +99,7 @@ def _standings(purchases: DataFrame, cutoff: date, horizon: int) -> tuple[DataFr
             F.expr(f"zeroifnull(sum(spend) {coming}) AS coming_spend"),
         )
         .where("buying_days > 0")
+        .withColumn("covered", F.expr("IF(horizons_back = 0, 1, least(horizons_back, 1))"))
     )
     return standings.where("horizons_back > 0"), standings.where("horizons_back = 0")
 

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from ordermill.session import materialize
 
-_LEVEL_DAYS = 8 * 7
-_RHYTHM_DAYS = 52 * 7
+# Every day of the history counts, by half for each of these spans that it lies back.
+_LEVEL_HALF_LIFE_DAYS = 28
+_RHYTHM_HALF_LIFE_DAYS = 182
+
+# A day counts for no more than this quantile of its category's selling days, nor less than zero.
+_CEILING_QUANTILE = 0.8
 
 # Each weekday gets this many lines on top, so that a thin history gives a flat week.
 _PRIOR_LINES = 0.4
@@ -19,8 +23,9 @@ _PRIOR_LINES = 0.4
 def revenue_forecast(order_categories: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """Each category's revenue on the `days` days from `cutoff` on, forecast and actual.
 
-    The forecast is the category's level times the whole shop's weekly rhythm. The level is that of
-    the last eight weeks without the rhythm. Both are medians, so one huge day moves neither.
+    The forecast is the category's level times the whole shop's weekly rhythm. The level is the
+    fading mean of all its days without the rhythm, days without sales included, so a category that
+    seldom sells gets a small forecast rather than none. One huge day moves neither.
     """
     ahead = F.datediff("day", F.lit(cutoff))
     daily = materialize(
@@ -28,20 +33,27 @@ def revenue_forecast(order_categories: DataFrame, cutoff: date, days: int = 28)
             F.sum("revenue").alias("revenue"), F.sum("line_count").alias("lines")
         )
     )
-    rhythm = _weekly_rhythm(daily.where(ahead.between(-_RHYTHM_DAYS, -1)))
+    rhythm = _weekly_rhythm(daily.where(ahead < 0), ahead)
 
-    # Both lists have at most one entry per day of their window.
-    recent = F.when(ahead.between(-_LEVEL_DAYS, -1), F.col("revenue") / rhythm)
+    # Both lists have at most one entry per day of the calendar.
+    steady = F.when(ahead < 0, F.greatest(F.col("revenue") / rhythm, F.lit(0.0)))
+    fading = F.pow(0.5, -ahead / _LEVEL_HALF_LIFE_DAYS)
+    past = F.when(ahead < 0, F.struct("day", steady.alias("revenue"), fading.alias("weight")))
     coming = F.when(ahead.between(0, days - 1), F.struct("day", "revenue"))
+    ceiling = _fading_quantile(steady, _CEILING_QUANTILE, ahead, _LEVEL_HALF_LIFE_DAYS)
+    total = "aggregate(past, 0D, (total, day) -> total + day.weight * least(day.revenue, ceiling))"
+    step = 0.5 ** (1 / _LEVEL_HALF_LIFE_DAYS)
+    all_weights = step * (1 - F.pow(step, -F.col("first_sale"))) / (1 - step)
     categories = (
         daily.groupBy("category")
         .agg(
             F.min(ahead).alias("first_sale"),
-            F.collect_list(recent).alias("recent"),
+            F.sort_array(F.collect_list(past)).alias("past"),
+            ceiling.alias("ceiling"),
             F.map_from_entries(F.collect_list(coming)).alias("actual"),
         )
         .where("first_sale < 0")
-        .withColumn("level", _median_day(F.col("recent")))
+        .withColumn("level", F.expr(total) / all_weights)
     )
     horizon = F.sequence(F.lit(0), F.lit(days - 1))
     return (
@@ -56,16 +68,16 @@ def revenue_forecast(order_categories: DataFrame, cutoff: date, days: int = 28)
     )
 
 
-def _median_day(with_sales: Column) -> Column:
-    """The median over `_LEVEL_DAYS` days, of which those that the list lacks count as 0."""
-    without_sales = F.array_repeat(F.lit(0.0), _LEVEL_DAYS - F.size(with_sales))
-    in_order, middle = F.sort_array(F.concat(with_sales, without_sales)), _LEVEL_DAYS // 2
-    return (in_order[middle - 1] + in_order[middle]) / 2
+def _fading_quantile(value: Column, share: float, ahead: Column, half_life: int) -> Column:
+    """Spark takes weights as whole numbers; they are rounded up, so that no day counts for none."""
+    weight = F.ceil(1e6 * F.pow(0.5, F.abs(ahead) / half_life))
+    return F.percentile(value, F.lit(share), F.zeroifnull(weight))
 
 
-def _weekly_rhythm(daily: DataFrame) -> Column:
+def _weekly_rhythm(daily: DataFrame, ahead: Column) -> Column:
     """How busy the weekday of `day` is against an average one, by its median number of lines."""
     days = daily.groupBy("day").agg(F.sum("lines").alias("lines"))
     on_weekday = (F.when(F.weekday("day") == weekday, F.col("lines")) for weekday in range(7))
-    lines = [(n or 0) + _PRIOR_LINES for n in days.select(*map(F.median, on_weekday)).first()]
+    medians = (_fading_quantile(each, 0.5, ahead, _RHYTHM_HALF_LIFE_DAYS) for each in on_weekday)
+    lines = [(n or 0) + _PRIOR_LINES for n in days.select(*medians).first()]
     return F.get(F.lit([7 * n / sum(lines) for n in lines]), F.weekday("day"))

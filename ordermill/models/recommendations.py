@@ -9,19 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import join_summary, union_all
+from ordermill.operators.frames import union_all
+from ordermill.operators.itemsets import frequent_sets
 from ordermill.operators.ordered import top_k, with_position
 from ordermill.session import materialize, materialize_sized
 
-# The model's context window: two products are sighted together if a customer first bought them at
-# most this many products apart.
-_CONTEXT = 5
-
-# A rule needs this many sightings and this share of its product's sightings. The share also means
-# that no product has more than 100 rules, however popular it is.
-_MIN_SIGHTINGS = 2
-_MIN_CONFIDENCE = 0.01
-_PRIOR_SIGHTINGS = 20
+# A product's orders are taken to be this many more, so that a rare one gives no certain rules.
+_PRIOR_ORDERS = 10
 
 # Votes are whole billionths, so that their sums do not depend on the order of adding.
 _VOTE = 10**9
@@ -30,22 +24,23 @@ _VOTE = 10**9
 _PIECE = 1000
 
 
-def recommend(sale_lines: DataFrame, k: int = 10) -> DataFrame:
+def recommend(
+    sale_lines: DataFrame, k: int = 10, min_support: int = 2, min_confidence: float = 0.01
+) -> DataFrame:
     """For each buyer, the `k` best products that have sold but that they have not bought.
 
-    Everything a buyer has votes for what other customers bought around the same product, and best
-    sellers vote for themselves. Both are linear in the purchases: no buyer is scored against the
-    whole catalogue, and no buyer's products are all paired.
+    Everything a buyer has votes for the products that share at least `min_support` orders with it,
+    and `min_confidence` of its orders; best sellers vote for themselves. No buyer is scored against
+    the whole catalogue, and no buyer's history is paired.
     """
-    firsts = materialize(
-        sale_lines.groupBy("customer_id", "products_id").agg(F.min("day").alias("day"))
-    )
-    catalogue = _best_sellers(firsts)
-    bought = _in_buying_order(firsts.join(catalogue, "products_id"))
-
-    by_rules = bought.join(_rules(bought), "product").selectExpr(
-        "customer_id", "related AS product", "votes"
-    )
+    lines = materialize(sale_lines.select("customer_id", "order_id", "products_id").distinct())
+    purchases = materialize(lines.drop("order_id").distinct())
+    catalogue = _best_sellers(purchases)
+    bought = materialize(purchases.join(catalogue, "products_id").select("customer_id", "product"))
+    baskets = lines.join(catalogue, "products_id").selectExpr("order_id basket", "product item")
+
+    rules = _rules(materialize(baskets), min_support, min_confidence)
+    by_rules = bought.join(rules, "product").selectExpr("customer_id", "related product", "votes")
     by_popularity = _enough_best_sellers(bought, k).join(catalogue.drop("products_id"), "product")
     owned = bought.selectExpr("customer_id", "product", "true AS owned")
     scored = (
@@ -58,9 +53,9 @@ def recommend(sale_lines: DataFrame, k: int = 10) -> DataFrame:
     return best.join(catalogue, "product").select("customer_id", "place", "products_id", "score")
 
 
-def _best_sellers(firsts: DataFrame) -> DataFrame:
+def _best_sellers(purchases: DataFrame) -> DataFrame:
     """Each sold product's number, and its share of all first purchases as `votes`."""
-    buyers = firsts.groupBy("products_id").count()
+    buyers = purchases.groupBy("products_id").count()
     ranked = with_position(buyers, [F.desc("count"), "products_id"], "product")
     share = F.col("count") / ranked.select(F.sum("count")).scalar()
     return materialize_sized(
@@ -68,29 +63,15 @@ def _best_sellers(firsts: DataFrame) -> DataFrame:
     )
 
 
-def _in_buying_order(firsts: DataFrame) -> DataFrame:
-    """Number each buyer's products in `nth`; those of one day come in a fixed random order."""
-    draw = F.xxhash64("customer_id", "products_id").alias("draw")
-    drawn = firsts.select("customer_id", "product", "day", draw)
-    numbered = with_position(drawn, ["day", "draw", "product"], "nth", keys=["customer_id"])
-    return materialize(numbered.drop("day", "draw"))
-
-
-def _rules(bought: DataFrame) -> DataFrame:
-    """The `votes` that having a product gives to each `related` one."""
-    ahead = bought.selectExpr(
-        "customer_id", "product AS other", f"explode(sequence(nth + 1, nth + {_CONTEXT})) AS nth"
-    )
-    sightings = materialize(
-        bought.join(ahead, ["customer_id", "nth"])
-        .groupBy(F.least("product", "other").alias("a"), F.greatest("product", "other").alias("b"))
-        .count()
-    ).selectExpr("stack(2, a, b, b, a) AS (product, related)", "count")
-    totals = sightings.groupBy("product").agg(F.sum("count").alias("total"))
+def _rules(baskets: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
+    """The `votes` that having a product gives to each `related` one, from exact counts of pairs."""
+    products, pairs = frequent_sets(baskets, min_support, max_size=2)
+    both_ways = "stack(2, item_1, item_2, item_2, item_1) AS (product, related)"
     return materialize_sized(
-        join_summary(sightings.where(F.col("count") >= _MIN_SIGHTINGS), totals, "product")
-        .withColumn("confidence", F.col("count") / (F.col("total") + _PRIOR_SIGHTINGS))
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
+        pairs.selectExpr(both_ways, "basket_count AS together")
+        .join(products.toDF("product", "orders"), "product")
+        .withColumn("confidence", F.col("together") / (F.col("orders") + _PRIOR_ORDERS))
+        .where(F.col("confidence") >= min_confidence)
         .select("product", "related", (F.col("confidence") * _VOTE).cast("long").alias("votes"))
     )
 

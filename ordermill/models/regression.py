@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from ordermill.session import materialize
+from ordermill.model import schema_of
+from ordermill.session import materialize, small_table
 
-_RIDGE = 1e-3
-_MIN_EXAMPLES_PER_FEATURE = 10
+# The weight, in examples, of a prior that every feature has no effect. It decides the model when
+# there is nothing to learn from, and fades as examples come, so one method serves every size.
+_PRIOR_WEIGHT = 2.0
+
+_EXAMPLES_SCHEMA = schema_of(
+    features=ArrayType(DoubleType()), label=DoubleType(), weight=DoubleType()
+)
 
 # Tasks add up in no fixed order; rounding keeps that noise out of the predictions.
 _DIGITS = 8
@@ -31,42 +39,35 @@ def fit_probability(
     examples: DataFrame, features: Sequence[str], outcome: str, weight: str = "1"
 ) -> Column:
     """Logistic regression of a boolean `outcome`. All arguments are SQL expressions."""
-    prepared, count, mean, varies = _prepare(examples, features, outcome, weight)
-    if not varies:
-        return F.lit((mean * count + 1) / (count + 2))
-    return 1 / (1 + F.exp(-_linear_predictor(prepared, features, "binomial")))
+    return 1 / (1 + F.exp(-_linear_predictor(examples, features, outcome, weight, "binomial")))
 
 
-def fit_value(examples: DataFrame, features: Sequence[str], target: str) -> Column:
+def fit_value(
+    examples: DataFrame, features: Sequence[str], target: str, weight: str = "1"
+) -> Column:
     """Least-squares regression of `target`. All arguments are SQL expressions."""
-    prepared, _, mean, varies = _prepare(examples, features, target, "1")
-    return _linear_predictor(prepared, features, "gaussian") if varies else F.lit(mean)
-
-
-def _prepare(
-    examples: DataFrame, features: Sequence[str], label: str, weight: str
-) -> tuple[DataFrame, float, float, bool]:
-    """The stored examples, their weight, their mean label, and whether a slope can be learned."""
-    prepared = materialize(
-        examples.selectExpr(
-            f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>) AS features",
-            f"double({label}) AS label",
-            f"double({weight}) AS weight",
-        )
-    )
-    count, mean, differ = prepared.selectExpr(
-        "zeroifnull(sum(weight))",
-        "zeroifnull(sum(label * weight) / sum(weight))",
-        "min(label) < max(label)",
-    ).first()
-    enough = count >= _MIN_EXAMPLES_PER_FEATURE * len(features)
-    return prepared, count, round(mean, _DIGITS), enough and differ
-
-
-def _linear_predictor(prepared: DataFrame, features: Sequence[str], family: str) -> Column:
-    learner = GeneralizedLinearRegression(
-        family=family, regParam=_RIDGE, weightCol="weight", tol=1e-4
+    return _linear_predictor(examples, features, target, weight, "gaussian")
+
+
+def _linear_predictor(
+    examples: DataFrame, features: Sequence[str], label: str, weight: str, family: str
+) -> Column:
+    prepared = examples.selectExpr(
+        f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>) AS features",
+        f"double({label}) AS label",
+        f"double({weight}) AS weight",
     )
-    model = learner.fit(prepared.withColumn("features", array_to_vector("features")))
+    prior = small_table(examples.sparkSession, _prior_examples(len(features)), _EXAMPLES_SCHEMA)
+    stored = materialize(prepared.union(prior.coalesce(1)))
+    learner = GeneralizedLinearRegression(family=family, weightCol="weight", tol=1e-4)
+    model = learner.fit(stored.withColumn("features", array_to_vector("features")))
     slopes = zip([model.intercept, *model.coefficients], ["1", *features], strict=True)
     return F.expr(" + ".join(f"{slope:.{_DIGITS}f}D * ({term})" for slope, term in slopes))
+
+
+def _prior_examples(width: int) -> list[tuple]:
+    """Both labels, 0 and 1, one step either way along each feature."""
+    return [
+        ([step * (axis == feature) for axis in range(width)], label, _PRIOR_WEIGHT / (4 * width))
+        for feature, step, label in product(range(width), (-1.0, 1.0), (0.0, 1.0))
+    ]

@@ -1,11 +1,16 @@
 """Each model must do at least about as well on held-out data as a simple rule does."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from ordermill.functions.calendar import Period
+from ordermill.kpis import facts
 from ordermill.kpis.sql import SALE_LINES
-from ordermill.models import queries
+from ordermill.models import customers, queries
+from ordermill.sources.parquet import read_shop
 from tests.support import run_sql
 
 CUTOFF = pd.Timestamp(queries.CUTOFF)
@@ -39,6 +44,19 @@ def test_spend_forecast_beats_repeating_the_last_quarter(spark, real_data):
     assert errors.predicted_spend < errors.previous_spend
 
 
+def test_churn_and_spend_are_learned_from_a_single_quarter_too(spark, large_data):
+    shop = read_shop(spark, large_data).within(Period(first_day=date(2025, 7, 1)))
+    churn = customers.churn(shop.orders, queries.CUTOFF, 92).toPandas()
+    baseline = area_under_curve(churn.idle_days, churn.churned)
+    assert area_under_curve(churn.churn_probability, churn.churned) >= baseline - 0.01
+    assert churn.churn_probability.mean() == pytest.approx(churn.churned.mean(), abs=0.07)
+
+    spend = customers.spend_forecast(facts.tickets(shop), queries.CUTOFF, 92).toPandas()
+    logs = np.log1p(spend.set_index("customer_id").astype(float).clip(lower=0))
+    errors = logs.sub(logs.actual_spend, axis=0).pow(2).mean()
+    assert errors.predicted_spend < errors.previous_spend
+
+
 def test_segments_are_tight_and_settled(spark, real_data):
     found = queries.customer_segments(spark, real_data).toPandas()
     logs = np.log1p(found[["recency_days", "order_count", "revenue"]].astype(float).clip(lower=0))

@@ -77,6 +77,17 @@ def test_one_huge_day_does_not_move_the_revenue_forecast(spark):
     assert forecast(peak=1_000_000) == pytest.approx(forecast(peak=100), rel=0.01)
 
 
+def test_a_category_that_seldom_sells_is_forecast_its_mean(spark):
+    every_fifth_day = spark.range(3, 700, 5).selectExpr(
+        "'Sea' AS category",
+        f"date_sub(DATE '{CUTOFF}', int(id)) AS day",
+        "1 AS line_count",
+        "CAST(500 AS DECIMAL(18, 2)) AS revenue",
+    )
+    forecast = [row.forecast_revenue for row in revenue_forecast(every_fifth_day, CUTOFF).collect()]
+    assert forecast == pytest.approx([100] * 28, rel=0.01)
+
+
 def test_the_outcome_of_a_later_order_changes_no_loss_probability(spark, medium_data):
     real = read_shop(spark, medium_data).orders
     all_lost = F.expr(f"IF(order_date >= DATE '{CUTOFF}' AND status = 'paid', 'refunded', status)")
