@@ -37,10 +37,11 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     )
     needed = f"greatest(count(*) / {cohort_pages}, sum(octet_length(html)) / {_COHORT_BYTES})"
     hosts = pages.groupBy("host").agg(F.expr(f"ceil({needed}) AS cohorts"))
+    # As a key of its own, the host would let Spark keep the join's layout of one task per host.
     dealt = pages.join(stored(hosts.where("cohorts > 1")), "host", "left").selectExpr(
-        *pages.columns, "pmod(xxhash64(page_id, url, html), nvl(cohorts, 1)) AS cohort"
+        *pages.columns, "host || '/' || pmod(xxhash64(page_id, url, html), nvl(cohorts, 1)) cohort"
     )
-    texts = map_groups(dealt, ["host", "cohort"], _extract, "page_id long, url string, text string")
+    texts = map_groups(dealt, ["cohort"], _extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -105,7 +105,7 @@ class _Wrapper:
             yield page, [placed[1] for placed in content if placed not in template]
 
     def _varying_text(self) -> list[dict[Node, float]]:
-        """For each page's nodes, the varying characters below; for aligned ones, the slot's mean."""
+        """The varying characters below each node of each page; if aligned, its slot's mean."""
         texts = [dict(page.texts(page.root, self._root, False)) for page in self._pages]
         constant = _constant({frozenset(found.values()) for found in texts}, 2)
         totals, uses, own = Counter(), Counter(), []
@@ -136,7 +136,7 @@ def _constant(pages: Iterable[frozenset[Placed]], min_pages: int) -> set[Placed]
 
 
 def _different_articles(contents: Iterable[list[Placed]]) -> Iterator[frozenset[Placed]]:
-    """The contents that are at least a third new, so that copies cannot make an article template."""
+    """The contents that are at least a third new: copies must not make an article template."""
     seen: set[Placed] = set()
     for content in map(frozenset, contents):
         new, whole = (sum(len(text) for _, text in part) for part in (content - seen, content))
