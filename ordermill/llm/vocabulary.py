@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 from ordermill.sinks.files import Folder
 
@@ -20,6 +21,16 @@ _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 # No UTF-8 text has this byte, so a word that starts with it can only be a special token.
 _SPECIAL_MARK = b"\xff"
 
+# All characters before U+0221 date from Unicode 3.2 or earlier.
+_MAYBE_RECENT = regex.compile(r"[^\x00-\u0220]")
+
+# The letter that stands for each byte: itself if it prints, else the next one from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_OF = {
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte): byte
+    for byte in range(256)
+}
+
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
@@ -35,10 +46,9 @@ class Vocabulary:
         for token in added:
             _require_unset(token, "single_word", "lstrip", "rstrip", "normalized")
 
-        ids, letters = model["vocab"], _byte_letters()
-        suffix = model["end_of_word_suffix"] or ""
-        self.inner_bytes = np.array([ids[letter] for letter in letters], np.int32)
-        self.final_bytes = np.array([ids[letter + suffix] for letter in letters], np.int32)
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        self.inner_bytes = np.array([ids[letter] for letter in _BYTE_OF], np.int32)
+        self.final_bytes = np.array([ids[letter + suffix] for letter in _BYTE_OF], np.int32)
 
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3)
@@ -54,6 +64,9 @@ class Vocabulary:
         self._special_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._normalizers = [_normalizer(s) for s in _steps(definition, "normalizer")]
         self._word_pattern = _word_pattern(_steps(definition, "pre_tokenizer"))
+        without_merges = {**definition, "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        library = Tokenizer.from_str(json.dumps(without_merges | {"added_tokens": []}))
+        self._library_steps = library.normalizer, library.pre_tokenizer
         self.spellings, self.separator = _decoding(definition["decoder"], ids | special)
 
     @classmethod
@@ -67,12 +80,28 @@ class Vocabulary:
         for place, part in enumerate(self._special_pattern.split(text)):
             if place % 2:
                 words.append(_SPECIAL_MARK + part.encode())
-                continue
-            for normalize in self._normalizers:
-                part = normalize(part)
-            words += self._word_pattern.findall(part, concurrent=False)
+            elif not part.isascii() and any(map(_is_recent, set(_MAYBE_RECENT.findall(part)))):
+                words += self._split_by_library(part)
+            else:
+                for normalize in self._normalizers:
+                    part = normalize(part)
+                words += self._word_pattern.findall(part, concurrent=False)
         return words
 
+    def _split_by_library(self, text: str) -> list[bytes]:
+        """Several times slower, but with the library's own Unicode tables."""
+        normalizer, pre_tokenizer = self._library_steps
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return [bytes(map(_BYTE_OF.get, word)) for word, _ in pre_tokenizer.pre_tokenize_str(text)]
+
+
+@cache
+def _is_recent(character: str) -> bool:
+    """Whether versions of Unicode may disagree on its class, its case or how it combines."""
+    is_new = unicodedata.ucd_3_2_0.category(character) == "Cn"
+    return is_new and unicodedata.category(character)[0] not in "SP"
+
 
 def _require(condition: bool, feature: str) -> None:
     if not condition:
@@ -84,13 +113,6 @@ def _require_unset(section: dict, *options: str) -> None:
         _require(not section.get(option), option)
 
 
-def _byte_letters() -> list[str]:
-    """The letter for each byte: itself if it prints, else the next free one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(byte if byte in printable else next(spare)) for byte in range(256)]
-
-
 def _steps(definition: dict, stage: str) -> list[dict]:
     section = definition[stage]
     if section and section["type"] == "Sequence":
@@ -134,9 +156,8 @@ def _decoding(decoder: dict | None, ids: dict[str, int]) -> tuple[pa.Array, byte
     if decoder is None:
         return pa.array(tokens, pa.binary()), b" "
     _require(decoder["type"] == "ByteLevel", f"decoder {decoder['type']}")
-    byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
     spellings = [
-        bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+        bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
         for token in tokens
     ]
     return pa.array(spellings, pa.binary()), b""

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from ordermill.session import small_table
 
 # Names that the operators use for columns of their own.
-CLASHING = "score rank at bucket size kept shard family words n_words seed block host ids".split()
+CLASHING = "score rank at bucket size kept shard family words n_words seed block host".split()
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
