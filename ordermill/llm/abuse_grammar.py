@@ -121,7 +121,7 @@ def grammar() -> Transducer:
 
 
 def find_matches(words: Words, insults: Mapping[str, float]) -> Iterator[Match]:
-    """The matches in all texts, in order. Only a clause with an insult or violent verb can match."""
+    """The matches in all texts, in order. Only clauses with an insult or violent verb are run."""
     spellings, spelling_of = words.dictionary()
     weights = stem_weights(spellings, insults)
     closed = pc.index_in(spellings, pa.array(list(_CLASSES))).fill_null(-1).to_numpy()

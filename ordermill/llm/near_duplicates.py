@@ -185,7 +185,8 @@ def _prefix_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("frequency"), F.expr("min(family) <> max(family) AS crosses"))
         .where("crosses")
     )
-    depth = F.row_number().over(Window.partitionBy("doc_id").orderBy(-F.col("frequency"), "shingle"))
+    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
+    depth = F.row_number().over(frequent_first)
     prefixes = stored(
         join_summary(shingles, crossing, "shingle")
         .select("doc_id", "shingle", "family", "size", depth.cast("long").alias("depth"))

@@ -40,7 +40,8 @@ def shard_with_copies(docs: DataFrame, shards: int = 8) -> DataFrame:
         )
     )
     firsts = prints.groupBy("digest").agg(F.expr("min(doc_id) AS b"), F.expr("count(*) AS copies"))
-    links = join_summary(prints, firsts.where("copies > 1"), "digest").selectExpr("doc_id AS a", "b")
+    copies = join_summary(prints, firsts.where("copies > 1"), "digest")
+    links = copies.selectExpr("doc_id AS a", "b")
     return prints.drop("digest").join(assign_shards(prints, links, shards), "doc_id")
 
 
@@ -122,7 +123,11 @@ def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         votes.union(labels.selectExpr("doc_id", "shard", "0", "NULL", "true"))
         .groupBy("doc_id", "shard")
-        .agg(*map(F.expr, ("sum(votes) AS votes", "min(crowd) AS crowd", "any(is_home) AS is_home")))
+        .agg(
+            F.sum("votes").alias("votes"),
+            F.min("crowd").alias("crowd"),
+            F.bool_or("is_home").alias("is_home"),
+        )
         .groupBy("doc_id")
         .agg(
             F.expr("sum(votes) AS degree"),

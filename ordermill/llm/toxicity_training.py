@@ -23,6 +23,8 @@ from ordermill.llm.tasks import Columns, map_chunks, stored
 from ordermill.llm.toxicity import ToxicityModel
 from ordermill.llm.words import bare_words
 
+_EXAMPLE = "doc_id long, toxic boolean, n_words long, columns array<int>, amounts array<float>"
+
 _STEM_LENGTHS = range(3, 11)
 _STEM_WEIGHTS = (0.0, 0.5, 1.0)
 
@@ -115,8 +117,7 @@ class _Examples:
                 "amounts": pa.ListArray.from_arrays(offsets, amounts.astype(np.float32)),
             }
 
-        schema = "doc_id long, toxic boolean, n_words long, columns array<int>, amounts array<float>"
-        table = map_chunks(sample, work, schema).toArrow().sort_by("doc_id")
+        table = map_chunks(sample, work, _EXAMPLE).toArrow().sort_by("doc_id")
         self.signs = np.where(table["toxic"].to_numpy(), 1.0, -1.0)
         self.n_words = table["n_words"].to_numpy()
         self.rows = pc.list_parent_indices(table["columns"]).to_numpy()

@@ -51,9 +51,9 @@ def awkward_texts() -> list[str | None]:
     for _ in range(40):
         chain.append(edited(chain[-1], 1))
     cloud = [edited(made_up_words(2, 120), draw.randint(1, 4)) for _ in range(120)]
-    framed = [made_up_words(3, 30) + made_up_words(100 + i, draw.randint(1, 12)) for i in range(120)]
+    framed = [made_up_words(3, 30) + made_up_words(i, draw.randint(1, 12)) for i in range(100, 220)]
     long_text = made_up_words(4, 30_000)
-    texts = [" ".join(words) for words in (*chain, *cloud, *framed, long_text, edited(long_text, 9))]
+    texts = list(map(" ".join, (*chain, *cloud, *framed, long_text, edited(long_text, 9))))
     texts += [None, None, "", " \n", "Two words", "two\tWORDS", "É", "é", "a b c d e f g h"]
     draw.shuffle(texts)
     return [*texts, "a b c d e f g"]
@@ -69,7 +69,8 @@ def test_groups_equal_brute_force(spark, many_partitions):
 
 @pytest.mark.parametrize("texts", [[], [None, prose(1, 9), prose(2, 9)]])
 def test_tables_without_links(spark, texts):
-    assert by_id(group_near_duplicates(corpus(spark, texts))) == brute_force(dict(enumerate(texts)), 5)
+    found = by_id(group_near_duplicates(corpus(spark, texts)))
+    assert found == brute_force(dict(enumerate(texts)), 5)
 
 
 def test_the_query_equals_brute_force(spark, small_data):
