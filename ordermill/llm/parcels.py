@@ -30,7 +30,8 @@ def decode(parcel: pa.BinaryScalar, dtype: np.dtype) -> np.ndarray:
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> Columns:
     """One parcel for each bucket that gets records; within it they keep their order."""
-    order = np.argsort(buckets, kind="stable")
+    # In their narrowest type, bucket numbers are mostly small enough for a radix sort.
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     records, buckets = records.take(order), buckets[order]
     cuts = run_offsets(buckets)
     return {

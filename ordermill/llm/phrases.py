@@ -1,116 +1,161 @@
-"""Parsing a corpus into phrases, so that a suffix sort sees each repeated stretch only once.
+"""Choosing the suffixes that are worth sorting, so that the suffix array can be sparse.
 
-Sorting every position of a corpus shuffles some hundred times its size. Like prefix-free parsing
-(Boucher et al., 2019), this step shrinks the input of the sort without changing its outcome.
+Sorting every position of a corpus would shuffle some hundred times its size. But a suffix whose
+first `length` bytes, its *window*, are unique needs no rank, and a long repeat is covered by one
+window in every `length`. Hashes only nominate suffixes here; the sort decides on the bytes.
 
-The *anchor* of a window of `length` bytes is the smallest hash among its substrings of about half
-that length, so equal windows have equal anchors. A *phrase* is a stretch of consecutive windows
-with one anchor. Only the first document that has a phrase needs its suffixes sorted, and only if
-some other document has another phrase with that anchor: no other suffix could tie with them.
-Phrases count as equal when their anchors and their own 64-bit hashes both are.
+The *anchor* of a window is the smallest hash among its substrings of about half its length, so
+equal windows have equal anchors (Schleimer et al., 2003). A *phrase* is a stretch of consecutive
+windows with one anchor. Phrases meet by anchor, which finds those that are whole copies of a phrase
+of an earlier document. Where documents have different phrases under one anchor, that anchor is
+*contested*, and its windows meet again one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import GOLDEN, mix, octets, ranges, run_offsets, scale
+from ordermill.llm.arrays import GOLDEN, mix, octets, offsets_of, ranges, run_offsets, scale
 from ordermill.llm.documents import total_bytes
 from ordermill.llm.parcels import PARCELS, pack, records_of, unpack
-from ordermill.llm.tasks import Columns, chunks, map_batches, map_groups
+from ordermill.llm.tasks import Columns, chunks, map_chunks, map_groups, stored
 from ordermill.llm.words import bytes_of
 
 # A task combines the phrases of this much text before the shuffle, and a bucket gets as many.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # Every byte becomes several 64-bit hashes, which stay in the processor's cache at this size.
 _HASHED_BYTES = 1 << 16
 
+_MAX_WINDOWS = 64
+
+# A copy's original is in the document `source_id`, `shift` bytes further on.
 _PHRASE = np.dtype(
     [
         ("anchor", "u8"),
         ("content", "u8"),
         ("doc_id", "i8"),
+        ("source_id", "i8"),
         ("start", "i4"),
-        ("windows", "u2"),
+        ("shift", "i4"),
+        ("windows", "u1"),
         ("is_copy", "?"),
         ("is_contested", "?"),
     ]
 )
-_MAX_WINDOWS = 64
 
 
-def shared_phrases(texts: DataFrame, length: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The `doc_id`, `start` and `end` of the phrases that may share a window with another text.
+def candidate_suffixes(texts: DataFrame, length: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Per `doc_id`, the `starts` of windows that cover all its repeats, or are their originals."""
+    meet = partial(_meet, buckets=total_bytes(texts) // block_bytes + 1, block_bytes=block_bytes)
+    phrases = meet(texts, partial(_phrases, length))
+    schema = "doc_id long, starts array<int>, windows array<int>"
+    contested = map_groups(phrases.where("NOT is_copy"), ["bucket"], _by_document, schema)
+    windows = meet(texts.join(contested.hint("shuffle_hash"), "doc_id"), partial(_windows, length))
+    copies = phrases.union(windows).where("is_copy")
+    cover = map_groups(copies, ["bucket"], partial(_cover, length), "doc_id long, at int")
+    return cover.distinct().groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
 
-    `is_copy` marks those that a document with a smaller id has whole; the rest need sorting.
-    """
-    buckets = total_bytes(texts) // block_bytes + 1
-    parcels = map_batches(texts, partial(_send, length, buckets, block_bytes), PARCELS)
-    schema = "doc_id long, start int, end int, is_copy boolean"
-    return map_groups(parcels, ["bucket"], partial(_judge_bucket, length), schema)
 
+def _meet(
+    texts: DataFrame, parse: Callable[[pa.RecordBatch], np.ndarray], buckets: int, block_bytes: int
+) -> DataFrame:
+    """Parcels of the copies and of the contested originals, in buckets by document."""
 
-def _send(
-    length: int, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    """Send each phrase to the bucket of its anchor, unless its own block has judged it already.
+    def by_document(phrases: np.ndarray) -> np.ndarray:
+        return scale(mix(phrases["doc_id"].astype(np.uint64)), buckets)
 
-    That keeps frequent anchors from filling one bucket. Of an anchor that is contested within the
-    block, one phrase takes the news to the anchor's bucket and the others meet their own copies.
-    """
-    for block in chunks(batches, block_bytes):
-        phrases = np.concatenate([_parse(length, part) for part in chunks([block], _HASHED_BYTES)])
+    def send(block: pa.RecordBatch) -> Columns:
+        # A block first judges its own phrases, so a frequent anchor cannot fill a bucket. If it is
+        # contested, one phrase takes that news to its bucket and the others meet their own copies.
+        phrases = np.concatenate([parse(part) for part in chunks([block], _HASHED_BYTES)])
         leads_anchor = _compare(phrases)
         by_content = phrases["is_contested"] & ~leads_anchor
-        route = np.where(by_content, phrases["content"], phrases["anchor"])
-        route = np.where(phrases["is_copy"], phrases["doc_id"].astype(np.uint64), route)
-        yield pack(phrases, scale(mix(route), buckets))
+        route = scale(mix(np.where(by_content, phrases["content"], phrases["anchor"])), buckets)
+        return pack(phrases, np.where(phrases["is_copy"], by_document(phrases), route))
 
+    def judge(parcels: pa.Table) -> Columns:
+        phrases = unpack(parcels, _PHRASE)
+        _compare(phrases)
+        found = phrases.compress(phrases["is_copy"] | phrases["is_contested"])
+        packed = pack(found, 2 * by_document(found) + found["is_copy"])
+        return {**packed, "bucket": packed["bucket"] // 2, "is_copy": packed["bucket"] % 2 == 1}
 
-def _judge_bucket(length: int, parcels: pa.Table) -> Columns:
-    phrases = unpack(parcels, _PHRASE)
-    copies, phrases = phrases[phrases["is_copy"]], phrases.compress(~phrases["is_copy"])
-    _compare(phrases)
-    found = np.concatenate([copies, phrases[phrases["is_copy"] | phrases["is_contested"]]])
-    columns = {name: found[name].copy() for name in ("doc_id", "start", "is_copy")}
-    return {**columns, "end": found["start"] + found["windows"] + (length - 1)}
+    sent = map_chunks(texts, send, PARCELS, block_bytes)
+    return stored(map_groups(sent, ["bucket"], judge, f"{PARCELS}, is_copy boolean"))
 
 
 def _compare(phrases: np.ndarray) -> np.ndarray:
     """Mark copies and contested anchors in place. Returns a mask of one original per anchor."""
-    by_anchor = np.argsort(phrases["anchor"])
-    sizes = np.diff(run_offsets(phrases["anchor"][by_anchor]))
-    rows = by_anchor[np.repeat(sizes > 1, sizes)]
+    rows = np.flatnonzero(~phrases["is_copy"])
+    anchors = phrases["anchor"][rows]
+    by_anchor = np.argsort(anchors)
+    sizes = np.diff(run_offsets(anchors[by_anchor]))
+    rows = rows[by_anchor[np.repeat(sizes > 1, sizes)]]
     rows = rows[np.lexsort([phrases[name][rows] for name in ("doc_id", "content", "anchor")])]
     met = phrases.take(rows)
 
     contents = run_offsets(met["anchor"], met["content"])
-    first_doc_id = np.repeat(met["doc_id"][contents[:-1]], np.diff(contents))
-    phrases["is_copy"][rows] = met["doc_id"] != first_doc_id
-
-    anchors = run_offsets(met["anchor"])
-    heads, sizes = anchors[:-1], np.diff(anchors)
-    is_rival = met["is_contested"] | (first_doc_id != np.repeat(first_doc_id[heads], sizes))
-    phrases["is_contested"][rows] = np.repeat(np.logical_or.reduceat(is_rival, heads), sizes)
+    first = np.repeat(contents[:-1], np.diff(contents))
+    source_id = met["doc_id"][first]
+    groups = run_offsets(met["anchor"])
+    heads, sizes = groups[:-1], np.diff(groups)
+    is_rival = met["is_contested"] | (source_id != np.repeat(source_id[heads], sizes))
+    met["is_contested"] = np.repeat(np.logical_or.reduceat(is_rival, heads), sizes)
+    met["is_copy"] = is_copy = met["doc_id"] != source_id
+    # Fields that a record no longer needs, or not yet, are zeros and so compress away.
+    met["source_id"] = source_id * is_copy
+    met["shift"] = (met["start"][first] - met["start"]) * is_copy
+    met["anchor"] *= ~is_copy
+    met["content"] *= ~is_copy
+    phrases.put(rows, met)
 
     leads_anchor = np.ones(len(phrases), bool)
     leads_anchor[np.delete(rows, heads)] = False
     return leads_anchor
 
 
-def _parse(length: int, chunk: pa.RecordBatch) -> np.ndarray:
+def _by_document(parcels: pa.Table) -> Columns:
+    phrases = unpack(parcels, _PHRASE)
+    phrases = phrases.take(np.lexsort([phrases["start"], phrases["doc_id"]]))
+    offsets = run_offsets(phrases["doc_id"]).astype(np.int32)
+    return {
+        "doc_id": phrases["doc_id"][offsets[:-1]],
+        "starts": pa.ListArray.from_arrays(offsets, phrases["start"].astype(np.int32)),
+        "windows": pa.ListArray.from_arrays(offsets, phrases["windows"].astype(np.int32)),
+    }
+
+
+def _cover(length: int, parcels: pa.Table) -> Columns:
+    """Tile each stretch of copied windows with as few as cover it, and add the original of each."""
+    copies = unpack(parcels, _PHRASE)
+    copies = copies.take(np.lexsort([copies["start"], copies["doc_id"]]))
+    before = offsets_of(copies["windows"])
+    stretches = before[run_offsets(copies["doc_id"], copies["start"] - before[:-1])]
+    last = np.diff(stretches) - 1
+    counts = -(-last // length) + 1
+    steps = np.minimum(_steps(counts, length), np.repeat(last, counts))
+    tiles = np.repeat(stretches[:-1], counts) + steps
+    row = np.searchsorted(before, tiles, side="right") - 1
+    at = copies["start"][row] + tiles - before[row]
+    return {
+        "doc_id": np.concatenate([copies["doc_id"][row], copies["source_id"][row]]),
+        "at": np.concatenate([at, at + copies["shift"][row]]),
+    }
+
+
+def _phrases(length: int, chunk: pa.RecordBatch) -> np.ndarray:
     data, offsets = bytes_of(chunk["text"])
     if len(data) < length:
         return np.empty(0, _PHRASE)
-    gram = max(length // 16, 1) * 8
-    grams = _gram_hashes(data, gram)
-    anchors = _sliding_minimum(grams, length - gram + 1)
+    grams = _Grams(data, length)
+    anchors = _sliding_minimum(grams.hashes, length - grams.size + 1)
 
     beyond_last = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     is_cut = np.zeros(len(data) + 1, bool)
@@ -119,28 +164,47 @@ def _parse(length: int, chunk: pa.RecordBatch) -> np.ndarray:
     text = np.searchsorted(offsets, starts, side="right") - 1
     inside = starts < beyond_last[text]
     starts, windows, text = starts[inside], windows[inside], text[inside]
-
-    content, last_gram = windows.astype(np.uint64), windows - 1 + length - gram
-    for step in range(0, _MAX_WINDOWS + length - 1, gram):
-        content = mix(content ^ grams[starts + np.minimum(step, last_gram)])
     return records_of(
         _PHRASE,
         anchor=anchors[starts],
-        content=content,
+        content=grams.hash_of(starts, windows - 1 + length, _MAX_WINDOWS - 1 + length),
         doc_id=chunk["doc_id"].to_numpy()[text],
         start=starts - offsets[text],
         windows=windows,
     )
 
 
-def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of the `gram` bytes from each position on; `gram` is a multiple of eight."""
-    eights, count = mix(octets(data)), len(data) - gram + 1
-    hashes = eights[:count].copy()
-    for step in range(8, gram, 8):
-        hashes *= GOLDEN
-        hashes += eights[step : step + count]
-    return hashes
+def _windows(length: int, chunk: pa.RecordBatch) -> np.ndarray:
+    """Each window of the contested phrases as a phrase of its own, anchored by all its bytes."""
+    data, offsets = bytes_of(chunk["text"])
+    firsts, windows = (chunk[name].flatten().to_numpy() for name in ("starts", "windows"))
+    text = np.repeat(np.repeat(np.arange(len(chunk)), chunk["starts"].value_lengths()), windows)
+    starts = ranges(firsts, windows)
+    return records_of(
+        _PHRASE,
+        anchor=_Grams(data, length).hash_of(starts + offsets[text], length, length),
+        doc_id=chunk["doc_id"].to_numpy()[text],
+        start=starts,
+        windows=1,
+    )
+
+
+class _Grams:
+    """A hash of the `size` bytes from each position on: about half a window, in whole words."""
+
+    def __init__(self, data: np.ndarray, length: int):
+        self.size = max(length // 16, 1) * 8
+        eights, count = mix(octets(data)), len(data) - self.size + 1
+        self.hashes = eights[:count].copy()
+        for step in range(8, self.size, 8):
+            self.hashes *= GOLDEN
+            self.hashes += eights[step : step + count]
+
+    def hash_of(self, starts: np.ndarray, sizes: np.ndarray | int, longest: int) -> np.ndarray:
+        hashes = np.broadcast_to(sizes, starts.shape).astype(np.uint64)
+        for step in range(0, longest, self.size):
+            hashes = mix(hashes ^ self.hashes[starts + np.minimum(step, sizes - self.size)])
+        return hashes
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -155,5 +219,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _short_runs(cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and size of each run; long ones, as periodic text has them, are cut up."""
     parts = -(-np.diff(cuts) // _MAX_WINDOWS)
-    starts = np.repeat(cuts[:-1], parts) + ranges(np.zeros_like(parts), parts) * _MAX_WINDOWS
+    starts = np.repeat(cuts[:-1], parts) + _steps(parts, _MAX_WINDOWS)
     return starts, np.diff(starts, append=cuts[-1])
+
+
+def _steps(counts: np.ndarray, stride: int) -> np.ndarray:
+    return ranges(np.zeros_like(counts), counts) * stride

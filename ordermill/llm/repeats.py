@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import merge_spans, offsets_of, owners, ranges, sums
 from ordermill.llm.documents import distinct_texts_of
-from ordermill.llm.phrases import BLOCK_BYTES, shared_phrases
-from ordermill.llm.suffixes import flat_spans, rank_suffixes
-from ordermill.llm.tasks import Columns, map_chunks, stored
+from ordermill.llm.phrases import BLOCK_BYTES, candidate_suffixes
+from ordermill.llm.suffixes import flat_starts, rank_suffixes
+from ordermill.llm.tasks import Columns, map_chunks
 from ordermill.llm.words import bytes_of
 
 _RESULT = (
@@ -34,31 +35,23 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_B
     one with the smallest id stays. Rows that share an id are one document, and rows without an id
     are left out. `block_bytes` bounds the memory of a task and does not change the result.
     """
+    if length < 8:
+        raise ValueError("the length must be at least 8 bytes")
     texts = distinct_texts_of(docs)
-    phrases = stored(shared_phrases(texts, length, block_bytes))
-    suffixes = rank_suffixes(texts.join(_spans(phrases.where("NOT is_copy")), "doc_id"), length)
-    repeats = (
-        suffixes.where("first_doc_id < doc_id")
-        .selectExpr("doc_id", "at AS start", f"at + {length} AS end")
-        .unionByName(phrases.where("is_copy").drop("is_copy"))
-    )
-    return map_chunks(texts.join(_spans(repeats), "doc_id", "left"), _cut, _RESULT)
-
-
-def _spans(rows: DataFrame) -> DataFrame:
-    """The spans of each document, which are fewer than its bytes.
-
-    The hint spares a join the sorting of the texts, and the spill that comes with it.
-    """
-    spans = F.collect_list(F.struct("start", "end")).alias("spans")
-    return rows.groupBy("doc_id").agg(spans).hint("shuffle_hash")
+    chosen = candidate_suffixes(texts, length, block_bytes)
+    # The hints spare the joins the sorting of the texts, and the spill that comes with it.
+    suffixes = rank_suffixes(texts.join(chosen.hint("shuffle_hash"), "doc_id"), length)
+    repeats = suffixes.where("first_doc_id < doc_id").groupBy("doc_id")
+    starts = repeats.agg(F.collect_list("at").alias("starts")).hint("shuffle_hash")
+    return map_chunks(texts.join(starts, "doc_id", "left"), partial(_cut, length), _RESULT)
 
 
-def _cut(chunk: pa.RecordBatch) -> Columns:
+def _cut(length: int, chunk: pa.RecordBatch) -> Columns:
     data, offsets = bytes_of(chunk["text"])
     # With a gap between texts, the spans of two texts cannot touch and merge.
     spaced = offsets + np.arange(len(offsets))
-    starts, ends = merge_spans(*flat_spans(chunk["spans"], spaced[:-1]))
+    text, at = flat_starts(chunk["starts"])
+    starts, ends = merge_spans(spaced[text] + at, spaced[text] + at + length)
     span_offsets = np.searchsorted(starts, spaced)
     text, sizes = owners(span_offsets), ends - starts
     n_bytes, n_removed = np.diff(offsets), sums(sizes, span_offsets)

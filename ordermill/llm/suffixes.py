@@ -1,9 +1,10 @@
-"""Sorting the suffixes of a corpus by distributed prefix doubling.
+"""Sorting chosen suffixes of a corpus by distributed prefix doubling.
 
-A suffix starts with the rank of its first eight bytes, which is those bytes as a number. Each
-round pairs its rank with that of the suffix one prefix length further on, lets Spark sort the
-pairs, and ranks them anew, which doubles the length that a rank stands for. Suffixes whose prefix
-is unique to one document are discarded as they show (Dementiev et al., 2008).
+A position starts with the rank of its first few bytes, which is those bytes as a number. Each round
+pairs its rank with that of the position one prefix length further on, lets Spark sort the pairs,
+and ranks them anew, which doubles the length that a rank stands for. Positions whose prefix is
+unique to one document are discarded as they show (Dementiev et al., 2008). Only the positions that
+a chosen suffix needs are ranked: its `part`s, which halve in number with every round.
 
 The sort is by range over pair and position, so a prefix that millions of documents share is spread
 over many tasks like any other rows.
@@ -16,84 +17,76 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import merge_spans, octets, owners, ranges, run_offsets
+from ordermill.llm.arrays import octets, owners, run_offsets
 from ordermill.llm.tasks import Columns, map_batches, map_chunks, stored
 from ordermill.llm.words import bytes_of
 
-FIRST_LENGTH = 8
+# So many bytes make a number that is not negative as a long.
+_PACKED_BYTES = 7
 
-# A rank is the number of a slice of the sorted rows, and below it this many bits for the row.
+# A later rank is the number of a slice of the sorted rows, and below it this many bits for the row.
 _ROW_BITS = 38
 
-_PAIRS = "rank long, next_rank long, doc_id long, at int"
-_RANKS = "doc_id long, at int, rank long, first_doc_id long, edge_rank long, edge_next_rank long"
+_POSITION = "doc_id long, at int, part int"
+_PAIRS = f"rank long, next_rank long, {_POSITION}"
+_RANKS = f"{_POSITION}, rank long, first_doc_id long, edge_rank long, edge_next_rank long"
 
 
 def rank_suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """Rank the suffixes within the byte `spans` of each `text` by their first `length` bytes.
+    """Rank the suffixes at the distinct `starts` of each `text` by their first `length` bytes.
 
     A row has the suffix's `doc_id` and offset `at`, a `rank` that compares like those bytes, and
     `first_doc_id`, the smallest id among the suffixes of that rank. Every suffix that ties with
     one of another document is there. The others mostly are not.
     """
-    if length <= FIRST_LENGTH:
-        raise ValueError(f"the length must be over {FIRST_LENGTH} bytes")
-    known = min(2 * FIRST_LENGTH, length)
-    first_pairs = partial(_first_pairs, known - FIRST_LENGTH)
-    ranks = _sort_and_rank(map_chunks(texts, first_pairs, _PAIRS))
-    while known < length:
-        offset = min(known, length - known)
-        ranks = _sort_and_rank(_pairs(ranks, offset))
-        known += offset
-    return ranks
-
-
-def flat_spans(spans: pa.ListArray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of all rows' spans, each counted from where its text starts."""
-    sizes = pc.list_value_length(spans).fill_null(0).to_numpy()
-    shift, flat = np.repeat(text_starts, sizes), spans.flatten()
-    return flat.field("start").to_numpy() + shift, flat.field("end").to_numpy() + shift
-
-
-def _first_pairs(offset: int, chunk: pa.RecordBatch) -> Columns:
-    data, offsets = bytes_of(chunk["text"])
-    starts, ends = flat_spans(chunk["spans"], offsets[:-1])
-    ends = np.maximum(starts, ends - (offset + FIRST_LENGTH - 1))
-    starts, ends = merge_spans(starts, ends)
-    positions = ranges(starts, ends - starts)
-    text = np.repeat(np.searchsorted(offsets, starts, side="right") - 1, ends - starts)
-    eights = octets(data, ">")
+    lengths = [(length + 1) // 2, length]
+    while lengths[0] > _PACKED_BYTES:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    ranks = _sort_and_rank(map_chunks(texts, partial(_first_pairs, lengths), _PAIRS))
+    for _ in lengths[2:]:
+        ranks = _sort_and_rank(_pairs(ranks))
+    return ranks.drop("part")
+
 
-    def rank(at: np.ndarray) -> np.ndarray:
-        # Spark's longs are signed; with the top bit flipped they sort like the bytes.
-        return (eights[at] ^ np.uint64(1 << 63)).astype(np.int64)
+def flat_starts(starts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every start; a null list has none."""
+    rows = np.repeat(np.arange(len(starts)), starts.value_lengths().fill_null(0))
+    return rows, starts.flatten().to_numpy()
 
+
+def _first_pairs(lengths: list[int], chunk: pa.RecordBatch) -> Columns:
+    data, offsets = bytes_of(chunk["text"])
+    text, at = flat_starts(chunk["starts"])
+    first_offset, *later_offsets = np.diff(lengths)
+    part_offsets = np.zeros(1, np.int64)
+    for offset in later_offsets:
+        part_offsets = np.concatenate([part_offsets, part_offsets + offset])
+    positions = ((offsets[text] + at)[:, None] + part_offsets).ravel()
+    eights, spare_bits = octets(data, ">"), 8 * (8 - lengths[0])
     return {
-        "rank": rank(positions),
-        "next_rank": rank(positions + offset),
-        "doc_id": chunk["doc_id"].to_numpy()[text],
-        "at": positions - offsets[text],
+        "rank": eights[positions] >> spare_bits,
+        "next_rank": eights[positions + first_offset] >> spare_bits,
+        "doc_id": np.repeat(chunk["doc_id"].to_numpy()[text], len(part_offsets)),
+        "at": np.repeat(at, len(part_offsets)),
+        "part": np.tile(np.arange(len(part_offsets)), len(at)),
     }
 
 
-def _pairs(ranks: DataFrame, offset: int) -> DataFrame:
-    """If any suffix up to `offset` further on was discarded, the longer prefix is unique too."""
-    in_text = Window.partitionBy("doc_id").orderBy("at")
+def _pairs(ranks: DataFrame) -> DataFrame:
+    """Pair each even part with the next. If either was discarded, the longer prefix is unique."""
     return (
-        ranks.select(
-            "rank",
-            F.lead("rank", offset).over(in_text).alias("next_rank"),
-            "doc_id",
-            "at",
-            F.lead("at", offset).over(in_text).alias("next_at"),
+        ranks.repartition("doc_id", "at")
+        .groupBy("doc_id", "at", F.shiftright("part", 1).alias("pair"))
+        .agg(
+            F.expr("max(IF(part % 2 = 0, rank, NULL)) AS rank"),
+            F.expr("max(IF(part % 2 = 1, rank, NULL)) AS next_rank"),
         )
-        .where(f"next_at = at + {offset}")
-        .drop("next_at")
+        .dropna()
+        .selectExpr("rank", "next_rank", "doc_id", "at", "pair AS part")
     )
 
 
@@ -112,6 +105,7 @@ def _sort_and_rank(pairs: DataFrame) -> DataFrame:
     return ranks.join(F.broadcast(cut_runs.distinct()), "rank", "left").selectExpr(
         "doc_id",
         "at",
+        "part",
         "coalesce(whole_rank, rank) AS rank",
         "coalesce(whole_first_doc_id, first_doc_id) AS first_doc_id",
     )
@@ -128,7 +122,7 @@ def _rank_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     following = next(batches, None)
     while (batch := following) is not None:
         following = next(batches, None)
-        left, right, doc_id, at = (column.to_numpy() for column in batch.columns)
+        left, right, doc_id, at, part = (column.to_numpy() for column in batch.columns)
         runs = run_offsets(left, right)
         rank, first_doc_id = rows_before + runs[:-1], doc_id[runs[:-1]]
         if open_pair == (left[0], right[0]):
@@ -143,6 +137,7 @@ def _rank_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {
             "doc_id": doc_id[rows],
             "at": at[rows],
+            "part": part[rows],
             "rank": rank[run[rows]],
             "first_doc_id": first_doc_id[run[rows]],
             "edge_rank": pa.array(left[rows], mask=~is_edge),
