@@ -8,20 +8,20 @@ Only the bids per pair of shards are collected.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import accumulate
+import json
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermill.llm.documents import distinct_texts_of
 from ordermill.llm.tasks import stored
 from ordermill.operators.frames import join_summary
-from ordermill.operators.ordered import with_position
-from ordermill.session import small_table
 
-Moves = Mapping[tuple[int, int], int]
+# Bids are counted by the size class of the group that they would join, and by their two shards.
+_ROUTE = ["crowd", "shard", "target"]
+Moves = Mapping[tuple[int, int, int], int]
 
 
 def shard_with_copies(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -59,7 +59,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
     edges = _edges(links, ids)
     degrees = stored(edges.groupBy("doc_id").agg(F.count("*").alias("degree")))
     labels = stored(
-        with_position(degrees, _shuffled("start"), "position").selectExpr(
+        _numbered(degrees, "position").selectExpr(
             "doc_id", f"CAST(position % {shards} AS INT) AS shard", "degree"
         )
     )
@@ -68,12 +68,25 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
 
     labels, room = _propagate(edges, labels, room, rounds)
     unlinked = ids.join(degrees, "doc_id", "anti")
-    placed = labels.select("doc_id", "shard").union(_fill(unlinked, room))
-    return with_position(placed, _shuffled("slot"), "slot", ["shard"])
+    placed = stored(labels.select("doc_id", "shard").union(_fill(unlinked, room)))
+    return _numbered(placed, "slot", keys=["shard"])
 
 
-def _shuffled(purpose: str) -> list:
-    return [F.xxhash64(F.lit(purpose), "doc_id"), "doc_id"]
+def _numbered(
+    docs: DataFrame, name: str, keys: Sequence[str] = (), order: Sequence[str] = ()
+) -> DataFrame:
+    """Number the documents of each group from 0: by `order`, and beyond that in a shuffled order.
+
+    A hash of the id cuts a group into slices, which are numbered side by side and then shifted by
+    the sizes of those before. Slices are ranges of the hash, so their number changes nothing.
+    """
+    draw, cell = F.xxhash64(F.lit(name), "doc_id"), [*keys, *order, "slice"]
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = docs.withColumn("slice", F.shiftright(draw, 64 - (8 * partitions).bit_length()))
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(*order, "slice"))
+    shifts = sliced.groupBy(*cell).count().select(*cell, (so_far - F.col("count")).alias("shift"))
+    in_slice = F.row_number().over(Window.partitionBy(*cell).orderBy(draw, "doc_id")) - 1
+    return sliced.join(shifts, cell).select(*docs.columns, (F.col("shift") + in_slice).alias(name))
 
 
 def _even_parts(count: int, shards: int) -> list[int]:
@@ -98,8 +111,7 @@ def _propagate(
         if movers.isEmpty():
             break
         bids = stored(_without_neighbours(movers, edges, leaves_first=number % 2 == 0))
-        counted = bids.groupBy("shard", "target").count().collect()
-        demand = {(shard, target): count for shard, target, count in sorted(counted)}
+        demand = {row[:-1]: row[-1] for row in bids.groupBy(*_ROUTE).count().collect()}
         quotas, room = grant_quotas(demand, room)
         is_stuck = not any(quotas.values())
         if is_stuck and was_stuck:
@@ -115,7 +127,7 @@ def _propagate(
 def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that have `gain` more neighbours in a `target` shard than in their own.
 
-    `crowd` is the least degree among those neighbours, which tells the size of their group.
+    `crowd` is the logarithm of the least degree among those neighbours.
     """
     votes = edges.join(labels.toDF("other", "shard", "crowd"), "other").selectExpr(
         "doc_id", "shard", "1 AS votes", "crowd", "false AS is_home"
@@ -140,7 +152,7 @@ def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
             "home.shard",
             "best.shard AS target",
             "best.votes - home.votes AS gain",
-            "best.crowd",
+            "CAST(log2(best.crowd) AS INT) AS crowd",
         )
         .where("gain > 0")
     )
@@ -161,38 +173,42 @@ def _without_neighbours(movers: DataFrame, edges: DataFrame, leaves_first: bool)
 
 
 def grant_quotas(demand: Moves, room: list[int]) -> tuple[Moves, list[int]]:
-    """How many may move between each two shards, and the room that is left then.
+    """How many may move by each route, and the room that is left then.
 
-    Bids in opposite directions trade places and need no room. The others take what there is,
-    which makes room where they leave.
+    Bids in opposite directions trade places and need no room. The others take what there is, which
+    makes room where they leave. Small groups go first, so it is the oversized ones that stay split.
     """
-    quotas = {(a, b): min(count, demand.get((b, a), 0)) for (a, b), count in demand.items()}
+    quotas = {
+        (crowd, source, target): min(count, demand.get((crowd, target, source), 0))
+        for (crowd, source, target), count in demand.items()
+    }
     room = list(room)
-    for _ in room:
-        before = list(room)
-        for (source, target), count in demand.items():
-            more = min(count - quotas[source, target], room[target])
-            quotas[source, target] += more
-            room[source] += more
-            room[target] -= more
-        if room == before:
-            break
+    for _, same_crowd in groupby(sorted(demand), key=lambda route: route[0]):
+        routes = list(same_crowd)
+        for _ in room:
+            before = list(room)
+            for route in routes:
+                _, source, target = route
+                more = min(demand[route] - quotas[route], room[target])
+                quotas[route] += more
+                room[source] += more
+                room[target] -= more
+            if room == before:
+                break
     return quotas, room
 
 
 def _within_quotas(bids: DataFrame, quotas: Moves) -> DataFrame:
-    """The best bids. Small groups go first, so that it is the oversized ones that stay split."""
-    route = ["shard", "target"]
-    limits = small_table(
-        bids.sparkSession,
-        [(*pair, quota) for pair, quota in quotas.items()],
-        StructType.fromDDL("shard int, target int, quota long"),
-    )
-    ranked = with_position(bids, [F.desc("gain"), "crowd", "doc_id"], "position", route)
-    return ranked.join(F.broadcast(limits), route).where("position < quota")
+    """The bids of each route that gain most."""
+    listed = json.dumps([dict(zip(_ROUTE, route), quota=quota) for route, quota in quotas.items()])
+    schema = "array<struct<crowd: int, shard: int, target: int, quota: long>>"
+    one_row = bids.sparkSession.range(1, numPartitions=1)
+    limits = one_row.select(F.inline(F.from_json(F.lit(listed), schema)))
+    ranked = _numbered(bids.withColumn("cost", -F.col("gain")), "position", _ROUTE, ["cost"])
+    return ranked.join(F.broadcast(limits), _ROUTE).where("position < quota")
 
 
 def _fill(ids: DataFrame, room: list[int]) -> DataFrame:
     ends = F.lit(list(accumulate(room)))
     shard = F.size(F.filter(ends, lambda end: end <= F.col("position")))
-    return with_position(ids, _shuffled("fill"), "position").select("doc_id", shard.alias("shard"))
+    return _numbered(ids, "position").select("doc_id", shard.alias("shard"))

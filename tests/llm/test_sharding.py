@@ -33,11 +33,11 @@ def test_quotas_never_overfill_a_shard():
     draw = random.Random(1)
     for _ in range(200):
         routes = draw.sample(list(permutations(range(4), 2)), 7)
-        demand = {route: draw.randint(1, 9) for route in routes}
+        demand = {(draw.randint(0, 1), *route): draw.randint(1, 9) for route in routes}
         room = [draw.choice([0, 0, 3, 20]) for _ in range(4)]
         quotas, left = grant_quotas(demand, room)
-        for (source, target), quota in quotas.items():
-            assert 0 <= quota <= demand[source, target]
+        for (crowd, source, target), quota in quotas.items():
+            assert 0 <= quota <= demand[crowd, source, target]
             room[source], room[target] = room[source] + quota, room[target] - quota
         assert room == left and min(left) >= 0
 
