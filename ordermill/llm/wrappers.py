@@ -24,7 +24,8 @@ _CONSTANT_SHARE = 0.8
 _DOMINANT_SHARE = 0.75
 
 # Text inside the content slot is template only on the evidence of this many different articles.
-_MIN_ARTICLES = 3
+# It takes more if the markup itself calls the slot an article: a few may share a line by chance.
+_MIN_ARTICLES, _MIN_MARKED_ARTICLES = 3, 8
 
 # A text with the slot that it lies in.
 Placed = tuple[Node, str]
@@ -95,14 +96,16 @@ class _Wrapper:
         return True
 
     def extract(self) -> Iterator[tuple[_Page, list[str]]]:
-        contents = []
+        contents, marked = [], []
         for page, weights in zip(self._pages, self._varying_text()):
             node = _content_node(page, weights)
-            found = page.texts(node, self._root, with_links=node.tag == "article")
-            contents.append([placed for _, placed in found])
-        template = _constant(_different_articles(contents), _MIN_ARTICLES)
-        for page, content in zip(self._pages, contents):
-            yield page, [placed[1] for placed in content if placed not in template]
+            marked.append(node.tag == "article")
+            contents.append([at for _, at in page.texts(node, self._root, with_links=marked[-1])])
+        articles = list(_different_articles(contents))
+        likely, sure = (_constant(articles, n) for n in (_MIN_ARTICLES, _MIN_MARKED_ARTICLES))
+        for page, content, is_marked in zip(self._pages, contents, marked):
+            template = sure if is_marked else likely
+            yield page, [text for slot, text in content if (slot, text) not in template]
 
     def _varying_text(self) -> list[dict[Node, float]]:
         """The varying characters below each node of each page; if aligned, its slot's mean."""

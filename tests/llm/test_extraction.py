@@ -86,6 +86,13 @@ def test_copies_of_an_article_do_not_become_template():
     assert extracted(*(page(LAYOUTS[2], *each) for each in enumerate(articles))) == articles
 
 
+@pytest.mark.parametrize("count, is_template", [(3, False), (9, True)])
+def test_a_line_inside_marked_articles_is_template_only_if_many_have_it(count, is_template):
+    articles = [[*article(number), "Thanks for reading."] for number in range(count)]
+    found = extracted(*(page(LAYOUTS[2], *each) for each in enumerate(articles)))
+    assert found == [blocks[:-1] if is_template else blocks for blocks in articles]
+
+
 def test_odd_rows(spark):
     long_blocks = [prose(number, 12) for number in range(20_000)]
     rows = [
