@@ -144,3 +144,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity_training.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = score_toxicity(docs, model, threshold=0.3)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+QUERIES = (
+    quality_verdicts,
+    quality_rule_ablations,
+    language_model_scores,
+    page_main_texts,
+    document_languages,
+    balanced_shards,
+    repeated_passages,
+    token_round_trip,
+    benchmark_leaks,
+    near_duplicate_groups,
+    toxicity_scores,
+)

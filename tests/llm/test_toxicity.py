@@ -89,7 +89,9 @@ def test_held_out_accuracy(spark, large_data):
     labels = [row for row in stored_rows(large_data, "labels") if scores[row["doc_id"]].held_out]
     toxic = {row["doc_id"] for row in labels if row["toxic"]}
     flagged = {row["doc_id"] for row in labels if scores[row["doc_id"]].predicted}
-    assert len(toxic & flagged) >= 0.95 * max(len(toxic), len(flagged))
+    assert len(toxic & flagged) >= 0.97 * len(flagged)
+    # About one text in twenty that is labelled toxic has no insult in it.
+    assert len(toxic & flagged) >= 0.92 * len(toxic)
 
 
 def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
