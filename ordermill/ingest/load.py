@@ -123,33 +123,36 @@ def refused_days(verdicts: Verdicts) -> list[date]:
     return [day for day, verdict in verdicts.items() if not verdict.accepted]
 
 
+def has_news(warehouse: Warehouse, feed: VettedFeed) -> bool:
+    """Whether the feed's table is absent, or has not noted these verdicts on this content."""
+    table = warehouse.base_table(feed.entity)
+    noted = table.notes.get("files", {})
+    return not table.exists or noted | _as_notes(feed.verdicts) != noted
+
+
+def _as_notes(verdicts: Verdicts) -> dict[str, dict]:
+    return {str(day): asdict(verdict) for day, verdict in verdicts.items()}
+
+
 def stage_loads(
     warehouse: Warehouse, vetted: Iterable[VettedFeed]
 ) -> Iterator[tuple[VettedFeed, Snapshot]]:
-    """Write the next version of each table that is absent, or has a file or verdict that is new.
+    """Write the next version of each table whose feed `has_news`.
 
     The writes run side by side, and are handed over in the order of `vetted`.
     """
 
-    def files(feed: VettedFeed) -> dict[str, dict]:
-        verdicts = judged_files(warehouse, feed.entity) | feed.verdicts
-        return {str(day): asdict(verdict) for day, verdict in verdicts.items()}
-
     def stage(feed: VettedFeed) -> Snapshot:
         table, judged = warehouse.base_table(feed.entity), judged_files(warehouse, feed.entity)
+        files = _as_notes(judged | feed.verdicts)
         if table.exists and not feed.loading_days:
-            return table.stage_notes(files=files(feed))
+            return table.stage_notes(files=files)
         in_order = bool(judged) and max(judged) < min(feed.loading_days)
         arrival = Arrival.AFTER_ALL_FILES if in_order else Arrival.AS_WHOLE_FILES
-        return stage_upsert(warehouse, feed.entity, feed.accepted, arrival, files=files(feed))
+        return stage_upsert(warehouse, feed.entity, feed.accepted, arrival, files=files)
 
     with JobPool(warehouse.spark) as pool:
-        writes = {
-            feed: pool.submit(stage, feed)
-            for feed in vetted
-            if files(feed) != warehouse.base_table(feed.entity).notes.get("files", {})
-            or not warehouse.base_table(feed.entity).exists
-        }
+        writes = {feed: pool.submit(stage, feed) for feed in vetted if has_news(warehouse, feed)}
         for feed, write in writes.items():
             yield feed, write.result()
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import line_value
-from ordermill.ingest.load import log_refusals, pending_files, stage_loads
+from ordermill.ingest.load import has_news, log_refusals, pending_files, stage_loads
 from ordermill.ingest.records import daily_versions
 from ordermill.ingest.vetting import VettedFeed, vet_feeds
 from ordermill.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity, Shop
@@ -42,7 +42,9 @@ def load_and_restate(warehouse: Warehouse, feeds: Feeds) -> None:
     in_step = revenue_table.notes.get("built_from") == versions
     nothing_sent = dict.fromkeys(ENTITIES, small_table(warehouse.spark, [], FEED_SCHEMA))
     vetted = vet_feeds(warehouse, pending_files(warehouse, nothing_sent | feeds))
-    if in_step and not any(feed.verdicts for feed in vetted.values()):
+    for feed in vetted.values():
+        log_refusals(feed)
+    if in_step and not any(has_news(warehouse, feed) for feed in vetted.values()):
         return
 
     with JobPool(warehouse.spark) as pool:
@@ -57,8 +59,6 @@ def load_and_restate(warehouse: Warehouse, feeds: Feeds) -> None:
         revenue_table.stage_replacement(revenue, built_from=versions),
         warehouse.table(RESTATEMENTS).stage(restatements(movements)),
     )
-    for feed in vetted.values():
-        log_refusals(feed)
 
 
 def _movements(
