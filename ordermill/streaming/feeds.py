@@ -55,7 +55,7 @@ def archive_distinct(streams: Streams, feed: DataFrame, entity: Entity) -> Table
         known = archive.read().join(arrived, entity.columns, "left_semi")
         return [archive.stage(arrived.join(known, entity.columns, "left_anti"))]
 
-    streams.start(archive.name, well_formed(feed, entity), append_new)
+    streams.start(archive.name, well_formed(feed, entity).drop(*POSITION), append_new)
     return archive
 
 
