@@ -87,7 +87,8 @@ def _meet(
         packed = pack(found, 2 * by_document(found) + found["is_copy"])
         return {**packed, "bucket": packed["bucket"] // 2, "is_copy": packed["bucket"] % 2 == 1}
 
-    sent = map_chunks(texts, send, PARCELS, block_bytes)
+    # Where a phrase goes depends on its block, so a task that is run again must form the same ones.
+    sent = map_chunks(texts.sortWithinPartitions("doc_id"), send, PARCELS, block_bytes)
     return stored(map_groups(sent, ["bucket"], judge, f"{PARCELS}, is_copy boolean"))
 
 
