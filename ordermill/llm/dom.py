@@ -49,6 +49,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Eight digits are already beyond any character, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Deeper elements become siblings, as in a browser, so that walks of the tree cannot overflow.
 _MAX_DEPTH = 100
 
@@ -122,7 +125,7 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if not self._muted_by:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             self._linked_chars += self._in_link and len(self._pieces[-1].strip())
 
     def open(self, tag: str, attributes: str) -> None:

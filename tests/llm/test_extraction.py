@@ -50,8 +50,9 @@ def extracted(*sources: str) -> list[list[str]]:
         "<p>a</div></p><p hidden>no<p style='display: none'>no<p>cut <a href=\"x": ["a", "cut"],
         "<nav>menu</nav><!-- never closed <p>x": [],
         "<div>" * 5000 + "deep": ["deep"],
+        f"&#{'9' * 5000};&#{'0' * 5000}65;": ["\ufffdA"],
     }.items(),
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup(source, blocks):
     assert extracted(source) == [blocks]
