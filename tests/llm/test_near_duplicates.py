@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ordermill.llm import queries
+from ordermill.llm import near_duplicates, queries
 from ordermill.llm.arrays import mix, offsets_of
 from ordermill.llm.near_duplicates import Similarity, group_near_duplicates
 from ordermill.llm.sketches import shingle_hashes, sketch
@@ -67,6 +67,20 @@ def test_groups_equal_brute_force(spark, many_partitions):
     assert not found[len(texts) - 1].kept, "four shingles of five are exactly at the threshold"
 
 
+def test_large_groups_and_shared_boilerplate_cost_a_few_comparisons_each(spark, monkeypatch):
+    def counting(pairs, *arguments, verify=near_duplicates._verified):
+        compared.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    compared, words = [], made_up_words(1, 100)
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    copies = [" ".join([*words[: i % 100], f"new{i}", *words[i % 100 :]]) for i in range(1000)]
+    framed = [f"{prose(2, 40)} {prose(seed, 20)}" for seed in range(10, 1010)]
+    groups = by_id(group_near_duplicates(corpus(spark, copies + framed)))
+    assert {i for i, row in groups.items() if row.kept} == {0, *range(1000, 2000)}
+    assert sum(compared) < 10 * len(groups)
+
+
 @pytest.mark.parametrize("texts", [[], [None, prose(1, 9), prose(2, 9)]])
 def test_tables_without_links(spark, texts):
     found = by_id(group_near_duplicates(corpus(spark, texts)))
