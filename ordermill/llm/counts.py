@@ -89,8 +89,8 @@ class CountTable:
             }
 
         sent = map_chunks(texts, send, parcels.PARCELS, block_bytes)
-        schema = "bucket long, content binary, total long, distinct long"
-        shards = stored(map_groups(sent, ["bucket"], add_up, schema))
+        schema = "bucket int, content binary, total long, distinct long"
+        shards = stored(parcels.map_buckets(sent, n_shards, add_up, schema))
         sizes = shards.select(*map(F.sum, (F.length("content"), "total", "distinct"))).first()
         return cls(shards, n_shards, *(size or 0 for size in sizes), keys_of, block_bytes)
 

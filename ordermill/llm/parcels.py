@@ -7,15 +7,20 @@ size of the corpus, so that the records of one bucket always fit a task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from ordermill.llm.arrays import run_offsets
-from ordermill.llm.tasks import Columns
+from ordermill.llm.tasks import Columns, map_groups
 
-PARCELS = "bucket long, parcel binary"
+PARCELS = "bucket int, parcel binary"
+
+# Records can outweigh the text that the number of shuffle partitions is set for.
+_TASKS_PER_PARTITION = 4
 
 
 def encode(records: np.ndarray) -> bytes:
@@ -44,6 +49,15 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     return np.concatenate([np.empty(0, dtype), *(decode(p, dtype) for p in parcels["parcel"])])
 
 
+def map_buckets(
+    parcels: DataFrame, buckets: int, work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Run `work` on the parcels of each bucket. Tasks take buckets in turn, and so equally many."""
+    partitions = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = parcels.repartitionById(min(buckets, _TASKS_PER_PARTITION * partitions), "bucket")
+    return map_groups(dealt, ["bucket"], work, schema)
+
+
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """Records from one array per field; fields that are left out are 0."""
     records = np.zeros(len(next(iter(fields.values()))), dtype)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import GOLDEN, mix, octets, offsets_of, ranges, run_offsets, scale
 from ordermill.llm.documents import total_bytes
-from ordermill.llm.parcels import PARCELS, pack, records_of, unpack
+from ordermill.llm.parcels import PARCELS, map_buckets, pack, records_of, unpack
 from ordermill.llm.tasks import Columns, chunks, map_chunks, map_groups, stored
 from ordermill.llm.words import bytes_of
 
@@ -53,7 +53,8 @@ _PHRASE = np.dtype(
 
 def candidate_suffixes(texts: DataFrame, length: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per `doc_id`, the `starts` of windows that cover all its repeats, or are their originals."""
-    meet = partial(_meet, buckets=total_bytes(texts) // block_bytes + 1, block_bytes=block_bytes)
+    buckets = total_bytes(texts) // block_bytes + 1
+    meet = partial(_meet, buckets=buckets, block_bytes=block_bytes)
     phrases = meet(texts, partial(_phrases, length))
     schema = "doc_id long, starts array<int>, windows array<int>"
     contested = map_groups(phrases.where("NOT is_copy"), ["bucket"], _by_document, schema)
@@ -89,7 +90,7 @@ def _meet(
 
     # Where a phrase goes depends on its block, so a task that is run again must form the same ones.
     sent = map_chunks(texts.sortWithinPartitions("doc_id"), send, PARCELS, block_bytes)
-    return stored(map_groups(sent, ["bucket"], judge, f"{PARCELS}, is_copy boolean"))
+    return stored(map_buckets(sent, buckets, judge, f"{PARCELS}, is_copy boolean"))
 
 
 def _compare(phrases: np.ndarray) -> np.ndarray:

@@ -1,13 +1,14 @@
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from ordermill.llm.__main__ import main
 from ordermill.llm.documents import distinct_texts_of
-from ordermill.llm.parcels import pack, records_of, unpack
+from ordermill.llm.parcels import map_buckets, pack, records_of, unpack
 from ordermill.llm.tasks import chunks
 from ordermill.llm.words import bare_words, spaced_words
 from tests.llm.support import stored_rows
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def test_each_id_gets_its_greatest_text_in_valid_utf8(spark):
@@ -44,3 +45,11 @@ def test_parcels_bring_each_record_to_its_bucket():
 def test_a_query_runs_from_the_command_line(spark, small_data, tmp_path):
     main(["page_main_texts", small_data, f"{tmp_path}/texts.parquet"])
     assert len(stored_rows(tmp_path, "texts")) == len(stored_rows(small_data, "pages"))
+
+
+def test_buckets_are_dealt_evenly_by_a_single_shuffle(spark, capsys):
+    parcels = spark.range(640).selectExpr("int(id % 64) AS bucket", "X'00' AS parcel")
+    counted = map_buckets(parcels, 64, lambda group: {"parcels": [len(group)]}, "parcels long")
+    assert plan_of(counted, capsys).count("Exchange") == 1
+    per_task = counted.groupBy(F.spark_partition_id()).sum("parcels").collect()
+    assert [total for _, total in per_task] == [20] * 32
