@@ -67,7 +67,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = distinct_texts_of(read_table(spark, data_dir)), fold_of(10) == 0
     unigrams = Unigrams.train(docs.where(~held_out))
     baseline = stored(unigrams.score(docs))
-    scores = BloomModel.train(docs.where(~held_out), unigrams).score(docs)
+    scores = stored(BloomModel.train(docs.where(~held_out), unigrams).score(docs))
     return baseline.join(scores, "doc_id").select(
         "doc_id",
         held_out.alias("held_out"),

@@ -25,7 +25,12 @@ Columns = Mapping[str, object]
 CHUNK_BYTES = 1 << 20
 
 _ARCHIVE = "ordermill-code.zip"
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold a batch or two outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -49,12 +54,14 @@ def stored(rows: DataFrame) -> DataFrame:
     job of many steps needs the scratch disk of only its largest.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLES)
-    settings.set(_DROP_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        settings.set(name, value)
     try:
         return materialize_sized(rows)
     finally:
-        settings.set(_DROP_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
