@@ -1,18 +1,19 @@
-"""Interpolated Kneser-Ney models of characters, kept in sorted hash arrays.
+"""The character grams of texts, and their weights in sorted hash arrays.
 
 A gram is up to four 16-bit symbols in one number, the latest in the highest place. Symbols are
-lower-case letters and marks; any run of other characters is one space.
+lower-case letters and marks; any run of other characters is one space. A feature is a `value` at a
+`level`: a gram of n symbols at level n, or its context, all but its last symbol, at level -n.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from ordermill.llm.arrays import factorize, look_up, mix, offsets_of, sums
+from ordermill.llm.arrays import factorize, look_up, mix, offsets_of, owners, sums
 
 ORDER = 4
 SYMBOL_BITS = 16
@@ -62,42 +63,49 @@ def _symbol(character: str) -> int:
     return point if point < 1 << SYMBOL_BITS else _SURROGATES + point % _SURROGATE_COUNT
 
 
-def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & np.uint64((1 << SYMBOL_BITS * (order - 1)) - 1)
+class WeightTable:
+    """Some features in the order of their hashes, each with one weight per language."""
 
+    def __init__(self, levels: np.ndarray, values: np.ndarray, weights: np.ndarray):
+        keys = _feature_keys(levels, values)
+        self._rows = np.argsort(keys).astype(np.int32)
+        self._keys = keys[self._rows]
+        # Row -1, that of an absent feature, weighs nothing.
+        self._weights = np.pad(weights, [(0, 1), (0, 0)])
 
-class Level:
-    """One order of one model: P(symbol | context) = own share + backoff * P(lower order).
+    @staticmethod
+    def capacity(n_bytes: int, languages: int) -> int:
+        """How many features fit: each takes a key, a row number and its weights."""
+        return n_bytes // (8 + 4 + 4 * languages)
 
-    `counts` are occurrences at the highest order, and distinct predecessors below it.
-    """
+    def weigh(self, grams: Grams) -> np.ndarray:
+        """The summed weights, with one row per text and one column per language."""
+        distinct, places = factorize(grams.values)
+        weights = np.zeros((len(distinct), self._weights.shape[1]))
+        for level, values, value_of in _features(distinct):
+            weights += self._weights[self._find(level, values)[value_of]]
+        return np.column_stack([sums(each[places], grams.offsets) for each in weights.T.copy()])
 
-    def __init__(self, order: int, grams: np.ndarray, counts: np.ndarray):
-        once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
-        self.context_keys, context = np.unique(mix(_contexts(grams, order)), return_inverse=True)
-        totals = np.bincount(context, counts)
-        self.backoffs = (discount * np.bincount(context) / totals).astype(np.float32)
-        by_key = np.argsort(mix(grams))
-        self.gram_keys = mix(grams[by_key])
-        self.shares = ((counts - discount) / totals[context])[by_key].astype(np.float32)
+    def absent(self, grams: Grams) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level, the features that the table lacks: their text, value and count there."""
+        distinct, places = factorize(grams.values)
+        texts = owners(grams.offsets)
+        for level, values, value_of in _features(distinct):
+            at = np.flatnonzero((self._find(level, values) < 0)[value_of][places])
+            pairs, counts = np.unique(texts[at] << 32 | value_of[places[at]], return_counts=True)
+            yield level, pairs >> 32, values[pairs & 0xFFFFFFFF], counts
 
+    def _find(self, level: int, values: np.ndarray) -> np.ndarray:
+        return look_up(self._keys, self._rows, _feature_keys(np.array([level]), values), -1)
 
-def log2_chances(models: Sequence[Sequence[Level]], grams: np.ndarray) -> np.ndarray:
-    """For each model, the log probability of each full gram's last symbol after the others."""
-    chances = np.full((len(models), len(grams)), 2.0**-SYMBOL_BITS)
-    for order, levels in enumerate(zip(*models), start=1):
+
+def _feature_keys(levels: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return mix(values) + levels.astype(np.uint64)
+
+
+def _features(grams: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each level with its distinct values, and the place of every full gram's among them."""
+    for order in range(1, ORDER + 1):
         shorter = grams >> np.uint64(SYMBOL_BITS * (ORDER - order))
-        keys, key_of = np.unique(mix(shorter), return_inverse=True)
-        contexts, context_of = np.unique(mix(_contexts(shorter, order)), return_inverse=True)
-        for chance, level in zip(chances, levels):
-            chance *= look_up(level.context_keys, level.backoffs, contexts, 1)[context_of]
-            chance += look_up(level.gram_keys, level.shares, keys)[key_of]
-    return np.log2(chances)
-
-
-def cross_entropies(models: Iterable[Sequence[Level]], grams: Grams) -> np.ndarray:
-    """Bits per symbol, with one row per model and one column per text."""
-    distinct, places = factorize(grams.values)
-    bits = [sums(row[places], grams.offsets) for row in -log2_chances(list(models), distinct)]
-    return np.reshape(bits, (-1, len(grams.has_letter))) / np.maximum(np.diff(grams.offsets), 1)
+        yield order, *factorize(shorter)
+        yield -order, *factorize(shorter & np.uint64((1 << SYMBOL_BITS * (order - 1)) - 1))

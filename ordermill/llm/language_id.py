@@ -10,45 +10,50 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import run_offsets
-from ordermill.llm.character_models import ORDER, SYMBOL_BITS, Level, cross_entropies, grams_of
+from ordermill.llm.character_models import grams_of
 from ordermill.llm.documents import texts_of, valid_text
-from ordermill.llm.tasks import Columns, chunks, map_batches, map_chunks, stored
-from ordermill.operators.ordered import top_k
+from ordermill.llm.kneser_ney import BROADCAST_BYTES, CharacterModels
+from ordermill.llm.tasks import chunks, map_batches, stored
 
 UNDETERMINED = "und"
 
 # Short texts vary more, so each of these ranges of length, in symbols, gets a limit of its own.
-_LENGTH_CUTS = (16, 64, 256, 1024)
+_LENGTH_CUTS = [16, 64, 256, 1024]
+_NO_LIMITS = [np.inf] * (len(_LENGTH_CUTS) + 1)
 _MIN_CALIBRATION_TEXTS = 10
 _STEPS_PER_BIT = 20
 
 _COUNTED_BYTES = 4 << 20
 
+_WITHOUT_LANGUAGE = {
+    "lang_pred": f"'{UNDETERMINED}'",
+    "score": "0D",
+    "bits_per_symbol": "double(NULL)",
+    "rejected": "true",
+}
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A model for each language, and its most bits per symbol for each range of length."""
 
-    models: Mapping[str, list[Level]]
+    models: CharacterModels | None
     limits: Mapping[str, list[float]]
 
     @classmethod
     def train(
-        cls, docs: DataFrame, rejection_rate: float = 0.01, max_grams: int = 2_000_000
+        cls, docs: DataFrame, rejection_rate: float = 0.01, broadcast_bytes: int = BROADCAST_BYTES
     ) -> LanguageIdentifier:
-        """Learn from the `text` and `lang` of all rows that have both.
+        """Learn every gram of all rows that have a `text` and a `lang`.
 
-        About `rejection_rate` of a language's own texts will be rejected. `max_grams` bounds what
-        is collected and broadcast: each language and order has an equal part for its most
-        frequent grams, and leaves any others to the lower orders.
+        About `rejection_rate` of a language's own texts will be rejected. `broadcast_bytes` bounds
+        the part of the models that is collected and broadcast, and does not change the results.
         """
         labelled = docs.where("lang IS NOT NULL").select(
             F.col("lang").cast("string"),
@@ -56,9 +61,9 @@ class LanguageIdentifier:
             (F.pmod(F.xxhash64("text"), F.lit(10)) == 0).alias("calibrates"),
         )
         counts = stored(_count_grams(labelled))
-        trial = _estimate(counts.where("NOT calibrates"), max_grams)
-        limits = _calibrate(labelled.where("calibrates"), trial, rejection_rate)
-        return cls(_estimate(counts, max_grams), limits)
+        trial = CharacterModels.estimate(counts.where("NOT calibrates"), broadcast_bytes)
+        limits = _calibrate(labelled.where("calibrates"), trial, rejection_rate) if trial else {}
+        return cls(CharacterModels.estimate(counts, broadcast_bytes), limits)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `lang_pred`, `score`, `bits_per_symbol`, and if it is `rejected`.
@@ -67,32 +72,36 @@ class LanguageIdentifier:
         symbols of a text are not independent. A rejected text still names its nearest language.
         A text that is null or has no letter is `und`, scores 0 and is rejected, as is every text
         if no language was learned. Ties go to the first name. Long texts are read whole, and
-        repeated rows and rows without an id each get a result. Nothing is shuffled.
+        repeated rows and rows without an id each get a result. Texts are never shuffled.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        schema = (
-            "doc_id long, lang_pred string, score double, bits_per_symbol double, rejected boolean"
-        )
-        return map_chunks(texts_of(docs), lambda chunk: shared.value._choose(chunk), schema)
-
-    def _choose(self, chunk: pa.RecordBatch) -> Columns:
-        grams = grams_of(chunk["text"].to_pylist())
-        lengths = np.diff(grams.offsets)
-        names = list(self.models) or [UNDETERMINED]
-        bits = np.zeros((len(names), len(chunk)))
-        bits[: len(self.models)] = cross_entropies(self.models.values(), grams)
-        best, least = bits.argmin(axis=0), bits.min(axis=0)
-        share = 1 / np.exp2((least - bits) * np.sqrt(lengths)).sum(axis=0)
-        no_limits = [np.inf] * (len(_LENGTH_CUTS) + 1)
-        limits = np.array([self.limits.get(name, no_limits) for name in names])
-        known = grams.has_letter & bool(self.models)
-        return {
-            "doc_id": chunk["doc_id"],
-            "lang_pred": np.where(known, np.array(names, object)[best], UNDETERMINED),
-            "score": share * known,
-            "bits_per_symbol": pa.array(least, mask=~known),
-            "rejected": ~known | (least > limits[best, np.searchsorted(_LENGTH_CUTS, lengths)]),
+        texts = texts_of(docs)
+        unknown = {name: F.expr(value) for name, value in _WITHOUT_LANGUAGE.items()}
+        if self.models is None:
+            return texts.select("doc_id").withColumns(unknown)
+        limits = F.lit([self.limits.get(name, _NO_LIMITS) for name in self.models.languages])
+        odds = "pow(2, (least_bits - other) * sqrt(n_symbols))"
+        known = {
+            "lang_pred": F.col("winner"),
+            "score": F.expr(f"1 / aggregate(bits, 0D, (total, other) -> total + {odds})"),
+            "bits_per_symbol": F.col("least_bits"),
+            "rejected": F.col("least_bits") > limits[F.col("place")][F.col("length_range")],
         }
+        columns = [
+            F.when(F.col("has_letter"), value).otherwise(unknown[name]).alias(name)
+            for name, value in known.items()
+        ]
+        return _with_winner(texts, self.models).select("doc_id", *columns)
+
+
+def _with_winner(texts: DataFrame, models: CharacterModels) -> DataFrame:
+    """The cross-entropies, with the `winner`, its `place` and `least_bits`, and `length_range`."""
+    shorter_cuts = F.filter(F.lit(_LENGTH_CUTS), lambda cut: cut < F.col("n_symbols"))
+    return (
+        models.cross_entropies(texts)
+        .withColumns({"least_bits": F.array_min("bits"), "length_range": F.size(shorter_cuts)})
+        .withColumn("place", F.expr("int(array_position(bits, least_bits)) - 1"))
+        .withColumn("winner", F.lit(models.languages)[F.col("place")])
+    )
 
 
 def _count_grams(labelled: DataFrame) -> DataFrame:
@@ -114,51 +123,15 @@ def _count_grams(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "calibrates", "gram").agg(F.sum("count").alias("count"))
 
 
-def _estimate(counts: DataFrame, max_grams: int) -> dict[str, list[Level]]:
-    """Each language's model, by name."""
-    highest = counts.selectExpr("lang", f"{ORDER} AS n", "gram", "count")
-    lower = (
-        counts.selectExpr("lang", "gram", f"explode(sequence(2, {ORDER})) AS n")
-        .selectExpr("lang", "n", f"gram >>> ({SYMBOL_BITS} * ({ORDER} - n)) AS longer")
-        .distinct()
-        .selectExpr("lang", "n - 1", f"longer >>> {SYMBOL_BITS}", "1")
-    )
-    grams = highest.union(lower).groupBy("lang", "n", "gram").agg(F.sum("count").alias("count"))
-    each = max_grams // (ORDER * max(counts.select("lang").distinct().count(), 1))
-    if not each:
-        raise ValueError("there are too many languages for max_grams")
-    table = top_k(grams, [F.desc("count"), "gram"], each, ["lang", "n"]).toArrow()
-    table = table.sort_by([(name, "ascending") for name in ("lang", "n", "place")])
-    orders, grams, totals = (table[name].to_numpy() for name in ("n", "gram", "count"))
-    models = defaultdict(list)
-    for start, end in pairwise(run_offsets(orders)):
-        level = Level(int(orders[start]), grams[start:end].view(np.uint64), totals[start:end])
-        models[table["lang"][start].as_py()].append(level)
-    return dict(models)
-
-
 def _calibrate(
-    labelled: DataFrame, models: Mapping[str, list[Level]], rejection_rate: float
+    labelled: DataFrame, models: CharacterModels, rejection_rate: float
 ) -> dict[str, list[float]]:
     """The limits, from a histogram of the bits that each text needs in its own language."""
-    shared = labelled.sparkSession.sparkContext.broadcast(models)
-
-    def work(chunk: pa.RecordBatch) -> Columns:
-        grams, names = grams_of(chunk["text"].to_pylist()), np.array(list(shared.value), object)
-        bits = cross_entropies(shared.value.values(), grams)
-        # A text that another model explains better is probably mislabelled.
-        winners = names[bits.argmin(axis=0)]
-        usable = grams.has_letter & (winners == chunk["lang"].to_numpy(zero_copy_only=False))
-        return {
-            "lang": winners[usable],
-            "range": np.searchsorted(_LENGTH_CUTS, np.diff(grams.offsets))[usable],
-            "step": np.ceil(bits.min(axis=0) * _STEPS_PER_BIT)[usable],
-        }
-
-    known = labelled.where(F.col("lang").isin(list(models)))
-    measured = map_chunks(known, work, "lang string, range long, step double")
-    histograms = defaultdict(lambda: [[] for _ in range(len(_LENGTH_CUTS) + 1)])
-    for lang, length_range, *bar in sorted(measured.groupBy(*measured.columns).count().collect()):
+    # A text that another model explains better is probably mislabelled.
+    usable = _with_winner(labelled, models).where("has_letter AND winner = lang")
+    bars = usable.groupBy("lang", "length_range", F.ceil(F.col("least_bits") * _STEPS_PER_BIT))
+    histograms = defaultdict(lambda: [[] for _ in _NO_LIMITS])
+    for lang, length_range, *bar in sorted(bars.count().collect()):
         histograms[lang][length_range].append(bar)
     return {
         lang: [_quantile(bars, 1 - rejection_rate) for bars in by_length]

@@ -55,20 +55,37 @@ def kneser_ney_bits(training: list[str], text: str) -> float:
     return -sum(math.log2(chance(gram)) for gram in grams(text)) / len(grams(text))
 
 
+def labelled_rows() -> list[tuple]:
+    rows = [(lang, speak(lang, seed)) for lang in ("aa", "bb", "cc") for seed in range(300)]
+    return [*rows, (None, speak("zz", 1)), ("aa", None), ("dd", "123")]
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
-    rows = [(lang, speak(lang, seed)) for lang in ("aa", "bb", "cc") for seed in range(300)]
-    return trained_on(spark, [*rows, (None, speak("zz", 1)), ("aa", None), ("dd", "123")])
+    return trained_on(spark, labelled_rows())
 
 
-def test_bits_equal_the_textbook_recursion_and_ties_go_to_the_first_name(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_bits_equal_the_textbook_recursion_and_ties_go_to_the_first_name(spark, broadcast_bytes):
     training, text = [speak("aa", seed) for seed in range(3)], speak("aa", 9) + " xka"
-    twins = trained_on(spark, [(lang, each) for lang in ("y", "x") for each in training])
+    rows = [(lang, each) for lang in ("y", "x") for each in training]
+    twins = trained_on(spark, rows, broadcast_bytes=broadcast_bytes)
+    assert (twins.models.rare is None) == (broadcast_bytes > 0)
     row = twins.identify(corpus(spark, [f"¡{text.upper().replace(' ', ', 7 ')}!"])).first()
     assert row.bits_per_symbol == pytest.approx(kneser_ney_bits(training, text), rel=1e-5)
     assert (row.lang_pred, row.score) == ("x", 0.5)
 
 
+def test_models_too_large_to_broadcast_give_the_same_results(spark, identifier, many_partitions):
+    split = trained_on(spark, labelled_rows(), broadcast_bytes=4_000)
+    assert identifier.models.rare is None and not split.models.rare.isEmpty()
+    texts = [speak(lang, 2_000, count) for lang in SYLLABLES for count in (40, 2, 40)]
+    docs = with_repeated_and_nameless_rows(corpus(spark, [*texts, None, "", "12"]))
+    whole, parts = (each.identify(docs).orderBy("doc_id").collect() for each in (identifier, split))
+    assert len(whole) == len(texts) + 5
+    assert [tuple(row) for row in parts] == [pytest.approx(tuple(row)) for row in whole]
+
+
 def test_odd_rows(spark, identifier):
     late_majority = f"{speak('aa', 1, 50_000)} {speak('bb', 1, 200_000)}"
     texts = [speak("cc", 999), late_majority, "kati", None, "", "12 + 3 ́"]
