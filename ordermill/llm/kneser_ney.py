@@ -9,13 +9,14 @@ never sees a frequent feature, and no gram is dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.character_models import ORDER, SYMBOL_BITS, WeightTable, grams_of
@@ -37,12 +38,27 @@ class CharacterModels:
     rare: DataFrame | None
 
     @classmethod
-    def estimate(cls, counts: DataFrame, broadcast_bytes: int) -> CharacterModels | None:
-        """The models of each full `gram`'s `count` per `lang`; none if nothing was counted."""
+    def estimate(
+        cls, counts: DataFrame, subsets: Sequence[Column], broadcast_bytes: int
+    ) -> list[CharacterModels]:
+        """The models of each full `gram`'s `count` per `lang`, for each subset of those rows.
+
+        All subsets share the same shuffles. There are no models if nothing was counted.
+        """
         languages = sorted(lang for (lang,) in counts.select("lang").distinct().collect())
         if not languages:
-            return None
-        features = stored(_by_feature(_weights(stored(_all_orders(counts))), languages))
+            return []
+        place = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+        models = [F.when(within, n * len(languages) + place) for n, within in enumerate(subsets)]
+        numbered = counts.withColumn("model", F.explode(F.array_compact(F.array(*models))))
+        features = stored(_by_feature(_weights(stored(_all_orders(numbered))), len(languages)))
+        parts = (features.where(f"subset = {n}").drop("subset") for n in range(len(subsets)))
+        return [cls._split(part, languages, broadcast_bytes) for part in parts]
+
+    @classmethod
+    def _split(
+        cls, features: DataFrame, languages: list[str], broadcast_bytes: int
+    ) -> CharacterModels:
         room = WeightTable.capacity(broadcast_bytes, len(languages))
         cut = _most_frequent_left_out(features, room)
         rows = features.where(F.col("frequency") > cut).drop("frequency").toArrow()
@@ -52,7 +68,7 @@ class CharacterModels:
             pc.list_flatten(rows["weights"]).to_numpy().reshape(-1, len(languages)),
         )
         rare = features.where(F.col("frequency") <= cut).drop("frequency") if cut >= 0 else None
-        return cls(languages, counts.sparkSession.sparkContext.broadcast(table), rare)
+        return cls(languages, features.sparkSession.sparkContext.broadcast(table), rare)
 
     def cross_entropies(self, texts: DataFrame) -> DataFrame:
         """Replace `text` by `n_symbols`, `has_letter` and each language's `bits` per symbol."""
@@ -104,20 +120,20 @@ class CharacterModels:
 
 
 def _all_orders(counts: DataFrame) -> DataFrame:
-    """The grams of each length `n`, with their `context` and how many `uses` they have.
+    """Each `model`'s grams of each length `n`, with their `context` and how many `uses` they have.
 
     `count` is the uses at the highest order, and the distinct predecessors below it.
     """
     uses = F.sum("uses").alias("uses")
-    full = counts.groupBy("lang", "gram").agg(F.sum("count").alias("uses"))
+    full = counts.groupBy("model", "gram").agg(F.sum("count").alias("uses"))
     lower = (
         full.withColumn("size", F.explode(F.lit(list(range(2, ORDER + 1)))))
-        .groupBy("lang", "size", F.expr(f"gram >>> ({SYMBOL_BITS} * ({ORDER} - size)) AS longer"))
+        .groupBy("model", "size", F.expr(f"gram >>> ({SYMBOL_BITS} * ({ORDER} - size)) AS longer"))
         .agg(uses)
-        .groupBy("lang", F.expr("size - 1 AS n"), F.expr(f"longer >>> {SYMBOL_BITS} AS gram"))
+        .groupBy("model", F.expr("size - 1 AS n"), F.expr(f"longer >>> {SYMBOL_BITS} AS gram"))
         .agg(F.count("*").alias("count"), uses)
     )
-    highest = full.selectExpr("lang", f"{ORDER} AS n", "gram", "uses AS count", "uses")
+    highest = full.selectExpr("model", f"{ORDER} AS n", "gram", "uses AS count", "uses")
     context = F.expr(f"gram & (shiftleft(1L, {SYMBOL_BITS} * (n - 1)) - 1)")
     return highest.unionByName(lower).withColumn("context", context)
 
@@ -125,21 +141,21 @@ def _all_orders(counts: DataFrame) -> DataFrame:
 def _contexts(grams: DataFrame) -> DataFrame:
     """The `total` count after each context, its order's `discount`, and the `backoff` so spared."""
     estimate = "count_if(count = 1) / greatest(count_if(count = 1) + 2 * count_if(count = 2), 1)"
-    discounts = grams.groupBy("lang", "n").agg(
+    discounts = grams.groupBy("model", "n").agg(
         F.expr(f"least(greatest({estimate}, 0.1D), 0.9D) AS discount")
     )
-    contexts = grams.groupBy("lang", "n", "context").agg(
+    contexts = grams.groupBy("model", "n", "context").agg(
         F.sum("count").alias("total"), F.count("*").alias("followers"), F.sum("uses").alias("uses")
     )
     backoff = F.expr("discount * followers / total")
-    return join_summary(contexts, discounts, ["lang", "n"]).withColumn("backoff", backoff)
+    return join_summary(contexts, discounts, ["model", "n"]).withColumn("backoff", backoff)
 
 
 def _weights(grams: DataFrame) -> DataFrame:
-    """What each feature adds to the log2 probability of a symbol in each language."""
+    """What each feature adds to the log2 probability of a symbol in each model."""
     contexts = stored(_contexts(grams))
-    terms = grams.join(contexts.drop("uses"), ["lang", "n", "context"]).selectExpr(
-        "lang", "n", "gram", "(count - discount) / total AS share", "backoff"
+    terms = grams.join(contexts.drop("uses"), ["model", "n", "context"]).selectExpr(
+        "model", "n", "gram", "(count - discount) / total AS share", "backoff"
     )
     gain = f"""aggregate(
         chain,
@@ -148,27 +164,28 @@ def _weights(grams: DataFrame) -> DataFrame:
             term.share + term.backoff * below.chance AS chance,
             log2(1 + term.share / (term.backoff * below.chance)) AS gain)).gain"""
     of_grams = (
-        grams.selectExpr("lang", "n AS level", "gram AS value", "uses")
+        grams.selectExpr("model", "n AS level", "gram AS value", "uses")
         .withColumn("n", F.expr("explode(sequence(1, level))"))
         .withColumn("gram", F.expr(f"value >>> ({SYMBOL_BITS} * (level - n))"))
-        .join(terms, ["lang", "n", "gram"])
-        .groupBy("lang", "level", "value", "uses")
+        .join(terms, ["model", "n", "gram"])
+        .groupBy("model", "level", "value", "uses")
         .agg(F.expr("sort_array(collect_list(struct(n, share, backoff))) AS chain"))
-        .selectExpr("lang", "level", "value", "uses", f"{gain} AS weight")
+        .selectExpr("model", "level", "value", "uses", f"{gain} AS weight")
     )
-    return of_grams.union(contexts.selectExpr("lang", "-n", "context", "uses", "log2(backoff)"))
+    return of_grams.union(contexts.selectExpr("model", "-n", "context", "uses", "log2(backoff)"))
 
 
-def _by_feature(weights: DataFrame, languages: list[str]) -> DataFrame:
-    """Each feature with its class of `frequency`, from 0, and its `weights` in all languages."""
-    by_language = F.transform(F.lit(languages), lambda lang: F.zeroifnull(F.col("weights")[lang]))
+def _by_feature(weights: DataFrame, languages: int) -> DataFrame:
+    """Each `subset`'s features, with a class of `frequency` from 0 and `weights` by language."""
+    by_language = f"transform(sequence(0, {languages - 1}), place -> zeroifnull(weights[place]))"
     return (
-        weights.groupBy("level", "value")
+        weights.withColumn("place", F.col("model") % languages)
+        .groupBy(F.expr(f"model DIV {languages} AS subset"), "level", "value")
         .agg(
             F.expr(f"ceil({_CLASSES_PER_DOUBLING} * log2(sum(uses))) AS frequency"),
-            F.expr("map_from_entries(collect_list(struct(lang, weight))) AS weights"),
+            F.expr("map_from_entries(collect_list(struct(place, weight))) AS weights"),
         )
-        .withColumn("weights", by_language.cast("array<float>"))
+        .withColumn("weights", F.expr(by_language).cast("array<float>"))
     )
 
 

@@ -60,10 +60,12 @@ class LanguageIdentifier:
             valid_text(),
             (F.pmod(F.xxhash64("text"), F.lit(10)) == 0).alias("calibrates"),
         )
-        counts = stored(_count_grams(labelled))
-        trial = CharacterModels.estimate(counts.where("NOT calibrates"), broadcast_bytes)
-        limits = _calibrate(labelled.where("calibrates"), trial, rejection_rate) if trial else {}
-        return cls(CharacterModels.estimate(counts, broadcast_bytes), limits)
+        subsets = [~F.col("calibrates"), F.lit(True)]
+        models = CharacterModels.estimate(stored(_count_grams(labelled)), subsets, broadcast_bytes)
+        if not models:
+            return cls(None, {})
+        trial, final = models
+        return cls(final, _calibrate(labelled.where("calibrates"), trial, rejection_rate))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `lang_pred`, `score`, `bits_per_symbol`, and if it is `rejected`.
