@@ -1,8 +1,8 @@
 """Storing marts in the warehouse.
 
 By default a mart is created once and then left as it is, even when its sources change. With
-`refresh` it is rebuilt whenever they have, the sales mart only in the months that they touch.
-Readers see the old or the new mart, never a mix.
+`refresh` it is rebuilt whenever they have, the sales mart and daily revenue only in the months that
+they touch. Readers see the old or the new mart, never a mix.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.money import TOTAL_TYPE
 from ordermill.marts import definitions
-from ordermill.marts.sales_months import STORAGE_COLUMNS, stage_sales
+from ordermill.marts.sales_months import STORAGE_COLUMNS, stage_daily_revenue, stage_sales
 from ordermill.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity, Shop
 from ordermill.operators.frames import union_all
 from ordermill.sinks.warehouse import Warehouse
@@ -65,6 +65,9 @@ def build_mart(warehouse: Warehouse, mart: Mart, refresh: bool = False) -> DataF
         versions = _source_versions(warehouse, mart)
         if mart is SALES_SUMMARY:
             warehouse.commit(stage_sales(warehouse, table, built_from=versions))
+        elif mart is DAILY_REVENUE:
+            sales = warehouse.table(SALES_SUMMARY.name)
+            warehouse.commit(stage_daily_revenue(sales, table, built_from=versions))
         else:
             table.replace(mart.define(source), built_from=versions)
     return read_mart(warehouse, mart)

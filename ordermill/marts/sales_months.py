@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import Period, is_one_of, month_start
-from ordermill.marts.definitions import itemised_sales
+from ordermill.marts.definitions import daily_revenue, itemised_sales
 from ordermill.model import ORDERS, Shop
 from ordermill.operators.frames import union_all
 from ordermill.session import in_parallel, materialize_sized
@@ -30,13 +30,30 @@ def stage_sales(warehouse: Warehouse, table: Table, **notes) -> Snapshot:
         months = _stale_months(table.read(), shop, warehouse.rows_since(built_on))
         if not months:
             return table.stage_notes(base_folders=folders, **notes)
-        is_stale = is_one_of(MONTH, filter(None, months)) | F.isnull(MONTH) & F.lit(None in months)
-        shop = shop.replacing(ORDERS, shop.orders.withColumn(MONTH, _month()).where(is_stale))
+        shop = shop.replacing(ORDERS, _of_months(shop.orders, "order_date", months))
     rows = itemised_sales(shop).withColumns({ITEM_HASH: _item_hash(), MONTH: _month()})
     rows = rows.drop("order_item_id")
     return table.stage_partitions(rows, MONTH, months, base_folders=folders, **notes)
 
 
+def stage_daily_revenue(sales: Table, table: Table, **notes) -> Snapshot:
+    """Write the revenue of all days, with a note of the partitions that are added up in it."""
+    rows = current_daily_revenue(sales, table)
+    return table.stage_replacement(rows, sales_folders=sales.snapshot().folders, **notes)
+
+
+def current_daily_revenue(sales: Table, table: Table) -> DataFrame:
+    """The stored days of the months whose partitions still stand, and all others added up anew."""
+    added_up = table.notes.get("sales_folders", [])
+    fresh = daily_revenue(sales.read_beyond(added_up))
+    standing = [
+        month and date.fromisoformat(month)
+        for folder, month in sales.partitions().items()
+        if folder in added_up
+    ]
+    return fresh.unionByName(_of_months(table.read(), "day", standing)) if standing else fresh
+
+
 def sales_within(table: Table, period: Period) -> DataFrame:
     """The lines of a period, from the partitions of its months alone."""
     first_month = period.first_day.replace(day=1)
@@ -44,8 +61,13 @@ def sales_within(table: Table, period: Period) -> DataFrame:
     return table.read().where(months).where(period.contains("order_date")).drop(*STORAGE_COLUMNS)
 
 
-def _month() -> Column:
-    return month_start(F.col("order_date").cast("date"))
+def _month(column: str = "order_date") -> Column:
+    return month_start(F.col(column).cast("date"))
+
+
+def _of_months(rows: DataFrame, column: str, months: list[date | None]) -> DataFrame:
+    wanted = is_one_of(MONTH, filter(None, months)) | F.isnull(MONTH) & F.lit(None in months)
+    return rows.withColumn(MONTH, _month(column)).where(wanted).drop(MONTH)
 
 
 def _item_hash() -> Column:

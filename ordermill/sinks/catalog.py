@@ -134,6 +134,11 @@ class Table:
         added = [name for name in current.folders if name not in folders]
         return self._rows(current, added) if added else self.read().limit(0)
 
+    def partitions(self) -> dict[str, str | None]:
+        """The folders of a partitioned table, each with its value as the path spells it."""
+        values = {name: name.rpartition("=")[2] for name in self.snapshot().folders}
+        return {name: None if text == _NULL_PARTITION else text for name, text in values.items()}
+
     def look_up(self, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
         """The rows whose key is in `wanted`, without resolving the upserts of all other keys.
 

@@ -1,13 +1,14 @@
 """A refresh rewrites only the months that changed. All records are made up."""
 
 import re
+from collections import Counter
 from datetime import date
 
 from ordermill.functions.calendar import Period
 from ordermill.ingest.load import load_feeds
 from ordermill.marts import definitions
-from ordermill.marts.build import SALES_SUMMARY, build_mart
-from ordermill.marts.sales_months import sales_within
+from ordermill.marts.build import DAILY_REVENUE, SALES_SUMMARY, build_mart
+from ordermill.marts.sales_months import current_daily_revenue, sales_within
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordermill.sinks.warehouse import scratch_warehouse
 from ordermill.sources.parquet import read_feeds
@@ -17,13 +18,15 @@ from tests.support import make_feed, plan_of, rows_of, up_to
 def with_stored_mart(spark, data_dir):
     warehouse = scratch_warehouse(spark, data_dir)
     warehouse.store_opening()
-    build_mart(warehouse, SALES_SUMMARY)
+    build_mart(warehouse, DAILY_REVENUE)
     return warehouse
 
 
 def refresh_and_compare(warehouse) -> None:
     refreshed = build_mart(warehouse, SALES_SUMMARY, refresh=True)
     assert rows_of(refreshed) == rows_of(definitions.sales_summary(warehouse.shop()))
+    revenue = build_mart(warehouse, DAILY_REVENUE, refresh=True)
+    assert rows_of(revenue) == rows_of(definitions.daily_revenue(refreshed))
 
 
 def test_only_the_touched_months_get_new_folders(spark, tiny_data):
@@ -44,7 +47,9 @@ def test_only_the_touched_months_get_new_folders(spark, tiny_data):
 
     unused = warehouse.unused_folders()
     in_use = [f"{warehouse.folder.uri}/{name}" for name in mart.snapshot().folders]
-    assert len(unused) == 3 and not any(path.startswith(tuple(unused)) for path in in_use)
+    tables = Counter(re.search(r"(\w+)/v\d+-", path)[1] for path in unused)
+    assert tables == {SALES_SUMMARY.name: 3, DAILY_REVENUE.name: 3}
+    assert not any(path.startswith(tuple(unused)) for path in in_use)
 
 
 def test_late_parents_undated_orders_and_merges_leave_the_mart_right(spark, awkward_data):
@@ -58,6 +63,16 @@ def test_late_parents_undated_orders_and_merges_leave_the_mart_right(spark, awkw
     refresh_and_compare(warehouse)
 
 
+def test_daily_revenue_reads_only_the_rewritten_months(spark, tiny_data):
+    warehouse = with_stored_mart(spark, tiny_data)
+    load_feeds(warehouse, {CUSTOMERS: make_feed(spark, {1: ["c1,Anna,,2025-08-15,,,"]})})
+    build_mart(warehouse, SALES_SUMMARY, refresh=True)
+    sales, revenue = (warehouse.table(mart.name) for mart in (SALES_SUMMARY, DAILY_REVENUE))
+    files = " ".join(current_daily_revenue(sales, revenue).inputFiles())
+    months_read = set(re.findall(r"order_month=([^/]+)", files))
+    assert months_read == {"2025-09-01", "2025-10-01"} < set(sales.partitions().values())
+
+
 def test_a_period_reads_only_its_own_partitions(spark, tiny_data, capsys):
     mart = with_stored_mart(spark, tiny_data).table(SALES_SUMMARY.name)
     october = sales_within(mart, Period(date(2025, 10, 3), date(2025, 10, 31)))
