@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import parcels
 from ordermill.llm.arrays import factorize, look_up, run_offsets, scale, sums
-from ordermill.llm.documents import total_bytes
+from ordermill.llm.documents import once_per_distinct_row, total_bytes
 from ordermill.llm.tasks import Columns, chunks, map_chunks, map_cogroups, map_groups, stored
 
 BROADCAST_BYTES = 128 << 20
@@ -99,17 +99,17 @@ class CountTable:
     ) -> DataFrame:
         """Run `work(chunk, read)` over all texts; `reader` is the class that built the shards."""
         if self.n_bytes > broadcast_bytes:
-            return self._score_by_asking(texts, reader, work, schema)
+            ask = partial(self._score_by_asking, reader, work, schema)
+            return once_per_distinct_row(texts, ask)
         content = dict(self.shards.select("bucket", "content").toLocalIterator(True))
         table = reader([content.pop(bucket, b"") for bucket in range(self.n_shards)])
         shared = texts.sparkSession.sparkContext.broadcast(table)
         return map_chunks(texts, lambda chunk: work(chunk, _once(shared.value.read)), schema)
 
-    def _score_by_asking(self, texts: DataFrame, reader: type, work: Score, schema: str):
+    def _score_by_asking(self, reader: type, work: Score, schema: str, texts: DataFrame):
         keys_of, n_shards = self.keys_of, self.n_shards
         n_blocks = total_bytes(texts) // self.block_bytes + 1
-        spread = F.xxhash64("doc_id", F.octet_length("text"))
-        blocks = texts.withColumn("block", F.pmod(spread, F.lit(n_blocks)))
+        blocks = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks)))
 
         def ask(block: pa.Table) -> Columns:
             keys, _ = _tally(keys_of, block.to_batches())
@@ -129,12 +129,13 @@ class CountTable:
             values = parcels.unpack(answers.sort_by("bucket"), np.int64)
             read = _once(partial(look_up, keys, values))
             parts = [pa.table(work(chunk, read)) for chunk in chunks(block.to_batches())]
-            return dict(zip(parts[0].column_names, pa.concat_tables(parts).columns))
+            scores = dict(zip(parts[0].column_names, pa.concat_tables(parts).columns))
+            return {**scores, "digest": block["digest"]}
 
         addressed = f"{parcels.PARCELS}, block long"
         questions = map_groups(blocks, ["block"], ask, addressed)
         answers = stored(map_cogroups(questions, self.shards, "bucket", answer, addressed))
-        return map_cogroups(blocks, answers, "block", finish, schema)
+        return map_cogroups(blocks, answers, "block", finish, f"{schema}, digest binary")
 
 
 def _tally(keys_of: KeysOf, batches: Sequence[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:

@@ -9,9 +9,13 @@ that share an id as one document, with the greatest of their texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.tasks import stored
+
 
 def valid_text(column: str = "text") -> Column:
     """The text, empty for null, with U+FFFD in place of bytes that are not UTF-8."""
@@ -39,6 +43,17 @@ def distinct_texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts_of(docs))
 
 
+def once_per_distinct_row(rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Compute the result of each distinct row, and give it to all of that row's repeats.
+
+    No hash can deal equal rows to different tasks, so they are combined before they are dealt.
+    `compute` gets the rows with a `digest` column, and returns that with each result.
+    """
+    parts = (F.nvl(F.sha2(F.col(name).cast("string"), 256), F.lit("")) for name in rows.columns)
+    named = rows.withColumn("digest", F.unhex(F.sha2(F.concat_ws(" ", *parts), 256)))
+    return named.select("digest").join(compute(stored(named.distinct())), "digest").drop("digest")
+
+
 def total_bytes(texts: DataFrame) -> int:
     """The size of all texts, counting a few bytes for each row so that empty ones add up too."""
     return texts.select(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 0

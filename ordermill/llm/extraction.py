@@ -2,16 +2,19 @@
 
 A host's pages are dealt into cohorts of bounded size, and each cohort induces its own wrappers.
 A few dozen pages show a template as well as a million, so the largest host is spread over as many
-tasks as it needs, and every page is shuffled once and parsed once.
+tasks as it needs, and every page is shuffled once and parsed once. Only where ids repeat or are
+missing does it take one more shuffle, which combines equal rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.documents import valid_text
+from ordermill.llm.documents import once_per_distinct_row, valid_text
 from ordermill.llm.dom import parse
 from ordermill.llm.tasks import Columns, map_groups, stored
 from ordermill.llm.wrappers import main_blocks
@@ -35,14 +38,22 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
         valid_text("html"),
         F.regexp_extract(F.lower(valid_text("url")), _HOST, 1).alias("host"),
     )
+    extract = partial(_by_cohort, cohort_pages)
+    rows, ids = pages.select(F.count("*"), F.count_distinct("page_id")).first()
+    texts = extract(pages) if rows == ids else once_per_distinct_row(pages, extract)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _by_cohort(cohort_pages: int, pages: DataFrame) -> DataFrame:
+    """Distinct pages with their main `text` in place of `html` and `host`."""
     needed = f"greatest(count(*) / {cohort_pages}, sum(octet_length(html)) / {_COHORT_BYTES})"
     hosts = pages.groupBy("host").agg(F.expr(f"ceil({needed}) AS cohorts"))
     # As a key of its own, the host would let Spark keep the join's layout of one task per host.
     dealt = pages.join(stored(hosts.where("cohorts > 1")), "host", "left").selectExpr(
         *pages.columns, "host || '/' || pmod(xxhash64(page_id, url, html), nvl(cohorts, 1)) cohort"
     )
-    texts = map_groups(dealt, ["cohort"], _extract, "page_id long, url string, text string")
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    carried = pages.drop("html", "host").schema.toDDL()
+    return map_groups(dealt, ["cohort"], _extract, f"{carried}, text string")
 
 
 def _extract(cohort: pa.Table) -> Columns:
@@ -50,4 +61,4 @@ def _extract(cohort: pa.Table) -> Columns:
     trees = [parse(html) for html in cohort["html"].to_pylist()]
     sites = [trees] if cohort["host"][0].as_py() else [[tree] for tree in trees]
     texts = ["\n".join(blocks) for site in sites for blocks in main_blocks(site)]
-    return {"page_id": cohort["page_id"], "url": cohort["url"], "text": texts}
+    return dict(zip(cohort.column_names, cohort.columns), text=texts)

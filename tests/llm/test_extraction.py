@@ -1,11 +1,13 @@
 import html
 import random
 import re
+from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm import queries
+from ordermill.llm import extraction, queries
 from ordermill.llm.dom import Node, parse
 from ordermill.llm.extraction import extract_main_text
 from ordermill.llm.tree_matching import match_trees
@@ -119,6 +121,15 @@ def test_one_large_host_is_spread_over_tasks(spark, many_partitions):
     assert all(row.text == "\n".join(article(row.page_id)) for row in found)
 
 
+def test_a_row_that_repeats_very_often_is_dealt_only_once(spark):
+    rows = [(n, f"http://a.example/{n}", page(LAYOUTS[0], n, article(n))) for n in range(1, 13)]
+    pages = table(spark, rows + rows[:1] * 2_000, PAGES)
+    with mock.patch.object(extraction, "map_groups", wraps=extraction.map_groups) as dealing:
+        found = Counter((row.page_id, row.text) for row in extract_main_text(pages).collect())
+    assert dealing.call_args.args[0].count() == len(rows)
+    assert found == {(n, "\n".join(article(n))): 2_001 if n == 1 else 1 for n in range(1, 13)}
+
+
 def test_the_query_returns_the_article_of_every_page(spark, medium_data):
     expected = {}
     for row in stored_rows(medium_data, "pages"):
