@@ -1,9 +1,10 @@
 """Extracting the main text of web pages with wrappers induced from pages of the same host.
 
-A host's pages are dealt into cohorts of bounded size, and each cohort induces its own wrappers.
-A few dozen pages show a template as well as a million, so the largest host is spread over as many
-tasks as it needs, and every page is shuffled once and parsed once. Only where ids repeat or are
-missing does it take one more shuffle, which combines equal rows.
+Pages are dealt into cohorts, and each cohort induces its own wrappers. A small host is one cohort.
+A larger one is first sorted into layouts, over all of its pages, and each layout is dealt by
+itself: a rare one stays together, and a common one is spread over as many tasks as it needs. Pages
+are parsed again for that rather than stored. Where ids repeat or are missing it takes one more
+shuffle, which combines equal rows.
 """
 
 from __future__ import annotations
@@ -11,16 +12,19 @@ from __future__ import annotations
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.documents import once_per_distinct_row, valid_text
 from ordermill.llm.dom import parse
+from ordermill.llm.layouts import find_layouts, with_kinds
 from ordermill.llm.tasks import Columns, map_groups, stored
 from ordermill.llm.wrappers import main_blocks
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
-_COHORT_BYTES = 8 << 20
+
+# Long pages make cohorts smaller, but never so small that they could not show a template.
+_COHORT_BYTES, _MIN_COHORT_PAGES = 8 << 20, 32
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
@@ -46,16 +50,35 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
 
 def _by_cohort(cohort_pages: int, pages: DataFrame) -> DataFrame:
     """Distinct pages with their main `text` in place of `html` and `host`."""
-    needed = f"greatest(count(*) / {cohort_pages}, sum(octet_length(html)) / {_COHORT_BYTES})"
-    hosts = pages.groupBy("host").agg(F.expr(f"ceil({needed}) AS cohorts"))
+    sizes = pages.selectExpr("host", "1 AS n_pages", "octet_length(html) AS n_bytes")
+    hosts = stored(sizes.groupBy("host").agg(_cohorts(cohort_pages)).where("cohorts > 1"))
+    kinds = find_layouts(pages.join(hosts.where("host <> ''"), "host", "semi"))
+    layouts = kinds.groupBy("host", "layout").agg(_cohorts(cohort_pages), F.count("*").alias("n"))
+    # The layout with the most kinds is looked up by host, which keeps the table of kinds small.
+    usual = layouts.groupBy("host").agg(F.expr("max(struct(n, layout, cohorts)) AS usual"))
+    unusual = kinds.join(layouts, ["host", "layout"]).join(usual, "host")
+    by_kind = unusual.where("layout <> usual.layout").select("kind", "layout", "cohorts")
+    by_host = hosts.join(usual, "host", "left").selectExpr(
+        "host", "nvl(usual.cohorts, cohorts) AS usual_cohorts"
+    )
+    number = "pmod(xxhash64(page_id, url, html), coalesce(cohorts, usual_cohorts, 1))"
     # As a key of its own, the host would let Spark keep the join's layout of one task per host.
-    dealt = pages.join(stored(hosts.where("cohorts > 1")), "host", "left").selectExpr(
-        *pages.columns, "host || '/' || pmod(xxhash64(page_id, url, html), nvl(cohorts, 1)) cohort"
+    dealt = (
+        with_kinds(pages)
+        .join(stored(by_host), "host", "left")
+        .join(stored(by_kind), "kind", "left")
+        .selectExpr(*pages.columns, f"concat_ws('/', host, layout, {number}) AS cohort")
     )
     carried = pages.drop("html", "host").schema.toDDL()
     return map_groups(dealt, ["cohort"], _extract, f"{carried}, text string")
 
 
+def _cohorts(cohort_pages: int) -> Column:
+    """How many `cohorts` a group's `n_pages` and `n_bytes` call for."""
+    by_size = f"least(sum(n_bytes) / {_COHORT_BYTES}, sum(n_pages) DIV {_MIN_COHORT_PAGES})"
+    return F.expr(f"ceil(greatest(sum(n_pages) / {cohort_pages}, {by_size})) AS cohorts")
+
+
 def _extract(cohort: pa.Table) -> Columns:
     cohort = cohort.sort_by([("page_id", "ascending"), ("html", "ascending")])
     trees = [parse(html) for html in cohort["html"].to_pylist()]

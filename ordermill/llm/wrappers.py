@@ -41,6 +41,11 @@ def main_blocks(trees: Sequence[Node]) -> list[list[str]]:
     return [blocks[page] for page in pages]
 
 
+def is_same_layout(aligned: int, size: int, other_size: int) -> bool:
+    """Whether so many aligned nodes make two trees of these sizes one layout."""
+    return aligned > max(_SAME_LAYOUT * min(size, other_size), 1)
+
+
 class _Page:
     def __init__(self, root: Node):
         self.root, self.nodes = root, list(root.walk())
@@ -88,8 +93,7 @@ class _Wrapper:
 
     def admit(self, page: _Page) -> bool:
         pairs = match_trees(page.root, self._root)
-        smaller = min(len(page.nodes), len(self._pages[0].nodes))
-        if len(pairs) <= max(_SAME_LAYOUT * smaller, 1):
+        if not is_same_layout(len(pairs), len(page.nodes), len(self._pages[0].nodes)):
             return False
         page.slot_of = dict(pairs)
         self._pages.append(page)

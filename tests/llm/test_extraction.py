@@ -121,6 +121,24 @@ def test_one_large_host_is_spread_over_tasks(spark, many_partitions):
     assert all(row.text == "\n".join(article(row.page_id)) for row in found)
 
 
+@pytest.mark.parametrize("varied", [False, True])
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark, varied):
+    def source(n: int) -> str:
+        own_element = f"<div id={prose(n, 2).replace(' ', '')}></div>" if varied else ""
+        return page(LAYOUTS[bool(n % 100)], n, article(n)) + own_element
+
+    rows = [(n, f"http://a.example/{n}", source(n)) for n in range(1, 3_001)]
+    found = by_id(extract_main_text(table(spark, rows, PAGES)))
+    assert [n for n, *_ in rows if found[n].text != "\n".join(article(n))] == []
+
+
+def test_long_pages_stay_with_enough_others_to_lose_their_template(spark):
+    rows = [(n, f"http://a.example/{n}", page(LAYOUTS[0], n, article(n))) for n in range(1, 13)]
+    with mock.patch.object(extraction, "_COHORT_BYTES", 1_000):
+        found = by_id(extract_main_text(table(spark, rows, PAGES)))
+    assert [n for n, *_ in rows if found[n].text != "\n".join(article(n))] == []
+
+
 def test_a_row_that_repeats_very_often_is_dealt_only_once(spark):
     rows = [(n, f"http://a.example/{n}", page(LAYOUTS[0], n, article(n))) for n in range(1, 13)]
     pages = table(spark, rows + rows[:1] * 2_000, PAGES)
