@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from itertools import takewhile
 
+import numpy as np
+
 from ordermill.llm.dom import Node
 
 Pairs = list[tuple[Node, Node]]
 
-# Longer lists of unlike siblings are aligned stretch by stretch, which keeps the work linear.
-_STRETCH = 64
+# The size of the alignment of two subtrees, by their shapes.
+Sizes = dict[tuple[int, int], int]
+
+# A larger table of siblings is halved where a best alignment crosses its middle (Hirschberg, 1975).
+_TABLE_CELLS = 1024
 
 
 def match_trees(a: Node, b: Node) -> Pairs:
@@ -27,15 +32,40 @@ def match_trees(a: Node, b: Node) -> Pairs:
     pairs = [(a, b)]
     for x, y in head + tail:
         pairs += zip(x.walk(), y.walk())
-    for start in range(0, min(len(left), len(right)), _STRETCH):
-        pairs += _match_siblings(left[start : start + _STRETCH], right[start : start + _STRETCH])
-    return pairs
+    return pairs + _match_by_halves(left, right, {})
 
 
 def _of_equal_shape(left: list[Node], right: list[Node]) -> Pairs:
     return list(takewhile(lambda pair: pair[0].shape == pair[1].shape, zip(left, right)))
 
 
+def _match_by_halves(left: list[Node], right: list[Node], sizes: Sizes) -> Pairs:
+    if not left or not right:
+        return []
+    if len(left) == 1 or len(left) * len(right) <= _TABLE_CELLS:
+        return _match_siblings(left, right)
+    upper, lower = left[: len(left) // 2], left[len(left) // 2 :]
+    totals = _best_sizes(upper, right, sizes) + _best_sizes(lower[::-1], right[::-1], sizes)[::-1]
+    cut = np.flatnonzero(totals == totals.max())[-1]
+    return _match_by_halves(upper, right[:cut], sizes) + _match_by_halves(lower, right[cut:], sizes)
+
+
+def _best_sizes(left: list[Node], right: list[Node], sizes: Sizes) -> np.ndarray:
+    """The best size for `left` and each prefix of `right`. Two shapes are compared only once."""
+    _, firsts, places = np.unique([y.shape for y in right], return_index=True, return_inverse=True)
+    examples = [right[first] for first in firsts]
+    row, shape = np.zeros(len(right) + 1, np.int64), None
+    for x in left:
+        if x.shape != shape:
+            shape = x.shape
+            for y in examples:
+                if (shape, y.shape) not in sizes and x.label == y.label:
+                    sizes[shape, y.shape] = len(match_trees(x, y))
+            gains = np.array([sizes.get((shape, y.shape), 0) for y in examples])[places]
+        np.maximum.accumulate(np.maximum(row[1:], row[:-1] + gains), out=row[1:])
+    return row
+
+
 def _match_siblings(left: list[Node], right: list[Node]) -> Pairs:
     """Dynamic programming; a cell is the best size so far, its last pairs and the cell before."""
     above = [(0, [], None)] * (len(right) + 1)

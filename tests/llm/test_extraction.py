@@ -76,6 +76,24 @@ def test_tree_matching_is_as_large_as_the_plain_recursion():
         a, b = (parse("".join(draw.choices(tags, k=30))) for _ in "ab")
         assert len(match_trees(a, b)) == size(a, b)
 
+    blocks = ["<p>x</p>", "<h2>x</h2>", *(f"<ul>{'<li>x' * count}</ul>" for count in range(4))]
+    for _ in range(20):
+        a, b = (parse("".join(draw.choices(blocks, k=draw.randint(1, 250)))) for _ in "ab")
+        pairs = dict(match_trees(a, b))
+        assert len(pairs) == size(a, b)
+        partners = [pairs[node] for node in a.walk() if node in pairs]
+        assert partners == [node for node in b.walk() if node in partners]
+
+
+@pytest.mark.parametrize("paragraphs", [100, 5_000])
+def test_a_box_after_many_paragraphs_is_template(paragraphs):
+    layout = "<div><h1>{title}</h1>{body}<div><p>Tell a friend!<p>Come again!</div>"
+    articles = [article(number) for number in range(1, 12)]
+    pages = [page(layout, *each) for each in enumerate(articles)]
+    long_blocks = [prose(-number, 5) for number in range(paragraphs)]
+    pages.append(page(layout, 0, long_blocks) + "<p>A postscript")
+    assert extracted(*pages) == [*articles, [*long_blocks, "A postscript"]]
+
 
 @pytest.mark.parametrize("layouts", [[0], [1], [2], [0, 1, 2]], ids=str)
 def test_the_template_goes_and_the_article_stays(layouts):
