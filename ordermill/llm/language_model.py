@@ -59,8 +59,8 @@ class BloomModel:
     """Relative frequencies of each order, interpolated with the next lower (Jelinek-Mercer).
 
     A known context takes `context_weight` of the probability and leaves the rest to the shorter
-    one. N-grams of several tokens are stored from `min_count` occurrences on. The default of 2
-    keeps the filter small, and keeps a text from earning its score by having been learned.
+    one. N-grams of several tokens are stored from `min_count` occurrences on. The default of 1
+    keeps them all, so a text that was learned scores higher than a like one that was not.
     """
 
     table: CountTable
@@ -75,7 +75,7 @@ class BloomModel:
         docs: DataFrame,
         unigrams: Unigrams,
         order: int = 3,
-        min_count: int = 2,
+        min_count: int = 1,
         context_weight: float = 0.2,
         block_bytes: int = BLOCK_BYTES,
     ) -> BloomModel:

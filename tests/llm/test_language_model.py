@@ -75,6 +75,14 @@ def test_word_order_matters_on_unseen_text(spark):
     assert scores[1].score < base[0].base_score < 2 * scores[0].score < 0
 
 
+def test_ngrams_that_were_seen_once_count(spark):
+    words = made_up_words(1, 300)
+    training = corpus(spark, [" ".join(words)])
+    docs = corpus(spark, [" ".join(words[100:200]), " ".join(reversed(words[100:200]))])
+    scores = by_id(BloomModel.train(training, Unigrams.train(training)).score(docs))
+    assert 10 * scores[0].perplexity < scores[1].perplexity
+
+
 def test_empty_tables(spark):
     nothing, docs = corpus(spark, []), corpus(spark, ["a b", None])
     unigrams = Unigrams.train(nothing)
