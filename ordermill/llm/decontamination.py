@@ -4,6 +4,8 @@ A seed is the hash of the words that a mask selects at one position. The seeds o
 benchmark items are joined, and each hit is verified on the words around it, which travel with the
 seed, so no text is shuffled. A bit filter of the benchmark's seeds, 32 MB at most, keeps nearly all
 seeds of clean documents out of the join; it never holds back one that would match.
+
+Items with too few words for that, or in a script without spaces, are sought whole, by one hash.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import GOLDEN, mix, scale
+from ordermill.llm.arrays import GOLDEN, mix, offsets_of, scale, sums
 from ordermill.llm.documents import distinct_texts_of, valid_text
 from ordermill.llm.tasks import Columns, map_batches, map_chunks, stored
-from ordermill.llm.words import Words, bare_words
+from ordermill.llm.words import Words, bare_words, cut_unspaced
 from ordermill.operators.frames import with_columns_once
 
 _MAX_FILTER_CELLS = 1 << 22
@@ -29,20 +31,26 @@ _FILTER_CELLS_PER_SEED = 8
 # A benchmark is all hits, and each takes its context along.
 _CHUNK_BYTES = 1 << 18
 
+_INVERSE_OF_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+
 
 @dataclass(frozen=True)
 class Overlap:
     """Texts overlap where at least `equal_words` of `window` aligned words are equal.
 
-    An item with fewer words must occur whole, and one with fewer than `min_item_words` is too
-    common a phrase to count. In a mask, 0 marks an ignored word. Wherever three of 13 words are
-    replaced, one of the default masks fits between them, so no such overlap is missed.
+    An item with fewer words must occur whole. Below `min_item_words` it is sought without masks,
+    and if it also has fewer than `min_item_chars` letters, it is too common a phrase to count
+    unless it is all of a document. An East Asian character counts as two letters.
+
+    In a mask, 0 marks an ignored word. Wherever three of 13 words are replaced, one of the default
+    masks fits between them, so no such overlap is missed.
     """
 
     window: int = 13
     equal_words: int = 10
     min_item_words: int = 8
     masks: tuple[str, ...] = ("110111", "111011", "1100001011")
+    min_item_chars: int = 20
 
     def __post_init__(self):
         if not max(self.equal_words, *map(len, self.masks)) <= self.window <= 16:
@@ -98,7 +106,104 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataF
     doc_seeds = _seeds(texts, "doc_id", overlap, lambda seeds: _may_hold(cells.value, seeds))
     hits = with_columns_once(doc_seeds.join(item_seeds, "seed"), {"equal": _equal_bits()})
     verified = with_columns_once(hits, {"matched": _matched_bits(overlap.window)})
-    return _count_words(verified.where("matched <> 0"), overlap.window)
+    found = verified.where("matched <> 0").select("doc_id", "item_id", "at", "matched")
+    whole_items = stored(_whole_items(items, overlap))
+    if not whole_items.isEmpty():
+        found = found.unionByName(_whole_hits(texts, whole_items, overlap.window))
+    return _count_words(found, overlap.window)
+
+
+def _whole_items(items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The items to seek whole: their `size`, 0 for all of a document, and their hashes."""
+    least_words = max(overlap.min_item_words, min(map(len, overlap.masks)))
+
+    def work(chunk: pa.RecordBatch) -> Columns:
+        words = bare_words(chunk["text"])
+        pieces = cut_unspaced(words)
+        is_sought = (words.counts < least_words) | (pieces.counts != words.counts)
+        text = np.flatnonzero(is_sought & (pieces.counts > 0))
+        at, sizes, hash_runs = pieces.offsets[text], pieces.counts[text], _run_hasher(pieces)
+        is_common, seeds = _letters(pieces)[text] < overlap.min_item_chars, hash_runs(at, sizes)
+        return {
+            "item_id": chunk["item_id"].take(text),
+            "size": np.where(is_common, 0, sizes),
+            "head": hash_runs(at, _head_sizes(sizes)).view(np.int64),
+            "seed": np.where(is_common, mix(seeds), seeds).view(np.int64),
+        }
+
+    schema = f"item_id {dict(items.dtypes)['item_id']}, size long, head long, seed long"
+    return map_chunks(items, work, schema, _CHUNK_BYTES)
+
+
+def _whole_hits(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """One hit for each word of a document that lies in an occurrence of one of the whole items."""
+    inner = items.where("size > 0")
+    sizes = np.array([row.size for row in inner.select("size").distinct().collect()], np.int64)
+    known = items.select("seed").union(inner.select("head"))
+    cells = texts.sparkSession.sparkContext.broadcast(_build_filter(known))
+
+    def work(chunk: pa.RecordBatch) -> Columns:
+        words = bare_words(chunk["text"])
+        pieces = cut_unspaced(words)
+        start, end, seeds = _whole_runs(pieces, sizes, partial(_may_hold, cells.value))
+        text = pieces.text_numbers[start]
+        first, last = (
+            np.searchsorted(words.starts, pieces.starts[at], side="right") - 1 - words.offsets[text]
+            for at in (start, end - 1)
+        )
+        doc_ids = chunk["doc_id"].take(text)
+        return {"doc_id": doc_ids, "seed": seeds.view(np.int64), "first": first, "last": last}
+
+    runs = map_chunks(texts, work, "doc_id long, seed long, first long, last long", _CHUNK_BYTES)
+    return runs.join(items, "seed").select(
+        "doc_id",
+        "item_id",
+        F.explode(F.sequence("first", "last")).alias("at"),
+        F.lit(1 << window - 1).cast("long").alias("matched"),
+    )
+
+
+def _whole_runs(
+    pieces: Words, sizes: np.ndarray, wanted: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, ...]:
+    """The start, end and seed of the `wanted` whole texts, and of such runs of these `sizes`."""
+    hash_runs, found = _run_hasher(pieces), []
+
+    def offer(start: np.ndarray, size: np.ndarray, seeds: np.ndarray) -> None:
+        passes = wanted(seeds)
+        found.append((start[passes], (start + size)[passes], seeds[passes]))
+
+    starts, counts = pieces.offsets[:-1][pieces.counts > 0], pieces.counts[pieces.counts > 0]
+    offer(starts, counts, mix(hash_runs(starts, counts)))
+    room = pieces.offsets[pieces.text_numbers + 1] - np.arange(len(pieces.starts))
+    heads = _head_sizes(sizes)
+    for head in np.unique(heads):
+        starts = np.flatnonzero(room >= head)
+        starts = starts[wanted(hash_runs(starts, head))]
+        for size in sizes[heads == head]:
+            fitting = starts[room[starts] >= size]
+            offer(fitting, size, hash_runs(fitting, size))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _head_sizes(sizes: np.ndarray) -> np.ndarray:
+    """The greatest power of two within each size, so that few sizes are tried at every word."""
+    return np.int64(1) << np.frexp(sizes)[1] - 1
+
+
+def _run_hasher(words: Words) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Hashes runs of words, given by start and size, in a time that does not depend on the size."""
+    powers, inverses = (
+        np.cumprod(np.full(len(words.starts), base)) for base in (GOLDEN, _INVERSE_OF_GOLDEN)
+    )
+    totals = np.insert(np.cumsum(words.hashes * powers), 0, 0)
+    return lambda start, size: mix((totals[start + size] - totals[start]) * inverses[start])
+
+
+def _letters(words: Words) -> np.ndarray:
+    """The characters in the words of each text; those from U+3000 on count twice."""
+    before = offsets_of((words.data & 0xC0 != 0x80).astype(np.int64) + (words.data >= 0xE3))
+    return sums(before[words.starts + words.sizes] - before[words.starts], words.offsets)
 
 
 def _seeds(

@@ -14,6 +14,26 @@ from ordermill.llm.arrays import factorize, hash_slices, offsets_of, owners, ran
 
 SPACE = ord(" ")
 
+# Half-open ranges of code points: Thai to Myanmar, Khmer, kana and Han; and their wide signs.
+_UNSPACED_LETTERS = (
+    (0x0E00, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3005, 0x3008),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x20000, 0x40000),
+)
+_WIDE_PUNCTUATION = (
+    (0x3000, 0x3005),
+    (0x3008, 0x3021),
+    (0xFF01, 0xFF10),
+    (0xFF1A, 0xFF21),
+    (0xFF3B, 0xFF41),
+    (0xFF5B, 0xFF66),
+)
+
 
 def _lowering_and_blanking(blanks: str) -> bytes:
     return bytes.maketrans(
@@ -103,3 +123,21 @@ def bare_words(texts: pa.Array) -> Words:
     in_word[signs[:, None] + np.arange(2)] = False
     in_word[typographic[:, None] + np.arange(3)] = False
     return Words.where(in_word, data, offsets)
+
+
+def cut_unspaced(words: Words) -> Words:
+    """Bare words cut further: at wide punctuation, and into letters if a script has no spaces."""
+    at = np.flatnonzero(words.data >= 0xE0)
+    sizes = 3 + (words.data[at] >= 0xF0)
+    characters = words.data[ranges(at, sizes)].tobytes().decode()
+    codes = np.frombuffer(characters.encode("utf-32-le"), "<u4")
+    is_letter, is_sign = (
+        np.searchsorted(np.ravel(bounds), codes, side="right") % 2 == 1
+        for bounds in (_UNSPACED_LETTERS, _WIDE_PUNCTUATION)
+    )
+    cuts, after = is_letter | is_sign, at + sizes
+    starts = np.sort(np.concatenate([words.starts, after[cuts], at[is_letter]]))
+    ends = np.sort(np.concatenate([words.starts + words.sizes, at[cuts], after[is_letter]]))
+    starts, ends = starts[starts < ends], ends[starts < ends]
+    offsets = np.searchsorted(starts, words.byte_offsets)
+    return Words(words.data, words.byte_offsets, starts, ends - starts, offsets)

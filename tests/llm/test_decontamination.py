@@ -31,7 +31,7 @@ def matched_words(doc: list[str], item: list[str]) -> set[int]:
         equal = [at for at, word in aligned if 0 <= at < len(doc) and doc[at] == word]
         for first in equal:
             window = [at for at in equal if first <= at < first + 13]
-            if len(window) >= min(len(item), 10) >= 8:
+            if len(window) >= min(len(item), 10):
                 matched.update(window)
     return matched
 
@@ -68,6 +68,39 @@ def test_overlaps_equal_brute_force(spark):
     assert 30 < len(found) < 120
 
 
+def test_short_and_unspaced_items_are_found_whole(spark):
+    # These questions are made up for the test.
+    chinese, japanese = "小明有三个苹果，他吃了一个还剩几个？", "日本で一番高い山の名前は何ですか"
+    clauses = ",".join(f"第{number}条路" for number in "一二三四五六七八")
+    items = ["Which river crosses Exampleton?", chinese, japanese, "Of course", clauses, "?!"]
+    expected = {
+        "which RIVER crosses, Exampleton": [(0, 4, 0)],
+        f"A quiz: {items[0]} Again: {items[0]}": [(0, 8, 2)],
+        "Which river crosses": [],
+        "Exampleton": [],
+        "Sandwich river crosses Exampleton": [],
+        chinese: [(1, 1, 0)],
+        f"练习 请问{chinese.replace('，', ', ')}答案是两个": [(1, 2, 1)],
+        chinese.replace("三", "五"): [],
+        f"問題です{japanese}と聞かれた": [(2, 1, 0)],
+        "Of course!": [(3, 2, 0)],
+        "That is of course common": [],
+        f"先走{clauses}再回家": [(4, 8, 0)],
+        "": [],
+    }
+    found = find_overlaps(corpus(spark, expected), benchmark_of(spark, enumerate(items)))
+    assert sorted(map(tuple, found.collect())) == [
+        (doc_id, *hit) for doc_id, hits in enumerate(expected.values()) for hit in hits
+    ]
+
+
+def test_items_of_every_short_length_are_found(spark):
+    items = [[word * 7 for word in made_up_words(size, size)] for size in range(1, 8)]
+    docs = corpus(spark, (f"{prose(50, 30)} {' '.join(item)} end" for item in items))
+    found = find_overlaps(docs, benchmark_of(spark, enumerate(map(" ".join, items))))
+    assert set(found.collect()) == {(i, i, len(item), 30) for i, item in enumerate(items)}
+
+
 def test_odd_rows_on_both_sides(spark):
     words, nameless = made_up_words(1, 18), prose(2, 20)
     texts = [
@@ -87,7 +120,10 @@ def test_odd_rows_on_both_sides(spark):
     assert {i: row[1:] for i, row in flags.items()} == dict(enumerate(expected))
 
 
-@pytest.mark.parametrize("texts, items", [([], [(1, prose(1, 20))]), ([prose(1, 20)], [])])
+@pytest.mark.parametrize(
+    "texts, items",
+    [([], [(1, prose(1, 20))]), ([prose(1, 20)], []), (["", None], [(1, prose(1, 6))])],
+)
 def test_an_empty_side_flags_nothing(spark, texts, items):
     flags = flag_contaminated(corpus(spark, texts), benchmark_of(spark, items)).collect()
     assert [row.contaminated for row in flags] == [False] * len(texts)
