@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import Period, is_one_of, month_start
 from ordermill.marts.definitions import daily_revenue, itemised_sales
-from ordermill.model import ORDERS, Shop
+from ordermill.model import ORDER_ITEMS, ORDERS, Shop
 from ordermill.operators.frames import union_all
 from ordermill.session import in_parallel, materialize_sized
 from ordermill.sinks.catalog import Snapshot, Table
@@ -31,7 +31,9 @@ def stage_sales(warehouse: Warehouse, table: Table, **notes) -> Snapshot:
         if not months:
             return table.stage_notes(base_folders=folders, **notes)
         shop = shop.replacing(ORDERS, _of_months(shop.orders, "order_date", months))
-    rows = itemised_sales(shop).withColumns({ITEM_HASH: _item_hash(), MONTH: _month()})
+    # The hash takes the id's place before the joins, so that the id is never shuffled.
+    shop = shop.replacing(ORDER_ITEMS, shop.order_items.withColumn("order_item_id", _item_hash()))
+    rows = itemised_sales(shop).withColumns({ITEM_HASH: F.col("order_item_id"), MONTH: _month()})
     rows = rows.drop("order_item_id")
     return table.stage_partitions(rows, MONTH, months, base_folders=folders, **notes)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.marts.build import MARTS, read_mart
 from ordermill.plans.dashboard import DASHBOARD_TABLES
+from ordermill.session import TABLE_CODEC
 from ordermill.sinks.files import Folder
 from ordermill.sinks.outlet import Outlet
 from ordermill.sinks.warehouse import Warehouse
@@ -38,7 +39,11 @@ def publish_by_name(
             if spark.table(full_name).dtypes != tables[name].dtypes:
                 raise ValueError(f"{full_name} has other columns; drop it to publish these")
 
-    Outlet(spark, root).replace({name: tables[name].write.format("parquet") for name in tables})
+    writers = {
+        name: rows.write.format("parquet").option("compression", TABLE_CODEC)
+        for name, rows in tables.items()
+    }
+    Outlet(spark, root).replace(writers)
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name}) LOCATION {at}", name=schema, at=root)
     for name, full_name in full_names.items():
         if not catalog.tableExists(full_name):

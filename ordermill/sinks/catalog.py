@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.operators.frames import union_all
+from ordermill.operators.key_filter import among, split_by_keys
 from ordermill.operators.keyed import upsert
-from ordermill.session import small_table
+from ordermill.session import TABLE_CODEC, small_table
 from ordermill.sinks.files import CommitLog, ConcurrentWriteError, Folder
 
 # A table made of this many folders has its newest ones merged before it gets another.
@@ -149,7 +150,7 @@ class Table:
         if not current.version:
             return wanted.limit(0)
         layers = self._layers(current, current.folders)
-        found = _numbered(layers).where(within).join(wanted, current.keys, "left_semi")
+        found = among(_numbered(layers).where(within), wanted, current.keys)
         newest = _newest(found, current.keys) if len(layers) > 1 else found
         return newest.select(*layers[0].columns)
 
@@ -163,12 +164,15 @@ class Table:
     def stage_partitions(
         self, rows: DataFrame, column: str, replaced: Iterable | None = None, **notes
     ) -> Snapshot:
-        """Write `rows` partitioned by `column`, in place of the `replaced` values or of all."""
+        """Write `rows` partitioned by `column`, in place of the `replaced` values or of all.
+
+        The rows are not shuffled for this, so each task writes a file for every value it holds.
+        """
         current, kept = self.snapshot(), []
         if replaced is not None:
             gone = tuple(f"/{column}={_NULL_PARTITION if v is None else v}" for v in replaced)
             kept = [name for name in current.folders if not name.endswith(gone)]
-        return self._write(current, kept, rows.hint("rebalance", column), notes, column)
+        return self._write(current, kept, rows, notes, column)
 
     def add(self, rows: DataFrame, opening: DataFrame | None = None, **notes) -> None:
         """Upsert `rows` into a table with keys, or append them to one without."""
@@ -223,7 +227,8 @@ class Table:
     ) -> Snapshot:
         version = current.version + 1
         folder = f"{self.name}/v{version}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.catalog.location}/{folder}", partitionBy=partition_column)
+        target = f"{self.catalog.location}/{folder}"
+        rows.write.parquet(target, partitionBy=partition_column, compression=TABLE_CODEC)
         written = [folder]
         if partition_column:
             paths = self.catalog.folder.matching(f"{folder}/{partition_column}=*")
@@ -258,11 +263,12 @@ class Table:
 
 
 def _overlay(oldest: DataFrame, later: list[DataFrame], keys: list[str]) -> DataFrame:
-    """The rows in force. The oldest layer, by far the largest, only passes through an anti join."""
+    """The rows in force. Of the oldest layer, by far the largest, little is shuffled."""
     if not keys or not later:
         return union_all([oldest, *later])
     changes = _newest(_numbered(later), keys) if len(later) > 1 else later[0]
-    return upsert(oldest, changes, keys)
+    touched, untouched = split_by_keys(oldest, union_all(later), keys)
+    return untouched.unionByName(upsert(touched, changes, keys))
 
 
 def _numbered(layers: list[DataFrame]) -> DataFrame:

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone whose clocks change, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "America/Santiago",
