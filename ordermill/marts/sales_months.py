@@ -15,6 +15,7 @@ from ordermill.functions.calendar import Period, is_one_of, month_start
 from ordermill.marts.definitions import daily_revenue, itemised_sales
 from ordermill.model import ORDER_ITEMS, ORDERS, Shop
 from ordermill.operators.frames import union_all
+from ordermill.operators.key_filter import among, possibly_among
 from ordermill.session import in_parallel, materialize_sized
 from ordermill.sinks.catalog import Snapshot, Table
 from ordermill.sinks.warehouse import Warehouse
@@ -27,7 +28,8 @@ def stage_sales(warehouse: Warehouse, table: Table, **notes) -> Snapshot:
     shop, folders, months = warehouse.shop(), warehouse.base_folders(), None
     built_on = table.notes.get("base_folders")
     if built_on and all(built_on.values()):
-        months = _stale_months(table.read(), shop, warehouse.rows_since(built_on))
+        months = _stale_months(table, shop, warehouse.rows_since(built_on))
+    if months is not None:
         if not months:
             return table.stage_notes(base_folders=folders, **notes)
         shop = shop.replacing(ORDERS, _of_months(shop.orders, "order_date", months))
@@ -76,10 +78,11 @@ def _item_hash() -> Column:
     return F.xxhash64("order_item_id")
 
 
-def _stale_months(mart: DataFrame, shop: Shop, written: Shop) -> list[date | None]:
+def _stale_months(table: Table, shop: Shop, written: Shop) -> list[date | None] | None:
     """The months in which the lines of changed rows lie, and those in which they belong now.
 
     A row that differs only in what the mart does not show, such as a status, changes no month.
+    None stands for all: once orders and items have touched every stored month, the search ends.
     """
     shown = {
         "customer_id": written.customers.selectExpr("customer_id", "name AS customer_name"),
@@ -87,30 +90,45 @@ def _stale_months(mart: DataFrame, shop: Shop, written: Shop) -> list[date | Non
         "order_id": written.orders.select("order_id", "order_date", "customer_id"),
         ITEM_HASH: written.order_items.withColumn(ITEM_HASH, _item_hash()).drop("order_item_id"),
     }
-    changed = in_parallel(mart.sparkSession, lambda key: _changed(mart, shown[key], key), shown)
-    customers, products, orders, items = changed.values()
+    mart = table.read()
+
+    def changed(*keys: str) -> list[DataFrame]:
+        found = in_parallel(mart.sparkSession, lambda key: _changed(mart, shown[key], key), keys)
+        return list(found.values())
+
+    orders, items = changed("order_id", ITEM_HASH)
+    stale = _months_with_lines(orders, items)
+    if len(stale) == len(set(table.partitions().values())) > 0:
+        return None
+    customers, products = changed("customer_id", "products_id")
 
     # A customer or product without lines so far may complete lines that were waiting for it.
     waiting = f"{MONTH} IS NULL"
     touching = [
         orders,
         items,
-        shop.orders.join(customers.where(waiting), "customer_id", "semi"),
-        shop.order_items.join(products.where(waiting), "products_id", "semi"),
+        among(shop.orders, customers.where(waiting), ["customer_id"]),
+        among(shop.order_items, products.where(waiting), ["products_id"]),
     ]
-    touched = union_all(rows.select("order_id") for rows in touching)
-    new_months = shop.orders.join(touched, "order_id", "semi").select(_month().alias(MONTH))
-    old_months = (rows.where("has_lines").select(MONTH) for rows in changed.values())
-    return [month for (month,) in union_all([new_months, *old_months]).distinct().collect()]
+    touched = materialize_sized(union_all(rows.select("order_id") for rows in touching))
+    new_months = among(shop.orders, touched, ["order_id"]).select(_month()).distinct()
+    stale |= {month for (month,) in new_months.collect()}
+    return list(stale | _months_with_lines(customers, products))
+
+
+def _months_with_lines(*changed: DataFrame) -> set[date | None]:
+    months = union_all(rows.where("has_lines").select(MONTH) for rows in changed)
+    return {month for (month,) in months.distinct().collect()}
 
 
 def _changed(mart: DataFrame, written: DataFrame, key: str) -> DataFrame:
     """The written rows that the mart lacks or shows otherwise, with each month where it does."""
     values = F.struct(*written.columns)
-    lines = mart.join(written.select(key), key, "semi")
+    lines = possibly_among(mart, written, [key])
     stored = lines.select(key, MONTH, values.alias("stored")).distinct()
+    named_by = "order_id" if "order_id" in written.columns else key
     return materialize_sized(
         written.join(stored, key, "left")
         .where(~values.eqNullSafe(F.col("stored")))
-        .select(*written.columns, MONTH, F.isnotnull("stored").alias("has_lines"))
+        .select(named_by, MONTH, F.isnotnull("stored").alias("has_lines"))
     )

@@ -109,3 +109,11 @@ def test_a_small_load_and_a_read_leave_the_stored_rows_in_place(spark, warehouse
 
 def test_the_sales_mart_shuffles_neither_item_ids_nor_finished_lines(spark, warehouse):
     assert shuffled_bytes(spark, lambda: build_mart(warehouse, SALES_SUMMARY)) < 5 * ID_COLUMN
+
+
+def test_looking_for_stale_months_leaves_the_mart_in_place(spark, warehouse, small_day):
+    warehouse.store_opening()
+    build_mart(warehouse, SALES_SUMMARY)
+    load_feeds(warehouse, {ORDERS: small_day[ORDERS]})
+    moved = shuffled_bytes(spark, lambda: build_mart(warehouse, SALES_SUMMARY, refresh=True))
+    assert moved < ID_COLUMN / 10
