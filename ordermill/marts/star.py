@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import line_value
 from ordermill.model import CUSTOMERS, PRODUCTS, Entity, Shop
 from ordermill.operators.frames import union_all
+from ordermill.operators.key_filter import among, possibly_among
 from ordermill.operators.ordered import with_position
-from ordermill.session import in_parallel, materialize_sized
+from ordermill.session import TABLE_CODEC, in_parallel, materialize_sized
 from ordermill.sinks.catalog import Snapshot, Table
 from ordermill.sinks.warehouse import Warehouse
 
@@ -45,9 +46,12 @@ def update_star(warehouse: Warehouse) -> list[str]:
             e: union_all([table.read(newcomers[e].limit(0)), newcomers[e]])
             for e, table in dimensions.items()
         }
-        items = _affected_items(shop, written, newcomers) if fact.exists else shop.order_items
+        items, orders = shop.order_items, shop.orders
+        if fact.exists:
+            items = materialize_sized(_affected_items(shop, written, newcomers), TABLE_CODEC)
+            orders = possibly_among(orders, items, ["order_id"])
         changes = {table: members[entity].drop("is_new") for entity, table in dimensions.items()}
-        changes[fact] = _facts(items, shop.orders, keys)
+        changes[fact] = _facts(items, orders, keys)
 
         def stage(table: Table) -> Snapshot:
             if table is dates:
@@ -84,12 +88,12 @@ def _members(table: Table, rows: DataFrame, entity: Entity) -> DataFrame:
 
 def _affected_items(shop: Shop, written: Shop, newcomers: Mapping[Entity, DataFrame]) -> DataFrame:
     """The items that were written, whose order was, or whose customer or product is new."""
-    adopted = shop.orders.join(newcomers[CUSTOMERS], "customer_id", "semi")
-    orders = written.orders.select("order_id").union(adopted.select("order_id"))
+    adopted = among(shop.orders, newcomers[CUSTOMERS], ["customer_id"])
+    orders = written.orders.select("order_id").union(materialize_sized(adopted.select("order_id")))
     affected = [
         written.order_items,
-        shop.order_items.join(orders, "order_id", "semi"),
-        shop.order_items.join(newcomers[PRODUCTS], "products_id", "semi"),
+        among(shop.order_items, orders, ["order_id"]),
+        among(shop.order_items, newcomers[PRODUCTS], ["products_id"]),
     ]
     return union_all(affected).distinct()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.ingest.load import load_feeds
 from ordermill.marts.build import SALES_SUMMARY, build_mart
+from ordermill.marts.star import update_star
 from ordermill.model import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, Shop
 from ordermill.operators import key_filter
 from ordermill.session import materialize_sized
@@ -117,3 +118,9 @@ def test_looking_for_stale_months_leaves_the_mart_in_place(spark, warehouse, sma
     load_feeds(warehouse, {ORDERS: small_day[ORDERS]})
     moved = shuffled_bytes(spark, lambda: build_mart(warehouse, SALES_SUMMARY, refresh=True))
     assert moved < ID_COLUMN / 10
+
+
+def test_a_star_update_moves_only_the_affected_items(spark, warehouse, small_day):
+    update_star(warehouse)
+    load_feeds(warehouse, small_day)
+    assert shuffled_bytes(spark, lambda: update_star(warehouse)) < ID_COLUMN / 4
