@@ -1,7 +1,8 @@
 """Products to offer each buyer next.
 
 Inside this module a `product` is its place among the best sellers, counted from 0. That number
-shuffles much faster than an id, and it breaks ties in favour of the better seller.
+shuffles much faster than an id, and it breaks ties in favour of the better seller. Customers and
+orders travel as codes.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.codes import CodeBook, code_for
 from ordermill.operators.frames import union_all
 from ordermill.operators.itemsets import frequent_sets
 from ordermill.operators.ordered import top_k, with_position
@@ -23,6 +25,9 @@ _VOTE = 10**9
 # A buyer's list of best sellers is made in pieces of this length, which spread over tasks.
 _PIECE = 1000
 
+# One task adds up about this many votes at most.
+_VOTES_PER_TASK = 1_000_000
+
 
 def recommend(
     sale_lines: DataFrame, k: int = 10, min_support: int = 2, min_confidence: float = 0.01
@@ -33,24 +38,48 @@ def recommend(
     and `min_confidence` of its orders; best sellers vote for themselves. No buyer is scored against
     the whole catalogue, and no buyer's history is paired.
     """
-    lines = materialize(sale_lines.select("customer_id", "order_id", "products_id").distinct())
+    named = materialize(sale_lines.select("customer_id", "order_id", "products_id"))
+    buyers = CodeBook(named, "customer_id")
+    codes = {"customer_id": buyers.code, "order_id": code_for(named, "order_id")}
+    lines = materialize(named.withColumns(codes).distinct())
     purchases = materialize(lines.drop("order_id").distinct())
     catalogue = _best_sellers(purchases)
     bought = materialize(purchases.join(catalogue, "products_id").select("customer_id", "product"))
     baskets = lines.join(catalogue, "products_id").selectExpr("order_id basket", "product item")
 
     rules = _rules(materialize(baskets), min_support, min_confidence)
+    scored = _scores(bought, rules, catalogue.drop("products_id"), k)
+    best = top_k(scored, [F.desc("score"), "product"], k, keys=["customer_id"])
+    offers = best.join(catalogue, "product").select("customer_id", "place", "products_id", "score")
+    return buyers.decode(offers, "customer_id")
+
+
+def _scores(bought: DataFrame, rules: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+    """Each buyer's `score` for the products that got a vote and that they do not own.
+
+    A task makes many times more votes than it reads rows, which adaptive execution cannot foresee.
+    So the votes are counted first, and dealt to enough tasks before any are added up.
+    """
     by_rules = bought.join(rules, "product").selectExpr("customer_id", "related product", "votes")
-    by_popularity = _enough_best_sellers(bought, k).join(catalogue.drop("products_id"), "product")
+    by_popularity = _enough_best_sellers(bought, k).join(popularity, "product")
     owned = bought.selectExpr("customer_id", "product", "true AS owned")
-    scored = (
+    cores = bought.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, _most_votes(bought, rules, k) // _VOTES_PER_TASK + 1)
+    return (
         union_all([by_rules, by_popularity, owned])
+        .repartition(tasks, "customer_id", "product")
         .groupBy("customer_id", "product")
         .agg((F.sum("votes") / _VOTE).alias("score"), F.bool_or("owned").alias("owned"))
         .where("owned IS NULL")
     )
-    best = top_k(scored, [F.desc("score"), "product"], k, keys=["customer_id"])
-    return best.join(catalogue, "product").select("customer_id", "place", "products_id", "score")
+
+
+def _most_votes(bought: DataFrame, rules: DataFrame, k: int) -> int:
+    """A purchase gives a row per rule, one as owned and a best seller; a buyer gives `k` more."""
+    buyers = bought.groupBy("product").agg(F.count("*").alias("buyers"))
+    per_product = buyers.join(rules.groupBy("product").count(), "product", "left")
+    (votes,) = per_product.selectExpr("zeroifnull(sum(buyers * (zeroifnull(count) + 2)))").first()
+    return votes + k * bought.select(F.approx_count_distinct("customer_id")).first()[0]
 
 
 def _best_sellers(purchases: DataFrame) -> DataFrame:

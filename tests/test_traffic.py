@@ -9,10 +9,11 @@ from ordermill.ingest.load import load_feeds
 from ordermill.marts.build import SALES_SUMMARY, build_mart
 from ordermill.marts.star import update_star
 from ordermill.model import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, Shop
-from ordermill.operators import key_filter
+from ordermill.models import recommendations
+from ordermill.operators import codes, key_filter
 from ordermill.session import materialize_sized
 from ordermill.sinks.warehouse import Warehouse
-from tests.support import make_feed
+from tests.support import make_feed, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -124,3 +125,23 @@ def test_a_star_update_moves_only_the_affected_items(spark, warehouse, small_day
     update_star(warehouse)
     load_feeds(warehouse, small_day)
     assert shuffled_bytes(spark, lambda: update_star(warehouse)) < ID_COLUMN / 4
+
+
+@pytest.mark.parametrize(("digest", "code_type"), [(F.xxhash64, "bigint"), (F.length, "string")])
+def test_codes_keep_ids_apart_even_if_hashes_clash(spark, monkeypatch, digest, code_type):
+    monkeypatch.setattr(codes, "_hash", digest)
+    rows = spark.range(50).selectExpr("id", "string(id % 20) AS name")
+    book = codes.CodeBook(rows, "name")
+    coded = rows.withColumn("name", book.code)
+    assert dict(coded.dtypes)["name"] == code_type
+    assert rows_of(book.decode(coded, "name")) == rows_of(rows)
+
+
+def test_more_votes_are_added_up_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_VOTES_PER_TASK", 1000)
+    bought = spark.range(500).selectExpr("id AS customer_id", "0L AS product")
+    rules = spark.range(1, 61).selectExpr("0L AS product", "id AS related", "1L AS votes")
+    popularity = spark.range(61).selectExpr("id AS product", "1L AS votes")
+    scores = recommendations._scores(bought, rules, popularity, k=10)
+    sizes = [size for _, size in scores.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 500 * 60 and max(sizes) <= 1000
