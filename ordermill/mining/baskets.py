@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.codes import CodeBook, code_for
 from ordermill.operators.frames import union_all
 from ordermill.operators.graphs import basket_pagerank
 from ordermill.operators.itemsets import frequent_sets, neighbour_counts
@@ -12,8 +13,19 @@ from ordermill.session import materialize
 
 
 def basket_members(items: DataFrame) -> DataFrame:
-    named = items.selectExpr("order_id AS basket", "products_id AS item")
-    return materialize(named.dropna().distinct())
+    return materialize(_basket_lines(items).distinct())
+
+
+def _coded_members(items: DataFrame) -> tuple[DataFrame, CodeBook]:
+    """`basket_members` with codes for both ids, and the book of the products' codes."""
+    lines = _basket_lines(items)
+    book = CodeBook(lines, "item")
+    coded = lines.withColumns({"basket": code_for(lines, "basket"), "item": book.code})
+    return materialize(coded.distinct()), book
+
+
+def _basket_lines(items: DataFrame) -> DataFrame:
+    return items.selectExpr("order_id AS basket", "products_id AS item").dropna()
 
 
 def pair_affinity(items: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -42,10 +54,11 @@ def bundles(
     items: DataFrame, min_baskets: int = 10, min_size: int = 2, max_size: int = 4
 ) -> DataFrame:
     """Every set of `min_size` to `max_size` products that is in at least `min_baskets` baskets."""
-    members = basket_members(items)
-    levels = frequent_sets(members, min_baskets, max_size)[min_size - 1 :]
+    members, book = _coded_members(items)
+    coded = frequent_sets(members, min_baskets, max_size)[min_size - 1 :]
+    levels = [book.decode(level, *level.columns[:-1]) for level in coded]
     sets = union_all(
-        level.select(F.array(*level.columns[:-1]).alias("products"), "basket_count")
+        level.select(F.sort_array(F.array(*level.columns[:-1])).alias("products"), "basket_count")
         for level in levels
     )
     return sets.select(

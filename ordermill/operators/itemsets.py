@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.frames import union_all
 from ordermill.operators.ordered import top_k
 from ordermill.operators.tiles import TILE_ROWS, tiled_join
-from ordermill.session import materialize
+from ordermill.session import materialize, materialize_sized
 
 # The largest baskets that an item is in are noted in the bits of one positive long.
 _MASK_BITS = 63
@@ -54,14 +54,16 @@ def _pair_occurrences(
     """
     group = [*stem, "basket"]
     sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(f"size > {tile_rows}"))
+    large = materialize_sized(sizes.where(f"size > {tile_rows}"))
     if large.isEmpty():
         return _side(members, "a").join(_side(members, "b"), group).where("a < b")
 
     in_small, in_large = members.join(large, group, "left_anti"), members.join(large, group)
     largest = top_k(in_large, [F.desc("size"), "basket"], min_support - 1, [*stem, "item"])
-    sitting_out = materialize(largest.select(*group, "item"))
-    pairing = materialize(in_large.drop("size").join(sitting_out, [*group, "item"], "left_anti"))
+    sitting_out = materialize_sized(largest.select(*group, "item"))
+    pairing = materialize_sized(
+        in_large.drop("size").join(sitting_out, [*group, "item"], "left_anti")
+    )
     paired = union_all(
         [
             _side(in_small, "a").join(_side(in_small, "b"), group),

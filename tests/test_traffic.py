@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.ingest.load import load_feeds
 from ordermill.marts.build import SALES_SUMMARY, build_mart
 from ordermill.marts.star import update_star
+from ordermill.mining import baskets
 from ordermill.model import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, Shop
 from ordermill.models import recommendations
 from ordermill.operators import codes, key_filter
@@ -145,3 +146,8 @@ def test_more_votes_are_added_up_by_more_tasks(spark, monkeypatch):
     scores = recommendations._scores(bought, rules, popularity, k=10)
     sizes = [size for _, size in scores.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 500 * 60 and max(sizes) <= 1000
+
+
+def test_bundles_shuffle_each_id_about_once(spark, shop):
+    moved = shuffled_bytes(spark, lambda: baskets.bundles(shop.order_items, 2).collect())
+    assert moved < 2 * ID_COLUMN
