@@ -30,12 +30,18 @@ def _basket_lines(items: DataFrame) -> DataFrame:
 
 def pair_affinity(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Confidence and lift of every two products that share at least `min_baskets` baskets."""
-    members = basket_members(items)
+    members, book = _coded_members(items)
     products, pairs = frequent_sets(members, min_baskets, max_size=2)
+    described = book.decode(products.withColumn("id", F.col("item_1")), "id").select(
+        "item_1", F.struct("id", "basket_count")
+    )
+    # Codes do not sort as their ids do, so each pair is put in order once it has its ids.
     return (
-        pairs.toDF("product_a", "product_b", "baskets_both")
-        .join(products.toDF("product_a", "baskets_a"), "product_a")
-        .join(products.toDF("product_b", "baskets_b"), "product_b")
+        pairs.join(described.toDF("item_1", "one"), "item_1")
+        .join(described.toDF("item_2", "other"), "item_2")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "basket_count")
+        .select("a.*", "b.*", "basket_count")
+        .toDF("product_a", "baskets_a", "product_b", "baskets_b", "baskets_both")
         .withColumn("all_baskets", _basket_count(members))
         .selectExpr(
             "product_a",

@@ -151,3 +151,8 @@ def test_more_votes_are_added_up_by_more_tasks(spark, monkeypatch):
 def test_bundles_shuffle_each_id_about_once(spark, shop):
     moved = shuffled_bytes(spark, lambda: baskets.bundles(shop.order_items, 2).collect())
     assert moved < 2 * ID_COLUMN
+
+
+def test_pair_affinity_shuffles_each_id_about_once(spark, shop):
+    moved = shuffled_bytes(spark, lambda: baskets.pair_affinity(shop.order_items, 2).collect())
+    assert moved < 2 * ID_COLUMN
