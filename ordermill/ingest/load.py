@@ -28,8 +28,9 @@ from ordermill.ingest.vetting import (
     vet_parents_first,
 )
 from ordermill.model import DATE, ENTITIES, TEXT, Entity, schema_of
+from ordermill.operators.key_filter import split_by_keys
 from ordermill.operators.keyed import last_per_key
-from ordermill.session import JobPool, in_parallel, materialize_sized, small_table
+from ordermill.session import TABLE_CODEC, JobPool, in_parallel, materialize_sized, small_table
 from ordermill.sinks.catalog import Snapshot
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.parquet import Feeds, without_days
@@ -172,9 +173,12 @@ def stage_upsert(
     table = warehouse.base_table(entity)
     rows = last_per_key(records, [entity.key], POSITION, known_since=F.min("drop_date"))
     if not table.exists:
-        rows = _later_version(warehouse.rows_with_lineage(entity), rows, entity, arrival)
+        opening = warehouse.rows_with_lineage(entity)
+        touched, untouched = split_by_keys(opening, records, [entity.key])
+        rows = _later_version(touched, rows, entity, arrival)
+        rows = rows.union(untouched.select(*rows.columns))
     elif entity.is_parent or arrival is not Arrival.AFTER_ALL_FILES:
-        rows = materialize_sized(rows)
+        rows = materialize_sized(rows, TABLE_CODEC)
         rows = _later_version(table.look_up(rows), rows, entity, arrival)
     return table.stage(rows, **notes)
 

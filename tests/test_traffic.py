@@ -156,3 +156,9 @@ def test_bundles_shuffle_each_id_about_once(spark, shop):
 def test_pair_affinity_shuffles_each_id_about_once(spark, shop):
     moved = shuffled_bytes(spark, lambda: baskets.pair_affinity(shop.order_items, 2).collect())
     assert moved < 2 * ID_COLUMN
+
+
+def test_a_first_load_writes_the_untouched_rows_unshuffled(spark, warehouse, small_day):
+    assert shuffled_bytes(spark, lambda: load_feeds(warehouse, small_day)) < ID_COLUMN
+    totals = warehouse.shop().order_items.selectExpr("count(*)", "sum(quantity)")
+    assert rows_of(totals) == [(ITEMS, 2)]
