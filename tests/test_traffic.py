@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.ingest.load import load_feeds
 from ordermill.marts.build import SALES_SUMMARY, build_mart
 from ordermill.marts.star import update_star
-from ordermill.mining import baskets
+from ordermill.mining import baskets, customers
 from ordermill.model import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, Shop
 from ordermill.models import recommendations
 from ordermill.operators import codes, key_filter
@@ -162,3 +162,13 @@ def test_a_first_load_writes_the_untouched_rows_unshuffled(spark, warehouse, sma
     assert shuffled_bytes(spark, lambda: load_feeds(warehouse, small_day)) < ID_COLUMN
     totals = warehouse.shop().order_items.selectExpr("count(*)", "sum(quantity)")
     assert rows_of(totals) == [(ITEMS, 2)]
+
+
+def test_look_alikes_do_not_carry_ids_through_every_shuffle(spark):
+    """Every two customers share ten products that nobody else has."""
+    ids = long_id("id DIV 10", "customer_id"), long_id("id DIV 20 * 10 + id % 10", "products_id")
+    lines = spark.range(ITEMS, numPartitions=2).selectExpr(*ids)
+    pairs = []
+    moved = shuffled_bytes(spark, lambda: pairs.extend(customers.look_alikes(lines, 0.9).collect()))
+    assert len(pairs) == ITEMS // 20 and all(a < b for a, b, *_ in pairs)
+    assert moved < 4 * ID_COLUMN
