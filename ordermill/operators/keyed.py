@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import union_all
+from ordermill.operators.key_filter import split_by_keys
+
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -33,14 +36,15 @@ def validity_periods(opening: DataFrame, changes: DataFrame, key: str, day: str)
 
     `changes` has the columns of `opening` and a `day`, and at most one row per key and day, so the
     calendar bounds each key's window. A null bound is open. The opening rows, usually far more,
-    only look up their first change and stay out of the window.
+    stay out of the window, and only those that may have changed look up their first change.
     """
     following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
     later = changes.select(
         *opening.columns, F.col(day).alias("valid_from"), following.alias("valid_to")
     )
     first_changes = changes.groupBy(key).agg(F.min(day).alias("valid_to"))
-    return later.unionByName(opening.join(first_changes, key, "left"), allowMissingColumns=True)
+    touched, untouched = split_by_keys(opening, changes, [key])
+    return union_all([later, touched.join(first_changes, key, "left"), untouched])
 
 
 def valid_on(day: str) -> Column:

@@ -12,6 +12,7 @@ from ordermill.mining import baskets, customers
 from ordermill.model import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, Shop
 from ordermill.models import recommendations
 from ordermill.operators import codes, key_filter
+from ordermill.operators.keyed import validity_periods
 from ordermill.session import materialize_sized
 from ordermill.sinks.warehouse import Warehouse
 from tests.support import make_feed, rows_of
@@ -172,3 +173,10 @@ def test_look_alikes_do_not_carry_ids_through_every_shuffle(spark):
     moved = shuffled_bytes(spark, lambda: pairs.extend(customers.look_alikes(lines, 0.9).collect()))
     assert len(pairs) == ITEMS // 20 and all(a < b for a, b, *_ in pairs)
     assert moved < 4 * ID_COLUMN
+
+
+def test_rows_that_never_change_get_their_period_unshuffled(spark, shop):
+    changes = materialize_sized(shop.order_items.limit(5).withColumn("day", F.lit(1)))
+    periods = validity_periods(shop.order_items, changes, "order_item_id", "day")
+    assert shuffled_bytes(spark, periods.collect) < ID_COLUMN / 10
+    assert rows_of(periods.selectExpr("count(*)", "count(valid_to)")) == [(ITEMS + 5, 5)]
