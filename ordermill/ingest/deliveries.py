@@ -13,6 +13,7 @@ from ordermill.functions.calendar import is_one_of
 from ordermill.ingest.load import judged_files, load_feeds, refused_days
 from ordermill.model import Entity
 from ordermill.operators.frames import union_all
+from ordermill.operators.key_filter import possibly_among
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.drop_folder import list_drop_folders, read_drop_folders
 from ordermill.sources.parquet import Feeds
@@ -76,8 +77,9 @@ def load_and_report(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
 
 def _effects(before: DataFrame, taken: DataFrame, entity: Entity) -> DataFrame:
     values = F.struct(*entity.attributes)
+    earlier = possibly_among(before, taken, [entity.key])
     return (
-        taken.join(before.select(entity.key, values.alias("old")), entity.key, "left")
+        taken.join(earlier.select(entity.key, values.alias("old")), entity.key, "left")
         .groupBy("drop_date")
         .agg(
             F.count_if(F.isnull("old")).alias("inserted"),

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.ingest.deliveries import load_and_report
 from ordermill.ingest.load import load_feeds
 from ordermill.marts.build import SALES_SUMMARY, build_mart
 from ordermill.marts.star import update_star
@@ -180,3 +181,9 @@ def test_rows_that_never_change_get_their_period_unshuffled(spark, shop):
     periods = validity_periods(shop.order_items, changes, "order_item_id", "day")
     assert shuffled_bytes(spark, periods.collect) < ID_COLUMN / 10
     assert rows_of(periods.selectExpr("count(*)", "count(valid_to)")) == [(ITEMS + 5, 5)]
+
+
+def test_a_load_report_compares_only_the_rows_that_were_taken(spark, warehouse, small_day):
+    report = load_and_report(warehouse, small_day).select("outcome", "inserted", "updated")
+    assert shuffled_bytes(spark, report.collect) < ID_COLUMN / 10
+    assert rows_of(report) == [("loaded", 0, 1)] * 2
