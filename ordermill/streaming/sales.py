@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermill.marts.definitions import itemised_sales
 from ordermill.model import Shop
-from ordermill.session import materialize_sized
+from ordermill.operators.key_filter import possibly_among
+from ordermill.session import TABLE_CODEC, materialize_sized
 from ordermill.sinks.catalog import Snapshot, Table
 from ordermill.streaming.runner import Streams
 
@@ -44,14 +45,15 @@ def follow_daily_revenue(streams: Streams, items: DataFrame) -> Table:
 
 
 def sales_of(batch: DataFrame, shop: Shop) -> DataFrame:
-    """The sale lines of a batch of items; only their own orders, customers and products are joined.
+    """The sale lines of a batch of items.
 
-    Each step is stored, so Spark knows its size and broadcasts it to the next scan if it is small.
+    The other tables are thinned to about the batch's own rows as they are scanned, so the join is
+    all that shuffles them.
     """
-    items = materialize_sized(batch)
-    orders = materialize_sized(shop.orders.join(items, "order_id", "left_semi"))
-    customers = shop.customers.join(orders, "customer_id", "left_semi")
-    products = shop.products.join(items, "products_id", "left_semi")
+    items = materialize_sized(batch, TABLE_CODEC)
+    orders = possibly_among(shop.orders, items, ["order_id"])
+    customers = possibly_among(shop.customers, orders, ["customer_id"])
+    products = possibly_among(shop.products, items, ["products_id"])
     return itemised_sales(
         Shop.of(customers=customers, products=products, orders=orders, order_items=items)
     )

@@ -16,6 +16,7 @@ from ordermill.operators import codes, key_filter
 from ordermill.operators.keyed import validity_periods
 from ordermill.session import materialize_sized
 from ordermill.sinks.warehouse import Warehouse
+from ordermill.streaming.sales import sales_of
 from tests.support import make_feed, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -187,3 +188,8 @@ def test_a_load_report_compares_only_the_rows_that_were_taken(spark, warehouse,
     report = load_and_report(warehouse, small_day).select("outcome", "inserted", "updated")
     assert shuffled_bytes(spark, report.collect) < ID_COLUMN / 10
     assert rows_of(report) == [("loaded", 0, 1)] * 2
+
+
+def test_a_batch_too_large_to_broadcast_still_moves_only_its_own_orders(spark, shop):
+    batch = shop.order_items.where("order_id LIKE '00%'")
+    assert shuffled_bytes(spark, lambda: sales_of(batch, shop).collect()) < ID_COLUMN / 10
