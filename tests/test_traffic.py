@@ -193,3 +193,8 @@ def test_a_load_report_compares_only_the_rows_that_were_taken(spark, warehouse,
 def test_a_batch_too_large_to_broadcast_still_moves_only_its_own_orders(spark, shop):
     batch = shop.order_items.where("order_id LIKE '00%'")
     assert shuffled_bytes(spark, lambda: sales_of(batch, shop).collect()) < ID_COLUMN / 10
+
+
+def test_a_batch_joins_the_orders_without_a_stored_copy_of_them(shop):
+    lines = sales_of(shop.order_items, shop)
+    assert set(shop.orders.inputFiles()) <= set(lines.inputFiles())
