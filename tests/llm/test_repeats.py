@@ -5,9 +5,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm import queries
+from ordermill.llm import queries, suffixes
 from ordermill.llm.repeats import remove_repeats
 from ordermill.llm.suffixes import rank_suffixes
+from ordermill.llm.tasks import stored
 from tests.llm.support import by_id, corpus, prose, stored_texts, with_repeated_and_nameless_rows
 from tests.support import settings
 
@@ -92,3 +93,35 @@ def test_the_query_digests_what_brute_force_keeps(spark, small_data):
         for size in [len((texts[i] or "").encode())]
     }
     assert by_id(queries.repeated_passages(spark, small_data)) == expected
+
+
+def test_a_suffix_of_fifty_bytes_costs_three_sorted_rows(spark, monkeypatch):
+    sorted_rows = []
+
+    def store_and_count(rows):
+        rows = stored(rows)
+        sorted_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(suffixes, "stored", store_and_count)
+    twins = corpus(spark, [prose(5, 200)] * 2)
+    chosen = twins.selectExpr("doc_id", "text", "sequence(0, 450, 50) AS starts")
+    found = rank_suffixes(chosen, 50).select("doc_id", "at", "first_doc_id")
+    assert sorted(found.collect()) == [(i, at, 0) for i in (0, 1) for at in range(0, 500, 50)]
+    assert sum(sorted_rows) == 3 * 20
+
+
+@pytest.mark.parametrize("length", [8, 32, 33, 50, 131])
+def test_each_byte_counts_for_the_rank_and_none_beyond(spark, many_partitions, length):
+    # Made up for the test: one text, with each byte in turn replaced by a very low or high one.
+    base = prose(6, 60)[: length + 2]
+    texts = [base[:at] + odd + base[at + 1 :] for at in range(len(base)) for odd in "\0\x7fé"] * 2
+    prefixes = [text.encode()[:length] for text in texts]
+    chosen = corpus(spark, texts).selectExpr("doc_id", "text", "array(0) AS starts")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        rows = by_id(rank_suffixes(chosen, length))
+
+    ranked = sorted({(row.rank, prefixes[i]) for i, row in rows.items()})
+    assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(ranked, ranked[1:]))
+    firsts = {i: prefixes.index(prefix) for i, prefix in enumerate(prefixes)}
+    assert {i: row.first_doc_id for i, row in rows.items()} == firsts
